@@ -27,6 +27,10 @@ def epoch_seconds(moment: str) -> Column:
     return (F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    return (end - start).cast("decimal(18,6)").cast("double") / 3600
+
+
 def microseconds_into(day: str, moment: str) -> Column:
     """Microseconds from the start of a date to a moment; negative if the moment is earlier."""
     seconds = (F.col(moment) - F.col(day).cast("timestamp_ntz")).cast("decimal(18,6)")

@@ -18,14 +18,10 @@ def cell_value(cell: Column | str) -> Column:
 
 
 def cell_fault(cell: Column | str) -> Column:
-    """Why a cell has no ``cell_value``: 'null', 'not_finite' or 'not_numeric'. Null if it has one."""
+    """Why a cell that has no ``cell_value`` has none: 'null', 'not_finite' or 'not_numeric'."""
     text = F.trim(cell)
-    overflows = finite_or_null(text.try_cast("double")).isNull()
     return (
-        F.when(text.isNull() | (text == ""), "null")
-        .when(text.rlike(_DECIMAL), F.when(overflows, "not_finite"))
-        .when(text.rlike(_NOT_FINITE), "not_finite")
-        .otherwise("not_numeric")
+        F.when(text.rlike(f"{_DECIMAL}|{_NOT_FINITE}"), "not_finite").when(text != "", "not_numeric").otherwise("null")
     )
 
 

@@ -1,28 +1,32 @@
 """Tests on floating-point columns that treat null, NaN and infinity deliberately."""
 
 import math
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablecontext.functions.sql_text import identifier
+
 MAX_FEATURES = 500
 
 
-def is_finite(value: Column | str) -> Column:
-    """True unless the value is null, NaN or infinite; never null.
+def finite_sql(expression: str) -> str:
+    """SQL that is true for a finite value, false for NaN and infinities, and null for null.
 
-    Spark sorts NaN above infinity, so one comparison excludes both. Comparing the absolute value
-    keeps it away from Parquet's min/max statistics, which leave NaN out and would skip such rows
-    when the test is negated.
+    Spark sorts NaN above infinity, so one comparison excludes both. Comparing the absolute value keeps it
+    away from Parquet's min/max statistics, which leave NaN out and would skip such rows when the test is negated.
     """
-    return F.isnotnull(value) & (F.abs(value) < math.inf)
+    return f"abs({expression}) < double('inf')"
+
+
+def all_finite(columns: Iterable[str]) -> Column:
+    """True unless one of the columns is null, NaN or infinite; never null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {finite_sql(name)}" for name in map(identifier, columns)))
 
 
-def all_finite(values: Iterable[Column | str]) -> Column:
-    return reduce(operator.and_, map(is_finite, values))
+def is_finite(column: str) -> Column:
+    return all_finite([column])
 
 
 def finite_or_null(value: Column | str) -> Column:
@@ -30,12 +34,13 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(F.abs(column) < math.inf, column)
 
 
-def is_feature_vector(values: Column | str) -> Column:
+def is_feature_vector(column: str) -> Column:
     """True for an array of 1 to ``MAX_FEATURES`` finite numbers; never null."""
+    values = identifier(column)
     # array_contains is null, rather than false, when it finds no match among null elements.
-    has_no_gap = F.array_contains(values, math.nan).eqNullSafe(False)
-    in_range = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
-    return has_no_gap & in_range & (F.array_size(values) <= MAX_FEATURES)
+    has_no_gap = f"array_contains({values}, double('nan')) <=> false"
+    in_range = f"{finite_sql(f'array_min({values})')} AND {finite_sql(f'array_max({values})')}"
+    return F.expr(f"{has_no_gap} AND array_size({values}) BETWEEN 1 AND {MAX_FEATURES} AND {in_range}")
 
 
 def range_status(value: str, low: str, high: str) -> Column:

@@ -1,13 +1,15 @@
 """The JSON that callers exchange with a model: record batches in, forecasts out.
 
-Documents are read as VARIANT, which keeps each value's JSON type. A typed ``from_json`` would lose a
-whole batch to one odd element, and ``get_json_object`` cannot tell 4.1 from "4.1".
+Only strict JSON is readable, and only a JSON number counts as a number: "4.1" and true do not.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import finite_or_null, is_finite
+from tablecontext.functions.sql_text import identifier
 from tablecontext.signature import Signature
 
 # Member names of the wire format.
@@ -15,16 +17,27 @@ RECORDS = "dataframe_records"
 PREDICTIONS = "predictions"
 FORECAST = "forecast"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _enclosed(text: Column | str) -> Column:
+    """Spark's parsers stop after the first value. Inside these brackets, text that trails it is an error."""
+    return F.concat(F.lit('{"all":[[[{"document":'), text, F.lit("}]]]}"))
+
 
 def _read(text: Column | str, path: str, ddl: str) -> Column:
     """The value at a path of a JSON document; null if the text is malformed or the value has another shape."""
-    # The parser stops after the first value. Inside brackets, anything that trails it is an error.
-    enclosed = F.concat(F.lit('[[{"document":'), text, F.lit("}]]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), f"$[0][0].document{path}", ddl)
+    return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$.all[0][0][0].document{path}", ddl)
 
 
-def _record_type(signature: Signature) -> str:
-    return "struct<" + ", ".join(f"`{feature.key}`: variant" for feature in signature) + ">"
+def _read_typed(text: Column | str, ddl: str) -> Column:
+    """About twice as fast as ``_read``, but an array is null as a whole if one element has another shape."""
+    enclosure = F.from_json(_enclosed(text), f"all array<array<array<struct<document: {ddl}>>>>", _STRICT)
+    return F.get(F.get(F.get(enclosure["all"], 0), 0), 0)["document"]
+
+
+def _struct_of(names: Iterable[str], ddl: str) -> str:
+    return "struct<" + ", ".join(f"{identifier(name)}: {ddl}" for name in names) + ">"
 
 
 def json_number(value: Column) -> Column:
@@ -33,18 +46,22 @@ def json_number(value: Column) -> Column:
 
 
 def parse_record(text: Column | str, signature: Signature) -> Column:
-    """One JSON object as a record for ``record_features``; null if the text is anything else."""
-    return _read(text, "", _record_type(signature))
+    """A JSON object as a struct of the feature columns, each null without a number under exactly its key."""
+    return _read_typed(text, _struct_of(signature.keys, "double")).cast(_struct_of(signature.columns, "double"))
 
 
 def parse_request(body: Column | str, signature: Signature) -> Column:
-    """A request's records, with null for each element that is no object; null if it is unreadable."""
-    return _read(body, f".{RECORDS}", f"array<{_record_type(signature)}>")
-
-
-def record_features(record: Column, signature: Signature) -> list[Column]:
-    """One double per feature, null where the record has no JSON number under exactly that key."""
-    return [json_number(record[feature.key]).alias(feature.column) for feature in signature]
+    """A request as an array of ``parse_record`` structs; null if it is unreadable.
+
+    An element that is no object keeps its place. Only requests with such an element are read a second time.
+    """
+    keys = signature.keys
+    usual = _read_typed(body, f"struct<{RECORDS}: array<{_struct_of(keys, 'double')}>>")[RECORDS]
+    mixed = F.transform(
+        _read(body, f".{RECORDS}", f"array<{_struct_of(keys, 'variant')}>"),
+        lambda record: F.struct(*[json_number(record[key]).alias(key) for key in keys]),
+    )
+    return F.coalesce(usual, mixed).cast(f"array<{_struct_of(signature.columns, 'double')}>")
 
 
 def parse_response(body: Column | str) -> Column:

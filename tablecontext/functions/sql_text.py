@@ -1,4 +1,4 @@
-"""Quoting for the few statements, such as CREATE FUNCTION, that exist only as SQL text."""
+"""Quoting names and values for SQL text."""
 
 # The dollar sign is escaped because Spark substitutes ${name} even inside string literals.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})

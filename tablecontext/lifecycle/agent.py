@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import all_finite
-from tablecontext.functions.payloads import decode_forecast, parse_record, record_features
+from tablecontext.functions.payloads import decode_forecast, parse_record
 from tablecontext.functions.questions import Cue, mentioned_value
 from tablecontext.lifecycle.runs import Run, log_runs, run_id_for
 from tablecontext.lifecycle.sql_functions import SqlFunction
@@ -55,7 +55,7 @@ def answer_tool_calls(calls: DataFrame, function: SqlFunction) -> DataFrame:
     is_known = F.col("tool_name").eqNullSafe(function.name)
     arguments = (
         calls.withColumn("record", F.when(is_known, parse_record("tool_args", signature)))
-        .select("call_id", "session_id", is_known.alias("is_known"), *record_features(F.col("record"), signature))
+        .select("call_id", "session_id", is_known.alias("is_known"), "record.*")
         .distinct()
     )
     outcome = (

@@ -48,13 +48,12 @@ def compare_versions(holdout: DataFrame, registry: Registry, name: str) -> DataF
     layout, portions = registry.layout, []
     for _, scorer in registry.broadcast_scorers(registry.versions.where(F.col("model_name") == name)):
         scored = scorer.score_with_each(holdout)
-        portions.append(regression_metrics(scored, layout.target, ["model_version", "n_context"]))
+        portions.append(regression_metrics(scored, layout.target, [*VERSION, "n_context"]))
     # Sums over many tasks differ in their last bits, which must not tell equal contexts apart.
     error = F.round("rmse", 12)
     model = Window.partitionBy("model_name")
     return (
         reduce(DataFrame.unionByName, portions)
-        .withColumn("model_name", F.lit(name))
         .withColumn("degraded", F.coalesce(error > F.lag(error).over(model.orderBy("model_version")), F.lit(False)))
         .withColumn("is_best", F.row_number().over(model.orderBy(error, F.desc("model_version"))) == 1)
         .select("model_version", "n_context", "n", "rmse", "r2", "degraded", "is_best")

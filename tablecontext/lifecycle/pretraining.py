@@ -1,0 +1,49 @@
+"""Pretraining the attention network's read-out once, on tasks unrelated to those it will serve."""
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablecontext.functions.numeric import is_finite
+from tablecontext.operators import tasks
+from tablecontext.operators.execution import cached
+from tablecontext.operators.sampling import TooFewRows, split_groups
+from tablecontext.operators.scoring import score_own_groups
+from tablecontext.predictors.network import FrozenNetwork, NetworkActivations
+from tablecontext.sources.local import from_values
+from tablecontext.sources.store import Store
+
+_LEAST_CONTEXT = 30
+_TARGET_LIMIT = 6.0
+
+
+def pretrain_network(task_rows: DataFrame) -> FrozenNetwork:
+    """Fit the read-out that best predicts every task's held-out rows from that task's context.
+
+    Each task has the same total weight, so a large one does not make the network its own.
+    """
+    split = split_groups(tasks.usable_rows(task_rows, is_finite("target_value")), "row_id", tasks.GROUP)
+    episodes = split.where((F.col("used_as") != "train") & (F.col("n_context") >= _LEAST_CONTEXT))
+    keep = ["used_as", "target_value", "group_size"]
+    seen = score_own_groups(episodes, NetworkActivations(), "row_id", F.col("features"), "target_value", tasks.GROUP, keep)
+    target = (F.col("target_value") - F.col("centre")) / F.col("spread")
+    lessons = seen.where("used_as = 'test' AND spread > 0").select(
+        array_to_vector("activations").alias("features"),
+        F.least(F.greatest(target, F.lit(-_TARGET_LIMIT)), F.lit(_TARGET_LIMIT)).alias("label"),
+        (1 / F.col("group_size")).alias("weight"),
+    )
+    with cached(lessons):
+        if lessons.count() == 0:
+            raise TooFewRows(f"pretraining needs regression tasks with contexts of at least {_LEAST_CONTEXT} rows")
+        read_out = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal").fit(lessons)
+    return FrozenNetwork(tuple(read_out.coefficients.toArray().tolist()))
+
+
+def stored_network(store: Store, task_rows: DataFrame) -> FrozenNetwork:
+    """The store's frozen network, which is pretrained on the given tasks only if the store has none yet."""
+    table = store.keyed_table("network_weights", ["position"])
+    if not table.exists():
+        weights = enumerate(pretrain_network(task_rows).weights)
+        table.upsert(from_values(store.spark, weights, "position int, weight double").coalesce(1))
+    return FrozenNetwork(tuple(weight for _, weight in sorted(table.read().collect())))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablecontext.functions.numeric import finite_sql
 from tablecontext.functions.payloads import FORECAST
 from tablecontext.functions.sql_text import double_literal, identifier, string_literal
 from tablecontext.lifecycle.registry import ModelVersion, Registry
@@ -110,8 +111,7 @@ def _arguments(signature: Signature, columns: list[str]) -> list[str]:
 
 
 def _if_finite(values: list[str], result: str) -> str:
-    condition = " AND ".join(f"abs({value}) < double('inf')" for value in values)
-    return f"CASE WHEN {condition} THEN {result} END"
+    return f"CASE WHEN {' AND '.join(map(finite_sql, values))} THEN {result} END"
 
 
 def _scorer_call(scorer: Scorer, signature: Signature, *key: str) -> str:
@@ -136,16 +136,27 @@ def _kernel_formula(context: Context | None, inputs: list[str]) -> str:
     attention = Attention(context)
     if not len(attention.varying):
         return _if_finite(inputs, double_literal(context.labels.mean()))
-    point, logit = [], ["-_example[1]"]
-    for index, (position, slopes) in enumerate(zip(attention.varying, attention.slopes)):
+    point, near_terms, far_terms, far_tests = [], [], [], []
+    for index, position in enumerate(attention.varying):
         centre, scale = double_literal(attention.centre[index]), double_literal(attention.scale[index])
-        near, far = (f"least(greatest(({inputs[position]} - {centre}) / {scale}, {-limit}D), {limit}D)" for limit in (FAR, FARTHEST))
-        edge = f"IF({inputs[position]} > {centre}, {double_literal(slopes.max())}, {double_literal(slopes.min())})"
-        slope = f"_example[{index + 2}]"
-        point.append(f"'near{index}', {near}, 'beyond{index}', {far} - {near}, 'edge{index}', {edge}")
-        logit.append(f"_point.near{index} * {slope} + _point.beyond{index} * ({slope} - _point.edge{index})")
-    examples = json.dumps(np.column_stack([context.labels, attention.offsets, attention.slopes.T]).tolist())
-    return _if_finite(inputs, _KERNEL_MEAN.format(point=", ".join(point), examples=examples, logit=" + ".join(logit)))
+        score, slope = f"({inputs[position]} - {centre}) / {scale}", f"_example[{index + 2}]"
+        near, far = _clipped(score, FAR), _clipped(score, FARTHEST)
+        highest, lowest = (double_literal(edge(attention.slopes[index])) for edge in (max, min))
+        point += [f"'near{index}', {near}", f"'beyond{index}', {far} - {near}"]
+        point.append(f"'edge{index}', IF({score} > 0, {highest}, {lowest})")
+        near_terms.append(f"_point.near{index} * {slope}")
+        far_terms.append(f"_point.beyond{index} * ({slope} - _point.edge{index})")
+        far_tests.append(f"abs({score}) > {double_literal(FAR)}")
+    mean = _KERNEL_MEAN.format(
+        point=", ".join([*point, f"'is_far', {' OR '.join(far_tests)}"]),
+        examples=json.dumps(np.column_stack([context.labels, attention.offsets, attention.slopes.T]).tolist()),
+        logit=f"{' + '.join(near_terms)} - _example[1] + IF(_point.is_far, {' + '.join(far_terms)}, 0D)",
+    )
+    return _if_finite(inputs, mean)
+
+
+def _clipped(value: str, limit: float) -> str:
+    return f"least(greatest({value}, {double_literal(-limit)}), {double_literal(limit)})"
 
 
 def _create_for(

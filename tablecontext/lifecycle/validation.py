@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.payloads import decode_forecast, parse_record, record_features, wire_record
+from tablecontext.functions.payloads import decode_forecast, parse_record, wire_record
 from tablecontext.functions.sql_text import identifier
 from tablecontext.lifecycle.deployment import READY, served_versions
 from tablecontext.lifecycle.registry import VERSION, Registry
@@ -66,7 +66,7 @@ def report_cases(
         F.struct(*layout.features).alias("original"),
         parse_record(F.to_json(wire_record(signature)), signature).alias("record"),
     )
-    by_record = scorer.score(sent.select("*", *record_features(F.col("record"), signature)))
+    by_record = scorer.score(sent.select("*", "record.*"))
     restored = by_record.select(*case, "lo", "hi", "can_score", "prediction", "original.*")
     by_both = restored.withColumn("sql_prediction", decode_forecast(function.call())).drop(*layout.features)
     report = case_reports(store).upsert(check_ranges(by_both, "case_id"))

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from tablecontext.functions.numeric import all_finite, finite_or_null
 from tablecontext.operators import sampling
 from tablecontext.operators.scoring import Scorer, as_examples
-from tablecontext.predictors.base import Predictor
-from tablecontext.predictors.kernel import BANDWIDTH, KernelClassifier, KernelEnsemble, KernelRegressor
-from tablecontext.predictors.process import ProcessRegressor
+from tablecontext.predictors.kernel import BANDWIDTH
+from tablecontext.predictors.methods import METHODS, choose_predictor
 from tablecontext.signature import Signature
 from tablecontext.sources.store import materialize
 
@@ -30,7 +29,7 @@ class _ContextParams(HasInputCols, HasLabelCol, HasPredictionCol, HasSeed):
     idCol = Param(Params._dummy(), "idCol", "unique key by which rows are drawn", TypeConverters.toString)
     taskCols = Param(Params._dummy(), "taskCols", "columns with one context per value", TypeConverters.toListString)
     contextSize = Param(Params._dummy(), "contextSize", "examples per context", TypeConverters.toInt)
-    method = Param(Params._dummy(), "method", "'kernel' or, for regression, 'process'", TypeConverters.toString)
+    method = Param(Params._dummy(), "method", f"one of {METHODS}", TypeConverters.toString)
     bandwidth = Param(Params._dummy(), "bandwidth", "kernel width in standard deviations", TypeConverters.toFloat)
     nEstimators = Param(Params._dummy(), "nEstimators", "members of a kernel regression", TypeConverters.toInt)
     rowsPerEstimator = Param(Params._dummy(), "rowsPerEstimator", "examples per member", TypeConverters.toInt)
@@ -47,19 +46,6 @@ class _ContextParams(HasInputCols, HasLabelCol, HasPredictionCol, HasSeed):
             seed=sampling.SEED,
         )
 
-    def _predictor(self, classifies: bool) -> Predictor:
-        bandwidth = self.getOrDefault("bandwidth")
-        choice = (self.getOrDefault("method"), classifies, self.getOrDefault("nEstimators") > 1)
-        predictors = {
-            ("kernel", False, False): KernelRegressor(bandwidth),
-            ("kernel", False, True): KernelEnsemble(bandwidth),
-            ("kernel", True, False): KernelClassifier(bandwidth),
-            ("process", False, False): ProcessRegressor(),
-        }
-        if choice not in predictors:
-            raise ValueError("method is 'kernel' or 'process'; only 'kernel' classifies, or regresses as an ensemble")
-        return predictors[choice]
-
 
 class _ContextEstimator(Estimator, _ContextParams, DefaultParamsReadable, DefaultParamsWritable):
     def __init__(self, **params):
@@ -107,7 +93,12 @@ class ContextModel(Model, _ContextParams, MLReadable, MLWritable):
         self.examples = examples
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predictor = self._predictor(classifies=dict(self.examples.dtypes)["label"] == "string")
+        predictor = choose_predictor(
+            self.getOrDefault("method"),
+            classifies=dict(self.examples.dtypes)["label"] == "string",
+            is_ensemble="members" in self.examples.columns,
+            bandwidth=self.getOrDefault("bandwidth"),
+        )
         scorer = Scorer(self.examples, predictor, self.getInputCols(), self.getOrDefault("taskCols"))
         return scorer.score(dataset, self.getPredictionCol())
 

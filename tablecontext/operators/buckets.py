@@ -21,4 +21,6 @@ def bucketize(rows: DataFrame, edges: Mapping[str, list[float]]) -> DataFrame:
     # Adding zero turns -0.0, which the search would place below 0.0, into 0.0.
     prepared = rows.withColumns({value: finite_or_null(F.col(name) + 0.0) for name, value in values.items()})
     search = Bucketizer(splitsArray=list(edges.values()), inputCols=list(values.values()), outputCols=list(edges))
-    return search.transform(prepared.drop(*edges)).drop(*values.values())
+    # Bucketizer marks its output as unordered categories; without that mark it is an ordinary number.
+    plain = {name: F.col(name).cast("int").alias(name, metadata={}) for name in edges}
+    return search.transform(prepared.drop(*edges)).withColumns(plain).drop(*values.values())

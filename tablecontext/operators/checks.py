@@ -19,16 +19,29 @@ def confirm(condition: bool, problem: str) -> None:
         raise CheckFailed(problem)
 
 
-def reject_reason(signature: Signature) -> Column:
-    """For a row of text cells, its first fault and the feature that has it, as in 'not_numeric:rooms'."""
-    return F.coalesce(*[F.concat(cell_fault(name), F.lit(f":{name}")) for name in signature.columns])
+def _read_cells(cells: DataFrame, signature: Signature) -> DataFrame:
+    require_columns(cells.schema, signature.columns, numeric=False)
+    values = F.struct(*[cell_value(name).alias(name) for name in signature.columns])
+    faults = [
+        F.when(F.isnull(F.col("_values")[name]), F.concat(cell_fault(name), F.lit(f":{name}")))
+        for name in signature.columns
+    ]
+    # A generator's output is not inlined into later filters, so each cell is parsed once.
+    return cells.withColumn("_values", F.explode(F.array(values))).withColumn("reject_reason", F.coalesce(*faults))
 
 
 def conform(cells: DataFrame, signature: Signature) -> DataFrame:
-    """Text cells as doubles, null where a cell is no finite number, with the row's ``reject_reason``."""
-    require_columns(cells.schema, signature.columns, numeric=False)
-    values = {name: cell_value(name) for name in signature.columns}
-    return cells.withColumns(values | {"reject_reason": reject_reason(signature)})
+    """Text cells as doubles, null where a cell is no finite number.
+
+    ``reject_reason`` names the row's first fault and the feature that has it, as in 'not_numeric:rooms'.
+    """
+    values = {name: F.col("_values")[name] for name in signature.columns}
+    return _read_cells(cells, signature).withColumns(values).drop("_values")
+
+
+def rejected_rows(cells: DataFrame, signature: Signature) -> DataFrame:
+    """The rows that ``conform`` rejects, unchanged but for their ``reject_reason``."""
+    return _read_cells(cells, signature).where(F.isnotnull("reject_reason")).drop("_values")
 
 
 def check_ranges(scored: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from tablecontext.functions.sql_text import identifier
 from tablecontext.operators.execution import shuffle_partitions
 
 SLICE = "_slice"
@@ -17,7 +18,7 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join in which null is a key like any other. The key columns are the left side's."""
     renamed = {name: f"_right_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"{identifier(name)} <=> {identifier(other)}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import population_variance
 from tablecontext.operators.ranking import top_per_group
-from tablecontext.operators.sampling import draw
+from tablecontext.operators.sampling import draw_fraction
 from tablecontext.operators.scoring import Scorer, as_examples, feature_vector, score_groups
 from tablecontext.predictors.neighbours import UNBOUNDED, CellsInReach, NearestExamples, split_into_cells
 from tablecontext.signature import Layout
@@ -115,7 +115,7 @@ def _grow_level(
     """
     features, per_leaf = layout.features, 3 * k
     chance = F.greatest(remoteness, F.lit(1.0)) * (per_leaf / cell_size)
-    sample = placed.where(draw(layout.key) / 2.0**64 + 0.5 < chance).select("cell", layout.key, *features)
+    sample = placed.where(draw_fraction(layout.key) < chance).select("cell", layout.key, *features)
 
     def grow(rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by(layout.key)

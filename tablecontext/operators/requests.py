@@ -13,10 +13,16 @@ from tablecontext.signature import Signature
 
 RECORDS_PER_REQUEST = 100
 
+_BODIES = {"request_body", "response_body"}
+
 
 def distinct_calls(log: DataFrame, *columns: str) -> DataFrame:
-    """Each ``request_id`` once, with only the given columns, so that no others are shuffled."""
-    return log.select("request_id", *columns).distinct()
+    """Each ``request_id`` once, with only the given columns, so that no others are shuffled.
+
+    Narrow rows are quickest to compare whole, in a hash table. Rows with a body are sorted by id instead.
+    """
+    calls = log.select("request_id", *columns)
+    return calls.dropDuplicates(["request_id"]) if _BODIES.intersection(columns) else calls.distinct()
 
 
 def with_record_count(log: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def explode_records(calls: DataFrame, signature: Signature) -> DataFrame:
     """One row per record, with its ``pos`` and features in place of ``request_body``."""
     others = [name for name in calls.columns if name != "request_body"]
     records = F.posexplode(payloads.parse_request("request_body", signature)).alias("pos", "record")
-    return calls.select(*others, records).select(*others, "pos", *payloads.record_features(F.col("record"), signature))
+    return calls.select(*others, records).select(*others, "pos", "record.*")
 
 
 def explode_forecasts(calls: DataFrame) -> DataFrame:
@@ -44,7 +50,7 @@ def explode_forecasts(calls: DataFrame) -> DataFrame:
 
 def pair_records_with_forecasts(calls: DataFrame, signature: Signature) -> DataFrame:
     """``explode_records`` with each record's ``forecast``. A response of another length is never paired."""
-    others = [name for name in calls.columns if name not in ("request_body", "response_body")]
+    others = [name for name in calls.columns if name not in _BODIES]
     parsed = calls.select(
         *others,
         payloads.parse_request("request_body", signature).alias("record"),
@@ -53,12 +59,8 @@ def pair_records_with_forecasts(calls: DataFrame, signature: Signature) -> DataF
     # Zipping first spares every exploded record a copy of the whole response.
     items = F.when(F.array_size("items") == F.array_size("record"), F.col("items")).otherwise(F.array())
     pairs = F.posexplode(F.arrays_zip("record", items.alias("item"))).alias("pos", "pair")
-    return parsed.select(*others, pairs).select(
-        *others,
-        "pos",
-        *payloads.record_features(F.col("pair.record"), signature),
-        payloads.item_forecast(F.col("pair.item")).alias("forecast"),
-    )
+    forecast = payloads.item_forecast(F.col("pair.item")).alias("forecast")
+    return parsed.select(*others, pairs).select(*others, "pos", "pair.record.*", forecast)
 
 
 def answer_requests(calls: DataFrame, scorer: Scorer, signature: Signature) -> DataFrame:
@@ -67,7 +69,7 @@ def answer_requests(calls: DataFrame, scorer: Scorer, signature: Signature) -> D
     A request stays one row throughout, so nothing has to be regrouped or sorted.
     """
     records = payloads.parse_request("request_body", signature)
-    vectors = F.transform(records, lambda record: F.array(*payloads.record_features(record, signature)))
+    vectors = F.transform(records, lambda record: F.array(*[record[name] for name in scorer.features]))
     answered = calls.withColumn("_vectors", vectors).withColumns(
         {"n_records": F.array_size("_vectors"), "predictions": scorer.list_udf(F.col("_vectors"))}
     )

@@ -33,6 +33,11 @@ def draw(key: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
+def draw_fraction(key: str, seed: int = SEED) -> Column:
+    """``draw`` as a uniform number from 0 to 1."""
+    return draw(key, seed) / 2.0**64 + 0.5
+
+
 def _exact_share(share: float) -> Decimal:
     """The share as written: in floating point, 7% of 100 rows would come to 8."""
     if not 0 <= share <= 1:

@@ -105,13 +105,10 @@ class Scorer:
 
         A row crosses to Python once and is repeated only afterwards, inside the same task.
         """
-        keys, first = list(self.contexts), self.outputs[0]
-        start_task = self._start_task
+        held, keys, first = self._held, list(self.contexts), self.outputs[0]
 
-        def score_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            task = start_task()
-            for vectors in batches:
-                yield task.answer_with_each(vectors, keys)
+        def score_each(vectors: pa.Array) -> pa.Array:
+            return held.answer_with_each(vectors, keys)
 
         described = self.examples.select(F.lit(0).alias("_context"), *self.by).schema.add("n_context", "long")
         details = [(index, *key, len(self.contexts[key])) for index, key in enumerate(keys)]
@@ -122,43 +119,37 @@ class Scorer:
     @cached_property
     def udf(self) -> Callable[[Column], Column]:
         """From struct(feature vector, key...) to a struct of the predictor's columns."""
-        start_task, names = self._start_task, self.outputs.names
+        held, names = self._held, self.outputs.names
 
-        def score_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            task = start_task()
-            for batch in batches:
-                yield pa.StructArray.from_arrays(task.answer(*batch.flatten()), names)
+        def score_rows(batch: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(held.answer(*batch.flatten()), names)
 
         return F.arrow_udf(score_rows, self.outputs)
 
-    @cached_property
-    def sql_name(self) -> str:
-        """A name of its own under which SQL in this session can call ``udf``."""
-        name = f"score_in_context_{uuid.uuid4().hex[:12]}"
-        self.examples.sparkSession.udf.register(name, self.udf)
-        return name
-
     @cached_property
     def list_udf(self) -> Callable[[Column], Column]:
         """From an array of feature vectors to an array of the predictor's first column, for one context."""
-        start_task = self._start_task
+        held = self._held
 
-        def score_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            task = start_task()
-            for lists in batches:
-                offsets = lists.offsets.to_numpy()
-                results = task.answer(lists.flatten())[0]
-                yield pa.ListArray.from_arrays(offsets - offsets[0], results, mask=lists.is_null())
+        def score_lists(lists: pa.Array) -> pa.Array:
+            offsets, results = lists.offsets.to_numpy(), held.answer(lists.flatten())[0]
+            return pa.ListArray.from_arrays(offsets - offsets[0], results, mask=lists.is_null())
 
         return F.arrow_udf(score_lists, ArrayType(self.outputs[0].dataType))
 
     @cached_property
-    def _start_task(self) -> Callable[[], HeldContexts]:
+    def sql_name(self) -> str:
+        """A name of its own under which SQL in this session can call ``udf``."""
+        name = f"score_in_context_{uuid.uuid4().hex[:12]}"
+        self.examples.sparkSession.udf.register(name, self.udf)
+        return name
+
+    @cached_property
+    def _held(self) -> HeldContexts:
         # A broadcast is pickled by class name, so it carries plain arrays rather than this package's types.
         plain = {key: vars(context) for key, context in self.contexts.items()}
         shared = self.examples.sparkSession.sparkContext.broadcast(plain)
-        predictor, outputs = self.predictor, to_arrow_schema(self.outputs)
-        return lambda: HeldContexts(shared.value, predictor, outputs)
+        return HeldContexts(shared, self.predictor, to_arrow_schema(self.outputs))
 
 
 def score_groups(

@@ -29,7 +29,7 @@ def usable_rows(rows: DataFrame, is_labelled: Column) -> DataFrame:
 
 def infer_signatures(rows: DataFrame) -> DataFrame:
     """Each task's usual list length, how well its rows conform to it, its output type, and if it can be served."""
-    gaps = F.array_compact(F.transform("features", lambda value, position: F.when(~is_finite(value), position)))
+    gaps = F.array_compact(F.transform("features", lambda value, pos: F.when(finite_or_null(value).isNull(), pos)))
     # A row is repeated for each gap in its list; only the first repetition counts as the row.
     by_gap = _with_width(rows).select("*", F.posexplode_outer(gaps).alias("repetition", "gap"))
     by_width = by_gap.groupBy(*GROUP).agg(

@@ -5,17 +5,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.functions.calendar import epoch_seconds, hour_start, month_start
+from tablecontext.functions.calendar import epoch_seconds, hour_start, hours_between, month_start
 from tablecontext.operators.evaluation import approximate_quantiles
 from tablecontext.operators.requests import distinct_calls, with_record_count
 
 SUCCESS = 200
 
-# How serving behaves: the least latency of a cold start, how long an idle endpoint stays up, and
-# the hourly price of one small replica.
+# How serving behaves: the least latency of a cold start, how long an idle endpoint stays up, the hourly
+# price of one small replica, and how many of those each workload size amounts to.
 COLD_START_MS = 30_000
 IDLE_TIMEOUT = timedelta(minutes=30)
 SMALL_REPLICA_PRICE = 0.07
+RELATIVE_SIZES = {"Small": 1, "Medium": 2, "Large": 4}
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -79,10 +80,38 @@ def warm_periods(
             F.sum("n_cold").alias("n_cold"),
         )
     )
-    hours = (F.col("ended_at") - F.col("started_at")).cast("decimal(18,6)").cast("double") / 3600
+    hours = hours_between(F.col("started_at"), F.col("ended_at"))
     return periods.drop("period").withColumn("small_cost", hours * hourly_price)
 
 
+def monthly_costs(log: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """For each endpoint and month in which it was up: its cost if it scales to zero, and if it stays warm.
+
+    ``n_starts`` is the other side of that choice: how often a caller would have waited for a cold start.
+    """
+    months = F.sequence(month_start("started_at"), month_start("ended_at"), F.expr("INTERVAL 1 MONTH"))
+    since = F.greatest("started_at", F.col("month_start").cast("timestamp_ntz"))
+    until = F.least("ended_at", F.add_months("month_start", 1).cast("timestamp_ntz"))
+    monthly = (
+        warm_periods(log)
+        .withColumn("month_start", F.explode(months))
+        .where(since < until)
+        .groupBy("endpoint_name", "month_start")
+        .agg(
+            F.count_if(F.col("started_at") == since).alias("n_starts"),
+            F.sum(hours_between(since, until)).alias("warm_hours"),
+        )
+    )
+    sizes = F.create_map(*[F.lit(value) for pair in RELATIVE_SIZES.items() for value in pair])
+    price = F.try_element_at(sizes, "workload_size") * SMALL_REPLICA_PRICE
+    return monthly.join(endpoints.select("endpoint_name", "workload_size"), "endpoint_name").withColumns(
+        {
+            "scale_to_zero_cost": F.col("warm_hours") * price,
+            "always_warm_cost": F.dayofmonth(F.last_day("month_start")) * 24 * price,
+        }
+    )
+
+
 def hourly_health(calls: DataFrame) -> DataFrame:
     """Traffic, failures, cold starts and warm latency by endpoint and hour, from calls without copies."""
     warm_latency = F.when(~_failed() & ~_cold(), F.col("latency_ms"))

@@ -1,49 +1,88 @@
-"""Tuned gradient-boosted trees, the trained baseline that prediction from a context is measured against."""
+"""Tuned gradient-boosted trees, the trained baseline that prediction from a context is measured against.
+
+Trees only ever split between bins of a feature, and under squared loss the rows that share all their
+bins act as one row with their count as its weight. So the table is summed up by bins once, and the many
+passes of boosting and tuning run over those sums instead of over the table.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablecontext.operators.evaluation import regression_metrics
-from tablecontext.operators.execution import cached, together
-from tablecontext.operators.sampling import SEED, split
+from tablecontext.operators.buckets import bucket_edges, bucketize
+from tablecontext.operators.execution import together
+from tablecontext.operators.sampling import SEED, draw, draw_fraction
 from tablecontext.signature import Layout
+from tablecontext.sources.store import materialize
 
 TREE_SETTINGS = (
     {"maxDepth": 3, "maxIter": 8, "stepSize": 0.35},
     {"maxDepth": 4, "maxIter": 6, "stepSize": 0.3},
     {"maxDepth": 6, "maxIter": 4, "stepSize": 0.25},
 )
+VALIDATION_SHARE = 0.2
+
+# Bins end at these quantiles, which crowd towards the tails, where equal shares would make them too wide.
+_BIN_QUANTILES = [NormalDist().cdf(score) for score in np.linspace(-2.75, 2.75, 23)]
+_ROWS_FOR_EDGES = 10_000
+_VECTOR = "_bins"
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Fitted trees with the settings that won and the bin edges of each feature."""
+
+    model: GBTRegressionModel
+    settings: Mapping[str, float]
+    edges: Mapping[str, list[float]]
+
+    def score(self, rows: DataFrame, alias: str = "prediction") -> DataFrame:
+        """Append the prediction to rows with finite features."""
+        binned, bins = _with_bins(rows, self.edges)
+        return self.model.transform(_assembled(binned, bins), {self.model.predictionCol: alias}).drop(*bins, _VECTOR)
 
 
 def tune_boosted_trees(
-    training: DataFrame,
-    layout: Layout,
-    prediction: str = "prediction",
-    candidates: Sequence[Mapping] = TREE_SETTINGS,
-    seed: int = SEED,
-) -> tuple[PipelineModel, Mapping]:
-    """Choose among settings on a fifth of the training rows, then fit the best on all of them.
-
-    ``TrainValidationSplit`` would draw that fifth differently for every partitioning of the table.
-    """
-    assembler = VectorAssembler(inputCols=layout.features, outputCol="_tree_features")
-    validation = split(training, layout.key, seed=seed + 1).is_test()
-
-    def fit(rows: DataFrame, settings: Mapping) -> GBTRegressionModel:
-        columns = {"featuresCol": "_tree_features", "labelCol": layout.target, "predictionCol": prediction}
-        return GBTRegressor(maxBins=64, minInstancesPerNode=5, seed=seed, **columns, **settings).fit(rows)
-
-    with cached(assembler.transform(training)) as rows:
-
-        def validation_error(settings: Mapping) -> float:
-            scored = fit(rows.where(~validation), settings).transform(rows.where(validation))
-            return regression_metrics(scored, layout.target, prediction=prediction).first().rmse
-
-        errors = together(rows.sparkSession, *[partial(validation_error, settings) for settings in candidates])
-        best = candidates[errors.index(min(errors))]
-        return PipelineModel([assembler, fit(rows, best)]), best
+    training: DataFrame, layout: Layout, candidates: Sequence[Mapping[str, float]] = TREE_SETTINGS, seed: int = SEED
+) -> BoostedTrees:
+    """Choose among settings on about a fifth of the training rows, then fit the best on all of them."""
+    edges = _bin_edges(training, layout, seed)
+    binned, bins = _with_bins(training, edges)
+    validates = (draw_fraction(layout.key, seed + 1) < VALIDATION_SHARE).alias("validates")
+    sums = binned.groupBy(*bins, validates).agg(F.count("*").alias("weight"), F.avg(layout.target).alias("label"))
+    cells = _assembled(materialize(sums.sortWithinPartitions(*bins, "validates")), bins)
+
+    def fit(rows: DataFrame, settings: Mapping[str, float]) -> GBTRegressionModel:
+        shared = {"featuresCol": _VECTOR, "weightCol": "weight", "minWeightFractionPerNode": 0.001, "seed": seed}
+        return GBTRegressor(**shared, **settings).fit(rows)
+
+    def validation_error(settings: Mapping[str, float]) -> float:
+        scored = fit(cells.where("NOT validates"), settings).transform(cells.where("validates"))
+        return scored.agg(F.sum(F.col("weight") * (F.col("label") - F.col("prediction")) ** 2)).first()[0] or 0.0
+
+    errors = together(training.sparkSession, *[partial(validation_error, settings) for settings in candidates])
+    best = candidates[errors.index(min(errors))]
+    return BoostedTrees(fit(cells, best), best, edges)
+
+
+def _bin_edges(training: DataFrame, layout: Layout, seed: int) -> dict[str, list[float]]:
+    """Edges at the quantiles of a seeded draw; those of a quantile sketch would vary with the row order."""
+    drawn = training.orderBy(draw(layout.key, seed)).select(*layout.features).limit(_ROWS_FOR_EDGES).toArrow()
+    return {name: bucket_edges(np.quantile(drawn[name], _BIN_QUANTILES, method="higher")) for name in layout.features}
+
+
+def _with_bins(rows: DataFrame, edges: Mapping[str, list[float]]) -> tuple[DataFrame, list[str]]:
+    bins = {f"_bin_{name}": name for name in edges}
+    copied = rows.withColumns({column: F.col(name) for column, name in bins.items()})
+    return bucketize(copied, {column: edges[name] for column, name in bins.items()}), list(bins)
+
+
+def _assembled(rows: DataFrame, bins: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=bins, outputCol=_VECTOR).transform(rows)

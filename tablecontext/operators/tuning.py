@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tablecontext.operators.scoring import sum_over
 from tablecontext.predictors.base import Context, blocks
-from tablecontext.predictors.kernel import Attention, KernelRegressor, MemberPredictions, leave_one_out
+from tablecontext.predictors.kernel import Attention, ensemble_members, leave_one_out
 from tablecontext.signature import Layout
 from tablecontext.sources.local import from_values
 
@@ -22,8 +22,8 @@ def _mean_over(holdout: DataFrame, layout: Layout, measure: Callable) -> np.ndar
 
 
 def _rmse(holdout: DataFrame, layout: Layout, context: Context) -> float | None:
-    answer = KernelRegressor().bind(context)
-    mean = _mean_over(holdout, layout, lambda rows, labels: np.square(answer(rows)[0] - labels).sum())
+    attention = Attention(context)
+    mean = _mean_over(holdout, layout, lambda rows, labels: np.square(attention.means(rows) - labels).sum())
     return None if mean is None else float(np.sqrt(mean[0]))
 
 
@@ -68,14 +68,14 @@ def trim_ensemble(holdout: DataFrame, layout: Layout, context: Context | None, m
 
 
 def _error_products(holdout: DataFrame, layout: Layout, context: Context) -> np.ndarray | None:
-    by_member = MemberPredictions(context)
+    members = list(ensemble_members(context).values())
 
     def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        errors = by_member(rows) - labels[:, None]
-        return np.einsum("ri,rj->ij", errors, errors).ravel()
+        errors = np.array([member.means(rows) - labels for member in members])
+        return np.einsum("ir,jr->ij", errors, errors).ravel()
 
     means = _mean_over(holdout, layout, measure)
-    return None if means is None else means.reshape(len(by_member.members), -1)
+    return None if means is None else means.reshape(len(members), -1)
 
 
 def shrink_context(
@@ -103,12 +103,12 @@ def shrink_context(
 def _errors_without_each(
     holdout: DataFrame, layout: Layout, context: Context, remaining: np.ndarray
 ) -> np.ndarray | None:
-    attention, targets = Attention(context), context.labels[remaining]
+    attention = Attention(context, among=remaining)
 
     def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(targets))
-        for block, truth in zip(blocks(rows, len(targets)), blocks(labels, len(targets))):
-            errors = leave_one_out(attention.logits(block).take(remaining, axis=1), targets) - truth[:, None]
+        total = np.zeros(len(remaining))
+        for logits, truth in zip(attention.logits(rows), blocks(labels, len(remaining)), strict=True):
+            errors = leave_one_out(logits, attention.labels) - truth[:, None]
             total += np.einsum("re,re->e", errors, errors)
         return total
 

@@ -10,6 +10,7 @@ from tablecontext.functions.payloads import decode_forecast
 from tablecontext.lifecycle import agent
 from tablecontext.lifecycle.sql_functions import SqlFunction, publish, publish_latest_versions
 from tablecontext.lifecycle.validation import confirm_description, confirm_literal_calls
+from tablecontext.operators.execution import spread
 from tablecontext.operators.neighbours import similar_rows
 from tablecontext.plans.housing import (
     BLOCKS,
@@ -66,7 +67,7 @@ def publish_forecast_function(spark: SparkSession, tables: str) -> DataFrame:
 def publish_durable_function(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Publish the model as pure SQL in the store's namespace, and answer its check cases without Python."""
     function = _publish_house_value(spark, tables, Store(spark, store).create_namespace())
-    cases = read_table(spark, tables, "check_cases").where(F.col("model_name") == HOUSE_VALUE)
+    cases = spread(read_table(spark, tables, "check_cases").where(F.col("model_name") == HOUSE_VALUE), "case_id")
     return cases.select("case_id", decode_forecast(function.call()).alias("forecast"))
 
 

@@ -15,7 +15,8 @@ from tablecontext.operators.scoring import Scorer, as_examples, feature_vector,
 from tablecontext.operators.trees import tune_boosted_trees
 from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED, read_registry
 from tablecontext.predictors.base import Context
-from tablecontext.predictors.kernel import KernelEnsemble, KernelRegressor
+from tablecontext.predictors.kernel import KernelEnsemble
+from tablecontext.predictors.methods import choose_predictor
 from tablecontext.sources.local import pin
 from tablecontext.sources.store import Store
 from tablecontext.sources.tables import read_table
@@ -61,7 +62,11 @@ def holdout_classification(spark: SparkSession, tables: str, store: str | None =
     blocks, is_labelled = read_table(spark, tables, "block_groups").where(BLOCKS.can_score()), F.isnotnull("dwelling")
     split = sampling.split(blocks.where(is_labelled), BLOCKS.key)
     classifier = ContextClassifier(
-        idCol=BLOCKS.key, inputCols=FEATURES, labelCol="dwelling", predictionCol="predicted_class"
+        idCol=BLOCKS.key,
+        inputCols=FEATURES,
+        labelCol=BLOCKS.class_label,
+        predictionCol="predicted_class",
+        method="robust_kernel",
     )
     model = classifier.fit(blocks.where(~split.is_test()))
     used_as = F.when(is_labelled, split.role(model.examples)).otherwise("unlabelled")
@@ -72,13 +77,13 @@ def holdout_classification(spark: SparkSession, tables: str, store: str | None =
     return scored.select("block_id", "used_as", "dwelling", "predicted_class", "probability")
 
 
-def predict_by_task(spark: SparkSession, tables: str) -> DataFrame:
+def predict_by_task(spark: SparkSession, tables: str, method: str = "robust_kernel") -> DataFrame:
     """Draw a context for every district, and predict each block group from its own district's."""
     blocks = read_table(spark, tables, "block_groups").select("block_id", "district_id", *FEATURES, BLOCKS.target)
     split = sampling.split_groups(blocks, "block_id", ["district_id"], BLOCKS.can_teach() & F.isnotnull("district_id"))
     keep = ["block_id", "district_id", "used_as", "n_context"]
     scored = score_own_groups(
-        split, KernelRegressor(), "block_id", feature_vector(FEATURES), BLOCKS.target, ["district_id"], keep
+        split, choose_predictor(method), "block_id", feature_vector(FEATURES), BLOCKS.target, ["district_id"], keep
     )
     used_as = F.col("used_as")
     return scored.withColumn("used_as", F.when(used_as.isin("test", "context"), used_as).otherwise("other"))
@@ -118,10 +123,11 @@ def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None =
     split = sampling.split(usable, BLOCKS.key)
     training = usable.where(~split.is_test())
     in_context = _house_value_regressor("context_prediction").fit(training)
-    trees, settings = tune_boosted_trees(training, BLOCKS, "tree_prediction")
-    scored = in_context.transform(trees.transform(usable.withColumn("used_as", split.role(in_context.examples))))
+    trees = tune_boosted_trees(training, BLOCKS)
+    rows = usable.withColumn("used_as", split.role(in_context.examples))
+    scored = in_context.transform(trees.score(rows, "tree_prediction"))
 
-    approaches = {"tree_prediction": settings, "context_prediction": _set_sizes(split)}
+    approaches = {"tree_prediction": trees.settings, "context_prediction": _set_sizes(split)}
     on_test = scored.where("used_as = 'test'").unpivot(BLOCKS.target, list(approaches), "approach", "prediction")
     figures = regression_metrics(on_test, BLOCKS.target, ["approach"]).collect()
     runs = [Run(row.approach, {"rmse": row.rmse, "r2": row.r2}, approaches[row.approach]) for row in figures]

@@ -9,7 +9,8 @@ from tablecontext.functions.numeric import is_finite
 from tablecontext.operators import tasks
 from tablecontext.operators.evaluation import accuracy, regression_metrics
 from tablecontext.operators.execution import together
-from tablecontext.predictors.kernel import KernelClassifier, KernelRegressor
+from tablecontext.predictors.kernel import KernelClassifier
+from tablecontext.predictors.methods import choose_predictor
 from tablecontext.sources.store import Store
 from tablecontext.sources.tables import read_table
 
@@ -29,10 +30,10 @@ def predict_any_schema(spark: SparkSession, tables: str) -> DataFrame:
     return tasks.predict_unlabelled(read_table(spark, tables, "task_rows"))
 
 
-def regress_many_tasks(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def regress_many_tasks(spark: SparkSession, tables: str, store: str | None = None, method: str = "kernel") -> DataFrame:
     """Benchmark one untuned regressor on every regression task, storing each task's test error."""
     rows = read_table(spark, tables, "task_rows")
-    scored = tasks.benchmark(rows, "target_value", is_finite("target_value"), KernelRegressor())
+    scored = tasks.benchmark(rows, "target_value", is_finite("target_value"), choose_predictor(method))
     stored = _store_benchmark(Store(spark, store), "task_regression", rows, scored, "target_value", regression_metrics)
     return stored.select("row_id", "task_id", "used_as", "n_context", "prediction")
 

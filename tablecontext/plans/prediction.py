@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import is_finite
 from tablecontext.lifecycle.custom_models import PackagedModel
-from tablecontext.operators.checks import conform, reject_reason
+from tablecontext.lifecycle.pretraining import stored_network
+from tablecontext.operators.checks import conform, rejected_rows
 from tablecontext.operators.execution import spread, together
 from tablecontext.operators.forecasts import CurrentForecasts
 from tablecontext.operators.neighbours import explode_nearest, nearest_neighbours
@@ -52,6 +53,18 @@ def predict_classification(spark: SparkSession, tables: str) -> DataFrame:
     return scorer.score(read_table(spark, tables, "block_groups")).select("block_id", "predicted_class", "probability")
 
 
+def score_with_pretrained_network(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Score every block group with a small frozen network, conditioned on the latest house-value context.
+
+    The network has never seen a house: a store without one pretrains it on the unrelated ``task_rows``.
+    """
+    network = stored_network(Store(spark, store), read_table(spark, tables, "task_rows"))
+    registry = read_registry(spark, tables)
+    entry = registry.entry(HOUSE_VALUE)
+    scored = registry.scorer(entry, network).score(read_table(spark, tables, "block_groups"))
+    return scored.select("block_id", F.lit(entry.version).alias("model_version"), "prediction")
+
+
 def nearest_context_examples(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     """Explain each block group's prediction by the three stored examples most like it."""
     registry = read_registry(spark, tables)
@@ -87,7 +100,6 @@ def score_uploaded_rows(spark: SparkSession, tables: str, store: str | None = No
     """Store forecasts for the uploaded rows that fit the signature, and quarantine the others unchanged."""
     folder, registry = Store(spark, store), read_registry(spark, tables)
     uploads = read_checked(spark, tables, "upload_rows", FEATURES, numeric=False)
-    rejected = uploads.withColumn("reject_reason", reject_reason(SIGNATURE)).where(F.isnotnull("reject_reason"))
 
     def store_forecasts() -> DataFrame:
         entry = registry.entry(HOUSE_VALUE)
@@ -96,7 +108,7 @@ def score_uploaded_rows(spark: SparkSession, tables: str, store: str | None = No
         return folder.keyed_table("upload_forecasts", ["row_id"]).upsert(forecasts)
 
     quarantine = folder.keyed_table("upload_quarantine", ["row_id"])
-    stored, _ = together(spark, store_forecasts, lambda: quarantine.upsert(rejected))
+    stored, _ = together(spark, store_forecasts, lambda: quarantine.upsert(rejected_rows(uploads, SIGNATURE)))
     return stored
 
 

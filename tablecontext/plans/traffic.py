@@ -51,6 +51,11 @@ def endpoint_warm_periods(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.warm_periods(read_table(spark, tables, "serving_log").join(idling, "endpoint_name", "left_semi"))
 
 
+def compare_serving_costs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each endpoint's monthly cost with and without scaling to zero, and the cold starts that the saving brings."""
+    return traffic.monthly_costs(read_table(spark, tables, "serving_log"), read_table(spark, tables, "endpoints"))
+
+
 def latency_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Latency percentiles by context size, number of estimators and batch size."""
     registry = read_registry(spark, tables)

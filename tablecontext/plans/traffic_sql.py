@@ -21,17 +21,33 @@ SELECT caller_id, model_name, date_trunc('month', requested_at)::DATE AS month_s
        max(requested_at) AS last_call_at
 FROM {CALLS} LEFT JOIN endpoints USING (endpoint_name) GROUP BY ALL"""
 
+_ALL_PERIODS = f"""(
+    SELECT endpoint_name, min(requested_at) AS started_at, max(requested_at) + INTERVAL 30 MINUTE AS ended_at,
+           count(*) AS n_requests, count(*) FILTER (latency_ms >= 30000) AS n_cold
+    FROM (
+        SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY endpoint_name ORDER BY requested_at) AS period_no
+        FROM (
+            SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY endpoint_name ORDER BY requested_at)
+                          + INTERVAL 30 MINUTE AS follows_gap
+            FROM {CALLS}))
+    GROUP BY endpoint_name, period_no)"""
+
 WARM_PERIODS = f"""
-SELECT endpoint_name, min(requested_at) AS started_at, max(requested_at) + INTERVAL 30 MINUTE AS ended_at,
-       count(*) AS n_requests, count(*) FILTER (latency_ms >= 30000) AS n_cold,
-       date_diff('microsecond', started_at, ended_at) / 3.6e9 * 0.07 AS small_cost
+SELECT *, date_diff('microsecond', started_at, ended_at) / 3.6e9 * 0.07 AS small_cost
+FROM {_ALL_PERIODS} SEMI JOIN (FROM endpoints WHERE scale_to_zero) USING (endpoint_name)"""
+
+MONTHLY_COSTS = f"""
+SELECT * EXCLUDE (price), warm_hours * price AS scale_to_zero_cost,
+       day(last_day(month_start)) * 24 * price AS always_warm_cost
 FROM (
-    SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY endpoint_name ORDER BY requested_at) AS period_no
-    FROM (
-        SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY endpoint_name ORDER BY requested_at)
-                      + INTERVAL 30 MINUTE AS follows_gap
-        FROM {CALLS} JOIN endpoints USING (endpoint_name) WHERE scale_to_zero))
-GROUP BY endpoint_name, period_no"""
+    SELECT endpoint_name, first::DATE AS month_start, count(*) FILTER (started_at >= first) AS n_starts,
+           sum(date_diff('microsecond', greatest(started_at, first), least(ended_at, first + INTERVAL 1 MONTH)))
+               / 3.6e9 AS warm_hours,
+           workload_size,
+           0.07::DOUBLE * CASE workload_size WHEN 'Small' THEN 1 WHEN 'Medium' THEN 2 WHEN 'Large' THEN 4 END AS price
+    FROM (SELECT *, unnest(range(date_trunc('month', started_at), ended_at, INTERVAL 1 MONTH)) AS first
+          FROM {_ALL_PERIODS})
+    JOIN endpoints USING (endpoint_name) GROUP BY ALL)"""
 
 WEEKLY_DRIFT = f"""
 SELECT endpoint_name, week_start, feature, n, live_mean, mean_value AS context_mean,

@@ -75,10 +75,6 @@ def blocks(rows: np.ndarray, n_examples: int) -> list[np.ndarray]:
     return [rows[start : start + step] for start in range(0, len(rows), step)]
 
 
-def blockwise(compute: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, n_examples: int) -> np.ndarray:
-    return np.concatenate([compute(block) for block in blocks(rows, n_examples)])
-
-
 def lists_of(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of values as one list per row."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

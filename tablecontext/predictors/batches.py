@@ -1,10 +1,11 @@
 """Applying bound predictors to Arrow batches whose rows belong to different contexts."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from tablecontext.predictors.base import Answer, Context, Predictor, lists_of
 
@@ -77,18 +78,18 @@ def answer_batch(
 class HeldContexts:
     """A task's scorer when it has all contexts at hand. Each is bound when a row first asks for it."""
 
-    def __init__(self, contexts: Mapping[tuple, dict], predictor: Predictor, outputs: pa.Schema):
+    def __init__(self, contexts: Broadcast[dict[tuple, dict]], predictor: Predictor, outputs: pa.Schema):
         self._contexts, self._predictor, self._outputs = contexts, predictor, outputs
         self._bound: dict[tuple, Bound] = {}
 
     def _bind(self, key: tuple) -> Bound:
         if key not in self._bound:
-            self._bound[key] = bind(self._predictor, Context(**self._contexts[key]))
+            self._bound[key] = bind(self._predictor, Context(**self._contexts.value[key]))
         return self._bound[key]
 
     def answer(self, vectors: pa.ListArray, *keys: pa.Array) -> list[pa.Array]:
         """The output columns, each row answered from the context with its key."""
-        work = ((self._bind(key), rows) for key, rows in groups(keys, len(vectors)) if key in self._contexts)
+        work = ((self._bind(key), rows) for key, rows in groups(keys, len(vectors)) if key in self._contexts.value)
         return answer_batch(vectors, work, self._outputs)
 
     def answer_with_each(self, vectors: pa.ListArray, keys: Sequence[tuple]) -> pa.ListArray:

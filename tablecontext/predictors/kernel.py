@@ -4,12 +4,13 @@ An example weighs exp(-d / (2 h^2)), where d is its squared distance from the ro
 of the context and h is the bandwidth. Features that are constant in the context are skipped.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from tablecontext.predictors.base import Answer, Context, Predictor, blockwise
+from tablecontext.predictors.base import Answer, Context, Predictor, blocks
 
 BANDWIDTH = 0.5
 
@@ -19,56 +20,79 @@ FARTHEST = 1e150
 
 _LEAST_EXPONENT = -700.0
 _TIE = 1e-12
+_DECILE_RANGE_OF_NORMAL = 2.563
 
 
 def standardisation(context: Context) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's mean and population standard deviation, which is exactly 0 for a constant."""
-    low, high = context.features.min(axis=0), context.features.max(axis=0)
+    columns = np.ascontiguousarray(context.features.T)
+    low, high = columns.min(axis=1), columns.max(axis=1)
     # Dividing by a power of two is exact, and keeps the squares of extreme values representable.
     unit = np.ldexp(0.5, np.frexp(np.maximum(-low, high))[1])
-    reduced = context.features / unit
-    scale = reduced.std(axis=0) * unit if context.scales is None else context.scales
-    return reduced.mean(axis=0) * unit, np.where(low < high, scale, 0.0)
+    reduced = columns / unit[:, None]
+    mean = reduced.sum(axis=1) / len(context)
+    scale = context.scales
+    if scale is None:
+        scale = np.sqrt(np.square(reduced - mean[:, None]).sum(axis=1) / len(context)) * unit
+    return mean * unit, np.where(low < high, scale, 0.0)
+
+
+def robust_standardisation(context: Context) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's median, and the standard deviation that its outer deciles suggest.
+
+    One wild example would otherwise inflate a feature's scale until that feature no longer matters.
+    """
+    tenth = len(context) // 10
+    low, median, high = np.sort(context.features, axis=0)[[tenth, len(context) // 2, -1 - tenth]]
+    scale = high / _DECILE_RANGE_OF_NORMAL - low / _DECILE_RANGE_OF_NORMAL
+    return median, scale if scale.all() else np.where(scale > 0, scale, standardisation(context)[1])
 
 
 class Attention:
-    """The log-weights of a context's examples for any rows.
+    """The log-weights of a context's examples, or of those ``among`` them, under the whole context's scales.
 
     A row's own squared length is the same for every example and cancels, which leaves a linear function
     of the row: cheaper than distances, and safe from overflow.
     """
 
-    def __init__(self, context: Context, bandwidth: float = BANDWIDTH):
+    def __init__(self, context: Context, bandwidth: float = BANDWIDTH, among: np.ndarray | slice = slice(None)):
         centre, scale = standardisation(context)
         self.varying = np.flatnonzero(scale)
         self.centre, self.scale = centre[self.varying], scale[self.varying]
-        examples = self._standardise(context.features)
+        self.labels = context.labels[among]
+        examples = self._standardise(context.features[among])
         self.slopes = np.ascontiguousarray(examples.T) / bandwidth**2
-        self.offsets = (examples * examples).sum(axis=1) / (2 * bandwidth**2)
+        self.offsets = np.einsum("ef,ef->e", examples, examples) / (2 * bandwidth**2)
 
     def _standardise(self, rows: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
             return (rows.take(self.varying, axis=1) - self.centre) / self.scale
 
-    def logits(self, rows: np.ndarray) -> np.ndarray:
-        points = self._standardise(rows)
-        near = points.clip(-FAR, FAR)
-        logits = np.einsum("rf,fe->re", near, self.slopes)
-        logits -= self.offsets
-        if (points != near).any():
-            # What lies beyond FAR is measured from the outermost example. That costs examples on the
-            # edge exactly nothing, so the other features still decide between them.
-            beyond = points.clip(-FARTHEST, FARTHEST) - near
-            for part, edge in ((beyond.clip(min=0), np.max), (beyond.clip(max=0), np.min)):
-                logits += np.einsum("rf,fe->re", part, self.slopes - edge(self.slopes, 1, keepdims=True))
-        return logits
+    def logits(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """A matrix of rows by examples for each of the rows' ``blocks``."""
+        for points in blocks(self._standardise(rows), len(self.labels)):
+            near = points.clip(-FAR, FAR)
+            logits = np.einsum("rf,fe->re", near, self.slopes)
+            logits -= self.offsets
+            if (points != near).any():
+                # What lies beyond FAR is measured from the outermost example. That costs examples on the
+                # edge exactly nothing, so the other features still decide between them.
+                beyond = points.clip(-FARTHEST, FARTHEST) - near
+                for part, edge in ((beyond.clip(min=0), np.max), (beyond.clip(max=0), np.min)):
+                    logits += np.einsum("rf,fe->re", part, self.slopes - edge(self.slopes, 1, keepdims=True))
+            yield logits
+
+    def means(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's weighted mean of the labels."""
+        means = np.concatenate([weighted_mean(logits, self.labels) for logits in self.logits(rows)])
+        return means.clip(self.labels.min(), self.labels.max())
 
 
 def relative_weights(logits: np.ndarray) -> np.ndarray:
-    """exp(logits) scaled so that each row's heaviest example weighs 1, which rules out 0 / 0."""
-    shifted = logits - logits.max(axis=1, keepdims=True)
+    """Turn logits, in place, into weights of which each row's heaviest is 1. That rules out 0 / 0."""
+    logits -= logits[np.arange(len(logits)), logits.argmax(axis=1), None]
     # Subnormal results are many times slower to compute, and add nothing next to a weight of 1.
-    return np.exp(shifted.clip(min=_LEAST_EXPONENT, out=shifted), out=shifted)
+    return np.exp(logits.clip(_LEAST_EXPONENT, 0.0, out=logits), out=logits)
 
 
 def weighted_mean(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -76,6 +100,27 @@ def weighted_mean(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.einsum("re,e->r", weights, labels) / np.einsum("re->r", weights)
 
 
+def leave_one_out(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row and example, the weighted mean of all other examples."""
+    weights = relative_weights(logits.copy())
+    means, total = weights * labels, np.einsum("re->r", weights)
+    means -= np.einsum("re->r", means)[:, None]
+    weights -= total[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        means /= weights
+    # Taking away an example that holds nearly all the weight leaves only rounding noise, so start afresh.
+    lopsided = np.flatnonzero(total < 1.01)
+    others = logits[lopsided]
+    heaviest = others.argmax(axis=1)
+    others[np.arange(len(others)), heaviest] = -np.inf
+    means[lopsided, heaviest] = weighted_mean(others, labels)
+    return means
+
+
+def ensemble_members(context: Context, bandwidth: float = BANDWIDTH) -> dict[int, Attention]:
+    return {member: Attention(context, bandwidth, seen) for member, seen in context.member_rows().items()}
+
+
 @dataclass(frozen=True)
 class KernelRegressor(Predictor):
     """The weighted mean of the context's targets."""
@@ -84,13 +129,8 @@ class KernelRegressor(Predictor):
     returns = "prediction double"
 
     def bind(self, context: Context) -> Answer:
-        attention, labels = Attention(context, self.bandwidth), context.labels
-
-        def answer(rows: np.ndarray):
-            means = blockwise(lambda block: weighted_mean(attention.logits(block), labels), rows, len(labels))
-            return (means.clip(labels.min(), labels.max()),)
-
-        return answer
+        attention = Attention(context, self.bandwidth)
+        return lambda rows: (attention.means(rows),)
 
 
 @dataclass(frozen=True)
@@ -101,44 +141,21 @@ class KernelClassifier(Predictor):
     returns = "predicted_class string, probability double"
 
     def bind(self, context: Context) -> Answer:
-        attention = Attention(context, self.bandwidth)
-        by_class = np.argsort(context.labels, kind="stable")
-        classes, starts = np.unique(context.labels[by_class], return_index=True)
+        attention = Attention(context, self.bandwidth, among=np.argsort(context.labels, kind="stable"))
+        classes, starts = np.unique(attention.labels, return_index=True)
         names = pa.array(classes, pa.string())
 
-        def best_class(block: np.ndarray) -> np.ndarray:
-            weights = relative_weights(attention.logits(block)).take(by_class, axis=1)
-            totals = np.add.reduceat(weights, starts, axis=1)
+        def answer(rows: np.ndarray):
+            totals = np.concatenate(
+                [np.add.reduceat(relative_weights(logits), starts, axis=1) for logits in attention.logits(rows)]
+            )
             greatest = totals.max(axis=1)
             winners = (totals >= greatest[:, None] * (1 - _TIE)).argmax(axis=1)
-            return np.column_stack([winners, greatest / totals.sum(axis=1)])
-
-        def answer(rows: np.ndarray):
-            winners, shares = blockwise(best_class, rows, len(context)).T
-            return names.take(winners.astype(np.int64)), shares
+            return names.take(winners), greatest / totals.sum(axis=1)
 
         return answer
 
 
-class MemberPredictions:
-    """Each ensemble member's prediction, one column per member. All share the whole context's scales."""
-
-    def __init__(self, context: Context, bandwidth: float = BANDWIDTH):
-        self._attention = Attention(context, bandwidth)
-        self._labels = context.labels
-        self.members = context.member_rows()
-
-    def _block(self, rows: np.ndarray) -> np.ndarray:
-        logits = self._attention.logits(rows)
-        return np.column_stack(
-            [weighted_mean(logits.take(seen, axis=1), self._labels[seen]) for seen in self.members.values()]
-        )
-
-    def __call__(self, rows: np.ndarray) -> np.ndarray:
-        largest_member = max(map(len, self.members.values()))
-        return blockwise(self._block, rows, max(largest_member, len(self._labels) // 4))
-
-
 @dataclass(frozen=True)
 class KernelEnsemble(Predictor):
     """The mean, least and greatest prediction of the context's ensemble members."""
@@ -147,18 +164,32 @@ class KernelEnsemble(Predictor):
     returns = "prediction double, lowest double, highest double"
 
     def bind(self, context: Context) -> Answer:
-        by_member = MemberPredictions(context, self.bandwidth)
+        members = list(ensemble_members(context, self.bandwidth).values())
 
         def answer(rows: np.ndarray):
-            if not by_member.members:
+            if not members:
                 return (pa.nulls(len(rows), pa.float64()),) * 3
-            predictions = by_member(rows)
-            lowest, highest = predictions.min(axis=1), predictions.max(axis=1)
-            return predictions.mean(axis=1).clip(lowest, highest), lowest, highest
+            predictions = np.array([member.means(rows) for member in members])
+            lowest, highest = predictions.min(axis=0), predictions.max(axis=0)
+            return (sum(predictions) / len(members)).clip(lowest, highest), lowest, highest
 
         return answer
 
 
+@dataclass(frozen=True)
+class WithRobustScales(Predictor):
+    """A kernel predictor that measures distances by ``robust_standardisation``."""
+
+    inner: Predictor
+
+    @property
+    def returns(self) -> str:
+        return self.inner.returns
+
+    def bind(self, context: Context) -> Answer:
+        return self.inner.bind(replace(context, scales=robust_standardisation(context)[1]))
+
+
 @dataclass(frozen=True)
 class WithContextSize(Predictor):
     """Another predictor's columns, and ``n_context``: how many examples they rest on."""
@@ -172,19 +203,3 @@ class WithContextSize(Predictor):
     def bind(self, context: Context) -> Answer:
         answer = self.inner.bind(context)
         return lambda rows: (np.full(len(rows), len(context), np.int32), *answer(rows))
-
-
-def leave_one_out(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each row and example, the weighted mean of all other examples."""
-    weights = relative_weights(logits)
-    weighted = weights * labels
-    total = weights.sum(axis=1, keepdims=True)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        means = (weighted.sum(axis=1, keepdims=True) - weighted) / (total - weights)
-    # Taking away an example that holds nearly all the weight leaves only rounding noise, so start afresh.
-    lopsided = np.flatnonzero(total < 1.01)
-    others = logits[lopsided]
-    heaviest = others.argmax(axis=1)
-    others[np.arange(len(others)), heaviest] = -np.inf
-    means[lopsided, heaviest] = weighted_mean(others, labels)
-    return means

@@ -1,6 +1,6 @@
 """Prediction as a Gaussian-process posterior mean (Rasmussen and Williams 2006, chapters 2 and 5).
 
-Binding takes a few milliseconds per hundred examples, some thirty times as long as for the kernel
+Binding takes a few milliseconds per hundred examples, many times as long as for the kernel
 mean. In return it follows linear trends, discounts irrelevant features and is not misled by outliers.
 Its settings are inferred from the context, so there is nothing to tune.
 """
@@ -9,13 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tablecontext.predictors.base import Answer, Context, Predictor, blockwise
-from tablecontext.predictors.kernel import standardisation
+from tablecontext.predictors.base import Answer, Context, Predictor, blocks
+from tablecontext.predictors.kernel import robust_standardisation
 
 MAX_EXAMPLES = 4_000
 
 _NOISE_LEVELS = np.logspace(-2.5, 1, 8)
-_DECILE_RANGE_OF_NORMAL = 2.563
 _SOFT_LIMIT = 6.0
 _EVEN_RELEVANCE = 0.25
 
@@ -24,10 +23,9 @@ class RobustScaler:
     """Centres on the context's medians, scales by its deciles, and bends outliers towards a limit."""
 
     def __init__(self, context: Context):
-        _, deviation = standardisation(context)
-        self._varying = np.flatnonzero(deviation)
-        low, self._centre, high = np.quantile(context.features[:, self._varying], [0.1, 0.5, 0.9], axis=0)
-        self._scale = np.where(low < high, (high - low) / _DECILE_RANGE_OF_NORMAL, deviation[self._varying])
+        centre, scale = robust_standardisation(context)
+        self._varying = np.flatnonzero(scale)
+        self._centre, self._scale = centre[self._varying], scale[self._varying]
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
@@ -85,7 +83,8 @@ class ProcessRegressor(Predictor):
         examples = scaled(context.features) * factors
         weights = _example_weights(_covariance(examples, examples), targets) * span
 
-        def posterior_mean(block: np.ndarray) -> np.ndarray:
-            return mean + np.einsum("re,e->r", _covariance(scaled(block) * factors, examples), weights)
+        def answer(rows: np.ndarray):
+            covariances = (_covariance(points, examples) for points in blocks(scaled(rows) * factors, len(context)))
+            return (mean + np.concatenate([np.einsum("re,e->r", block, weights) for block in covariances]),)
 
-        return lambda rows: (blockwise(posterior_mean, rows, len(context)),)
+        return answer

@@ -73,6 +73,10 @@ class Signature:
     def columns(self) -> list[str]:
         return [feature.column for feature in self]
 
+    @property
+    def keys(self) -> list[str]:
+        return [feature.key for feature in self]
+
     def infer(self, example: DataFrame) -> "Signature":
         """These features with the types that they have in an input example."""
         require_columns(example.schema, self.columns)

@@ -6,10 +6,12 @@ Each table expects one writer at a time.
 """
 
 import hashlib
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from functools import reduce
 from typing import NamedTuple
 
@@ -45,6 +47,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, location = _locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class _Part(NamedTuple):
     number: int
     kind: str
@@ -52,19 +66,22 @@ class _Part(NamedTuple):
 
 
 class _PartFolder:
-    """A folder of finished writes, each named ``<number>-<kind>-<attempt>``."""
+    """A folder of finished writes, each named ``<number>-<kind>-<attempt>``.
+
+    A write's schema lies beside it, because Parquet files tell neither the types of partition columns
+    nor anything about a partitioned write without rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self._partition_by = list(partition_by)
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         return bool(self._parts())
 
-    def _parts(self) -> list[_Part]:
-        files, pattern = _locate(self.spark, f"{self.path}/*-*-*/_SUCCESS")
+    def _parts(self, only: int | None = None) -> list[_Part]:
+        files, pattern = _locate(self.spark, f"{self.path}/{'*' if only is None else f'{only:010d}'}-*-*/_SUCCESS")
         parts = []
         for marker in files.globStatus(pattern) or []:
             name = marker.getPath().getParent().getName()
@@ -74,18 +91,16 @@ class _PartFolder:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> _Part:
         part = _Part(number, kind, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+        _write_text(self.spark, f"{part.path}.schema.json", rows.schema.json())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(part.path, partitionBy=self._partition_by or None)
-        self._schema = rows.schema
         return part
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*[part.path for part in parts])
-        self._schema = rows.schema
-        return rows
+        schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{parts[-1].path}.schema.json")))
+        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
 
 class BatchTable(_PartFolder):
@@ -93,7 +108,7 @@ class BatchTable(_PartFolder):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as read back."""
-        stored = [part for part in self._parts() if part.number == batch_id]
+        stored = self._parts(only=batch_id)
         if stored:
             # A replayed batch must still be evaluated, or the stream would not commit its state.
             rows.write.format("noop").mode("append").save()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecontext.functions.payloads import parse_request, record_features
+from tablecontext.functions.payloads import parse_request
 from tablecontext.lifecycle.deployment import READY, served_versions
 from tablecontext.lifecycle.registry import VERSION, ModelVersion, Registry
 from tablecontext.operators.execution import cached
@@ -108,25 +108,20 @@ def serve_requests(
     pins.create_if_absent(served_versions(endpoints.where(F.col("ready_state") == READY)).dropna())
     pinned, signature = pins.read(), registry.layout.signature
     scorer = registry.scorer(pinned)
-    records = F.transform(
-        parse_request("request_body", signature), lambda record: F.struct(*record_features(record, signature))
-    )
     reason = F.when(F.isnull("records"), "unreadable").when(F.isnull("model_version"), "not_served")
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = (
-            batch.join(pinned, "endpoint_name", "left")
-            .withColumn("records", records)
-            .withColumn("reason", reason)
-            .withColumn("request_body", F.when(F.isnotnull("reason"), F.col("request_body")))
+        routed = batch.join(pinned, "endpoint_name", "left")
+        judged = routed.withColumn("records", parse_request("request_body", signature)).withColumn("reason", reason)
+        is_refused = F.isnotnull("reason")
+        listed = judged.withColumn("request_body", F.when(is_refused, F.col("request_body"))).select(
+            "*", F.posexplode_outer(F.when(~is_refused, F.col("records"))).alias("pos", "record")
         )
-        with cached(routed):
-            accepted = routed.where(F.isnull("reason"))
-            listed = accepted.select("request_id", F.posexplode("records").alias("pos", "record"), *VERSION)
-            scored = scorer.score(listed.select("*", "record.*"))
-            answers.append(scored.select("request_id", "pos", *VERSION, "prediction"), batch_id)
-            refused = routed.where(F.isnotnull("reason"))
-            quarantine.append(refused.select("request_id", "endpoint_name", "request_body", "reason"), batch_id)
+        scored = scorer.score(listed.select("*", "record.*")).drop("records", "record", *signature.columns)
+        with cached(scored):
+            answered = scored.where(F.isnotnull("pos")).select("request_id", "pos", *VERSION, "prediction")
+            answers.append(answered, batch_id)
+            quarantine.append(scored.where(is_refused).select(*batch.columns, "reason"), batch_id)
 
     distinct = calls.select("request_id", "endpoint_name", "request_body").dropDuplicates(["request_id"])
     return start(distinct.writeStream.foreachBatch(serve_batch), store, "serve_requests", every)

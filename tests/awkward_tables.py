@@ -61,6 +61,12 @@ ODD_BODIES = (
     '{"MEMBER":[1]}]',
     '{"MEMBER":[1]}{"MEMBER":[1]}',
     "{'MEMBER':[1]}",
+    '{"MEMBER":[{"MedInc":1}]',
+    '{"MEMBER":[{"MedInc":1}]}}',
+    '{"MEMBER":[{"MedInc":1}],"note":oops}',
+    '{"MEMBER":[{"MedInc":1,"HouseAge":"4',
+    '{"MedInc":1,"HouseAge":2,"AveRooms":3,"AveOccup":4',
+    '{"MedInc":1,"HouseAge":2,"AveRooms":3,"AveOccup":4} and more',
     ' {"note":"],[", "MEMBER" : ["a,b", [1,2], 4.1e1, "{\\"MedInc\\":1}"]}\n',
 )
 ODD_CELLS = (None, "", "  ", " 2 ", "+.5", "5.", "-1E-2", "007", "1e999", "-Inf", "nAn", "3,5", "３", "1d", "0x10", "2\n", ".")

@@ -1,14 +1,15 @@
 """Helpers for comparing results and for building small folders of input tables."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,13 +69,25 @@ def add_rows(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> Non
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+    finished = table / f"part-{len(list(table.iterdir()))}.parquet"
+    # Spark skips hidden files, so a running stream never sees a half-written one.
+    pq.write_table(rows, table / ".arriving")
+    (table / ".arriving").rename(finished)
 
 
 def read_rows(tables: str, name: str) -> pa.Table:
     return pq.read_table(f"{tables}/{name}.parquet")
 
 
+@contextmanager
+def configured(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

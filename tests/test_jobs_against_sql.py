@@ -79,6 +79,7 @@ STATEMENTS = {
     traffic.call_audit_trail: traffic_sql.AUDIT_TRAIL,
     traffic.caller_usage: traffic_sql.MONTHLY_USAGE,
     traffic.endpoint_warm_periods: traffic_sql.WARM_PERIODS,
+    traffic.compare_serving_costs: traffic_sql.MONTHLY_COSTS,
     traffic.feature_drift: traffic_sql.WEEKLY_DRIFT,
     streams.score_stream: streams_sql.SCORED_UPDATES,
     streams.stream_version_switch: streams_sql.PREDICTIONS_BY_ARRIVAL,
