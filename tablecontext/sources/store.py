@@ -60,16 +60,18 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 
 class _Part(NamedTuple):
-    number: int
-    kind: str
+    """A finished folder with the outcome of the writes numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
     path: str
 
 
 class _PartFolder:
-    """A folder of finished writes, each named ``<number>-<kind>-<attempt>``.
+    """A folder of parts, each named ``<first>-<last>-<attempt>``.
 
-    A write's schema lies beside it, because Parquet files tell neither the types of partition columns
-    nor anything about a partitioned write without rows.
+    A part's schema lies beside it, because Parquet files tell neither the types of partition columns nor
+    anything about a partitioned write without rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -80,17 +82,16 @@ class _PartFolder:
     def exists(self) -> bool:
         return bool(self._parts())
 
-    def _parts(self, only: int | None = None) -> list[_Part]:
-        files, pattern = _locate(self.spark, f"{self.path}/{'*' if only is None else f'{only:010d}'}-*-*/_SUCCESS")
+    def _parts(self, first: int | None = None) -> list[_Part]:
+        files, pattern = _locate(self.spark, f"{self.path}/{'*' if first is None else first}-*-*/_SUCCESS")
         parts = []
         for marker in files.globStatus(pattern) or []:
             name = marker.getPath().getParent().getName()
-            number, kind, _ = name.split("-")
-            parts.append(_Part(int(number), kind, f"{self.path}/{name}"))
+            parts.append(_Part(*map(int, name.split("-")[:2]), f"{self.path}/{name}"))
         return sorted(parts)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> _Part:
-        part = _Part(number, kind, f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
+        part = _Part(first, last, f"{self.path}/{first}-{last}-{uuid.uuid4().hex[:12]}")
         _write_text(self.spark, f"{part.path}.schema.json", rows.schema.json())
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(part.path, partitionBy=self._partition_by or None)
@@ -108,29 +109,30 @@ class BatchTable(_PartFolder):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as read back."""
-        stored = self._parts(only=batch_id)
+        stored = self._parts(first=batch_id)
         if stored:
             # A replayed batch must still be evaluated, or the stream would not commit its state.
             rows.write.format("noop").mode("append").save()
-        return self._scan(stored or [self._write(rows, batch_id, "batch")])
+        return self._scan(stored or [self._write(rows, batch_id, batch_id)])
 
     def read(self) -> DataFrame:
         return self._scan(self._parts())
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The rows of all earlier batches, or None if there are none."""
-        earlier = [part for part in self._parts() if part.number < batch_id]
+        earlier = [part for part in self._parts() if part.last < batch_id]
         return self._scan(earlier) if earlier else None
 
 
 class KeyedTable(_PartFolder):
     """A table in which the rows written last for a key replace all earlier rows of that key.
 
-    An upsert writes only its own rows, and readers lay them over the last full copy. After
-    ``MAX_CHANGES`` upserts a new full copy is written, which keeps reads cheap.
+    An upsert writes only its own rows, and readers lay them over the older ones. Beyond ``MAX_PARTS`` the
+    newest parts are merged, which keeps reads cheap; a large old part is left alone until the changes
+    come to half its size.
     """
 
-    MAX_CHANGES = 8
+    MAX_PARTS = 8
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by)
@@ -138,27 +140,20 @@ class KeyedTable(_PartFolder):
 
     def create_if_absent(self, rows: DataFrame) -> None:
         if not self.exists():
-            self._write(rows, 0, "full")
+            self._write(rows, 0, 0)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace the keys of these rows, and return the rows as read back."""
         live = self._live_parts()
-        if not live:
-            return self._scan([self._write(rows, 0, "full")])
-        written = self._write(rows, live[-1].number + 1, "change")
-        if len(live) >= self.MAX_CHANGES:
-            self._write(self.read(), written.number + 1, "full")
+        number = live[-1].last + 1 if live else 0
+        written = self._write(rows, number, number)
+        if len(live) >= self.MAX_PARTS:
+            self._merge_newest([*live, written])
         return self._scan([written])
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not alter the returned frame."""
-        live = self._live_parts()
-        full = self._scan(live[:1])
-        if len(live) == 1:
-            return full
-        changed = self._last_written(live[1:])
-        untouched = join_null_safe(full, changed.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changed)
+        return self._overlay(self._live_parts())
 
     def superseded_paths(self) -> list[str]:
         """Folders that new reads no longer use, for a retention policy to remove."""
@@ -166,17 +161,31 @@ class KeyedTable(_PartFolder):
         return [part.path for part in self._parts() if part not in live]
 
     def _live_parts(self) -> list[_Part]:
-        parts = self._parts()
-        last_full = max((index for index, part in enumerate(parts) if part.kind == "full"), default=0)
-        return parts[last_full:]
-
-    def _last_written(self, changes: Sequence[_Part]) -> DataFrame:
-        if len(changes) == 1:
-            return self._scan(changes)
-        numbered = [self._scan([part]).withColumn("_part", F.lit(part.number)) for part in changes]
-        recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
-        ranked = reduce(DataFrame.unionByName, numbered).withColumn("_recency", recency)
-        return ranked.where("_recency = 1").drop("_part", "_recency")
+        live = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live
+
+    def _overlay(self, parts: Sequence[_Part]) -> DataFrame:
+        """The oldest part is usually the largest, so it is only filtered by the others' keys and never ranked."""
+        oldest = self._scan(parts[:1])
+        if len(parts) == 1:
+            return oldest
+        newer = reduce(DataFrame.unionByName, [self._scan([p]).withColumn("_part", F.lit(p.last)) for p in parts[1:]])
+        if len(parts) > 2:
+            recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
+            newer = newer.withColumn("_recency", recency).where("_recency = 1")
+        untouched = join_null_safe(oldest, newer.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(newer.drop("_part", "_recency"))
+
+    def _merge_newest(self, parts: Sequence[_Part]) -> None:
+        handles = [_locate(self.spark, part.path) for part in parts]
+        sizes = [files.getContentSummary(location).getLength() for files, location in handles]
+        start = len(parts) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        self._write(self._overlay(parts[start:]), parts[start].first, parts[-1].last)
 
 
 class Store:

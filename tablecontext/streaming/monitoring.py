@@ -10,6 +10,7 @@ from tablecontext.operators.label_errors import HORIZON, error_figures, error_su
 from tablecontext.operators.traffic import hourly_health
 from tablecontext.signature import Layout
 from tablecontext.sources.store import KeyedTable, Store
+from tablecontext.streaming.copies import drop_copies, thin_copies
 from tablecontext.streaming.runner import start
 
 
@@ -18,7 +19,7 @@ def track_endpoint_health(
 ) -> StreamingQuery:
     """Keep ``hourly_health`` in a table keyed by endpoint and hour. A batch writes only the hours it changed."""
     narrow = calls.select("request_id", "endpoint_name", "requested_at", "status_code", "latency_ms")
-    writer = hourly_health(narrow.dropDuplicates(["request_id"])).writeStream.outputMode("update")
+    writer = hourly_health(drop_copies(narrow, "request_id")).writeStream.outputMode("update")
     return start(writer.foreachBatch(lambda changed, _: figures.upsert(changed)), store, "endpoint_health", every)
 
 
@@ -55,7 +56,7 @@ def track_label_quality(
 
     def as_events(rows: DataFrame, is_forecast: bool, event_id: str, moment: str, value: str, *extra: str) -> DataFrame:
         named = rows.select(F.lit(is_forecast), event_id, moment, value, key, *extra).where(is_finite(value))
-        return named.toDF("is_forecast", "id", "moment", "value", key, *extra)
+        return thin_copies(named.toDF("is_forecast", "id", "moment", "value", key, *extra), "id")
 
     both = as_events(forecasts, True, "forecast_id", "scored_at", "prediction", *VERSION).unionByName(
         as_events(feed, False, "update_id", "observed_at", layout.target), allowMissingColumns=True

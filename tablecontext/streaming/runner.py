@@ -1,9 +1,4 @@
-"""Starting a streaming query so that it resumes from its checkpoint in a store.
-
-None of the queries has a watermark, because a copy must count once and a late row must count however
-late it comes. The price is state that grows with the number of ids seen, which is why it is kept in
-RocksDB rather than on the executors' heaps.
-"""
+"""Starting a streaming query so that it resumes from its checkpoint in a store."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablecontext.sources.store import Store
 
+# State grows with the number of keys seen, so it is kept in RocksDB rather than on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -13,6 +13,7 @@ from tablecontext.operators.execution import cached
 from tablecontext.operators.observations import RECENCY, newest_observations
 from tablecontext.sources.local import from_values
 from tablecontext.sources.store import BatchTable, KeyedTable, Store
+from tablecontext.streaming.copies import drop_copies
 from tablecontext.streaming.runner import start
 
 
@@ -69,7 +70,7 @@ def score_with_version_of_arrival(
         scored = registry.scorer(versions).score(dated)
         predictions.append(scored.select("update_id", registry.layout.key, "model_version", "prediction"), batch_id)
 
-    writer = feed.dropDuplicates(["update_id"]).writeStream.foreachBatch(score_batch)
+    writer = drop_copies(feed, "update_id").writeStream.foreachBatch(score_batch)
     return start(writer, store, "version_of_arrival", every)
 
 
@@ -123,5 +124,5 @@ def serve_requests(
             answers.append(answered, batch_id)
             quarantine.append(scored.where(is_refused).select(*batch.columns, "reason"), batch_id)
 
-    distinct = calls.select("request_id", "endpoint_name", "request_body").dropDuplicates(["request_id"])
+    distinct = drop_copies(calls.select("request_id", "endpoint_name", "request_body"), "request_id")
     return start(distinct.writeStream.foreachBatch(serve_batch), store, "serve_requests", every)

@@ -25,13 +25,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(spark, store):
     assert before.count() == 5
 
 
-def test_many_upserts_are_folded_into_a_new_full_copy(spark, store):
-    table, n = store.keyed_table("t", ["key"]), KeyedTable.MAX_CHANGES + 2
+@pytest.mark.parametrize(("n_old", "n_live_parts"), [(0, 1), (50_000, 2)])
+def test_many_upserts_are_merged_without_rewriting_a_much_larger_table(spark, store, n_old, n_live_parts):
+    table, n = store.keyed_table("t", ["key"]), KeyedTable.MAX_PARTS
+    old = [(f"old {number}", number) for number in range(n_old)]
+    table.upsert(pairs(spark, *old))
     for number in range(n):
         table.upsert(pairs(spark, ("shared", number), (str(number), number)))
-    assert_rows(table.read(), [("shared", n - 1), *[(str(number), number) for number in range(n)]])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert [Path(path).is_dir() for path in table.superseded_paths()] == [True] * (n - 1)
+    assert_rows(table.read(), [*old, ("shared", n - 1), *[(str(number), number) for number in range(n)]])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == n_live_parts
+    assert [Path(path).is_dir() for path in table.superseded_paths()] == [True] * (n + 2 - n_live_parts)
 
 
 def test_a_write_that_fails_or_lacks_its_marker_is_invisible(spark, store):
@@ -40,7 +43,7 @@ def test_a_write_that_fails_or_lacks_its_marker_is_invisible(spark, store):
     with pytest.raises(PySparkException):
         table.upsert(pairs(spark, ("a", 2)).withColumn("value", F.raise_error("stopped").cast("int")))
     unmarked = pairs(spark, ("a", 3)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{table.path}/0000000001-change-0123456789ab")
+    unmarked.parquet(f"{table.path}/1-1-0123456789ab")
     table.upsert(pairs(spark, ("b", 4)))
     assert_rows(table.read(), [("a", 1), ("b", 4)])
 
