@@ -21,7 +21,19 @@ from tablecontext.plans import (
     versions,
 )
 
-_MODULES = (releases, versions, preparation, prediction, messages, callers, quality, experiments, many_tasks, traffic, streams)
+_MODULES = (
+    releases,
+    versions,
+    preparation,
+    prediction,
+    messages,
+    callers,
+    quality,
+    experiments,
+    many_tasks,
+    traffic,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

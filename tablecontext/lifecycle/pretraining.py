@@ -26,7 +26,9 @@ def pretrain_network(task_rows: DataFrame) -> FrozenNetwork:
     split = split_groups(tasks.usable_rows(task_rows, is_finite("target_value")), "row_id", tasks.GROUP)
     episodes = split.where((F.col("used_as") != "train") & (F.col("n_context") >= _LEAST_CONTEXT))
     keep = ["used_as", "target_value", "group_size"]
-    seen = score_own_groups(episodes, NetworkActivations(), "row_id", F.col("features"), "target_value", tasks.GROUP, keep)
+    seen = score_own_groups(
+        episodes, NetworkActivations(), "row_id", F.col("features"), "target_value", tasks.GROUP, keep
+    )
     target = (F.col("target_value") - F.col("centre")) / F.col("spread")
     lessons = seen.where("used_as = 'test' AND spread > 0").select(
         array_to_vector("activations").alias("features"),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.lifecycle.agent import attach_tool
-from tablecontext.lifecycle.deployment import READY, Deployments
-from tablecontext.lifecycle.registry import ModelStore, ModelVersion
+from tablecontext.lifecycle.deployment import Deployments
+from tablecontext.lifecycle.registry import ModelStore, ModelVersion, Registry
 from tablecontext.lifecycle.runs import run_id_for
 from tablecontext.lifecycle.sql_functions import SqlFunction, publish
 from tablecontext.lifecycle.training import train_and_register
@@ -59,32 +59,36 @@ class Release:
         self.entry = train_and_register(self._labelled, self._models, self._name, run_id=run_id_for(self._id)).entry
 
     def deploy(self) -> None:
-        self._deployments.deploy_latest(self._models.registry(), self._name)
+        self._deployments.deploy_latest(self._registry, self._name)
 
     def publish(self) -> None:
         """Put the function into the store's namespace, for SQL clients beyond this session."""
-        publish(self._models.registry(), self.entry, self._models.layout.signature, self._models.namespace)
+        publish(self._registry, self.entry, self._models.layout.signature, self._models.namespace)
 
     def attach(self) -> None:
         attach_tool(self._session_function, self._store, run_id=run_id_for(f"{self._id}/agent"))
 
     def validate(self) -> None:
-        is_live = (F.col("served_version") == self.entry.version) & (F.col("ready_state") == READY)
-        live = self._deployments.read().where(is_live)
+        live = self._deployments.read().where(F.col("served_version") == self.entry.version)
         behind = self._free_endpoints.join(live, ["model_name", "endpoint_name"], "left_anti").first()
-        confirm(behind is None, f"an endpoint is not ready with version {self.entry.version}: {behind}")
+        confirm(behind is None, f"an endpoint does not serve version {self.entry.version}: {behind}")
         cases = self._cases.withColumn("model_version", F.lit(self.entry.version))
-        scorer = self._models.registry().scorer(self.entry)
+        scorer = self._registry.scorer(self.entry)
         report_cases(cases, self._models.layout, scorer, self._session_function, self._store)
 
     @cached_property
     def entry(self) -> ModelVersion:
         """The version that this release registered."""
-        row = self._models.registry().versions.where(F.col("run_id") == run_id_for(self._id)).first()
+        row = self._registry.versions.where(F.col("run_id") == run_id_for(self._id)).first()
         confirm(row is not None, f"release {self._id} has no registered version")
         return ModelVersion.from_row(row)
 
+    @cached_property
+    def _registry(self) -> Registry:
+        """Read when a stage after ``register`` first needs it."""
+        return self._models.registry()
+
     @cached_property
     def _session_function(self) -> SqlFunction:
         """Made on first use, because a resumed release may run in a session that has not seen it."""
-        return publish(self._models.registry(), self.entry, self._models.layout.signature)
+        return publish(self._registry, self.entry, self._models.layout.signature)

@@ -93,10 +93,7 @@ def create_function(
     namespace: str | None = None,
 ) -> SqlFunction:
     """Create or replace a function around a SQL expression: durable in a namespace, else for the session."""
-    declared = ", ".join(
-        f"{identifier(each.key)} {each.dtype}" + ("" if each.about is None else f" COMMENT {string_literal(each.about)}")
-        for each in parameters
-    )
+    declared = ", ".join(map(_declaration, parameters))
     body = f"nullif(to_json(named_struct('{FORECAST}', {forecast}), map('ignoreNullFields', 'true')), '{{}}')"
     kind, name = ("FUNCTION", f"{namespace}.{name}") if namespace else ("TEMPORARY FUNCTION", name)
     spark.sql(
@@ -105,6 +102,11 @@ def create_function(
     return SqlFunction(spark, name, parameters, body)
 
 
+def _declaration(parameter: Feature) -> str:
+    comment = "" if parameter.about is None else f" COMMENT {string_literal(parameter.about)}"
+    return f"{identifier(parameter.key)} {parameter.dtype}{comment}"
+
+
 def _arguments(signature: Signature, columns: list[str]) -> list[str]:
     keys = {feature.column: feature.key for feature in signature}
     return [f"CAST({identifier(keys[column])} AS DOUBLE)" for column in columns]

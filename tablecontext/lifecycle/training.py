@@ -118,7 +118,8 @@ def swap_if_better(labelled: DataFrame, recency: Sequence[str], models: ModelSto
         for contender, scorer in scorers.items():
             scored = scorer.score(scored, contender)
         predictions = scored.unpivot(layout.target, list(scorers), "contender", "prediction")
-        quality = {row.contender: row for row in regression_metrics(predictions, layout.target, ["contender"]).collect()}
+        figures = regression_metrics(predictions, layout.target, ["contender"])
+        quality = {row.contender: row for row in figures.collect()}
     if not quality:
         return from_values(spark, [], schema)
 

@@ -1,5 +1,6 @@
 """Small helpers for how work runs: parallelism, caching and independent actions."""
 
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan before heavy work on each row.
 

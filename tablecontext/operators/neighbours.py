@@ -7,9 +7,7 @@ off for a handful of features; with many, most cells are within reach.
 """
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +32,6 @@ def explode_nearest(scored: DataFrame, key: str) -> DataFrame:
     return listed.where(F.isnotnull("index")).select(key, (F.col("index") + 1).alias("place"), "example.*")
 
 
-def similar_rows(labelled: DataFrame, layout: Layout, points: Sequence[Sequence[float]], tolerance: float) -> DataFrame:
-    """For each of a few literal points, by ``case_no``: the rows within a relative tolerance of it in every feature.
-
-    Returns their number and mean label, all from one aggregate over the table.
-    """
-    summaries = []
-    for number, point in enumerate(points):
-        gaps = [F.abs(F.col(name) - value) <= tolerance * abs(value) for name, value in zip(layout.features, point)]
-        label = F.when(reduce(operator.and_, gaps), F.col(layout.target))
-        summary = F.lit(number).alias("case_no"), F.count(label).alias("n_similar"), F.avg(label).alias("mean_label")
-        summaries.append(F.struct(*summary))
-    return labelled.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-
-
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontext.operators.execution import shuffle_partitions
-from tablecontext.operators.joins import join_null_safe, slice_of
+from tablecontext.operators.joins import slice_of
 
 
 def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -54,16 +54,18 @@ def number_rows(
     Adds ``position`` (from 0; null for a row that is not ``counted``), ``n_counted`` and ``group_size``.
     """
     rows = rows.withColumn("_counted", F.lit(True) if counted is None else counted)
+    # As one struct the keys match even where null, and the join and the window can share a shuffle.
+    # The hash in front makes that key quick to sort.
+    band_key = {"_hash": F.xxhash64(*by, band), "_key": F.struct(*by, band)}
     sizes = rows.groupBy(*by, band).agg(F.count_if("_counted").alias("_n"), F.count("*").alias("_size"))
     group = Window.partitionBy(*by)
-    starts = sizes.select(
-        *by,
-        band,
+    starts = sizes.withColumns(band_key).select(
+        *band_key,
         (F.sum("_n").over(group.orderBy(band)) - F.col("_n")).alias("_start"),
         F.sum("_n").over(group).alias("n_counted"),
         F.sum("_size").over(group).alias("group_size"),
     )
-    within = F.row_number().over(Window.partitionBy(*by, band).orderBy(F.desc("_counted"), *order))
+    within = F.row_number().over(Window.partitionBy(*band_key).orderBy(F.desc("_counted"), *order))
     position = F.when(F.col("_counted"), F.col("_start") + within - 1)
-    numbered = join_null_safe(rows, starts, [*by, band]).withColumn("position", position)
-    return numbered.drop("_counted", "_start", band)
+    numbered = rows.withColumns(band_key).join(starts, list(band_key)).withColumn("position", position)
+    return numbered.drop("_counted", "_start", band, *band_key)

@@ -1,7 +1,6 @@
 """Jobs that put models into the hands of analysts and chat agents, as SQL functions."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +10,13 @@ from tablecontext.lifecycle import agent
 from tablecontext.lifecycle.sql_functions import SqlFunction, publish, publish_latest_versions
 from tablecontext.lifecycle.validation import confirm_description, confirm_literal_calls
 from tablecontext.operators.execution import spread
-from tablecontext.operators.neighbours import similar_rows
-from tablecontext.plans.housing import (
-    BLOCKS,
-    DWELLING_TYPE,
-    FEATURES,
-    HOUSE_VALUE,
-    QUESTION_CUES,
-    SIGNATURE,
-    read_registry,
-)
+from tablecontext.plans.housing import DWELLING_TYPE, FEATURES, HOUSE_VALUE, QUESTION_CUES, SIGNATURE, read_registry
 from tablecontext.predictors.neighbours import NearestExamples
 from tablecontext.sources.local import from_values
 from tablecontext.sources.store import Store
 from tablecontext.sources.tables import read_table
 
-# A modest, an ordinary and a wealthy neighbourhood, in signature order.
+# Rows on which a newly published function is tried: a modest, an ordinary and a wealthy neighbourhood.
 SAMPLE_ROWS = ((1.9, 44.0, 4.1, 3.6), (3.7, 28.0, 5.1, 2.8), (7.65, 15.0, 6.8, 2.4))
 
 _DISTRICT_REPORT = """
@@ -91,15 +81,6 @@ def sql_score_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.sql(_DISTRICT_REPORT, block_groups=read_table(spark, tables, "block_groups"))
 
 
-def inline_values(spark: SparkSession, tables: str, rows: Sequence[Sequence[float]] = SAMPLE_ROWS) -> DataFrame:
-    """Forecast literal what-if rows, next to the mean label of all block groups within a fifth of their values."""
-    schema = ", ".join(["case_no int", *[f"{name} double" for name in FEATURES]])
-    what_if = from_values(spark, [(number, *row) for number, row in enumerate(rows)], schema)
-    evidence = similar_rows(BLOCKS.usable(read_table(spark, tables, "block_groups")), BLOCKS, rows, tolerance=0.2)
-    forecast = decode_forecast(_publish_house_value(spark, tables).call())
-    return what_if.join(evidence, "case_no").withColumn("forecast", forecast)
-
-
 def attach_agent_tool(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Offer the forecast function to a chat agent as a tool, log that set-up, and answer the agent's calls."""
     function = _publish_house_value(spark, tables)

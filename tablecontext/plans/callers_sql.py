@@ -1,14 +1,11 @@
 """What the jobs for analysts and agents return, as DuckDB SQL."""
 
-from tablecontext.plans.callers import SAMPLE_ROWS
 from tablecontext.plans.common_sql import (
     FEATURE_LIST,
     FEATURES,
     LATEST_VERSIONS,
     RECORD_FEATURES,
-    USABLE_BLOCKS,
     VERSIONS,
-    each_feature,
     finite,
     for_latest,
     scored,
@@ -34,18 +31,6 @@ SELECT district_id, count(*) AS n_blocks, count(prediction) AS n_scored, avg(pre
        count(*) FILTER (isfinite(medhouseval) AND prediction - medhouseval > 1e-6) AS n_undervalued
 FROM {SCORED_BLOCKS} GROUP BY ALL"""
 
-_WHAT_IF = f"""(
-    SELECT case_no, {each_feature("{f}::DOUBLE AS {f}")}
-    FROM (VALUES {", ".join(str((number, *row)) for number, row in enumerate(SAMPLE_ROWS))})
-        AS what_if(case_no, {FEATURE_LIST}))"""
-
-WHAT_IF_FORECASTS = f"""
-SELECT case_no, {each_feature("w.{f}")}, count(b.block_id) AS n_similar, avg(b.medhouseval) AS mean_label,
-       prediction AS forecast
-FROM {scored(for_latest("house_value", _WHAT_IF))} w
-LEFT JOIN {USABLE_BLOCKS} b ON {each_feature("abs(b.{f} - w.{f}) <= 0.2 * abs(w.{f})", " AND ")}
-GROUP BY ALL"""
-
 _TOOL_ARGUMENTS = f"""(
     SELECT DISTINCT call_id, session_id, tool_name, {RECORD_FEATURES}
     FROM (SELECT *, try_cast(if(json_valid(tool_args), tool_args, NULL) AS JSON) AS record FROM tool_calls))"""

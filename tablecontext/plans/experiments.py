@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.lifecycle.runs import Run, log_runs
@@ -109,14 +109,16 @@ def context_and_ensemble_grid(
         *setting, F.col("n_context").cast("int"), F.col("n").alias("n_test"), "rmse", "r2"
     )
     figures = pin(figures, len(grid))
-    runs = [
-        Run("grid setting", {"rmse": row.rmse, "r2": row.r2}, {"context_samples": row.n_context, "n_estimators": row.n_estimators})
-        for row in figures.collect()
-    ]
-    _report(spark, folder.root, *runs)
+    _report(spark, folder.root, *map(_grid_run, figures.collect()))
     return figures
 
 
+def _grid_run(figures: Row) -> Run:
+    params = {"context_samples": figures.n_context, "n_estimators": figures.n_estimators}
+    name = f"grid {figures.context_size} x {figures.n_estimators}"
+    return Run(name, {"rmse": figures.rmse, "r2": figures.r2}, params)
+
+
 def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Test whether training pays: tuned trees on all training rows against prediction from 100 examples."""
     usable = BLOCKS.usable(read_table(spark, tables, "block_groups"))

@@ -25,7 +25,8 @@ WITH well_formed AS (FROM {_ROWS} WHERE width BETWEEN 1 AND 500 AND len(gaps) =
 examples AS (
     SELECT *, if(min(value) OVER feature < max(value) OVER feature, var_pop(value) OVER feature, NULL) AS spread
     FROM (
-        SELECT task_id, width, row_id AS example_id, target_value, unnest(features) AS value, unnest(range(width)) AS pos
+        SELECT task_id, width, row_id AS example_id, target_value, unnest(features) AS value,
+               unnest(range(width)) AS pos
         FROM (
             FROM well_formed WHERE isfinite(target_value)
             QUALIFY row_number() OVER (PARTITION BY task_id, width ORDER BY row_id DESC) <= 100))

@@ -20,7 +20,8 @@ def _labelled_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 def align_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Pair every block group's label with its newest house-value forecast, keeping those that have none."""
-    aligned = forecasts.align(read_table(spark, tables, "block_groups"), read_house_value_forecasts(spark, tables), BLOCKS)
+    blocks, history = read_table(spark, tables, "block_groups"), read_house_value_forecasts(spark, tables)
+    aligned = forecasts.align(blocks, history, BLOCKS)
     return aligned.select("block_id", "medhouseval", "forecast_id", "model_version", "prediction", "residual")
 
 
@@ -43,7 +44,8 @@ def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def worst_misses(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Each district's ten worst house-value predictions, which show where a context lacks examples."""
     current = forecasts.newest_predictions(read_house_value_forecasts(spark, tables), ["block_id"])
-    errors = evaluation.absolute_errors(read_table(spark, tables, "block_groups").join(current, "block_id"), BLOCKS.target)
+    predicted = read_table(spark, tables, "block_groups").join(current, "block_id")
+    errors = evaluation.absolute_errors(predicted, BLOCKS.target)
     worst = top_per_group(errors, ["district_id"], [F.desc("abs_error"), "block_id"], k)
     return worst.select("block_id", "district_id", "place", "medhouseval", "prediction", "abs_error")
 

@@ -4,7 +4,7 @@ from tablecontext.plans.common_sql import CONTEXT_STATISTICS, FEATURE_LIST, VERS
 from tablecontext.plans.prediction_sql import DWELLING_CLASSES
 
 _IS_PAIR = finite("medhouseval", "prediction")
-IS_PLAUSIBLE = "coalesce(lo <= prediction AND prediction <= hi AND NOT (isnan(lo) OR isnan(prediction) OR isnan(hi)), false)"
+IS_PLAUSIBLE = "coalesce(prediction BETWEEN lo AND hi AND NOT (isnan(lo) OR isnan(prediction) OR isnan(hi)), false)"
 
 ALIGNED_PREDICTIONS = f"""
 SELECT block_id, medhouseval, forecast_id, model_version, prediction,

@@ -44,8 +44,9 @@ def deploy_latest_versions(spark: SparkSession, tables: str, store: str | None =
 
 def validate_release(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Check that each endpoint is registered and ready and answers every case; implausible values only warn."""
-    endpoints, cases = read_table(spark, tables, "endpoints"), read_table(spark, tables, "check_cases")
-    checked = validate_deployments(endpoints, spread(cases, "case_id"), read_registry(spark, tables), Store(spark, store))
+    endpoints = read_table(spark, tables, "endpoints")
+    cases = spread(read_table(spark, tables, "check_cases"), "case_id")
+    checked = validate_deployments(endpoints, cases, read_registry(spark, tables), Store(spark, store))
     return checked.select(
         "endpoint_name", "model_name", "latest_version", "is_ready", "n_cases", "n_answered", "n_ok", "n_warn", "passed"
     )
@@ -75,6 +76,6 @@ def rollback_degraded_endpoints(spark: SparkSession, tables: str, store: str | N
     """Roll an endpoint back if its version predicts worse than the previous one on the rows both scored."""
     deployments = Deployments(Store(spark, store), read_table(spark, tables, "endpoints"))
     history, blocks = read_table(spark, tables, "stored_forecasts"), read_table(spark, tables, "block_groups")
-    return deployments.roll_back_degraded(read_registry(spark, tables), history, blocks).select(
-        "endpoint_name", "served_version", "previous_version", "n", "served_rmse", "previous_rmse", "action", "final_version"
-    )
+    decided = deployments.roll_back_degraded(read_registry(spark, tables), history, blocks)
+    evidence = ["n", "served_rmse", "previous_rmse"]
+    return decided.select("endpoint_name", "served_version", "previous_version", *evidence, "action", "final_version")

@@ -52,7 +52,10 @@ def swap_context_if_better(spark: SparkSession, tables: str, store: str | None =
 
 
 def run_log(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Collect what runs logged, one value at a time, into a stored table with one row per run."""
+    """Collect what runs logged, one value at a time, into a stored table with one row per run.
+
+    A run that is collected again replaces its row, so the input must hold all entries of the runs in it.
+    """
     runs = Store(spark, store).keyed_table("runs", ["run_id"])
     runs.upsert(collect_runs(read_table(spark, tables, "run_entries")))
     return runs.read()
@@ -76,5 +79,11 @@ def signature_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def version_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Trace every registered version to its context, runs, endpoints, stored forecasts and served calls."""
-    usage = [read_table(spark, tables, name) for name in ("run_entries", "endpoints", "stored_forecasts", "serving_log")]
-    return lineage.version_lineage(read_registry(spark, tables), *usage).withColumnRenamed("n_scored", "n_blocks")
+    traced = lineage.version_lineage(
+        read_registry(spark, tables),
+        run_entries=read_table(spark, tables, "run_entries"),
+        endpoints=read_table(spark, tables, "endpoints"),
+        forecasts=read_table(spark, tables, "stored_forecasts"),
+        calls=read_table(spark, tables, "serving_log"),
+    )
+    return traced.withColumnRenamed("n_scored", "n_blocks")

@@ -37,9 +37,8 @@ SELECT * EXCLUDE (context_min, context_max)
 FROM {CONTEXT_STATISTICS} SEMI JOIN {VERSIONS} USING (model_name, model_version)"""
 
 _OLDER = for_latest("house_value", f"(FROM {_FRESH} WHERE age > 100)")
-_CANDIDATE = for_latest(
-    "house_value", f"(SELECT *, update_id AS example_id, NULL AS dwelling, NULL AS members FROM {_FRESH} WHERE age <= 100)"
-)
+_AS_EXAMPLE = "update_id AS example_id, NULL AS dwelling, NULL AS members"
+_CANDIDATE = for_latest("house_value", f"(SELECT *, {_AS_EXAMPLE} FROM {_FRESH} WHERE age <= 100)")
 
 CONTEXT_CONTEST = f"""
 WITH errors AS (
@@ -68,7 +67,8 @@ SELECT run_id, last(run_name ORDER BY logged_at, entry_id) AS run_name, min(logg
        {", ".join(_winning("text_value", "param", key) for key in ("model_source", "model_type", "architecture"))},
        last(text_value ORDER BY logged_at, entry_id) FILTER (kind = 'config') AS config
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY run_id, kind, entry_key ORDER BY logged_at DESC, entry_id DESC) = 1 AS wins
+    SELECT *,
+           row_number() OVER (PARTITION BY run_id, kind, entry_key ORDER BY logged_at DESC, entry_id DESC) = 1 AS wins
     FROM (SELECT DISTINCT * FROM run_entries))
 GROUP BY run_id"""
 

@@ -7,7 +7,6 @@ Each table expects one writer at a time.
 
 import hashlib
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecontext.functions.sql_text import string_literal
+from tablecontext.operators.execution import is_single_machine
 from tablecontext.operators.joins import join_null_safe
 
 
@@ -27,7 +27,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all machines of a cluster share."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablecontext-"))
         shared = spark.sparkContext.getCheckpointDir()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablecontext.operators.execution import is_single_machine
 from tablecontext.sources.store import Store
 
 # State grows with the number of keys seen, so it is kept in RocksDB rather than on the executors' heaps.
@@ -33,6 +34,10 @@ def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None = None) -> StreamingQuery:
     """Start a query that looks for new rows at an interval, or without one stops when it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    settings = dict(_STATE_ON_DISK)
+    if is_single_machine(store.spark):
+        # Each shuffle partition is a state store, and adaptive execution cannot merge Spark's default 200.
+        settings["spark.sql.shuffle.partitions"] = str(store.spark.sparkContext.defaultParallelism)
     # The query takes a copy of the session's settings as it starts.
-    with _unless_configured(store.spark, _STATE_ON_DISK):
+    with _unless_configured(store.spark, settings):
         return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).start()

@@ -69,7 +69,8 @@ ODD_BODIES = (
     '{"MedInc":1,"HouseAge":2,"AveRooms":3,"AveOccup":4} and more',
     ' {"note":"],[", "MEMBER" : ["a,b", [1,2], 4.1e1, "{\\"MedInc\\":1}"]}\n',
 )
-ODD_CELLS = (None, "", "  ", " 2 ", "+.5", "5.", "-1E-2", "007", "1e999", "-Inf", "nAn", "3,5", "３", "1d", "0x10", "2\n", ".")
+UNUSUAL_NUMBERS = (" 2 ", "+.5", "5.", "-1E-2", "007")
+ODD_CELLS = (None, "", "  ", *UNUSUAL_NUMBERS, "1e999", "-Inf", "nAn", "3,5", "３", "1d", "0x10", "2\n", ".")
 
 
 class AwkwardTables:
@@ -117,7 +118,8 @@ class AwkwardTables:
 
     def version(self) -> dict:
         versions = [("house_value", number) for number in (1, 2, 3, 9, 9, 10, 10, 11)]
-        name, number = self.pick([*versions, ("flat_model", 1), ("flat_model", 5), ("ghost_model", 1), ("House_Value", 9)])
+        versions += [("flat_model", 1), ("flat_model", 5), ("ghost_model", 1), ("House_Value", 9)]
+        name, number = self.pick(versions)
         return {"model_name": name, "model_version": str(number)}
 
     def copies(self, row: dict) -> list[dict]:
@@ -197,13 +199,13 @@ class AwkwardTables:
         ids = iter(self.random.sample(range(1000), 1000))
         for (name, number), size in (sizes | LEFTOVERS).items():
             constant = FEATURES if name == "flat_model" else ["houseage"] * (number % 2 == 0)
-            example = None
+            version, example = {"model_name": name, "model_version": str(number)}, None
             for _ in range(size):
                 fresh = {feature: 0.1 if feature in constant else self.number() for feature in FEATURES}
                 fresh |= {"medhouseval": self.number(), "dwelling": self.pick(("flat", "Flat", "étage"))}
                 example = self.sometimes(0.1, (example or fresh,), fresh)
                 members = self.random.sample((0, 1, 2, 5, 8, 13), self.random.randrange(4))
-                yield example | {"example_id": next(ids), "model_name": name, "model_version": str(number), "members": members}
+                yield example | version | {"example_id": next(ids), "members": members}
 
     def endpoints(self):
         columns = "endpoint_name model_name served_version pending_version ready_state workload_size scale_to_zero"
@@ -240,7 +242,8 @@ class AwkwardTables:
     def check_cases(self):
         for case_id in range(330):
             model_name = self.sometimes(0.3, [name for _, name, *_ in ENDPOINTS], "house_value")
-            row = {"case_id": (case_id - 20) ** 7, "model_name": model_name, "block_id": self.pick((None, self.block_id()))}
+            block_id = self.pick((None, self.block_id()))
+            row = {"case_id": (case_id - 20) ** 7, "model_name": model_name, "block_id": block_id}
             bounds = {name: self.sometimes(0.2, (2.0,), self.number(0.2)) for name in ("lo", "hi")}
             yield row | bounds | self.features()
 

@@ -51,7 +51,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
     found, wanted = sorted(tuples(actual), key=order), sorted(expected, key=order)
     differences = [pair for pair in zip(found, wanted) if not is_close(*pair)]
-    assert differences[:3] == []
+    assert not differences, differences[:3]
     assert len(found) == len(wanted)
 
 

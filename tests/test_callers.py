@@ -11,8 +11,9 @@ from tablecontext.lifecycle.agent import attach_tool
 from tablecontext.lifecycle.custom_models import PackagedModel
 from tablecontext.lifecycle.runs import collect_runs, entry_table
 from tablecontext.lifecycle.sql_functions import function_name, publish
+from tablecontext.lifecycle.what_if import forecast_with_evidence
 from tablecontext.plans import callers
-from tablecontext.plans.housing import FEATURES, HOUSE_VALUE, QUESTION_CUES, SIGNATURE, read_registry
+from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, QUESTION_CUES, SIGNATURE, read_registry
 from tablecontext.sources.local import from_values
 from tests.support import assert_rows, physical_plan
 
@@ -56,6 +57,18 @@ def test_every_flavor_is_callable_once_published_in_a_new_session(spark, awkward
     assert by_name == registry.scorer(registry.entry(HOUSE_VALUE)).score(row).first().prediction
 
 
+def test_a_what_if_case_comes_with_the_labels_of_similar_rows(spark, awkward):
+    registry, columns = read_registry(spark, awkward), ", ".join(f"{name} double" for name in FEATURES)
+    function = publish(registry, registry.entry(HOUSE_VALUE), SIGNATURE)
+    points = [("a", 10, 1, 1, 1), ("b", 99, 1, 1, 1), ("c", None, 1, 1, 1)]
+    cases = from_values(spark, points, f"name string, {columns}")
+    blocks = [(n, income, 1, 1, 1, n) for n, income in enumerate([8.5, 11.5, 12.5])]
+    labelled = from_values(spark, blocks, f"block_id long, {columns}, medhouseval double")
+    answered = forecast_with_evidence(cases, "name", function, labelled, BLOCKS)
+    shown = answered.selectExpr("name", "n_similar", "mean_label", "forecast IS NOT NULL")
+    assert_rows(shown, [("a", 2, 0.5, True), ("b", 0, None, True), ("c", None, None, False)])
+
+
 def test_a_model_name_cannot_smuggle_in_sql():
     with pytest.raises(ValueError):
         function_name("x() RETURN 1; --")

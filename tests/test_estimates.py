@@ -28,8 +28,10 @@ def assert_quantiles(found, values, shares, slack: float) -> None:
 
 
 def test_error_quantiles(spark, tables):
-    sql = f"SELECT model_name, model_version, list(abs(miss)) FROM ({VERSION_ERRORS}) WHERE miss IS NOT NULL GROUP BY ALL"
-    for (n, greatest, *quantiles), (errors,) in side_by_side(quality.approx_error_quantiles(spark, tables), tables, sql, 2):
+    sql = f"""
+        SELECT model_name, model_version, list(abs(miss)) FROM ({VERSION_ERRORS}) WHERE miss IS NOT NULL GROUP BY ALL"""
+    estimated = quality.approx_error_quantiles(spark, tables)
+    for (n, greatest, *quantiles), (errors,) in side_by_side(estimated, tables, sql, 2):
         assert (n, greatest) == (len(errors), max(errors))
         assert_quantiles(quantiles, errors, (0.5, 0.9, 0.99), 0.005)
 
@@ -65,7 +67,8 @@ def test_feature_profile(spark, tables):
 
 def test_distinct_callers_and_bodies(spark, tables):
     sql = """
-        SELECT endpoint_name, period, count(DISTINCT request_id), count(DISTINCT caller_id), count(DISTINCT request_body)
+        SELECT endpoint_name, period, count(DISTINCT request_id), count(DISTINCT caller_id),
+               count(DISTINCT request_body)
         FROM (SELECT *, unnest([strftime(requested_at, '%Y-%m-%d'), 'all']) AS period FROM serving_log) GROUP BY ALL"""
     for found, exact in side_by_side(traffic.approx_distinct_callers(spark, tables), tables, sql, 2):
         assert found[0] == exact[0]

@@ -33,7 +33,8 @@ def assert_split_sizes(used_as: pd.Series) -> None:
 def test_holdout_regression(spark, small, store):
     rows = experiments.holdout_regression(spark, small, store.root).toPandas()
     assert sorted(rows.block_id) == sorted(read_blocks(small).query("can_score").block_id)
-    assert np.isfinite(rows.prediction).all() and (np.isfinite(rows.medhouseval) == (rows.used_as != "unlabelled")).all()
+    assert np.isfinite(rows.prediction).all()
+    assert (np.isfinite(rows.medhouseval) == (rows.used_as != "unlabelled")).all()
     assert_split_sizes(rows.query("used_as != 'unlabelled'").used_as)
     test = rows.query("used_as == 'test'")
     assert 0.7 < r_squared(test.medhouseval, test.prediction) == pytest.approx(logged_runs(store).r2.item())

@@ -50,7 +50,6 @@ STATEMENTS = {
     callers.publish_durable_function: callers_sql.CASE_FORECASTS,
     callers.sql_function: callers_sql.FUNCTION_PARAMETERS,
     callers.sql_score_table: callers_sql.DISTRICT_FORECASTS,
-    callers.inline_values: callers_sql.WHAT_IF_FORECASTS,
     callers.attach_agent_tool: callers_sql.ANSWERED_TOOL_CALLS,
     quality.align_predictions: quality_sql.ALIGNED_PREDICTIONS,
     quality.rmse: quality_sql.VERSION_RMSE,

@@ -37,8 +37,8 @@ def test_damaged_requests_are_read_as_python_reads_them(spark):
         bodies |= {BODY[:cut], BODY[:cut] + BODY[cut + 1 :], BODY + BODY[cut:]}
         bodies |= {BODY[:cut] + noise + BODY[cut + skip :] for noise in '{}[],:"\\ x0.' for skip in (0, 1)}
     frame = from_values(spark, [(body,) for body in bodies], "body string")
-    parsed = frame.select("body", payloads.parse_request("body", SIGNATURE), payloads.array_length("body", payloads.RECORDS))
-    for body, records, length in parsed.collect():
+    readings = payloads.parse_request("body", SIGNATURE), payloads.array_length("body", payloads.RECORDS)
+    for body, records, length in frame.select("body", *readings).collect():
         expected = python_records(body)
         assert (records and [list(record or [None] * 4) for record in records]) == expected, body
         assert length == (None if expected is None else len(expected)), body
@@ -74,7 +74,8 @@ def test_cells_conform_or_say_why_not(spark):
     expected = {" +1.5e1 ": (15, None), "5.": (5, None), "-.5": (-0.5, None), "1e-999": (0, None)}
     expected |= dict.fromkeys([None, "", "  "], (None, "null:x"))
     expected |= dict.fromkeys(["NaN", "-inf", "+Infinity", "1e999"], (None, "not_finite:x"))
-    expected |= dict.fromkeys(["1,5", "１", "1d", "1\t", "1\n", "e5", ".", "9" * 50_000 + "x"], (None, "not_numeric:x"))
+    not_numbers = ["1,5", "１", "1d", "1\t", "1\n", "e5", ".", "9" * 50_000 + "x"]
+    expected |= dict.fromkeys(not_numbers, (None, "not_numeric:x"))
     cells = from_values(spark, [(cell, cell) for cell in expected], "typed string, x string")
     assert {typed: (x, reason) for typed, x, reason in tuples(conform(cells, Signature.of("x")))} == expected
 

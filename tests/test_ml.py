@@ -43,7 +43,8 @@ def test_a_saved_pipeline_predicts_the_same(waves, tmp_path):
     fitted = Pipeline.load(str(tmp_path / "plan")).fit(waves)
     fitted.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
-    assert tuples(loaded.transform(waves).select("id", "guess")) == tuples(fitted.transform(waves).select("id", "guess"))
+    before, after = (tuples(model.transform(waves).select("id", "guess")) for model in (fitted, loaded))
+    assert after == before
 
 
 def test_rows_without_a_finite_label_never_become_examples(waves):

@@ -1,11 +1,14 @@
 """The arithmetic inside a task, against hand-computed values and exact or brute-force versions."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tablecontext.predictors.base import Context
 from tablecontext.predictors.kernel import (
@@ -161,3 +164,9 @@ def test_window_errors_equal_a_plain_loop(labels, prediction, start, length):
     errors = [prediction - value for time, value in labels if start <= time < start + length]
     found = np.ravel(answer(WindowErrors(), examples, [prediction, start, start + length]))
     assert found == pytest.approx([len(errors), sum(error**2 for error in errors), sum(map(abs, errors))])
+
+
+def test_a_predictor_can_be_unpickled_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['tablecontext'] = None; print(pickle.load(sys.stdin.buffer).returns)"
+    loaded = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(REGRESSORS[1]), capture_output=True)
+    assert loaded.stdout.strip() == b"prediction double", loaded.stderr

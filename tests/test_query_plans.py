@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from tablecontext.plans import callers, experiments, many_tasks, messages, prediction, quality, releases, traffic, versions
+from tablecontext.plans import (
+    callers,
+    experiments,
+    many_tasks,
+    messages,
+    prediction,
+    quality,
+    releases,
+    traffic,
+    versions,
+)
 from tests.support import configured, physical_plan
 
 # For each job: how often its plan enters Python, and how often it may parse a request as VARIANT.

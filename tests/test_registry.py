@@ -87,7 +87,9 @@ def test_stored_scales_are_used_and_change_no_prediction(spark, awkward, store):
     assert dict(tuples(other)) != pytest.approx(dict(tuples(plain)))
 
 
-@pytest.mark.parametrize(("current", "winner", "n_versions"), [((0, 30, -1), "candidate", 2), ((50, 150), "current", 1)])
+@pytest.mark.parametrize(
+    ("current", "winner", "n_versions"), [((0, 30, -1), "candidate", 2), ((50, 150), "current", 1)]
+)
 def test_a_candidate_is_registered_only_if_strictly_better(spark, store, current, winner, n_versions):
     models = ModelStore(store, LINE)
     models.save("m", line(spark, *current), line(spark, 0, 3))

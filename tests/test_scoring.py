@@ -96,5 +96,6 @@ def test_an_external_regressor_is_conditioned_on_each_context(rows, examples):
         def predict(self, features):
             return np.full(len(features), self.label)
 
-    scored = Scorer(examples.where("example_id < 5"), ExternalRegressor(GreatestLabel), ["x", "z"], ["task"]).score(rows)
+    scorer = Scorer(examples.where("example_id < 5"), ExternalRegressor(GreatestLabel), ["x", "z"], ["task"])
+    scored = scorer.score(rows)
     assert dict(tuples(scored.groupBy("task").max("prediction"))) == {"hot": 2, "Hot": 3, None: 4, "cold": None}

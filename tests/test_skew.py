@@ -59,9 +59,8 @@ def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, n_candida
     n = n_candidates + 150
     points = np.column_stack([rng.integers(0, 9, n), rng.standard_cauchy(n), np.full(n, 0.1)])
     points[::3] = points[0]
-    frame = from_values(
-        spark, [(key, *point, key / 2) for key, point in enumerate(points)], "id long, x double, y double, z double, label double"
-    )
+    rows = [(key, *point, key / 2) for key, point in enumerate(points)]
+    frame = from_values(spark, rows, "id long, x double, y double, z double, label double")
     is_candidate = F.col("id") < n_candidates
     found = nearest_neighbours(frame.where(~is_candidate), frame.where(is_candidate), POINTS, 5, 40, cells_per_tree)
 
@@ -76,12 +75,11 @@ def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, n_candida
 def test_indexed_labels_give_the_sums_of_all_pairs(spark):
     rng = random.Random(4)
 
-    def events(n: int) -> list[tuple]:
-        steps = [timedelta(hours=6 * rng.randrange(60), microseconds=rng.choice((0, 0, 1, -1))) for _ in range(n)]
-        keys = [rng.choice((1, 1, 2, rng.randrange(40))) for _ in range(n)]
-        return [(n, key, datetime(2025, 3, 1) + step, rng.randrange(40) / 8) for n, (key, step) in enumerate(zip(keys, steps))]
+    def event(number: int) -> tuple:
+        since = timedelta(hours=6 * rng.randrange(60), microseconds=rng.choice((0, 0, 1, -1)))
+        return number, rng.choice((1, 1, 2, rng.randrange(40))), datetime(2025, 3, 1) + since, rng.randrange(40) / 8
 
-    made, seen, expected = events(400), events(500), {}
+    made, seen, expected = list(map(event, range(400))), list(map(event, range(500))), {}
     for forecast_id, key, scored_at, prediction in made:
         for _, other_key, observed_at, label in seen:
             if key == other_key and scored_at <= observed_at < scored_at + timedelta(days=7):

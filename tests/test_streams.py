@@ -17,6 +17,7 @@ from tests.support import add_rows, assert_matches_sql, assert_rows, read_rows
 FEEDS = ("block_updates", "serving_log", "stored_forecasts")
 LATER = datetime(2026, 1, 1)
 ONES = dict.fromkeys(FEATURES, 1.0)
+NO_RECORDS = '{"dataframe_records":[]}'
 ONE_RECORD = '{"dataframe_records":[{"MedInc":1,"HouseAge":1,"AveRooms":1,"AveOccup":1}]}'
 
 
@@ -99,11 +100,12 @@ def test_a_running_stream_picks_up_a_new_version(spark, landing, store):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(predictions.read().selectExpr("update_id", "model_version", "prediction = 77"), [(1, 10, False), (2, 20, True)])
+    scored = predictions.read().selectExpr("update_id", "model_version", "prediction = 77")
+    assert_rows(scored, [(1, 10, False), (2, 20, True)])
 
 
 def test_requests_that_cannot_be_answered_are_quarantined(spark, landing, store):
-    calls = [("current", ONE_RECORD), ("current", "ping"), ("first", ONE_RECORD), ("current", '{"dataframe_records":[]}')]
+    calls = [("current", ONE_RECORD), ("current", "ping"), ("first", ONE_RECORD), ("current", NO_RECORDS)]
     rows = [{"request_id": n, "endpoint_name": name, "request_body": body} for n, (name, body) in enumerate(calls)]
     add_rows(landing, "serving_log", rows * 2)
     assert_rows(streams.serve_request_stream(spark, str(landing), store.root).select("request_id"), [(0,)])

@@ -46,7 +46,8 @@ def test_growing_stops_when_the_error_flattens(spark, tables):
 
 def test_trimming_adds_the_best_member_while_that_helps(spark, tables):
     brute, chosen, steps = BruteForce(tables, HOUSE_VALUE_BAGGED), [], []
-    unused = {member: brute.predict(rows, brute.pool) for member, rows in brute.pool.explode("members").groupby("members")}
+    by_member = brute.pool.explode("members").groupby("members")
+    unused = {member: brute.predict(rows, brute.pool) for member, rows in by_member}
     for step in range(1, 5):
         rmse, member = min((brute.rmse(np.mean([*chosen, each], axis=0)), member) for member, each in unused.items())
         if steps and rmse >= steps[-1][2]:
