@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import all_finite
 from tablecontext.functions.payloads import decode_forecast, parse_record
-from tablecontext.functions.questions import Cue, mentioned_value
 from tablecontext.lifecycle.runs import Run, log_runs, run_id_for
 from tablecontext.lifecycle.sql_functions import SqlFunction
 from tablecontext.operators.scoring import Scorer
@@ -66,16 +65,15 @@ def answer_tool_calls(calls: DataFrame, function: SqlFunction) -> DataFrame:
 
 
 def answer_questions(
-    questions: DataFrame, function: SqlFunction, cues: Mapping[str, Cue], nearest: Scorer
+    questions: DataFrame, function: SqlFunction, features: Mapping[str, Column], nearest: Scorer
 ) -> DataFrame:
-    """Read the features from each ``question``, call the function, and put the result into words.
+    """Call the function on the features of each ``question``, and put the result into words.
 
-    ``nearest`` finds the most similar stored example, which the answer cites. A question that leaves a
-    feature out is answered by asking for it.
+    ``features`` holds the expressions that read each feature from a question, such as ``mentioned_value``
+    or a call to a language model. ``nearest`` finds the most similar stored example, which the answer
+    cites. A question that leaves a feature out is answered by asking for it.
     """
-    stated = questions.withColumns(
-        {each.column: mentioned_value("question", cues[each.column]) for each in function.parameters}
-    )
+    stated = questions.withColumns(dict(features))
     missing = F.concat_ws(", ", *[F.when(F.isnull(each.column), each.key) for each in function.parameters])
     inputs = F.concat_ws(", ", *[F.format_string(f"{each.key} %s", each.column) for each in function.parameters])
     example = F.get("nearest", 0)

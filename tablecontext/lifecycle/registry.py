@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tablecontext.functions.numeric import population_variance
 from tablecontext.operators.execution import together
 from tablecontext.operators.sampling import assign_members
-from tablecontext.operators.scoring import MAX_BROADCAST_VALUES, Scorer, as_examples
+from tablecontext.operators.scoring import MAX_BROADCAST_VALUES, ContextTooLarge, Scorer, as_examples
 from tablecontext.predictors.base import Context, Predictor
 from tablecontext.predictors.kernel import KernelClassifier, KernelEnsemble, KernelRegressor
 from tablecontext.signature import Layout, Signature, SignatureError
-from tablecontext.sources.local import from_values, utc_now
+from tablecontext.sources.local import fetch_within, from_values, utc_now
 from tablecontext.sources.store import Store
 
 VERSION = ["model_name", "model_version"]
@@ -232,6 +232,12 @@ class ModelStore:
         return from_values(self.store.spark, [], ", ".join(f"`{name}` {ddl}" for name, ddl in columns.items()))
 
     def _as_context_rows(self, context: DataFrame, n_estimators: int) -> DataFrame:
-        complete = F.assert_true(self.layout.can_teach(), "a context row has a value that is not finite")
-        checked = context.drop("members").where(complete.isNull()).coalesce(1)
-        return assign_members(checked, "example_id", F.lit(n_estimators), VERSION).to(self._no_contexts().schema)
+        """The rows with their ensemble members, after checking that a scorer will be able to hold and use them."""
+        most = MAX_BROADCAST_VALUES // len(self.layout.features)
+        usable = fetch_within(context.select(self.layout.can_teach()), most)
+        if usable is None:
+            raise ContextTooLarge(f"a version's context has at most {most} examples")
+        if not all(usable[0].to_pylist()):
+            raise ValueError("a context row has a value that is not finite")
+        rows = assign_members(context.drop("members").coalesce(1), "example_id", F.lit(n_estimators), VERSION)
+        return rows.to(self._no_contexts().schema)

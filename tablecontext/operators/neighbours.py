@@ -94,8 +94,9 @@ def _grow_level(
 ) -> Scorer:
     """One tree for each current cell, with at least k sampled candidates in every leaf.
 
-    Remote rows are sampled more often. Otherwise they would be scattered over the cells of the bulk, and
-    a query among them would find no near candidate at home and have to search everywhere.
+    A tree is built from about 3k rows for each of its leaves, whatever the size of the table. Remote rows
+    are sampled more often, which at most doubles that. Otherwise they would be scattered over the cells of
+    the bulk, and a query among them would find no near candidate at home and have to search everywhere.
     """
     features, per_leaf = layout.features, 3 * k
     chance = F.greatest(remoteness, F.lit(1.0)) * (per_leaf / cell_size)

@@ -69,7 +69,7 @@ class Split:
 
     def role(self, context: DataFrame, context_key: str = "example_id") -> Column:
         """'test', 'train', or 'context' for the rows that ``sample_context`` drew with the same seed."""
-        first_in_context = context.agg(F.min(draw(context_key, self.seed))).first()[0]
+        first_in_context = min(context.select(draw(context_key, self.seed)).collect())[0]
         return F.when(draw(self.key, self.seed) >= first_in_context, "context").otherwise(self.side())
 
 
@@ -185,13 +185,3 @@ def assign_members(
     seen_by = F.when(F.row_number().over(own_order) <= rows_per_estimator, F.col("_member"))
     members = F.sort_array(F.collect_list("_member")).alias("members")
     return offered.withColumn("_member", seen_by).groupBy(*contexts.columns).agg(members)
-
-
-def grid_contexts(pool: DataFrame, key: str, grid: Sequence[tuple[int, int]]) -> DataFrame:
-    """For each (``context_size``, ``n_estimators``), the start of one ``sample_context`` draw with ``members``.
-
-    Smaller contexts are part of larger ones, so settings differ by their size and not by luck.
-    """
-    settings = [F.struct(F.lit(size).alias("context_size"), F.lit(n).alias("n_estimators")) for size, n in grid]
-    contexts = pool.coalesce(1).select("*", F.inline(F.array(*settings))).where("pos < context_size")
-    return assign_members(contexts, key, F.col("n_estimators"), ["context_size", "n_estimators"])

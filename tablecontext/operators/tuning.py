@@ -4,7 +4,10 @@ Each pass over the table measures all candidates of a step at once, and a task r
 squared errors. The holdout must hold usable rows only.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,27 +24,32 @@ def _mean_over(holdout: DataFrame, layout: Layout, measure: Callable) -> np.ndar
     return sums / n_rows if n_rows else None
 
 
-def _rmse(holdout: DataFrame, layout: Layout, context: Context) -> float | None:
-    attention = Attention(context)
-    mean = _mean_over(holdout, layout, lambda rows, labels: np.square(attention.means(rows) - labels).sum())
-    return None if mean is None else float(np.sqrt(mean[0]))
+def _errors_by_size(holdout: DataFrame, layout: Layout, pool: Context, step: int) -> Iterator[tuple[int, float]]:
+    """Each context size with its error, two sizes to a pass, and no further than the caller reads."""
+    for sizes in batched([*range(step, len(pool), step), len(pool)], 2):
+        contexts = [Attention(pool.first(size)) for size in sizes]
+        means = _mean_over(holdout, layout, partial(_squared_errors, contexts))
+        if means is None:
+            return
+        yield from zip(sizes, np.sqrt(means).tolist())
+
+
+def _squared_errors(contexts: list[Attention], rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.array([np.square(context.means(rows) - labels).sum() for context in contexts])
 
 
 def grow_until_flat(
     holdout: DataFrame, layout: Layout, pool: Context | None, step: int = 50, least_gain: float = 0.01
 ) -> DataFrame:
     """Try ever more of a pool's examples until ``step`` more no longer cut the error by ``least_gain``."""
-    sizes, errors = [], []
-    for size in [*range(step, len(pool), step), len(pool)] if pool else []:
-        rmse = _rmse(holdout, layout, pool.first(size))
-        if rmse is None:
-            break
-        sizes.append(size)
-        errors.append(rmse)
-        if len(errors) > 1 and not rmse < (1 - least_gain) * errors[-2]:
+    errors, previous = {}, math.inf
+    for size, rmse in _errors_by_size(holdout, layout, pool, step) if pool else ():
+        errors[size] = rmse
+        if not rmse < (1 - least_gain) * previous:
             break
-    best = errors.index(min(errors)) if errors else None
-    tried = [(index + 1, size, rmse, index == best) for index, (size, rmse) in enumerate(zip(sizes, errors))]
+        previous = rmse
+    best = min(errors, key=errors.get, default=None)
+    tried = [(number, size, rmse, size == best) for number, (size, rmse) in enumerate(errors.items(), 1)]
     return from_values(holdout.sparkSession, tried, "round_no int, n_context int, rmse double, chosen boolean")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.functions.payloads import decode_forecast
+from tablecontext.functions.questions import mentioned_value
 from tablecontext.lifecycle import agent
 from tablecontext.lifecycle.sql_functions import SqlFunction, publish, publish_latest_versions
 from tablecontext.lifecycle.validation import confirm_description, confirm_literal_calls
@@ -94,4 +95,5 @@ def answer_questions_with_agent(spark: SparkSession, tables: str) -> DataFrame:
     entry = registry.entry(HOUSE_VALUE)
     questions = read_table(spark, tables, "tool_calls").select("call_id", "session_id", "question").distinct()
     function, nearest = publish(registry, entry, SIGNATURE), registry.scorer(entry, NearestExamples(1))
-    return agent.answer_questions(questions, function, QUESTION_CUES, nearest)
+    features = {name: mentioned_value("question", cue) for name, cue in QUESTION_CUES.items()}
+    return agent.answer_questions(questions, function, features, nearest)

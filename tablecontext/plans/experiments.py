@@ -6,16 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tablecontext.functions.numeric import is_finite
 from tablecontext.lifecycle.runs import Run, log_runs
 from tablecontext.ml import ContextClassifier, ContextRegressor
-from tablecontext.operators import sampling, tuning
+from tablecontext.operators import holdout, sampling, tuning
 from tablecontext.operators.evaluation import accuracy, regression_metrics
 from tablecontext.operators.execution import spread
-from tablecontext.operators.scoring import Scorer, as_examples, feature_vector, score_own_groups
 from tablecontext.operators.trees import tune_boosted_trees
 from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED, read_registry
 from tablecontext.predictors.base import Context
-from tablecontext.predictors.kernel import KernelEnsemble
 from tablecontext.predictors.methods import choose_predictor
 from tablecontext.sources.local import pin
 from tablecontext.sources.store import Store
@@ -45,13 +44,8 @@ def _house_value_regressor(prediction: str = "prediction") -> ContextRegressor:
 
 def holdout_regression(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """From 100 random examples predict every block group's value, and log the quality on the test set."""
-    blocks = BLOCKS.select(read_table(spark, tables, "block_groups")).where(BLOCKS.can_score())
-    labelled = blocks.where(BLOCKS.can_teach())
-    split = sampling.split(labelled, BLOCKS.key)
-    model = _house_value_regressor().fit(labelled.where(~split.is_test()))
-    used_as = F.when(BLOCKS.can_teach(), split.role(model.examples)).otherwise("unlabelled")
-    scored = model.transform(blocks.withColumn("used_as", used_as))
-
+    blocks = read_table(spark, tables, "block_groups").where(BLOCKS.can_score())
+    scored, split = holdout.predict_with_holdout(blocks, is_finite(BLOCKS.target), _house_value_regressor())
     quality = regression_metrics(scored.where("used_as = 'test'"), BLOCKS.target).first()
     _report(spark, store, Run("holdout regression", {"rmse": quality.rmse, "r2": quality.r2}, _set_sizes(split)))
     return scored.select("block_id", "used_as", "medhouseval", "prediction")
@@ -59,8 +53,6 @@ def holdout_regression(spark: SparkSession, tables: str, store: str | None = Non
 
 def holdout_classification(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """From 100 random examples predict every block group's kind of home, and log the test accuracy."""
-    blocks, is_labelled = read_table(spark, tables, "block_groups").where(BLOCKS.can_score()), F.isnotnull("dwelling")
-    split = sampling.split(blocks.where(is_labelled), BLOCKS.key)
     classifier = ContextClassifier(
         idCol=BLOCKS.key,
         inputCols=FEATURES,
@@ -68,24 +60,17 @@ def holdout_classification(spark: SparkSession, tables: str, store: str | None =
         predictionCol="predicted_class",
         method="robust_kernel",
     )
-    model = classifier.fit(blocks.where(~split.is_test()))
-    used_as = F.when(is_labelled, split.role(model.examples)).otherwise("unlabelled")
-    scored = model.transform(blocks.withColumn("used_as", used_as))
-
-    quality = accuracy(scored.where("used_as = 'test'"), "dwelling").first()
+    blocks = read_table(spark, tables, "block_groups").where(BLOCKS.can_score())
+    scored, split = holdout.predict_with_holdout(blocks, F.isnotnull(BLOCKS.class_label), classifier)
+    quality = accuracy(scored.where("used_as = 'test'"), BLOCKS.class_label).first()
     _report(spark, store, Run("holdout classification", {"accuracy": quality.accuracy}, _set_sizes(split)))
     return scored.select("block_id", "used_as", "dwelling", "predicted_class", "probability")
 
 
-def predict_by_task(spark: SparkSession, tables: str, method: str = "robust_kernel") -> DataFrame:
+def predict_by_task(spark: SparkSession, tables: str, method: str = "process") -> DataFrame:
     """Draw a context for every district, and predict each block group from its own district's."""
-    blocks = read_table(spark, tables, "block_groups").select("block_id", "district_id", *FEATURES, BLOCKS.target)
-    split = sampling.split_groups(blocks, "block_id", ["district_id"], BLOCKS.can_teach() & F.isnotnull("district_id"))
-    keep = ["block_id", "district_id", "used_as", "n_context"]
-    scored = score_own_groups(
-        split, choose_predictor(method), "block_id", feature_vector(FEATURES), BLOCKS.target, ["district_id"], keep
-    )
-    used_as = F.col("used_as")
+    blocks, used_as = read_table(spark, tables, "block_groups"), F.col("used_as")
+    scored = holdout.predict_per_group(blocks, BLOCKS, "district_id", choose_predictor(method))
     return scored.withColumn("used_as", F.when(used_as.isin("test", "context"), used_as).otherwise("other"))
 
 
@@ -93,24 +78,12 @@ def context_and_ensemble_grid(
     spark: SparkSession, tables: str, store: str | None = None, grid: Sequence[tuple[int, int]] = GRID
 ) -> DataFrame:
     """Compare context sizes and numbers of estimators on one test set, to find the cheapest that will do."""
-    folder, setting = Store(spark, store), ["context_size", "n_estimators"]
-    usable = BLOCKS.usable(read_table(spark, tables, "block_groups"))
-    split = sampling.split(usable, BLOCKS.key)
-    largest = max(size for size, _ in grid)
-    pool = sampling.sample_context(usable.where(~split.is_test()), BLOCKS.key, largest, allow_fewer=True)
-    examples = as_examples(
-        sampling.grid_contexts(pool, BLOCKS.key, grid), BLOCKS.key, FEATURES, BLOCKS.target, [*setting, "members"]
-    )
-    scorer = Scorer(examples, KernelEnsemble(), FEATURES, setting)
-    scored = scorer.score_with_each(spread(usable.where(split.is_test()), BLOCKS.key)).drop(*FEATURES)
-    stored = folder.keyed_table("grid_predictions", setting).upsert(scored)
-
-    figures = regression_metrics(stored, BLOCKS.target, [*setting, "n_context"]).select(
-        *setting, F.col("n_context").cast("int"), F.col("n").alias("n_test"), "rmse", "r2"
-    )
-    figures = pin(figures, len(grid))
+    folder, usable = Store(spark, store), BLOCKS.usable(read_table(spark, tables, "block_groups"))
+    predictions = holdout.predict_with_each_setting(usable, BLOCKS, grid)
+    stored = folder.keyed_table("grid_predictions", holdout.SETTING).upsert(predictions)
+    figures = pin(regression_metrics(stored, BLOCKS.target, [*holdout.SETTING, "n_context"]), len(grid))
     _report(spark, folder.root, *map(_grid_run, figures.collect()))
-    return figures
+    return figures.select(*holdout.SETTING, F.col("n_context").cast("int"), F.col("n").alias("n_test"), "rmse", "r2")
 
 
 def _grid_run(figures: Row) -> Run:
@@ -122,15 +95,12 @@ def _grid_run(figures: Row) -> Run:
 def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Test whether training pays: tuned trees on all training rows against prediction from 100 examples."""
     usable = BLOCKS.usable(read_table(spark, tables, "block_groups"))
-    split = sampling.split(usable, BLOCKS.key)
-    training = usable.where(~split.is_test())
-    in_context = _house_value_regressor("context_prediction").fit(training)
-    trees = tune_boosted_trees(training, BLOCKS)
-    rows = usable.withColumn("used_as", split.role(in_context.examples))
-    scored = in_context.transform(trees.score(rows, "tree_prediction"))
+    in_context, split = holdout.predict_with_holdout(usable, F.lit(True), _house_value_regressor("context_prediction"))
+    trees = tune_boosted_trees(usable.where(~split.is_test()), BLOCKS)
+    scored = trees.score(in_context, "tree_prediction")
 
     approaches = {"tree_prediction": trees.settings, "context_prediction": _set_sizes(split)}
-    on_test = scored.where("used_as = 'test'").unpivot(BLOCKS.target, list(approaches), "approach", "prediction")
+    on_test = scored.where(split.is_test()).unpivot(BLOCKS.target, list(approaches), "approach", "prediction")
     figures = regression_metrics(on_test, BLOCKS.target, ["approach"]).collect()
     runs = [Run(row.approach, {"rmse": row.rmse, "r2": row.r2}, approaches[row.approach]) for row in figures]
     _report(spark, store, *runs)
@@ -140,23 +110,23 @@ def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None =
 def _holdout_and_context(spark: SparkSession, tables: str, model: str) -> tuple[DataFrame, Context | None]:
     """Stored examples predate the labelled table, so all of its usable rows are held out from them."""
     registry = read_registry(spark, tables)
-    holdout = spread(BLOCKS.usable(read_table(spark, tables, "block_groups")), BLOCKS.key)
-    return holdout, registry.context(registry.entry(model))
+    usable = spread(BLOCKS.usable(read_table(spark, tables, "block_groups")), BLOCKS.key)
+    return usable, registry.context(registry.entry(model))
 
 
 def grow_context_until_flat(spark: SparkSession, tables: str) -> DataFrame:
     """Enlarge a context by 50 examples at a time until the error stops falling."""
-    holdout, pool = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
-    return tuning.grow_until_flat(holdout, BLOCKS, pool)
+    usable, pool = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
+    return tuning.grow_until_flat(usable, BLOCKS, pool)
 
 
 def trim_ensemble(spark: SparkSession, tables: str) -> DataFrame:
     """Cut the bagged model down to at most four estimators, adding one at a time while the error falls."""
-    holdout, context = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
-    return tuning.trim_ensemble(holdout, BLOCKS, context)
+    usable, context = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
+    return tuning.trim_ensemble(usable, BLOCKS, context)
 
 
 def shrink_context(spark: SparkSession, tables: str) -> DataFrame:
     """Shrink the latest house-value context to 50 examples by dropping those that help least."""
-    holdout, context = _holdout_and_context(spark, tables, HOUSE_VALUE)
-    return tuning.shrink_context(holdout, BLOCKS, context)
+    usable, context = _holdout_and_context(spark, tables, HOUSE_VALUE)
+    return tuning.shrink_context(usable, BLOCKS, context)

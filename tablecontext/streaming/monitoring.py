@@ -34,35 +34,38 @@ def track_label_quality(
     key = layout.key
     events, contributions = store.batch_table("label_quality_events"), store.batch_table("label_quality_sums")
 
-    def sums_between(of_forecasts: DataFrame, of_labels: DataFrame) -> DataFrame:
-        made = of_forecasts.where("is_forecast").withColumnsRenamed(
-            {"id": "forecast_id", "moment": "scored_at", "value": "prediction"}
-        )
-        seen = of_labels.where("NOT is_forecast").drop(*VERSION).withColumnsRenamed(
-            {"id": "label_id", "moment": "observed_at", "value": "label"}
-        )
-        return error_sums(made, seen, key, VERSION)
-
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         new = events.append(batch, batch_id)
-        earlier = events.read_before(batch_id)
-        if earlier is None:
-            completed = sums_between(new, new)
-        else:
-            earlier = _within_horizon_of(new, earlier)
-            completed = sums_between(new, earlier.unionByName(new)).unionByName(sums_between(earlier, new))
-        added = contributions.append(completed, batch_id)
+        added = contributions.append(_completed_sums(new, events.read_before(batch_id), key), batch_id)
         figures.upsert(error_figures(contributions.read().join(added, figures.key, "left_semi"), VERSION))
 
-    def as_events(rows: DataFrame, is_forecast: bool, event_id: str, moment: str, value: str, *extra: str) -> DataFrame:
-        named = rows.select(F.lit(is_forecast), event_id, moment, value, key, *extra).where(is_finite(value))
-        return thin_copies(named.toDF("is_forecast", "id", "moment", "value", key, *extra), "id")
+    made = forecasts.selectExpr("forecast_id AS id", "scored_at AS moment", "prediction AS value", key, *VERSION)
+    seen = feed.selectExpr("update_id AS id", "observed_at AS moment", f"{layout.target} AS value", key)
+    both = _as_events(made, "forecast").unionByName(_as_events(seen, "label"), allowMissingColumns=True)
+    writer = both.dropDuplicates(["kind", "id"]).writeStream.foreachBatch(count_batch)
+    return start(writer, store, "label_quality", every)
+
+
+def _as_events(rows: DataFrame, kind: str) -> DataFrame:
+    return thin_copies(rows.where(is_finite("value")), "id").withColumn("kind", F.lit(kind))
+
 
-    both = as_events(forecasts, True, "forecast_id", "scored_at", "prediction", *VERSION).unionByName(
-        as_events(feed, False, "update_id", "observed_at", layout.target), allowMissingColumns=True
+def _completed_sums(new: DataFrame, earlier: DataFrame | None, key: str) -> DataFrame:
+    """The sums over the pairs with a new forecast, and over those with an earlier forecast and a new label."""
+    if earlier is None:
+        return _sums_between(new, new, key)
+    earlier = _within_horizon_of(new, earlier)
+    return _sums_between(new, earlier.unionByName(new), key).unionByName(_sums_between(earlier, new, key))
+
+
+def _sums_between(forecasts_of: DataFrame, labels_of: DataFrame, key: str) -> DataFrame:
+    forecasts = forecasts_of.where("kind = 'forecast'").selectExpr(
+        "id AS forecast_id", "moment AS scored_at", "value AS prediction", key, *VERSION
     )
-    writer = both.dropDuplicates(["is_forecast", "id"]).writeStream.foreachBatch(count_batch)
-    return start(writer, store, "label_quality", every)
+    labels = labels_of.where("kind = 'label'").selectExpr(
+        "id AS label_id", "moment AS observed_at", "value AS label", key
+    )
+    return error_sums(forecasts, labels, key, VERSION)
 
 
 def _within_horizon_of(new: DataFrame, earlier: DataFrame) -> DataFrame:

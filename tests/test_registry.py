@@ -2,7 +2,6 @@ import math
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablecontext.lifecycle.lineage import compare_versions
@@ -61,9 +60,10 @@ def test_a_stopped_save_is_invisible_and_the_next_replaces_its_rows(spark, store
     assert_rows(models.registry().context_rows(entry).select("example_id"), [(n,) for n in range(100, 105)])
 
 
-def test_a_context_with_a_gap_is_not_saved(spark, store):
-    with pytest.raises(PySparkException, match="not finite"):
-        ModelStore(store, LINE).save("m", line(spark, 0, 5, slope=math.nan), line(spark, 0, 3))
+@pytest.mark.parametrize(("size", "slope", "problem"), [(5, math.nan, "not finite"), (1_000_001, 1.0, "at most")])
+def test_a_context_that_could_not_be_scored_with_is_not_saved(spark, store, size, slope, problem):
+    with pytest.raises(ValueError, match=problem):
+        ModelStore(store, LINE).save("m", line(spark, 0, size, slope), line(spark, 0, 3))
 
 
 def test_saving_leaves_registered_versions_unchanged(spark, awkward, store):
