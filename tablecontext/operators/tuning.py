@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tablecontext.operators.scoring import sum_over
 from tablecontext.predictors.base import Context, blocks
-from tablecontext.predictors.kernel import Attention, ensemble_members, leave_one_out
+from tablecontext.predictors.kernel import Attention, ensemble_members, leave_one_out, member_means
 from tablecontext.signature import Layout
 from tablecontext.sources.local import from_values
 
@@ -76,10 +76,10 @@ def trim_ensemble(holdout: DataFrame, layout: Layout, context: Context | None, m
 
 
 def _error_products(holdout: DataFrame, layout: Layout, context: Context) -> np.ndarray | None:
-    members = list(ensemble_members(context).values())
+    members = ensemble_members(context)
 
     def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        errors = np.array([member.means(rows) - labels for member in members])
+        errors = member_means(members, rows) - labels
         return np.einsum("ir,jr->ij", errors, errors).ravel()
 
     means = _mean_over(holdout, layout, measure)

@@ -42,13 +42,13 @@ class Context:
         """The n examples with the least ids, as a context with scales of its own."""
         return Context(self.ids[:n], self.features[:n], self.labels[:n])
 
-    def member_rows(self) -> dict[int, np.ndarray]:
+    def member_rows(self) -> dict[int, list[int]]:
         """For each ensemble member, in rising order, the positions of the examples that it sees."""
         seen: dict[int, list[int]] = {}
         for position, members in enumerate(self.members or ()):
             for member in members or ():
                 seen.setdefault(member, []).append(position)
-        return {member: np.array(seen[member]) for member in sorted(seen)}
+        return dict(sorted(seen.items()))
 
 
 class Predictor:

@@ -4,8 +4,9 @@ An example weighs exp(-d / (2 h^2)), where d is its squared distance from the ro
 of the context and h is the bandwidth. Features that are constant in the context are skipped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,16 @@ def leave_one_out(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return means
 
 
-def ensemble_members(context: Context, bandwidth: float = BANDWIDTH) -> dict[int, Attention]:
-    return {member: Attention(context, bandwidth, seen) for member, seen in context.member_rows().items()}
+def ensemble_members(context: Context, bandwidth: float = BANDWIDTH) -> list[Attention]:
+    """The members in rising order. Those that see the same examples, as in a small context, are one object."""
+    attending_to = cache(lambda seen: Attention(context, bandwidth, np.array(seen)))
+    return [attending_to(tuple(seen)) for seen in context.member_rows().values()]
+
+
+def member_means(members: Sequence[Attention], rows: np.ndarray) -> np.ndarray:
+    """A matrix of members by rows."""
+    means = {member: member.means(rows) for member in set(members)}
+    return np.array([means[member] for member in members])
 
 
 @dataclass(frozen=True)
@@ -164,12 +173,12 @@ class KernelEnsemble(Predictor):
     returns = "prediction double, lowest double, highest double"
 
     def bind(self, context: Context) -> Answer:
-        members = list(ensemble_members(context, self.bandwidth).values())
+        members = ensemble_members(context, self.bandwidth)
 
         def answer(rows: np.ndarray):
             if not members:
                 return (pa.nulls(len(rows), pa.float64()),) * 3
-            predictions = np.array([member.means(rows) for member in members])
+            predictions = member_means(members, rows)
             lowest, highest = predictions.min(axis=0), predictions.max(axis=0)
             return (sum(predictions) / len(members)).clip(lowest, highest), lowest, highest
 

@@ -1,10 +1,13 @@
 """Every job whose result can be stated exactly, against its DuckDB statement."""
 
+from dataclasses import replace
+
 import pytest
 
 from tablecontext.plans import (
     callers,
     callers_sql,
+    housing,
     many_tasks,
     many_tasks_sql,
     messages,
@@ -103,3 +106,25 @@ FREE_TEXT = {
 def test_job_returns_what_its_statement_says(spark, request, job, folder):
     tables = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, tables), tables, STATEMENTS[job], FREE_TEXT.get(job, ()))
+
+
+@pytest.mark.parametrize(
+    ("job", "max_examples"),
+    [
+        (prediction.predict_regression, 10),
+        (prediction.predict_classification, 10),
+        (prediction.nearest_context_examples, 10),
+        (versions.model_load, 10),
+        (releases.replay_traffic_on_latest, 10),
+        (streams.stream_version_switch, 10),
+        (streams.stream_current_forecasts, 10),
+        (streams.serve_request_stream, 10),
+        (callers.sql_function, 120),
+    ],
+)
+def test_a_registry_too_large_to_broadcast_changes_no_result(spark, awkward, monkeypatch, job, max_examples):
+    def read_with_little_room(*arguments):
+        return replace(housing.read_registry(*arguments), max_broadcast_values=4 * max_examples)
+
+    monkeypatch.setattr(f"{job.__module__}.read_registry", read_with_little_room)
+    assert_matches_sql(job(spark, awkward), awkward, STATEMENTS[job])
