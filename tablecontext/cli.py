@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--tables", required=True, help="folder that holds the input tables")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")

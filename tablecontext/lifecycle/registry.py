@@ -18,7 +18,7 @@ from tablecontext.operators.scoring import MAX_BROADCAST_VALUES, ContextTooLarge
 from tablecontext.predictors.base import Context, Predictor
 from tablecontext.predictors.kernel import KernelClassifier, KernelEnsemble, KernelRegressor
 from tablecontext.signature import Layout, Signature, SignatureError
-from tablecontext.sources.local import fetch_within, from_values, utc_now
+from tablecontext.sources.local import fetch_within, from_values, halve_until, utc_now
 from tablecontext.sources.store import Store
 
 VERSION = ["model_name", "model_version"]
@@ -110,15 +110,12 @@ class Registry:
 
     def broadcast_scorers(self, versions: DataFrame) -> Iterator[tuple[DataFrame, Scorer]]:
         """The named versions in as many portions as it takes for each portion's contexts to be broadcast."""
-        waiting = [(versions, 0)]
-        while waiting:
-            portion, bit = waiting.pop()
+
+        def attempt(portion: DataFrame) -> Scorer | None:
             scorer = self.scorer(portion)
-            if scorer.is_broadcast or portion.select(*VERSION).distinct().count() == 1:
-                yield portion, scorer
-            else:
-                side = F.getbit(F.xxhash64(*VERSION), F.lit(bit))
-                waiting += [(portion.where(side == half), bit + 1) for half in (0, 1)]
+            return scorer if scorer.is_broadcast or portion.select(*VERSION).distinct().count() == 1 else None
+
+        return halve_until(versions, VERSION, attempt)
 
     def score_named_versions(self, rows: DataFrame) -> DataFrame:
         """Score each row with the version that it names, adding ``is_registered`` and ``prediction``."""

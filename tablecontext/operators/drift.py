@@ -1,12 +1,11 @@
 """How far the rows that a model meets lie from the examples in its context."""
 
-import math
-from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 
-from pyspark.sql import DataFrame, Row, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontext.functions.calendar import week_start
@@ -14,57 +13,41 @@ from tablecontext.functions.numeric import finite_or_null
 from tablecontext.operators.buckets import bucket_edges, bucketize
 from tablecontext.operators.requests import distinct_calls, explode_records
 from tablecontext.signature import Signature
-from tablecontext.sources.local import from_values
+from tablecontext.sources.local import fetch_within, halve_until
 
 RANGES_PER_PASS = 50_000
 
+_ENDS = ["context_min", "context_max"]
+
 
 def count_outside(
     table: DataFrame, ranges: DataFrame, features: Sequence[str], ranges_per_pass: int = RANGES_PER_PASS
 ) -> DataFrame:
     """For each range of a ``feature``, how many finite values lie below ``context_min`` or above ``context_max``.
 
-    The ends of the ranges cut each feature's axis into buckets, so one histogram of the table answers
-    all of them. More ranges than ``ranges_per_pass`` take further passes rather than more memory.
+    The ends of the ranges cut the number line into buckets, so one histogram of the table answers all of
+    them. More distinct ranges than ``ranges_per_pass`` take further passes.
     """
-    portions = [
-        _count_outside_portion(table, portion, ranges, features)
-        for portion in batched(ranges.toLocalIterator(), ranges_per_pass)
-    ]
-    counted = reduce(DataFrame.unionByName, portions or [_count_outside_portion(table, (), ranges, features)])
+    values = table.select(*features).unpivot([], list(features), "feature", "bucket")
+    portions = halve_until(ranges, _ENDS, lambda some: fetch_within(some.select(*_ENDS).distinct(), ranges_per_pass))
+    counted = reduce(DataFrame.unionByName, [_count_outside(values, portion, ends) for portion, ends in portions])
     return counted.withColumn("share_outside", F.try_divide(F.col("n_below") + F.col("n_above"), F.col("n")))
 
 
-def _count_outside_portion(
-    table: DataFrame, portion: Sequence[Row], ranges: DataFrame, features: Sequence[str]
-) -> DataFrame:
-    def cuts(row: Row) -> tuple[float, float]:
-        return row.context_min, math.nextafter(row.context_max, math.inf)
-
-    edges = {
-        name: bucket_edges(cut for row in portion if row.feature == name for cut in cuts(row)) for name in features
-    }
-    histogram = (
-        bucketize(table.select(*features), edges)
-        .unpivot([], list(features), "feature", "bucket")
-        .groupBy("feature", "bucket")
-        .agg(F.count("bucket").alias("size"))
-    )
-    # Each end of a range is a marker that sorts just before the bucket which its cut opens.
-    markers = from_values(
-        table.sparkSession,
-        [
-            (*row, end, bisect_left(edges[row.feature], cut) - 0.5)
-            for row in portion
-            for end, cut in zip(("lower", "upper"), cuts(row))
-        ],
-        f"{ranges.schema.toDDL()}, end string, bucket double",
-    )
+def _count_outside(values: DataFrame, ranges: DataFrame, ends: pa.Table) -> DataFrame:
+    lows, highs = (column.to_numpy() for column in ends.columns)
+    edges = {"bucket": bucket_edges([*lows, *np.nextafter(highs, np.inf)])}
+    histogram = bucketize(values, edges).groupBy("feature", "bucket").agg(F.count("bucket").alias("size"))
+    # A range becomes two empty markers: just before the bucket of its lower end and just after that of its upper.
+    sides = F.inline(F.expr("array((context_min AS at, -0.5D AS side), (context_max AS at, 0.5D AS side))"))
+    markers = bucketize(ranges.select("*", sides.alias("bucket", "side")), edges)
     axis = Window.partitionBy("feature")
-    running = histogram.unionByName(markers, allowMissingColumns=True).fillna({"size": 0})
-    ends = running.withColumns({"before": F.sum("size").over(axis.orderBy("bucket")), "n": F.sum("size").over(axis)})
+    before = F.sum("size").over(axis.orderBy("bucket", "side"))
     return (
-        ends.where(F.isnotnull("end"))
+        histogram.unionByName(markers, allowMissingColumns=True)
+        .fillna(0, ["size", "side"])
+        .withColumns({"before": before, "n": F.sum("size").over(axis)})
+        .where("side != 0")
         .groupBy(*ranges.columns, "n")
         .agg(F.min("before").alias("n_below"), (F.col("n") - F.max("before")).alias("n_above"))
     )

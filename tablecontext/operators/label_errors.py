@@ -1,7 +1,8 @@
 """Errors of forecasts against every label that is observed for their row soon afterwards.
 
-Rows with few labels are simply joined. For a row with many, that join would be quadratic, so its labels
-are indexed by day instead and each forecast asks the index for its sums. Both ways count every pair.
+A row with few forecasts and labels is simply joined. For a row with many, that join would be quadratic and
+run in one task, so its labels are indexed by day instead and its forecasts, spread over many tasks, ask
+the index for their sums. Both ways count every pair.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from tablecontext.sources.store import materialize
 HORIZON = timedelta(days=7)
 SUMS = ["n", "squared_error", "absolute_error"]
 
-MAX_JOINED_LABELS = 1_000
+MAX_JOINED_PAIRS = 250_000
 LABELS_PER_INDEX = 200_000
 
 
@@ -28,7 +29,7 @@ def error_sums(
     key: str,
     by: Sequence[str],
     horizon: timedelta = HORIZON,
-    max_joined_labels: int = MAX_JOINED_LABELS,
+    max_joined_pairs: int = MAX_JOINED_PAIRS,
     labels_per_index: int = LABELS_PER_INDEX,
 ) -> DataFrame:
     """``SUMS`` by ``by`` and ``observed_day``, over the labels from ``scored_at`` until the horizon has passed.
@@ -36,7 +37,7 @@ def error_sums(
     Forecasts have a ``forecast_id``, ``scored_at`` and a finite ``prediction``; labels have a ``label_id``,
     ``observed_at`` and a finite ``label``. Sums over separate sets of pairs can be merged with ``add_up``.
     """
-    crowded = labels.groupBy(key).count().where(F.col("count") > max_joined_labels).select(key)
+    crowded = _crowded_keys(forecasts, labels, key, max_joined_pairs)
     if crowded.isEmpty():
         return add_up(_joined_errors(forecasts, labels, key, by, horizon), by)
     crowded = materialize(crowded)
@@ -60,6 +61,12 @@ def error_figures(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _crowded_keys(forecasts: DataFrame, labels: DataFrame, key: str, max_pairs: int) -> DataFrame:
+    events = forecasts.select(key, F.lit(False).alias("is_label")).union(labels.select(key, F.lit(True)))
+    n_pairs = F.count_if("is_label").cast("double") * F.count_if(~F.col("is_label"))
+    return events.groupBy(key).agg(n_pairs.alias("n_pairs")).where(F.col("n_pairs") > max_pairs).select(key)
+
+
 def _joined_errors(
     forecasts: DataFrame, labels: DataFrame, key: str, by: Sequence[str], horizon: timedelta
 ) -> DataFrame:

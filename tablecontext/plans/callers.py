@@ -47,7 +47,10 @@ def _publish_house_value(spark: SparkSession, tables: str, namespace: str | None
 
 
 def publish_forecast_function(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish the latest house-value version as a SQL function, try it out, and call it on every block group."""
+    """Create ``forecast_house_value`` for this session, try it on literals, and run it over the table.
+
+    Returns every block group with the function's JSON and the number in it.
+    """
     function = _publish_house_value(spark, tables)
     confirm_literal_calls(function, SAMPLE_ROWS)
     logger.info("published %s: %s", function.name, confirm_description(function))
@@ -56,14 +59,17 @@ def publish_forecast_function(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_durable_function(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Publish the model as pure SQL in the store's namespace, and answer its check cases without Python."""
+    """Create the function in pure SQL in the store's namespace, and answer its check cases without Python."""
     function = _publish_house_value(spark, tables, Store(spark, store).create_namespace())
     cases = spread(read_table(spark, tables, "check_cases").where(F.col("model_name") == HOUSE_VALUE), "case_id")
     return cases.select("case_id", decode_forecast(function.call()).alias("forecast"))
 
 
 def sql_function(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish every model's latest version as a SQL function, and list its parameters as callers see them."""
+    """Create ``forecast_<model>`` for the latest version of every model.
+
+    Returns one row per function and parameter, read back from the catalog as a caller would find it.
+    """
     parameters = []
     for entry, function in publish_latest_versions(read_registry(spark, tables), classifiers=[DWELLING_TYPE]):
         described = function.describe()
@@ -77,20 +83,26 @@ def sql_function(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sql_score_table(spark: SparkSession, tables: str) -> DataFrame:
-    """An analyst's report in plain SQL: forecasts and undervalued block groups by district."""
+    """Run an analyst's plain SQL on the published function: forecasts and undervalued homes by district."""
     _publish_house_value(spark, tables)
     return spark.sql(_DISTRICT_REPORT, block_groups=read_table(spark, tables, "block_groups"))
 
 
 def attach_agent_tool(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Offer the forecast function to a chat agent as a tool, log that set-up, and answer the agent's calls."""
+    """Make the forecast function a chat agent's tool, log that set-up, and answer the agent's calls.
+
+    Returns one row per call. Its ``outcome`` is 'ok', 'unknown_tool' or 'bad_arguments'.
+    """
     function = _publish_house_value(spark, tables)
     agent.attach_tool(function, Store(spark, store))
     return agent.answer_tool_calls(read_table(spark, tables, "tool_calls"), function)
 
 
 def answer_questions_with_agent(spark: SparkSession, tables: str) -> DataFrame:
-    """Answer users' questions: find the features by cue words, call the forecast tool and explain its result."""
+    """Reply to users' questions: find the features by cue words, call the tool and cite a similar example.
+
+    Returns one row per call. If a question leaves a feature out, its ``answer`` asks for it.
+    """
     registry = read_registry(spark, tables)
     entry = registry.entry(HOUSE_VALUE)
     questions = read_table(spark, tables, "tool_calls").select("call_id", "session_id", "question").distinct()

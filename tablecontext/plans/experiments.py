@@ -43,7 +43,10 @@ def _house_value_regressor(prediction: str = "prediction") -> ContextRegressor:
 
 
 def holdout_regression(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """From 100 random examples predict every block group's value, and log the quality on the test set."""
+    """Estimate all house values from 100 drawn examples, and log ``rmse`` and ``r2`` on a held-out fifth.
+
+    Returns each block group with finite features, labelled or not, and what it was ``used_as``.
+    """
     blocks = read_table(spark, tables, "block_groups").where(BLOCKS.can_score())
     scored, split = holdout.predict_with_holdout(blocks, is_finite(BLOCKS.target), _house_value_regressor())
     quality = regression_metrics(scored.where("used_as = 'test'"), BLOCKS.target).first()
@@ -52,7 +55,10 @@ def holdout_regression(spark: SparkSession, tables: str, store: str | None = Non
 
 
 def holdout_classification(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """From 100 random examples predict every block group's kind of home, and log the test accuracy."""
+    """Classify all homes from 100 drawn examples, and log the accuracy on a held-out fifth.
+
+    Returns each block group with finite features, labelled or not, and what it was ``used_as``.
+    """
     classifier = ContextClassifier(
         idCol=BLOCKS.key,
         inputCols=FEATURES,
@@ -68,7 +74,10 @@ def holdout_classification(spark: SparkSession, tables: str, store: str | None =
 
 
 def predict_by_task(spark: SparkSession, tables: str, method: str = "process") -> DataFrame:
-    """Draw a context for every district, and predict each block group from its own district's."""
+    """Treat each district as a task of its own, since price levels differ: own test set, own context.
+
+    Returns every block group. One without a district has no context and no prediction.
+    """
     blocks, used_as = read_table(spark, tables, "block_groups"), F.col("used_as")
     scored = holdout.predict_per_group(blocks, BLOCKS, "district_id", choose_predictor(method))
     return scored.withColumn("used_as", F.when(used_as.isin("test", "context"), used_as).otherwise("other"))
@@ -77,7 +86,10 @@ def predict_by_task(spark: SparkSession, tables: str, method: str = "process") -
 def context_and_ensemble_grid(
     spark: SparkSession, tables: str, store: str | None = None, grid: Sequence[tuple[int, int]] = GRID
 ) -> DataFrame:
-    """Compare context sizes and numbers of estimators on one test set, to find the cheapest that will do."""
+    """Measure what larger contexts and more estimators buy, all on the same test set.
+
+    Returns one row per setting. Each is logged as a run, and its predictions go to ``grid_predictions``.
+    """
     folder, usable = Store(spark, store), BLOCKS.usable(read_table(spark, tables, "block_groups"))
     predictions = holdout.predict_with_each_setting(usable, BLOCKS, grid)
     stored = folder.keyed_table("grid_predictions", holdout.SETTING).upsert(predictions)
@@ -93,7 +105,10 @@ def _grid_run(figures: Row) -> Run:
 
 
 def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Test whether training pays: tuned trees on all training rows against prediction from 100 examples."""
+    """Set prediction from 100 examples against boosted trees that learn from every training row.
+
+    Returns each usable block group with both predictions, and logs a run for either approach.
+    """
     usable = BLOCKS.usable(read_table(spark, tables, "block_groups"))
     in_context, split = holdout.predict_with_holdout(usable, F.lit(True), _house_value_regressor("context_prediction"))
     trees = tune_boosted_trees(usable.where(~split.is_test()), BLOCKS)
@@ -115,18 +130,24 @@ def _holdout_and_context(spark: SparkSession, tables: str, model: str) -> tuple[
 
 
 def grow_context_until_flat(spark: SparkSession, tables: str) -> DataFrame:
-    """Enlarge a context by 50 examples at a time until the error stops falling."""
+    """Size a context: add 50 of the bagged model's examples per step until a step gains less than 1%.
+
+    Returns one row per step taken; the one with the lowest error is ``chosen``.
+    """
     usable, pool = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
     return tuning.grow_until_flat(usable, BLOCKS, pool)
 
 
 def trim_ensemble(spark: SparkSession, tables: str) -> DataFrame:
-    """Cut the bagged model down to at most four estimators, adding one at a time while the error falls."""
+    """Pick, one by one, up to four of the bagged model's members whose mean has the lowest error."""
     usable, context = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
     return tuning.trim_ensemble(usable, BLOCKS, context)
 
 
 def shrink_context(spark: SparkSession, tables: str) -> DataFrame:
-    """Shrink the latest house-value context to 50 examples by dropping those that help least."""
+    """Make the latest house-value context cheaper: drop the least missed examples until 50 remain.
+
+    Returns every example, with the step that dropped it and the error without it.
+    """
     usable, context = _holdout_and_context(spark, tables, HOUSE_VALUE)
     return tuning.shrink_context(usable, BLOCKS, context)

@@ -16,22 +16,28 @@ from tablecontext.sources.tables import read_table
 
 
 def infer_task_signatures(spark: SparkSession, tables: str) -> DataFrame:
-    """Infer every task's inputs and output, and say which tasks fit the limit of 500 features."""
+    """Work out each task's usual feature count and output type from its rows, and whether it can be served."""
     return tasks.infer_signatures(read_table(spark, tables, "task_rows"))
 
 
 def approx_feature_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Profile every feature of every task: gaps, range and approximate quartiles."""
+    """Summarise each task's features by position: finite and other values, range and sketched quartiles."""
     return tasks.profile_features(read_table(spark, tables, "task_rows"))
 
 
 def predict_any_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict all rows that await a value, each from the 100 newest labelled rows of its task."""
+    """Fill in every unlabelled row from the 100 last-loaded labelled rows of its task and list length.
+
+    ``n_context`` says how many there were; with none, or with a faulty list, the prediction is null.
+    """
     return tasks.predict_unlabelled(read_table(spark, tables, "task_rows"))
 
 
 def regress_many_tasks(spark: SparkSession, tables: str, store: str | None = None, method: str = "kernel") -> DataFrame:
-    """Benchmark one untuned regressor on every regression task, storing each task's test error."""
+    """Try the same regressor, untuned, on every regression task, and store each task's test figures.
+
+    Returns each usable row with its prediction. Tasks with over 500 features go to ``refused_tasks``.
+    """
     rows = read_table(spark, tables, "task_rows")
     scored = tasks.benchmark(rows, "target_value", is_finite("target_value"), choose_predictor(method))
     stored = _store_benchmark(Store(spark, store), "task_regression", rows, scored, "target_value", regression_metrics)
@@ -39,7 +45,10 @@ def regress_many_tasks(spark: SparkSession, tables: str, store: str | None = Non
 
 
 def classify_many_tasks(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Benchmark one untuned classifier on every classification task, storing each task's test accuracy."""
+    """Try the same classifier, untuned, on every classification task, and store each task's test accuracy.
+
+    Returns each usable row with its class. Tasks with over 500 features go to ``refused_tasks``.
+    """
     rows = read_table(spark, tables, "task_rows")
     scored = tasks.benchmark(rows, "target_class", F.isnotnull("target_class"), KernelClassifier())
     stored = _store_benchmark(Store(spark, store), "task_classification", rows, scored, "target_class", accuracy)

@@ -14,29 +14,36 @@ def _bodies(spark: SparkSession, tables: str, column: str) -> DataFrame:
 
 
 def records_source(spark: SparkSession, tables: str) -> DataFrame:
-    """The records of all logged requests as typed feature rows, each with its place in its request."""
+    """Unpack the logged requests into one row of features per record.
+
+    A feature is null unless the record has a JSON number under exactly its key. Unreadable requests give
+    no rows, and copies of a request count once.
+    """
     return requests.explode_records(_bodies(spark, tables, "request_body"), SIGNATURE)
 
 
 def decode_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """The numbers in all logged responses, whether an item is a bare number or an object with a forecast."""
+    """Unpack the logged responses into one row per item, with its ``shape`` and its number if it has one."""
     return requests.explode_forecasts(_bodies(spark, tables, "response_body"))
 
 
 def encode_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Each stored prediction as the JSON that callers expect, and the number that reads back from it."""
+    """Write each stored prediction as JSON, next to the number that reads back; both null unless finite."""
     predictions = read_table(spark, tables, "stored_forecasts").select("forecast_id", "prediction").distinct()
     encoded = predictions.select("forecast_id", payloads.encode_forecast("prediction").alias("forecast_json"))
     return encoded.withColumn("forecast", payloads.decode_forecast("forecast_json"))
 
 
 def batch_rows_into_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Each model's check cases as requests of up to 100 records, so that they are not sent one by one."""
+    """Pack each model's check cases, in the order of their ids, into requests of 100 to save on calls."""
     return requests.batch_into_requests(read_table(spark, tables, "check_cases"), "case_id", ["model_name"], SIGNATURE)
 
 
 def score_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Answer every logged request with the latest house-value version, one prediction per record."""
+    """Answer every logged request with the latest house-value version.
+
+    Returns one row per request, with a prediction for each record in order; null for an unreadable one.
+    """
     registry = read_registry(spark, tables)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE))
     return requests.answer_requests(_bodies(spark, tables, "request_body"), scorer, SIGNATURE)

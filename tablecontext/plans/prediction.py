@@ -30,7 +30,7 @@ from tablecontext.sources.tables import read_checked, read_table
 
 
 def predict_regression(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict every block group's house value from the latest version's context."""
+    """Estimate every block group's house value with the latest version; null without finite features."""
     registry = read_registry(spark, tables)
     entry = registry.entry(HOUSE_VALUE)
     scored = registry.scorer(entry).score(read_table(spark, tables, "block_groups"))
@@ -38,7 +38,10 @@ def predict_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def predict_ensemble(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict every block group as the mean of estimators that each see part of a context, with their spread."""
+    """Estimate house values with the bagged model, whose members each see part of its context.
+
+    Returns every block group with the members' mean, and their ``lowest`` and ``highest`` estimate.
+    """
     registry = read_registry(spark, tables)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE_BAGGED), KernelEnsemble())
     n_members = sum(len(context.member_rows()) for context in scorer.contexts.values())
@@ -47,7 +50,7 @@ def predict_ensemble(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def predict_classification(spark: SparkSession, tables: str) -> DataFrame:
-    """Predict every block group's main kind of home, and how probable it is."""
+    """Name every block group's most likely kind of home, with that kind's share of the weight."""
     registry = read_registry(spark, tables)
     scorer = registry.scorer(registry.entry(DWELLING_TYPE), KernelClassifier())
     return scorer.score(read_table(spark, tables, "block_groups")).select("block_id", "predicted_class", "probability")
@@ -66,7 +69,7 @@ def score_with_pretrained_network(spark: SparkSession, tables: str, store: str |
 
 
 def nearest_context_examples(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    """Explain each block group's prediction by the three stored examples most like it."""
+    """Show what a prediction rests on: each block group's k closest examples in the latest context."""
     registry = read_registry(spark, tables)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE), NearestExamples(k))
     nearest = explode_nearest(scorer.score(read_table(spark, tables, "block_groups")), "block_id")
@@ -74,7 +77,10 @@ def nearest_context_examples(spark: SparkSession, tables: str, k: int = 3) -> Da
 
 
 def retrieve_nearest_context(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
-    """Give each unlabelled block group a context of its own: its 50 nearest labelled ones, exactly."""
+    """Find each unlabelled block group's k closest labelled ones, exactly, to serve as its own context.
+
+    Distances are squared and in standard deviations of the labelled rows; ties go to the smaller id.
+    """
     blocks = BLOCKS.select(read_table(spark, tables, "block_groups"))
     unlabelled = blocks.where(BLOCKS.can_score() & ~is_finite(BLOCKS.target))
     nearest = nearest_neighbours(unlabelled, BLOCKS.usable(blocks), BLOCKS, k)
@@ -82,7 +88,10 @@ def retrieve_nearest_context(spark: SparkSession, tables: str, k: int = 50) -> D
 
 
 def batch_model_udf(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Store a user's own model, load it back, and score every block group with it through SQL."""
+    """Serve a model that the library did not make: store it, load it back, and call it from SQL.
+
+    The model here is the latest linear one in the registry. Returns every block group's prediction.
+    """
     entry, folder = read_registry(spark, tables).entry(HOUSE_VALUE_LINEAR), Store(spark, store)
     own_model = LinearModel(entry.intercept, entry.weights)
     PackagedModel.of(spark, own_model, entry.signature.columns).save(folder, entry.name, entry.version)
@@ -97,7 +106,10 @@ def batch_model_udf(spark: SparkSession, tables: str, store: str | None = None)
 
 
 def score_uploaded_rows(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Store forecasts for the uploaded rows that fit the signature, and quarantine the others unchanged."""
+    """Forecast uploaded spreadsheet rows, and return the forecasts as stored.
+
+    A row with a cell that is no finite number goes to ``upload_quarantine``, unchanged, with the reason.
+    """
     folder, registry = Store(spark, store), read_registry(spark, tables)
     uploads = read_checked(spark, tables, "upload_rows", FEATURES, numeric=False)
 
@@ -113,7 +125,10 @@ def score_uploaded_rows(spark: SparkSession, tables: str, store: str | None = No
 
 
 def rescore_stale(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Bring each block group's stored prediction to the latest version, scoring only missing and old ones."""
+    """After a release, score just the block groups that lack a forecast of the latest version.
+
+    Returns every block group with its current prediction and 'create', 'update' or 'skip'.
+    """
     registry = read_registry(spark, tables)
     entry, history = registry.entry(HOUSE_VALUE), read_house_value_forecasts(spark, tables)
     current = CurrentForecasts(Store(spark, store), "forecasts_by_version", "block_id", history, entry.version)
@@ -122,7 +137,7 @@ def rescore_stale(spark: SparkSession, tables: str, store: str | None = None) ->
 
 
 def rescore_changed_rows(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Score only the block groups whose newest observation arrived after their last forecast."""
+    """After new observations, score and return just the block groups whose forecast predates them."""
     registry = read_registry(spark, tables)
     entry, history = registry.entry(HOUSE_VALUE), read_house_value_forecasts(spark, tables)
     feed = read_table(spark, tables, "block_updates").select("block_id", "received_at", *RECENCY, *FEATURES)

@@ -23,7 +23,11 @@ def _usable_blocks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def labeled_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Every block group's features and target, and whether it can be scored or serve as an example."""
+    """Read the labelled table's features and target unchanged, and flag what each row is good for.
+
+    ``can_score`` means finite features, and ``can_teach`` a finite target as well. A missing or
+    non-numeric column is an error.
+    """
     blocks = read_labeled(spark, tables, "block_groups", BLOCKS)
     return blocks.withColumns({"can_score": BLOCKS.can_score(), "can_teach": BLOCKS.can_teach()})
 
@@ -31,17 +35,20 @@ def labeled_scan(spark: SparkSession, tables: str) -> DataFrame:
 def select_features(
     spark: SparkSession, tables: str, features: Sequence[str] = ("averooms", "medinc"), target: str = BLOCKS.target
 ) -> DataFrame:
-    """Any ordered choice of feature columns and one target; no other column is read."""
+    """Read any ordered choice of feature columns and one target, and no other column."""
     return read_labeled(spark, tables, "block_groups", Layout(BLOCKS.key, Signature.of(*features), target))
 
 
 def pack_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Each block group's features as the one named value that a model takes."""
+    """Gather each block group's features into one struct whose fields are spelled as callers spell them."""
     return read_table(spark, tables, "block_groups").select("block_id", SIGNATURE.pack().alias("payload"))
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
-    """Assign exactly a fifth of the usable block groups to 'test' and the rest to 'train', repeatably."""
+    """Mark each usable block group 'train' or 'test', the same on every run.
+
+    The test set is exactly a fifth of the rows, rounded up.
+    """
     usable = _usable_blocks(spark, tables)
     split = sampling.split(usable, "block_id")
     logger.info("%d training rows and %d test rows", split.n_train, split.n_test)
@@ -49,7 +56,7 @@ def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Size and mean label of the test set, the context and the other training rows, to spot an unlucky draw."""
+    """Give the size and mean label of the test set, the context and the other rows, to spot an unlucky draw."""
     usable = _usable_blocks(spark, tables)
     split = sampling.split(usable, "block_id")
     context = sampling.sample_context(usable.where(~split.is_test()), "block_id")
@@ -58,24 +65,31 @@ def split_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_context(spark: SparkSession, tables: str) -> DataFrame:
-    """Draw exactly 100 usable block groups to serve as a context, repeatably."""
+    """Pick 100 usable block groups as examples, the same on every run; a table with fewer is an error."""
     return sampling.sample_context(_usable_blocks(spark, tables), "block_id")
 
 
 def eval_head(spark: SparkSession, tables: str) -> DataFrame:
-    """The first 100 rows of the test set, on which a new version is tried before it is registered."""
+    """List the first 100 rows of the test set, on which a new version is tried before it is registered."""
     usable = _usable_blocks(spark, tables)
     return sampling.head(usable, "block_id", min(N_EVALUATED, sampling.held_out_count(usable.count())))
 
 
 def signature_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Read the uploaded text cells as the model's typed inputs, and say why each rejected row fails."""
+    """Convert uploaded text cells to the model's numeric inputs without ever failing on a bad one.
+
+    Returns every row. ``reject_reason`` names its first cell that is empty, not a number or not finite.
+    """
     uploads = read_checked(spark, tables, "upload_rows", FEATURES, numeric=False)
     return conform(uploads.select("row_id", *FEATURES), SIGNATURE)
 
 
 def merge_block_updates(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Merge the feed of later observations into the store's copy of the labelled table."""
+    """Apply the feed of observations to the store's copy of the labelled table, so contexts use fresh labels.
+
+    Each block group takes its most recently observed state, whenever that was delivered. Returns all of
+    them, marked 'keep', 'update' or 'insert'.
+    """
     merged = merge_observations(
         Store(spark, store).keyed_table("block_groups", ["block_id"]),
         read_table(spark, tables, "block_groups"),

@@ -19,30 +19,30 @@ def _labelled_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def align_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    """Pair every block group's label with its newest house-value forecast, keeping those that have none."""
+    """Put each block group's newest house-value forecast, if any, beside its label, with the residual."""
     blocks, history = read_table(spark, tables, "block_groups"), read_house_value_forecasts(spark, tables)
     aligned = forecasts.align(blocks, history, BLOCKS)
     return aligned.select("block_id", "medhouseval", "forecast_id", "model_version", "prediction", "residual")
 
 
 def rmse(spark: SparkSession, tables: str) -> DataFrame:
-    """The root mean squared error of every model version's stored predictions."""
+    """Give each model version's root mean squared error, from its newest stored forecast per block group."""
     return evaluation.regression_metrics(_labelled_predictions(spark, tables), BLOCKS.target, VERSION).drop("r2")
 
 
 def r2(spark: SparkSession, tables: str) -> DataFrame:
-    """The share of the labels' variance that every model version's stored predictions explain."""
+    """Give the share of the labels' variance that each model version's stored forecasts explain."""
     metrics = evaluation.regression_metrics(_labelled_predictions(spark, tables), BLOCKS.target, VERSION)
     return metrics.select(*VERSION, "n", "r2")
 
 
 def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Each model version's typical and tail errors, as a basis for plausible ranges."""
+    """Sketch each model version's median, 90th and 99th percentile error, to say how far to trust it."""
     return evaluation.error_quantiles(_labelled_predictions(spark, tables), BLOCKS.target, VERSION)
 
 
 def worst_misses(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
-    """Each district's ten worst house-value predictions, which show where a context lacks examples."""
+    """Find the k largest house-value errors in each district, which show where a context lacks examples."""
     current = forecasts.newest_predictions(read_house_value_forecasts(spark, tables), ["block_id"])
     predicted = read_table(spark, tables, "block_groups").join(current, "block_id")
     errors = evaluation.absolute_errors(predicted, BLOCKS.target)
@@ -51,7 +51,7 @@ def worst_misses(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
 
 
 def range_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Mark each check case's stored prediction OK or WARN against the case's plausible range."""
+    """Mark each check case OK if its newest stored forecast lies within its bounds, else WARN."""
     on = ["block_id", "model_name"]
     cases = read_table(spark, tables, "check_cases").select("case_id", *on, "lo", "hi")
     predicted = join_skewed(cases, forecasts.newest_predictions(read_table(spark, tables, "stored_forecasts"), on), on)
@@ -59,20 +59,20 @@ def range_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cardinality_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Count each model version's missing, extra and doubled predictions."""
+    """Audit the batch runs: per model version, count block groups that are missing, unknown or scored twice."""
     blocks, history = read_table(spark, tables, "block_groups"), read_table(spark, tables, "stored_forecasts")
     return checks.check_cardinality(blocks, history, "block_id", VERSION)
 
 
 def class_confusion(spark: SparkSession, tables: str) -> DataFrame:
-    """Which kinds of home the stored classifier confuses, with each kind's recall and precision."""
+    """Tabulate actual against predicted kinds of home; the shares on the diagonal are recall and precision."""
     registry = read_registry(spark, tables)
     scorer = registry.scorer(registry.entry(DWELLING_TYPE), KernelClassifier())
     return evaluation.confusion(scorer.score(read_table(spark, tables, "block_groups")), BLOCKS.class_label)
 
 
 def context_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """For every registered context, how many block groups lie outside the range of its examples."""
+    """Count, per version and feature, the block groups beyond its examples, where it cannot extrapolate."""
     registry = read_registry(spark, tables)
     statistics = context_statistics(registry.context_rows(registry.versions), BLOCKS)
     ranges = statistics.select(*VERSION, "feature", "context_min", "context_max")

@@ -14,7 +14,11 @@ from tablecontext.sources.tables import read_labeled, read_table
 
 
 def train_and_register_model(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Draw a context, evaluate it and register it as the next house-value version; list the rows used."""
+    """Make the next house-value version from 100 randomly drawn block groups.
+
+    The context is tried on the first 100 test rows and the run is logged. Returns the context rows and
+    the evaluated rows, each with the set sizes, the new version's number, ``rmse`` and ``r2``.
+    """
     labelled = read_labeled(spark, tables, "block_groups", BLOCKS)
     trained = train_and_register(labelled, open_model_store(spark, tables, store), HOUSE_VALUE)
     rows = trained.context.withColumn("used_as", F.lit("context")).unionByName(
@@ -35,7 +39,11 @@ def train_and_register_model(spark: SparkSession, tables: str, store: str | None
 
 
 def deploy_latest_versions(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Bring each model's endpoints to its latest version by creating, updating, waiting or skipping."""
+    """Make the endpoints follow the registry, so that callers get each model's latest version.
+
+    Returns one row per endpoint with its ``action`` ('create', 'update', 'wait', 'skip', or 'no_version'
+    for an unregistered model) and its state afterwards.
+    """
     deployments = Deployments(Store(spark, store), read_table(spark, tables, "endpoints"))
     return deployments.deploy_latest(read_registry(spark, tables)).select(
         "model_name", "endpoint_name", "latest_version", "action", "served_version", "workload_size", "scale_to_zero"
@@ -43,7 +51,11 @@ def deploy_latest_versions(spark: SparkSession, tables: str, store: str | None =
 
 
 def validate_release(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Check that each endpoint is registered and ready and answers every case; implausible values only warn."""
+    """Put every endpoint through its model's check cases before callers rely on it.
+
+    An endpoint has ``passed`` if its model is registered, it is ready, and each case with finite features
+    got an answer. Answers outside a case's range are counted in ``n_warn`` but fail nothing.
+    """
     endpoints = read_table(spark, tables, "endpoints")
     cases = spread(read_table(spark, tables, "check_cases"), "case_id")
     checked = validate_deployments(endpoints, cases, read_registry(spark, tables), Store(spark, store))
@@ -53,7 +65,11 @@ def validate_release(spark: SparkSession, tables: str, store: str | None = None)
 
 
 def release_end_to_end(spark: SparkSession, tables: str, store: str | None = None, label: str = "first") -> DataFrame:
-    """Register, deploy, publish, attach and validate a new house-value version; resumes after a stop."""
+    """Run a whole house-value release: register, deploy, publish, attach and validate.
+
+    The same store and ``label`` resume a stopped release; a new label starts the next one. Returns each
+    check case with the new version's answer as a record and through SQL.
+    """
     release = Release(
         open_model_store(spark, tables, store),
         HOUSE_VALUE,
@@ -67,13 +83,20 @@ def release_end_to_end(spark: SparkSession, tables: str, store: str | None = Non
 
 
 def replay_traffic_on_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """Replay the calls of outdated endpoints on the latest version, to see how much answers would change."""
+    """Preview an update: how far would an outdated endpoint's past answers move under the latest version?
+
+    Returns one row per outdated endpoint, with the mean and greatest change over its logged records.
+    """
     log = spread(read_table(spark, tables, "serving_log"), "request_id")
     return replay_on_latest(log, read_table(spark, tables, "endpoints"), read_registry(spark, tables))
 
 
 def rollback_degraded_endpoints(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Roll an endpoint back if its version predicts worse than the previous one on the rows both scored."""
+    """Undo deployments that made predictions worse.
+
+    Each served version and its predecessor are judged on the labelled block groups that both have stored
+    forecasts for. Returns one row per serving endpoint, with both errors and 'rollback' or 'keep'.
+    """
     deployments = Deployments(Store(spark, store), read_table(spark, tables, "endpoints"))
     history, blocks = read_table(spark, tables, "stored_forecasts"), read_table(spark, tables, "block_groups")
     decided = deployments.roll_back_degraded(read_registry(spark, tables), history, blocks)

@@ -14,7 +14,10 @@ from tablecontext.streaming import contexts, monitoring, scoring
 
 
 def score_stream(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Score observations as they arrive against one pinned version, appending the predictions to a table."""
+    """Append a prediction for every arriving observation, copies included.
+
+    The version is the latest when the stream first starts, and stays so across restarts.
+    """
     folder, feed = Store(spark, store), stream_table(spark, tables, "block_updates")
     registry = read_registry(spark, tables)
     scoring.score_pinned(feed, ["update_id", "block_id"], registry, HOUSE_VALUE, folder).awaitTermination()
@@ -22,7 +25,7 @@ def score_stream(spark: SparkSession, tables: str, store: str | None = None) ->
 
 
 def stream_version_switch(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Score each observation with the version that was the latest when it arrived."""
+    """Score each distinct observation with the version in force at its ``received_at``, without restarts."""
     folder, feed = Store(spark, store), stream_table(spark, tables, "block_updates")
     predictions = folder.batch_table("predictions_by_arrival")
     scoring.score_with_version_of_arrival(
@@ -32,7 +35,7 @@ def stream_version_switch(spark: SparkSession, tables: str, store: str | None =
 
 
 def stream_current_forecasts(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Keep one current forecast per block group from observations that arrive late and repeated."""
+    """Maintain a table of each block group's forecast; a late, older observation never overwrites a newer."""
     folder, feed = Store(spark, store), stream_table(spark, tables, "block_updates")
     forecasts = folder.keyed_table("live_forecasts", ["block_id"])
     registry = read_registry(spark, tables)
@@ -41,7 +44,10 @@ def stream_current_forecasts(spark: SparkSession, tables: str, store: str | None
 
 
 def serve_request_stream(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Stand in for the endpoints: answer requests as they arrive, each with its endpoint's pinned version."""
+    """Do the endpoints' work on a stream of requests: one answer per record, from the version each serves.
+
+    Unreadable requests, and those to an endpoint that is not ready, go to ``request_quarantine``.
+    """
     folder, calls = Store(spark, store), stream_table(spark, tables, "serving_log")
     answers, quarantine = folder.batch_table("served_answers"), folder.batch_table("request_quarantine")
     endpoints, registry = read_table(spark, tables, "endpoints"), read_registry(spark, tables)
@@ -50,7 +56,7 @@ def serve_request_stream(spark: SparkSession, tables: str, store: str | None = N
 
 
 def stream_label_quality(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Monitor live accuracy by matching forecasts with the labels observed in the week after them."""
+    """Maintain each version's daily ``rmse`` and ``mae`` against labels observed within a week of a forecast."""
     folder = Store(spark, store)
     figures = folder.keyed_table("label_quality", [*VERSION, "observed_day"])
     forecasts, feed = stream_table(spark, tables, "stored_forecasts"), stream_table(spark, tables, "block_updates")
@@ -59,7 +65,7 @@ def stream_label_quality(spark: SparkSession, tables: str, store: str | None = N
 
 
 def stream_endpoint_health(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Track each endpoint's hourly traffic, failures, cold starts and latency from the arriving call log."""
+    """Maintain counts of calls, failures and cold starts, and the warm latency, by endpoint and hour."""
     folder = Store(spark, store)
     figures = folder.keyed_table("endpoint_health", ["endpoint_name", "hour_start"])
     monitoring.track_endpoint_health(stream_table(spark, tables, "serving_log"), figures, folder).awaitTermination()
@@ -67,7 +73,7 @@ def stream_endpoint_health(spark: SparkSession, tables: str, store: str | None =
 
 
 def stream_context_refresh(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Keep every district's context at its 100 most recently observed examples."""
+    """Maintain a context per district from the feed of labels: its 100 most recently observed block groups."""
     folder = Store(spark, store)
     fresh = folder.keyed_table("district_contexts", ["district_id"])
     contexts.keep_contexts_fresh(stream_table(spark, tables, "block_updates"), BLOCKS, fresh, folder).awaitTermination()

@@ -18,12 +18,12 @@ def _log_to_parse(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def response_count_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Check that every successful call returned as many predictions as it was sent records."""
+    """Compare records in and predictions out for each successful call, to catch answers that are misaligned."""
     return requests.check_response_counts(_log_to_parse(spark, tables).where(F.col("status_code") == traffic.SUCCESS))
 
 
 def call_audit_trail(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Store who called which endpoint, when, with what, and what was answered, partitioned by day.
+    """Store one row per record sent, with its caller, time and answer, in a table partitioned by day.
 
     Calls without any record go to the side table ``calls_without_records``, so that none is lost.
     """
@@ -41,23 +41,26 @@ def call_audit_trail(spark: SparkSession, tables: str, store: str | None = None)
 
 
 def caller_usage(spark: SparkSession, tables: str) -> DataFrame:
-    """Each caller's monthly use of each model: calls, failures, records, and calls that were not batched."""
+    """Sum up calls, failures and records by caller, model and month; ``n_single`` shows who does not batch."""
     return traffic.caller_usage(_log_to_parse(spark, tables), read_table(spark, tables, "endpoints"))
 
 
 def endpoint_warm_periods(spark: SparkSession, tables: str) -> DataFrame:
-    """When each scale-to-zero endpoint was up, how often it started cold, and what that time costs."""
+    """Reconstruct the periods in which scale-to-zero endpoints were running, with their cold starts and cost.
+
+    A period ends 30 minutes after its last call, and is priced as one small replica.
+    """
     idling = read_table(spark, tables, "endpoints").where("scale_to_zero")
     return traffic.warm_periods(read_table(spark, tables, "serving_log").join(idling, "endpoint_name", "left_semi"))
 
 
 def compare_serving_costs(spark: SparkSession, tables: str) -> DataFrame:
-    """Each endpoint's monthly cost with and without scaling to zero, and the cold starts that the saving brings."""
+    """Price each endpoint's months with and without scaling to zero, next to the cold starts that it brings."""
     return traffic.monthly_costs(read_table(spark, tables, "serving_log"), read_table(spark, tables, "endpoints"))
 
 
 def latency_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Latency percentiles by context size, number of estimators and batch size."""
+    """Sketch the latency percentiles of successful calls for each context size, ensemble size and batch size."""
     registry = read_registry(spark, tables)
     sizes = registry.contexts.groupBy(*VERSION).agg(F.count("*").alias("n_context"))
     settings = (
@@ -70,12 +73,12 @@ def latency_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_callers(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate how many different callers and request bodies each endpoint sees, per day and overall."""
+    """Sketch each endpoint's distinct callers and bodies, daily and overall; few bodies mean repeated work."""
     return traffic.distinct_traffic(read_table(spark, tables, "serving_log"))
 
 
 def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
-    """Week by week, how far the features sent to each endpoint have moved from its context."""
+    """Compare each endpoint's weekly mean inputs with its context; a large ``shift`` calls for new examples."""
     served = served_versions(read_table(spark, tables, "endpoints"))
     baselines = context_statistics(read_registry(spark, tables).context_rows(served), BLOCKS).join(served, VERSION)
     return weekly_drift(_log_to_parse(spark, tables), baselines, SIGNATURE)

@@ -14,7 +14,10 @@ from tablecontext.sources.tables import read_checked, read_table
 
 
 def model_save(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Register the 100 freshest labels as the next house-value version, and read its context back."""
+    """Turn the 100 most recently observed labels into the next house-value version.
+
+    Returns the new context as read back from the store. Its three newest rows are the input example.
+    """
     models = open_model_store(spark, tables, store)
     fresh = freshest_examples(read_table(spark, tables, "block_updates"), BLOCKS)
     entry = training.save_freshest(fresh, RECENCY, models, HOUSE_VALUE)
@@ -32,7 +35,10 @@ def model_save(spark: SparkSession, tables: str, store: str | None = None) -> Da
 
 
 def model_load(spark: SparkSession, tables: str) -> DataFrame:
-    """Score every block group again with exactly those stored versions that have forecast it before."""
+    """Reproduce past forecasts by scoring each block group with the versions that once scored it.
+
+    Returns one row per block group, model and version. An unregistered version predicts null.
+    """
     named = read_table(spark, tables, "stored_forecasts").select("block_id", *VERSION).distinct()
     rows = named.join(read_checked(spark, tables, "block_groups", FEATURES), "block_id")
     scored = read_registry(spark, tables).score_named_versions(rows)
@@ -40,19 +46,25 @@ def model_load(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_context(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Work out the feature scales of every registered context once, and store them with their versions."""
+    """Store each registered context's feature means and scales, which scorers of that store then reuse.
+
+    Returns one row per version and feature. A constant feature has a scale of exactly 0.
+    """
     scales = open_model_store(spark, tables, store).fit_scales()
     return scales.select(*VERSION, "feature", "n_context", "mean_value", "scale", "is_constant")
 
 
 def swap_context_if_better(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Register a context of the freshest labels only if it beats the current house-value version."""
+    """Let the 100 most recent labels challenge the latest house-value version on all older ones.
+
+    The challenger is registered only if its error is strictly lower. Returns one row for each side.
+    """
     fresh = freshest_examples(read_table(spark, tables, "block_updates"), BLOCKS)
     return training.swap_if_better(fresh, RECENCY, open_model_store(spark, tables, store), HOUSE_VALUE)
 
 
 def run_log(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Collect what runs logged, one value at a time, into a stored table with one row per run.
+    """Fold the log of single metrics and parameters into a stored table with one row per run.
 
     A run that is collected again replaces its row, so the input must hold all entries of the runs in it.
     """
@@ -62,23 +74,29 @@ def run_log(spark: SparkSession, tables: str, store: str | None = None) -> DataF
 
 
 def latest_version(spark: SparkSession, tables: str) -> DataFrame:
-    """Each model's latest version, and how many block groups it has scored or has yet to rescore."""
+    """Name each model's latest version, and count the block groups it has scored or has yet to rescore."""
     return lineage.latest_version_coverage(read_registry(spark, tables), read_table(spark, tables, "stored_forecasts"))
 
 
 def compare_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """Score all labelled block groups under every house-value version, to see which degraded and which is best."""
+    """Rank the house-value versions by their error on all labelled block groups.
+
+    Returns one row per version that has a context, marking the best and those worse than their predecessor.
+    """
     holdout = spread(BLOCKS.usable(read_table(spark, tables, "block_groups")), "block_id")
     return lineage.compare_versions(holdout, read_registry(spark, tables), HOUSE_VALUE)
 
 
 def signature_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """How each model's inputs changed from version to version, before callers find out by failing."""
+    """List the inputs that each version added, removed, retyped or moved, since those can break callers."""
     return lineage.signature_changes(read_table(spark, tables, "model_versions"))
 
 
 def version_lineage(spark: SparkSession, tables: str) -> DataFrame:
-    """Trace every registered version to its context, runs, endpoints, stored forecasts and served calls."""
+    """Show where each registered version came from and where it is used, for instance before retiring it.
+
+    Returns one row per version, counting its examples, runs, endpoints, scored block groups and calls.
+    """
     traced = lineage.version_lineage(
         read_registry(spark, tables),
         run_entries=read_table(spark, tables, "run_entries"),

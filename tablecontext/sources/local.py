@@ -1,10 +1,11 @@
 """Moving small, bounded sets of rows between the application and Spark."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,21 @@ def fetch_within(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return rows.combine_chunks() if rows.num_rows <= max_rows else None
 
 
+def halve_until[T](
+    frame: DataFrame, columns: Sequence[str], attempt: Callable[[DataFrame], T | None]
+) -> Iterator[tuple[DataFrame, T]]:
+    """Portions of a frame with what ``attempt`` made of them. Where it gives None, the portion is halved by hash."""
+    waiting = [(frame, 0)]
+    while waiting:
+        portion, bit = waiting.pop()
+        result = attempt(portion)
+        if result is None:
+            side = F.getbit(F.xxhash64(*columns), F.lit(bit))
+            waiting += [(portion.where(side == half), bit + 1) for half in (0, 1)]
+        else:
+            yield portion, result
+
+
 def pin(frame: DataFrame, max_rows: int) -> DataFrame:
     """A frame computed once into a local relation; returned as it is if it has over ``max_rows`` rows."""
     rows = fetch_within(frame, max_rows)

@@ -1,9 +1,16 @@
 import re
 from pathlib import Path
 
+from tablecontext.cli import jobs
+
+README = Path(__file__).parents[1].joinpath("README.md").read_text()
+
 
 def test_the_examples_run(spark, capsys):
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
-    exec("\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL)), {"spark": spark})
+    exec("\n".join(re.findall(r"```python\n(.*?)```", README, re.DOTALL)), {"spark": spark})
     printed = capsys.readouterr().out
     assert "|1000|" in printed and '{"forecast":' in printed
+
+
+def test_the_list_of_jobs_is_complete():
+    assert re.findall(r"^- `(\w+)`: ", README, re.MULTILINE) == list(jobs())

@@ -88,7 +88,7 @@ def test_indexed_labels_give_the_sums_of_all_pairs(spark):
     forecasts = from_values(spark, made, "forecast_id long, key long, scored_at timestamp_ntz, prediction double")
     labels = from_values(spark, seen, "label_id long, key long, observed_at timestamp_ntz, label double")
     versioned = forecasts.withColumn("version", F.col("forecast_id") % 2)
-    sums = error_sums(versioned, labels, "key", ["version"], max_joined_labels=10, labels_per_index=6)
+    sums = error_sums(versioned, labels, "key", ["version"], max_joined_pairs=100, labels_per_index=6)
     assert "MapInArrow" in physical_plan(sums)
     assert_rows(sums, [(*group, len(each), sum(e * e for e in each), sum(each)) for group, each in expected.items()])
 
