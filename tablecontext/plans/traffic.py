@@ -36,8 +36,9 @@ def call_audit_trail(spark: SparkSession, tables: str, store: str | None = None)
     trail = folder.keyed_table("audit_trail", ["day", "request_id"], partition_by=["day"])
     side_table = folder.keyed_table("calls_without_records", ["request_id"])
     # Rebalancing gives each day few files, yet splits a busy day over many writers.
-    together(spark, lambda: trail.upsert(records.hint("rebalance", "day")), lambda: side_table.upsert(recordless))
-    return trail.read().select("request_id", "pos", *caller, *FEATURES, "forecast")
+    by_day = records.hint("rebalance", "day")
+    stored, _ = together(spark, lambda: trail.upsert(by_day), lambda: side_table.upsert(recordless))
+    return stored.select("request_id", "pos", *caller, *FEATURES, "forecast")
 
 
 def caller_usage(spark: SparkSession, tables: str) -> DataFrame:
