@@ -96,8 +96,8 @@ def decode_forecast(text: Column | str) -> Column:
 
 
 def wire_record(signature: Signature) -> Column:
-    """A row's features under their JSON keys, with null for the values that JSON cannot express."""
-    return F.struct(*[finite_or_null(feature.column).alias(feature.key) for feature in signature])
+    """A row's features as doubles under their JSON keys, with null for the values that JSON cannot express."""
+    return F.struct(*[finite_or_null(F.col(each.column).cast("double")).alias(each.key) for each in signature])
 
 
 def encode_request(records: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import population_variance
-from tablecontext.operators.execution import together
 from tablecontext.operators.sampling import assign_members
 from tablecontext.operators.scoring import MAX_BROADCAST_VALUES, ContextTooLarge, Scorer, as_examples
 from tablecontext.predictors.base import Context, Predictor
@@ -162,11 +161,8 @@ class ModelStore:
         if start_from is not None:
             versions = versions.unionByName(start_from.versions, allowMissingColumns=True)
             contexts = contexts.unionByName(start_from.contexts, allowMissingColumns=True)
-        together(
-            store.spark,
-            lambda: self._contexts.create_if_absent(contexts),
-            lambda: self._versions.create_if_absent(versions),
-        )
+        self._contexts.create_if_absent(contexts)
+        self._versions.create_if_absent(versions)
 
     def registry(self) -> Registry:
         scales = self._scales.read() if self._scales.exists() else None
@@ -201,7 +197,7 @@ class ModelStore:
             "signature": self.layout.signature.infer(example).to_entries(),
             "n_estimators": n_estimators,
             "run_id": run_id,
-            "input_example": json.dumps([record.asDict() for record in example.take(3)]),
+            "input_example": json.dumps([record.asDict() for record in example.take(3)], default=float),
         }
         identified = context.withColumns(
             {

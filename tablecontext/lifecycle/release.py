@@ -12,7 +12,7 @@ from tablecontext.lifecycle.registry import ModelStore, ModelVersion, Registry
 from tablecontext.lifecycle.runs import run_id_for
 from tablecontext.lifecycle.sql_functions import SqlFunction, publish
 from tablecontext.lifecycle.training import train_and_register
-from tablecontext.lifecycle.validation import case_reports, report_cases
+from tablecontext.lifecycle.validation import case_reports, confirm_same_answers, report_cases
 from tablecontext.operators.checks import confirm
 
 logger = logging.getLogger(__name__)
@@ -62,8 +62,9 @@ class Release:
         self._deployments.deploy_latest(self._registry, self._name)
 
     def publish(self) -> None:
-        """Put the function into the store's namespace, for SQL clients beyond this session."""
-        publish(self._registry, self.entry, self._models.layout.signature, self._models.namespace)
+        """Publish the function for this session and, for SQL clients beyond it, in the store's namespace."""
+        durable = publish(self._registry, self.entry, self._models.layout.signature, self._models.namespace)
+        confirm_same_answers(durable, self._session_function, self.entry.input_example)
 
     def attach(self) -> None:
         attach_tool(self._session_function, self._store, run_id=run_id_for(f"{self._id}/agent"))

@@ -1,9 +1,9 @@
 """Checking deployed versions against cases that come with a plausible range."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions.payloads import decode_forecast, parse_record, wire_record
@@ -15,6 +15,7 @@ from tablecontext.operators.checks import check_ranges, confirm
 from tablecontext.operators.joins import join_null_safe
 from tablecontext.operators.scoring import Scorer
 from tablecontext.signature import Layout
+from tablecontext.sources.local import from_values
 from tablecontext.sources.store import KeyedTable, Store
 
 _AGREEMENT = 1e-9
@@ -39,6 +40,21 @@ def confirm_literal_calls(function: SqlFunction, rows: Sequence[Sequence[float]]
     confirm(from_columns == from_literals, f"{function.name} answers literals and columns differently")
 
 
+def confirm_same_answers(first: SqlFunction, second: SqlFunction, records: Sequence[Mapping]) -> None:
+    """Fail unless two functions with the same parameters agree on some records."""
+    schema = ", ".join(f"{identifier(parameter.column)} double" for parameter in first.parameters)
+    answers = from_values(first.spark, records, schema).coalesce(1).select(
+        decode_forecast(first.call()).alias("first"), decode_forecast(second.call()).alias("second")
+    )
+    verdicts = answers.select(_agree("first", "second")).collect()
+    confirm(all(agrees for (agrees,) in verdicts), f"{first.name} and {second.name} answer differently")
+
+
+def _agree(first: str, second: str) -> Column:
+    one, other = F.col(first), F.col(second)
+    return one.eqNullSafe(other) | (F.abs(one - other) <= _AGREEMENT * (1 + F.abs(one)))
+
+
 def confirm_description(function: SqlFunction) -> Description:
     """The function's description; an error unless it shows the parameters and the current body."""
     description = function.describe()
@@ -49,9 +65,7 @@ def confirm_description(function: SqlFunction) -> Description:
     return description
 
 
-def report_cases(
-    cases: DataFrame, layout: Layout, scorer: Scorer, function: SqlFunction, store: Store
-) -> DataFrame:
+def report_cases(cases: DataFrame, layout: Layout, scorer: Scorer, function: SqlFunction, store: Store) -> DataFrame:
     """Answer every case as a JSON record and through SQL, and store and return the report.
 
     Fails unless each case of each version has exactly one result and the two answers agree.
@@ -71,10 +85,8 @@ def report_cases(
     by_both = restored.withColumn("sql_prediction", decode_forecast(function.call())).drop(*layout.features)
     report = case_reports(store).upsert(check_ranges(by_both, "case_id"))
 
-    by_record, by_sql = F.col("prediction"), F.col("sql_prediction")
-    agree = by_record.eqNullSafe(by_sql) | (F.abs(by_record - by_sql) <= _AGREEMENT * (1 + F.abs(by_record)))
     asked = cases.select(*case, F.lit(1).alias("open"))
-    answered = report.where(agree).select(*case, F.lit(-1).alias("open"))
+    answered = report.where(_agree("prediction", "sql_prediction")).select(*case, F.lit(-1).alias("open"))
     unsettled = asked.unionByName(answered).groupBy(*case).agg(F.sum("open").alias("open")).where("open != 0")
     offender = unsettled.first()
     confirm(offender is None, f"a case lacks exactly one answer on which record and SQL agree: {offender}")

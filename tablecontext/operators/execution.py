@@ -1,7 +1,7 @@
 """Small helpers for how work runs: parallelism, caching and independent actions."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -26,6 +26,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
 
 
+def shuffle_for_heavy_work(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys. If each partition has a core, keep adaptive execution from merging the small ones."""
+    spark = rows.sparkSession
+    if shuffle_partitions(spark) <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(shuffle_partitions(spark), *keys)
+    return rows.repartition(*keys)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for several actions. Its lineage stays, so lost partitions are recomputed."""

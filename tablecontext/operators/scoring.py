@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from tablecontext.operators.execution import shuffle_for_heavy_work
 from tablecontext.operators.joins import ROWS_PER_SLICE, SLICE, slice_count, slice_hot_keys, slice_of
 from tablecontext.predictors.base import Context, Predictor
 from tablecontext.predictors.batches import HeldContexts, StreamedContexts, groups
@@ -219,7 +220,7 @@ def _score_slices(stacked: DataFrame, predictor: Predictor, by: Sequence[str], k
 
     kept = [StructField(name, stacked.schema[name].dataType) for name in keep]
     examples_first = F.col(f"{_EXAMPLE}.example_id").asc_nulls_last()
-    ordered = stacked.repartition(*slice_key).sortWithinPartitions(*slice_key, examples_first)
+    ordered = shuffle_for_heavy_work(stacked, slice_key).sortWithinPartitions(*slice_key, examples_first)
     return ordered.mapInArrow(score_partition, StructType(kept + returns.fields))
 
 

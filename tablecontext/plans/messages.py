@@ -29,7 +29,7 @@ def decode_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Write each stored prediction as JSON, next to the number that reads back; both null unless finite."""
-    predictions = read_table(spark, tables, "stored_forecasts").select("forecast_id", "prediction").distinct()
+    predictions = read_table(spark, tables, "stored_forecasts").dropDuplicates(["forecast_id"])
     encoded = predictions.select("forecast_id", payloads.encode_forecast("prediction").alias("forecast_json"))
     return encoded.withColumn("forecast", payloads.decode_forecast("forecast_json"))
 

@@ -5,16 +5,18 @@ from dataclasses import replace
 import pytest
 
 from tablecontext.lifecycle.deployment import Deployments
+from tablecontext.lifecycle.registry import ModelStore
 from tablecontext.lifecycle.release import Release
 from tablecontext.lifecycle.runs import collect_runs, entry_table
 from tablecontext.lifecycle.sql_functions import publish
-from tablecontext.lifecycle.validation import case_reports, report_cases, validate_deployments
+from tablecontext.lifecycle.validation import case_reports, confirm_same_answers, report_cases, validate_deployments
 from tablecontext.operators.checks import CheckFailed
 from tablecontext.operators.sampling import TooFewRows
 from tablecontext.plans import releases
 from tablecontext.plans.common_sql import USABLE_BLOCKS
 from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, SIGNATURE, open_model_store, read_registry
 from tablecontext.plans.releases_sql import ENDPOINT_VALIDATION
+from tablecontext.signature import Layout, Signature
 from tablecontext.sources.tables import read_table
 from tests.support import assert_rows, exact_prediction, r_squared, run_sql, tuples
 
@@ -77,6 +79,14 @@ def test_validation_fails_if_sql_answers_with_another_version(spark, awkward, st
         report_cases(cases, BLOCKS, registry.scorer(registry.entry(HOUSE_VALUE)), outdated, store)
 
 
+def test_a_durable_function_of_another_version_is_noticed(spark, awkward, store):
+    registry = read_registry(spark, awkward)
+    outdated = publish(registry, registry.entry(HOUSE_VALUE, 9), SIGNATURE, store.create_namespace())
+    current = publish(registry, registry.entry(HOUSE_VALUE), SIGNATURE)
+    with pytest.raises(CheckFailed, match="answer differently"):
+        confirm_same_answers(outdated, current, [dict.fromkeys(FEATURES, 2.0)])
+
+
 def test_a_release_runs_all_five_stages(spark, small, store):
     result = releases.release_end_to_end(spark, small, store.root).toPandas()
     cases = run_sql(small, f"FROM check_cases WHERE model_name = '{HOUSE_VALUE}'").to_pandas()
@@ -119,6 +129,17 @@ def test_a_failed_stage_stops_the_release_and_a_restart_skips_what_finished(spar
     assert collect_runs(entry_table(store).read()).count() == 2
 
 
+def test_a_first_model_on_another_table_with_other_number_types_is_released(spark, awkward, store):
+    features = ["CAST(id % 7 / 3 AS FLOAT) AS a", "CAST(id % 11 / 4 AS DECIMAL(9, 2)) AS b", "CAST(id % 5 AS INT) AS c"]
+    table = spark.range(200).selectExpr("id", *features, "id % 7 AS y")
+    cases = table.selectExpr("id AS case_id", "'other' AS model_name", "a", "b", "c", "y - 2D AS lo", "y + 2D AS hi")
+    models = ModelStore(store, Layout("id", Signature.of("a", "b", "c"), "y"))
+    report = Release(models, "other", "first", table, read_table(spark, awkward, "endpoints"), cases).run()
+    assert_rows(report.groupBy("model_version", "status").count(), [(1, "OK", 200)])
+    created = stored_deployments(spark, awkward, store).where("model_name = 'other'")
+    assert_rows(created, [("other", "other-endpoint", 1, None, "READY", "Small", True)])
+
+
 def test_a_new_label_releases_the_next_version(spark, awkward, store):
     released = [releases.release_end_to_end(spark, awkward, store.root, label).first() for label in ("may", "june")]
     assert [row.new_version for row in released] == [11, 12]
