@@ -22,16 +22,16 @@ def month_start(moment: str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
-def epoch_seconds(moment: str) -> Column:
-    """Whole seconds since 1970."""
-    return (F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+def epoch_microseconds(moment: Column | str) -> Column:
+    """Microseconds from 1970 to a timestamp, or to the start of a date."""
+    column = F.col(moment) if isinstance(moment, str) else moment
+    seconds = (column.cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18,6)").cast("double") / 3600
+def microseconds_between(start: Column | str, end: Column | str) -> Column:
+    return epoch_microseconds(end) - epoch_microseconds(start)
 
 
-def microseconds_into(day: str, moment: str) -> Column:
-    """Microseconds from the start of a date to a moment; negative if the moment is earlier."""
-    seconds = (F.col(moment) - F.col(day).cast("timestamp_ntz")).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    return microseconds_between(start, end) / 3.6e9

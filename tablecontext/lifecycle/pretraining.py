@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import is_finite
 from tablecontext.operators import tasks
-from tablecontext.operators.execution import cached
 from tablecontext.operators.sampling import TooFewRows, split_groups
 from tablecontext.operators.scoring import score_own_groups
 from tablecontext.predictors.network import FrozenNetwork, NetworkActivations
 from tablecontext.sources.local import from_values
-from tablecontext.sources.store import Store
+from tablecontext.sources.store import Store, materialize
 
 _LEAST_CONTEXT = 30
 _TARGET_LIMIT = 6.0
@@ -30,15 +29,17 @@ def pretrain_network(task_rows: DataFrame) -> FrozenNetwork:
         episodes, NetworkActivations(), "row_id", F.col("features"), "target_value", tasks.GROUP, keep
     )
     target = (F.col("target_value") - F.col("centre")) / F.col("spread")
-    lessons = seen.where("used_as = 'test' AND spread > 0").select(
-        array_to_vector("activations").alias("features"),
-        F.least(F.greatest(target, F.lit(-_TARGET_LIMIT)), F.lit(_TARGET_LIMIT)).alias("label"),
-        (1 / F.col("group_size")).alias("weight"),
+    lessons = materialize(
+        seen.where("used_as = 'test' AND spread > 0").select(
+            "activations",
+            F.least(F.greatest(target, F.lit(-_TARGET_LIMIT)), F.lit(_TARGET_LIMIT)).alias("label"),
+            (1 / F.col("group_size")).alias("weight"),
+        )
     )
-    with cached(lessons):
-        if lessons.count() == 0:
-            raise TooFewRows(f"pretraining needs regression tasks with contexts of at least {_LEAST_CONTEXT} rows")
-        read_out = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal").fit(lessons)
+    if lessons.isEmpty():
+        raise TooFewRows(f"pretraining needs regression tasks with contexts of at least {_LEAST_CONTEXT} rows")
+    least_squares = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3, solver="normal")
+    read_out = least_squares.fit(lessons.withColumn("features", array_to_vector("activations")))
     return FrozenNetwork(tuple(read_out.coefficients.toArray().tolist()))
 
 

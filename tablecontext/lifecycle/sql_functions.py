@@ -6,7 +6,7 @@ SQL body, so it lives in the catalog and serves any SQL client without Python, b
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -184,12 +184,12 @@ def publish(
 
 def publish_latest_versions(
     registry: Registry, classifiers: Collection[str] = ()
-) -> Iterator[tuple[ModelVersion, SqlFunction]]:
+) -> list[tuple[ModelVersion, SqlFunction]]:
     """Publish every model's latest version for the session. The named classifiers forecast a class.
 
     The functions share their scorers, so the contexts are read together rather than once per model.
     """
-    latest = newest(registry.versions.drop("remark"), ["model_name"], ["model_version"])
+    latest, published = newest(registry.versions.drop("remark"), ["model_name"], ["model_version"]), []
     for portion, scorer in registry.broadcast_scorers(latest):
         for entry in map(ModelVersion.from_row, portion.toLocalIterator()):
             if entry.flavor == "linear":
@@ -198,7 +198,8 @@ def publish_latest_versions(
                 forecast = _scorer_call(registry.scorer(entry, KernelClassifier()), entry.signature)
             else:
                 forecast = _scorer_call(scorer, entry.signature, string_literal(entry.name), str(entry.version))
-            yield entry, _create_for(portion.sparkSession, entry, entry.signature, forecast)
+            published.append((entry, _create_for(portion.sparkSession, entry, entry.signature, forecast)))
+    return published
 
 
 def publish_version_lookup(scorer: Scorer, signature: Signature, name: str = "forecast_with_version") -> SqlFunction:

@@ -1,10 +1,10 @@
 """Making new versions: from a random draw of the labelled table, or from its freshest labels."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecontext.lifecycle.registry import ModelStore, ModelVersion
@@ -12,14 +12,17 @@ from tablecontext.lifecycle.runs import Run, log_runs, run_id_for
 from tablecontext.operators import sampling
 from tablecontext.operators.checks import confirm
 from tablecontext.operators.evaluation import regression_metrics
-from tablecontext.operators.execution import cached, together
+from tablecontext.operators.execution import together
 from tablecontext.operators.scoring import Scorer, as_examples
 from tablecontext.predictors.kernel import KernelRegressor
 from tablecontext.signature import Layout
 from tablecontext.sources.local import from_values, pin
+from tablecontext.sources.store import materialize
 
 N_EVALUATED = 100
+
 _N_VERIFIED = 5
+_CONTEST_SCHEMA = "contender string, n bigint, rmse double, chosen boolean, final_version int"
 
 
 @dataclass(frozen=True)
@@ -107,21 +110,13 @@ def swap_if_better(labelled: DataFrame, recency: Sequence[str], models: ModelSto
 
     Returns a row each for 'current' and 'candidate', or none if no rows are left to judge them on.
     """
-    spark, layout, example_id = labelled.sparkSession, models.layout, recency[-1]
-    schema = "contender string, n bigint, rmse double, chosen boolean, final_version int"
-    registry = models.registry()
-    current = registry.entry(name)
-    with cached(labelled):
-        candidate = sampling.most_recent(labelled, recency)
-        scored = labelled.join(candidate.select(example_id), example_id, "left_anti")
-        scorers = {"current": registry.scorer(current), "candidate": _kernel_scorer(candidate, layout, example_id)}
-        for contender, scorer in scorers.items():
-            scored = scorer.score(scored, contender)
-        predictions = scored.unpivot(layout.target, list(scorers), "contender", "prediction")
-        figures = regression_metrics(predictions, layout.target, ["contender"])
-        quality = {row.contender: row for row in figures.collect()}
+    layout, example_id, registry = models.layout, recency[-1], models.registry()
+    current, labelled = registry.entry(name), materialize(labelled)
+    candidate = sampling.most_recent(labelled, recency)
+    scorers = {"current": registry.scorer(current), "candidate": _kernel_scorer(candidate, layout, example_id)}
+    quality = _judge(scorers, labelled.join(candidate.select(example_id), example_id, "left_anti"), layout.target)
     if not quality:
-        return from_values(spark, [], schema)
+        return from_values(labelled.sparkSession, [], _CONTEST_SCHEMA)
 
     is_better = quality["current"].rmse is None or quality["candidate"].rmse < quality["current"].rmse
     versions, run_ids = {"current": current.version}, {contender: run_id_for() for contender in scorers}
@@ -141,4 +136,12 @@ def swap_if_better(labelled: DataFrame, recency: Sequence[str], models: ModelSto
     log_runs(models.store, *runs)
     winner, n = "candidate" if is_better else "current", quality["candidate"].n
     outcome = [(contender, n, row.rmse, contender == winner, versions[winner]) for contender, row in quality.items()]
-    return from_values(spark, outcome, schema)
+    return from_values(labelled.sparkSession, outcome, _CONTEST_SCHEMA)
+
+
+def _judge(scorers: Mapping[str, Scorer], holdout: DataFrame, target: str) -> dict[str, Row]:
+    """Each scorer's ``regression_metrics``, from one pass over the holdout."""
+    for contender, scorer in scorers.items():
+        holdout = scorer.score(holdout, contender)
+    predictions = holdout.unpivot(target, list(scorers), "contender", "prediction")
+    return {row.contender: row for row in regression_metrics(predictions, target, ["contender"]).collect()}

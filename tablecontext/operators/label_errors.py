@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.calendar import microseconds_into
+from tablecontext.functions.calendar import microseconds_between
 from tablecontext.operators.scoring import score_groups
 from tablecontext.predictors.window_errors import WindowErrors
 from tablecontext.sources.store import materialize
@@ -92,7 +92,7 @@ def _indexed_errors(
         *day,
         F.pmod(F.xxhash64("label_id"), "n_shards").alias("shard"),
         F.col("label_id").alias("example_id"),
-        F.array(microseconds_into("observed_day", "observed_at").cast("double")).alias("features"),
+        F.array(microseconds_between("observed_day", "observed_at").cast("double")).alias("features"),
         "label",
     )
     asking = (
@@ -101,7 +101,7 @@ def _indexed_errors(
         .join(days, day)
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     )
-    span = [microseconds_into("observed_day", moment).cast("double") for moment in ("scored_at", "until")]
+    span = [microseconds_between("observed_day", moment).cast("double") for moment in ("scored_at", "until")]
     keep = ["forecast_id", *by, "observed_day"]
     answered = score_groups(asking, examples, WindowErrors(), F.array("prediction", *span), [*day, "shard"], keep)
     return answered.drop("forecast_id")

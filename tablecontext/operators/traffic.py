@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.functions.calendar import epoch_seconds, hour_start, hours_between, month_start
+from tablecontext.functions.calendar import epoch_microseconds, hour_start, hours_between, month_start
 from tablecontext.operators.evaluation import approximate_quantiles
 from tablecontext.operators.requests import distinct_calls, with_record_count
 
@@ -57,7 +57,7 @@ def warm_periods(
     Calls within one timeout-long slot always share a period. They are summed up per slot first, so the
     window over an endpoint sees at most one row per slot, however busy the endpoint is.
     """
-    slot = F.floor(epoch_seconds("requested_at") / int(idle_timeout.total_seconds())).alias("slot")
+    slot = F.floor(epoch_microseconds("requested_at") / (idle_timeout / timedelta(microseconds=1))).alias("slot")
     slots = (
         distinct_calls(log, "endpoint_name", "requested_at", "latency_ms")
         .groupBy("endpoint_name", slot)
@@ -80,8 +80,7 @@ def warm_periods(
             F.sum("n_cold").alias("n_cold"),
         )
     )
-    hours = hours_between(F.col("started_at"), F.col("ended_at"))
-    return periods.drop("period").withColumn("small_cost", hours * hourly_price)
+    return periods.drop("period").withColumn("small_cost", hours_between("started_at", "ended_at") * hourly_price)
 
 
 def monthly_costs(log: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -1,21 +1,26 @@
 """Scoring rows and requests as they arrive. Every query writes each result exactly once across restarts."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablecontext.functions.calendar import epoch_microseconds
 from tablecontext.functions.payloads import parse_request
 from tablecontext.lifecycle.deployment import READY, served_versions
 from tablecontext.lifecycle.registry import VERSION, ModelVersion, Registry
+from tablecontext.operators.buckets import bucket_edges, bucketize
 from tablecontext.operators.execution import cached
 from tablecontext.operators.observations import RECENCY, newest_observations
-from tablecontext.sources.local import from_values
+from tablecontext.sources.local import fetch_within, from_values
 from tablecontext.sources.store import BatchTable, KeyedTable, Store
 from tablecontext.streaming.copies import drop_copies
 from tablecontext.streaming.runner import start
 
+MAX_VERSIONS = 100_000
+
 
 def pinned_version(registry: Registry, name: str, store: Store, query: str) -> ModelVersion:
     """The version that was a model's latest when the query first started in this store."""
@@ -43,11 +48,19 @@ def pinned_predictions(store: Store) -> DataFrame:
 
 
 def with_version_at(rows: DataFrame, moment: str, versions: DataFrame) -> DataFrame:
-    """Add ``model_version``: the greatest of one model's versions that existed at the row's moment, or null."""
-    history = versions.agg(F.collect_list(F.struct("created_at", "model_version"))).scalar()
-    existing = F.filter("_history", lambda version: version["created_at"] <= F.col(moment))
-    dated = rows.withColumn("_history", history).withColumn("model_version", F.array_max(existing["model_version"]))
-    return dated.drop("_history")
+    """Add ``model_version``: the greatest of one model's versions that existed at the row's moment, or null.
+
+    The creation times cut time into eras, and each row finds its era by binary search.
+    """
+    history = fetch_within(versions.select(epoch_microseconds("created_at"), "model_version"), MAX_VERSIONS)
+    if history is None:
+        raise ValueError(f"a stream can switch between at most {MAX_VERSIONS} versions of a model")
+    created = dict(sorted(zip(*[column.to_pylist() for column in history.columns])))
+    edges = bucket_edges(created)
+    in_force = accumulate((created.get(edge, 0) for edge in edges), max)
+    eras = from_values(rows.sparkSession, enumerate(in_force), "_era int, model_version int").where("model_version > 0")
+    dated = bucketize(rows.withColumn("_era", epoch_microseconds(moment)), {"_era": edges})
+    return dated.join(F.broadcast(eras), "_era", "left").drop("_era")
 
 
 def score_with_version_of_arrival(
@@ -77,7 +90,7 @@ def score_with_version_of_arrival(
 def keep_forecasts_current(
     feed: DataFrame, registry: Registry, name: str, forecasts: KeyedTable, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Hold one forecast per row, for its newest observation.
+    """Hold one forecast per row, for its newest observation, from the ``pinned_version``.
 
     The stream's state remembers that observation, so an older one that comes late overwrites nothing
     and no batch has to read the table.
