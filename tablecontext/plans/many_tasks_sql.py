@@ -20,6 +20,11 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY count(*) DESC, width DESC) = 1
 ) USING (task_id)"""
 
+FEATURE_VALUES = """
+SELECT task_id, pos, count(*) AS n_elements, coalesce(list(value) FILTER (isfinite(value)), []) AS finite_values
+FROM (SELECT task_id, unnest(features) AS value, unnest(range(len(features))) AS pos FROM task_rows)
+GROUP BY task_id, pos"""
+
 UNLABELLED_ROW_PREDICTIONS = f"""
 WITH well_formed AS (FROM {_ROWS} WHERE width BETWEEN 1 AND 500 AND len(gaps) = 0),
 examples AS (

@@ -25,6 +25,10 @@ SELECT model_name, model_version, count(miss) AS n,
        if(min(truth) < max(truth), 1 - avg(miss * miss) / var_pop(truth), NULL) AS r2
 FROM ({VERSION_ERRORS}) GROUP BY ALL"""
 
+ABSOLUTE_ERRORS_BY_VERSION = f"""
+SELECT model_name, model_version, list(abs(miss)) AS errors
+FROM ({VERSION_ERRORS}) WHERE miss IS NOT NULL GROUP BY ALL"""
+
 WORST_MISSES = f"""
 SELECT block_id, district_id,
        row_number() OVER (PARTITION BY district_id ORDER BY abs(residual) DESC, block_id)::INT AS place,

@@ -58,3 +58,19 @@ FROM (
     FROM {RECORDS} UNPIVOT (value FOR feature IN ({FEATURE_LIST})) WHERE isfinite(value) GROUP BY ALL)
 JOIN (SELECT *, served_version AS model_version FROM {ENDPOINTS}) USING (endpoint_name)
 JOIN {CONTEXT_STATISTICS} USING (model_name, model_version, feature)"""
+
+LATENCIES_BY_SETTING = f"""
+SELECT coalesce(n_context, 0) AS context_size, n_estimators,
+       CASE WHEN len(records) = 1 THEN '1' WHEN len(records) < 100 THEN '2-99' ELSE '100+' END AS batch_size,
+       list(latency_ms) AS latencies
+FROM {CALLS} JOIN (SELECT DISTINCT request_id, model_version FROM serving_log) USING (request_id)
+JOIN endpoints USING (endpoint_name) JOIN model_versions USING (model_name, model_version)
+LEFT JOIN (
+    SELECT model_name, model_version, count(*) AS n_context FROM model_contexts GROUP BY ALL
+) USING (model_name, model_version)
+WHERE status_code = 200 AND latency_ms IS NOT NULL AND len(records) > 0 GROUP BY ALL"""
+
+EXACT_DISTINCT_TRAFFIC = """
+SELECT endpoint_name, period, count(DISTINCT request_id) AS n_requests, count(DISTINCT caller_id) AS n_callers,
+       count(DISTINCT request_body) AS n_bodies
+FROM (SELECT *, unnest([strftime(requested_at, '%Y-%m-%d'), 'all']) AS period FROM serving_log) GROUP BY ALL"""

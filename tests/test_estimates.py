@@ -3,8 +3,9 @@
 import pytest
 
 from tablecontext.plans import many_tasks, quality, traffic
-from tablecontext.plans.common_sql import CALLS
-from tablecontext.plans.quality_sql import VERSION_ERRORS
+from tablecontext.plans.many_tasks_sql import FEATURE_VALUES
+from tablecontext.plans.quality_sql import ABSOLUTE_ERRORS_BY_VERSION
+from tablecontext.plans.traffic_sql import EXACT_DISTINCT_TRAFFIC, LATENCIES_BY_SETTING
 from tests.support import run_sql, tuples
 
 
@@ -28,35 +29,22 @@ def assert_quantiles(found, values, shares, slack: float) -> None:
 
 
 def test_error_quantiles(spark, tables):
-    sql = f"""
-        SELECT model_name, model_version, list(abs(miss)) FROM ({VERSION_ERRORS}) WHERE miss IS NOT NULL GROUP BY ALL"""
     estimated = quality.approx_error_quantiles(spark, tables)
-    for (n, greatest, *quantiles), (errors,) in side_by_side(estimated, tables, sql, 2):
+    for (n, greatest, *quantiles), (errors,) in side_by_side(estimated, tables, ABSOLUTE_ERRORS_BY_VERSION, 2):
         assert (n, greatest) == (len(errors), max(errors))
         assert_quantiles(quantiles, errors, (0.5, 0.9, 0.99), 0.005)
 
 
 def test_latency_quantiles(spark, tables):
-    sql = f"""
-        SELECT coalesce(n_context, 0), n_estimators,
-               CASE WHEN len(records) = 1 THEN '1' WHEN len(records) < 100 THEN '2-99' ELSE '100+' END, list(latency_ms)
-        FROM {CALLS} JOIN (SELECT DISTINCT request_id, model_version FROM serving_log) USING (request_id)
-        JOIN endpoints USING (endpoint_name) JOIN model_versions USING (model_name, model_version)
-        LEFT JOIN (SELECT model_name, model_version, count(*) AS n_context FROM model_contexts GROUP BY ALL)
-            USING (model_name, model_version)
-        WHERE status_code = 200 AND latency_ms IS NOT NULL AND len(records) > 0 GROUP BY ALL"""
-    for (n, *quantiles), (latencies,) in side_by_side(traffic.latency_profile(spark, tables), tables, sql, 3):
+    estimated = traffic.latency_profile(spark, tables)
+    for (n, *quantiles), (latencies,) in side_by_side(estimated, tables, LATENCIES_BY_SETTING, 3):
         assert n == len(latencies)
         assert_quantiles(quantiles, latencies, (0.5, 0.95, 0.99), 0.005)
 
 
 def test_feature_profile(spark, tables):
-    sql = """
-        SELECT task_id, pos, count(*), coalesce(list(value) FILTER (isfinite(value)), [])
-        FROM (SELECT task_id, unnest(features) AS value, unnest(range(len(features))) AS pos FROM task_rows)
-        GROUP BY task_id, pos"""
     profile = many_tasks.approx_feature_profile(spark, tables)
-    for (n, n_bad, least, greatest, *quartiles), (total, values) in side_by_side(profile, tables, sql, 2):
+    for (n, n_bad, least, greatest, *quartiles), (total, values) in side_by_side(profile, tables, FEATURE_VALUES, 2):
         assert (n, n_bad) == (len(values), total - len(values))
         assert (least, greatest) == (min(values, default=None), max(values, default=None))
         if values:
@@ -66,10 +54,7 @@ def test_feature_profile(spark, tables):
 
 
 def test_distinct_callers_and_bodies(spark, tables):
-    sql = """
-        SELECT endpoint_name, period, count(DISTINCT request_id), count(DISTINCT caller_id),
-               count(DISTINCT request_body)
-        FROM (SELECT *, unnest([strftime(requested_at, '%Y-%m-%d'), 'all']) AS period FROM serving_log) GROUP BY ALL"""
-    for found, exact in side_by_side(traffic.approx_distinct_callers(spark, tables), tables, sql, 2):
+    estimated = traffic.approx_distinct_callers(spark, tables)
+    for found, exact in side_by_side(estimated, tables, EXACT_DISTINCT_TRAFFIC, 2):
         assert found[0] == exact[0]
         assert found[1:] == pytest.approx(exact[1:], rel=0.05)
