@@ -4,9 +4,11 @@ A hash of the unique key puts the rows into one random order, the same under any
 order. The test set is cut from the front of that order and contexts are drawn from its back.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +23,7 @@ TEST_SHARE = 0.2
 CONTEXT_SIZE = 100
 ROWS_PER_ESTIMATOR = 100
 
-_HISTOGRAM_BITS = 12
+_RANGES_PER_DOUBLING = 256
 
 
 class TooFewRows(ValueError):
@@ -74,39 +76,28 @@ class Split:
 
 
 def split(rows: DataFrame, key: str, share: float = TEST_SHARE, seed: int = SEED) -> Split:
-    """Hold out exactly ``ceil(share * n)`` random rows.
+    """Hold out exactly ``ceil(share * n)`` random rows, in at most two passes and without a sort.
 
-    The cut is found without sorting: a histogram of the draws' leading bits shows which range holds it,
-    and the next pass counts only inside that range. Each pass returns at most 4,096 counts; two passes
-    settle sixteen million rows and three settle sixty billion.
+    Draws are uniform, so the cut lies about sqrt(n) rows from where the share predicts it. The first pass
+    counts the draws in ranges that narrow towards that point: some 16,000 ranges for a trillion rows, of
+    which the one with the cut holds about a thousand. A second pass, if needed, looks only into that one.
     """
     draws = rows.select(draw(key, seed).alias("draw"))
-
-    def histogram(candidates: DataFrame, shift: int) -> list[tuple[int, int]]:
-        return sorted(map(tuple, candidates.groupBy(F.shiftright("draw", shift)).count().collect()))
-
-    shift = 64 - _HISTOGRAM_BITS
-    counts = histogram(draws, shift)
-    n_rows = sum(size for _, size in counts)
-    n_test = wanted = held_out_count(n_rows, share)
+    offset = F.col("draw") - (float(_exact_share(share)) - 0.5) * 2.0**64
+    range_no = F.signum(offset) * F.floor(_RANGES_PER_DOUBLING * F.log2(F.abs(offset) + 1))
+    ranges = draws.groupBy(range_no).agg(F.min("draw").alias("first"), F.max("draw"), F.count("*")).toArrow()
+    _, firsts, lasts, sizes = (column.to_pylist() for column in ranges.sort_by("first").columns)
+    n_rows = sum(sizes)
+    n_test = held_out_count(n_rows, share)
     if n_test == 0:
         return Split(key, seed, n_rows, 0, None)
-    while True:
-        prefix, size, wanted = _range_holding(counts, wanted)
-        if shift == 0:
-            return Split(key, seed, n_rows - n_test, n_test, prefix)
-        inside = draws.where(F.shiftright("draw", shift) == prefix)
-        shift = 0 if size <= 1 << _HISTOGRAM_BITS else max(shift - _HISTOGRAM_BITS, 0)
-        counts = histogram(inside, shift)
-
-
-def _range_holding(counts: Sequence[tuple[int, int]], rank: int) -> tuple[int, int, int]:
-    """The prefix and size of the histogram range with the rank-th draw, and that draw's rank inside it."""
-    for prefix, size in counts:
-        if rank <= size:
-            return prefix, size, rank
-        rank -= size
-    raise RuntimeError("the table changed while it was being split")
+    index = bisect_left(list(accumulate(sizes)), n_test)
+    rank = n_test - sum(sizes[:index])
+    cut = {1: firsts[index], sizes[index]: lasts[index]}.get(rank)
+    if cut is None:
+        inside = draws.where(F.col("draw").between(firsts[index], lasts[index]))
+        cut = inside.orderBy("draw").limit(rank).agg(F.max("draw")).first()[0]
+    return Split(key, seed, n_rows - n_test, n_test, cut)
 
 
 def _first(rows: DataFrame, order: Sequence[Column], n: int, at_least: int = 0) -> DataFrame:

@@ -20,11 +20,18 @@ def test_split_sizes_are_exact(spark, n, share, n_test):
     assert (split.n_train, split.n_test, rows.where(split.is_test()).count()) == (n - n_test, n_test, n_test)
 
 
-def test_split_narrows_its_search_over_several_passes(spark):
+def test_a_large_split_is_exact(spark):
     rows = spark.range(20_000_000)
     assert rows.where(sampling.split(rows, "id").is_test()).count() == 4_000_000
 
 
+@pytest.mark.parametrize("share", [0.2, 0.31, 0.5])
+def test_a_split_is_exact_when_its_cut_lies_far_from_the_expected_place(spark, share):
+    rows = spark.range(200_000)
+    lopsided = rows.where(~sampling.split(rows, "id", 0.9).is_test())
+    assert lopsided.where(sampling.split(lopsided, "id", share).is_test()).count() == round(20_000 * share)
+
+
 def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
     rows = spark.range(500).select(F.concat(F.lit("key"), "id").alias("id"))
     mixed = rows.repartition(7).sortWithinPartitions(F.desc("id"))
