@@ -20,6 +20,7 @@ from tablecontext.plans import (
     traffic,
     versions,
 )
+from tablecontext.predictors.methods import METHODS
 
 _MODULES = (
     releases,
@@ -35,6 +36,11 @@ _MODULES = (
     streams,
 )
 
+_OPTION_HELP = {
+    "store": "folder for the tables that the job keeps; default: a new one under spark.checkpoint.dir",
+    "method": f"one of {', '.join(METHODS)}; default: %(default)s",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``plans`` modules, by name."""
@@ -58,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if isinstance(parameter.default, str | int | None):
                 kind = int if isinstance(parameter.default, int) else str
-                command.add_argument(f"--{parameter.name}", type=kind, default=parameter.default)
+                explanation = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+                command.add_argument(f"--{parameter.name}", type=kind, default=parameter.default, help=explanation)
     return parser
 
 

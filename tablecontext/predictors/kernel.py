@@ -22,6 +22,7 @@ FARTHEST = 1e150
 _LEAST_EXPONENT = -700.0
 _TIE = 1e-12
 _DECILE_RANGE_OF_NORMAL = 2.563
+_OUTLIER_LIMIT = 100.0
 
 
 def standardisation(context: Context) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +188,7 @@ class KernelEnsemble(Predictor):
 
 @dataclass(frozen=True)
 class WithRobustScales(Predictor):
-    """A kernel predictor that measures distances by ``robust_standardisation``."""
+    """A kernel predictor that measures distances by ``robust_standardisation``, with wild values pulled in."""
 
     inner: Predictor
 
@@ -196,7 +197,10 @@ class WithRobustScales(Predictor):
         return self.inner.returns
 
     def bind(self, context: Context) -> Answer:
-        return self.inner.bind(replace(context, scales=robust_standardisation(context)[1]))
+        centre, scale = robust_standardisation(context)
+        low, high = centre - _OUTLIER_LIMIT * scale, centre + _OUTLIER_LIMIT * scale
+        answer = self.inner.bind(replace(context, features=context.features.clip(low, high), scales=scale))
+        return lambda rows: answer(rows.clip(low, high))
 
 
 @dataclass(frozen=True)

@@ -19,9 +19,9 @@ def _with_slack(radii: np.ndarray) -> np.ndarray:
         return radii * (1 + 1e-9)
 
 
-def _inverse_variances(scales: np.ndarray) -> np.ndarray:
-    variances = np.square(scales)
-    return np.divide(1, variances, out=np.zeros_like(variances), where=variances > 0)
+def _inverse_scales(scales: np.ndarray) -> np.ndarray:
+    """Zero for a constant feature, which leaves it out of every distance."""
+    return np.divide(1, scales, out=np.zeros_like(scales), where=scales > 0)
 
 
 def _distances(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -31,8 +31,8 @@ def _distances(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np
     with np.errstate(over="ignore"):
         for feature in np.flatnonzero(weights):
             np.subtract(rows[:, feature, None], columns[feature], out=term)
-            term *= term
             term *= weights[feature]
+            term *= term
             total += term
     return total
 
@@ -54,7 +54,7 @@ class NearestExamples(Predictor):
         return context.features.shape[1] + self.within_radius
 
     def bind(self, context: Context) -> Answer:
-        weights = _inverse_variances(standardisation(context)[1] if self.scales is None else np.array(self.scales))
+        weights = _inverse_scales(standardisation(context)[1] if self.scales is None else np.array(self.scales))
         columns, k = np.ascontiguousarray(context.features.T), min(self.k, len(context))
 
         def search(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def split_into_cells(sample: np.ndarray, scales: np.ndarray, least: int, most: i
     Each node is [feature, threshold, first child], or [-1, 0, 0] for a leaf. Cutting the widest feature
     at its mean rather than its median gives outliers cells of their own.
     """
-    weights = _inverse_variances(scales)
+    weights = _inverse_scales(scales)
     members, nodes = [sample], []
     for rows in members:
         cut = _best_cut(rows, weights, least) if len(rows) > most else None
@@ -97,7 +97,7 @@ def split_into_cells(sample: np.ndarray, scales: np.ndarray, least: int, most: i
 
 
 def _best_cut(rows: np.ndarray, weights: np.ndarray, least: int) -> tuple[int, float] | None:
-    for feature in np.argsort(-rows.var(axis=0) * weights, kind="stable"):
+    for feature in np.argsort(-(rows * weights).var(axis=0), kind="stable"):
         values = np.sort(rows[:, feature])
         left_sizes = np.flatnonzero(values[:-1] < values[1:]) + 1
         left_sizes = left_sizes[(left_sizes >= least) & (left_sizes <= len(values) - least)]
@@ -121,7 +121,7 @@ class CellsInReach(Predictor):
         return len(self.scales) + 1
 
     def bind(self, context: Context) -> Answer:
-        weights, thresholds = _inverse_variances(np.array(self.scales)), context.features[:, 1]
+        weights, thresholds = _inverse_scales(np.array(self.scales)), context.features[:, 1]
         features, children = context.features[:, [0, 2]].T.astype(np.int64)
 
         def answer(vectors: np.ndarray):
@@ -135,7 +135,7 @@ class CellsInReach(Predictor):
                 with np.errstate(over="ignore"):
                     offset = vectors[rows, feature] - thresholds[nodes]
                     across = gaps.copy()
-                    across[np.arange(len(rows)), feature] = offset * offset * weights[feature]
+                    across[np.arange(len(rows)), feature] = np.square(offset * weights[feature])
                 crosses = across.sum(axis=1) <= _with_slack(vectors[rows, -1])
                 near, far = children[nodes] + (offset > 0), children[nodes] + (offset <= 0)
                 rows, nodes = np.append(rows, rows[crosses]), np.append(near, far[crosses])

@@ -75,16 +75,17 @@ def score_with_version_of_arrival(
 
     The registry is read anew for every batch, so a new version takes effect without a restart.
     """
+    layout = read_registry().layout
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         registry = read_registry()
         versions = registry.versions.where(F.col("model_name") == name)
         dated = with_version_at(batch.withColumn("model_name", F.lit(name)), "received_at", versions)
         scored = registry.scorer(versions).score(dated)
-        predictions.append(scored.select("update_id", registry.layout.key, "model_version", "prediction"), batch_id)
+        predictions.append(scored.select("update_id", layout.key, "model_version", "prediction"), batch_id)
 
-    writer = drop_copies(feed, "update_id").writeStream.foreachBatch(score_batch)
-    return start(writer, store, "version_of_arrival", every)
+    distinct = drop_copies(feed.select("update_id", "received_at", layout.key, *layout.features), "update_id")
+    return start(distinct.writeStream.foreachBatch(score_batch), store, "version_of_arrival", every)
 
 
 def keep_forecasts_current(

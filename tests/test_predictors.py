@@ -64,6 +64,8 @@ def test_other_features_decide_between_examples_equally_near_a_far_row(far):
 def test_a_feature_may_have_any_unit(unit):
     [[found]] = answer(KernelRegressor(), context([[-unit], [unit]], [0, 10]), [unit])
     assert found == pytest.approx(10 / (1 + math.exp(-8)))
+    [[nearest]] = answer(NearestExamples(2), context([[-unit], [unit]], [0, 10]), [unit])
+    assert [example["distance"] for example in nearest] == pytest.approx([0, 4])
 
 
 def test_a_constant_feature_has_scale_zero_despite_rounding():
@@ -107,11 +109,12 @@ def test_an_ensemble_without_members_predicts_nothing():
     assert answer(KernelEnsemble(), context([[0]], [1], [[]]), [3]) == [[None]] * 3
 
 
-def test_robust_predictors_are_not_misled_by_one_wild_example():
+@pytest.mark.parametrize("wild", [1e4, 1e13, -1e200])
+def test_robust_predictors_are_not_misled_by_one_wild_example(wild):
     rng = np.random.default_rng(1)
     features, rows = rng.normal(size=(100, 2)), rng.normal(size=(500, 2))
     labels = 3 * features[:, 0]
-    features[0, 0] = 1e4
+    features[0, 0] = wild
     scores = [r_squared(3 * rows[:, 0], answer(each, context(features, labels), *rows)[0]) for each in REGRESSORS[:3]]
     assert scores[0] < 0.2 and min(scores[1:]) > 0.85
 
