@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,16 @@ def test_portions_and_a_stop_change_nothing(spark, awkward, landing, store, monk
     assert_matches_sql(job(spark, str(landing), store.root), awkward, statement)
 
 
+def test_a_backlog_of_many_batches_ends_in_the_same_table(spark, awkward, landing, store, monkeypatch):
+    updates, n_files = read_rows(awkward, "block_updates"), KeyedTable.MAX_PARTS + 3
+    for number in range(n_files):
+        add_rows(landing, "block_updates", updates[number::n_files])
+    monkeypatch.setattr(streams, "stream_table", partial(stream_table, batch_bytes=1))
+    result = streams.stream_current_forecasts(spark, str(landing), store.root)
+    assert store.keyed_table("live_forecasts", ["block_id"]).superseded_paths()
+    assert_matches_sql(result, awkward, streams_sql.LIVE_FORECASTS)
+
+
 def test_the_pinned_version_survives_a_restart(spark, landing, store):
     deliver_update(landing, 1)
     streams.score_stream(spark, str(landing), store.root)
