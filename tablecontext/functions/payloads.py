@@ -3,7 +3,7 @@
 Only strict JSON is readable, and only a JSON number counts as a number: "4.1" and true do not.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,22 +18,46 @@ PREDICTIONS = "predictions"
 FORECAST = "forecast"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
+_ESCAPE_OR_CONTROL = r"[\x00-\x1F\\]"
 
 
-def _enclosed(text: Column | str) -> Column:
-    """Spark's parsers stop after the first value. Inside these brackets, text that trails it is an error."""
-    return F.concat(F.lit('{"all":[[[{"document":'), text, F.lit("}]]]}"))
+def _sealed(text: Column | str) -> Column:
+    """The array [text, seal]. Spark's parsers stop after the first value, and ignore what trails it.
+
+    The seal is the second element only if the text is exactly one value. It holds the text's hash, so no text
+    can bring its own.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _read(text: Column | str, path: str, ddl: str) -> Column:
     """The value at a path of a JSON document; null if the text is malformed or the value has another shape."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), f"$.all[0][0][0].document{path}", ddl)
+
+    def opened(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, f"$[1].{_SEAL}", "long") == F.xxhash64(text)
+        return F.when(is_intact, F.try_variant_get(pair, f"$[0]{path}", ddl))
+
+    return _let(F.try_parse_json(_sealed(text)), opened)
 
 
-def _read_typed(text: Column | str, ddl: str) -> Column:
-    """About twice as fast as ``_read``, but an array is null as a whole if one element has another shape."""
-    enclosure = F.from_json(_enclosed(text), f"all array<array<array<struct<document: {ddl}>>>>", _STRICT)
-    return F.get(F.get(F.get(enclosure["all"], 0), 0), 0)["document"]
+def _read_plain(text: Column | str, member: str, ddl: str) -> Column:
+    """About twice as fast as ``_read``, but null for some valid texts too.
+
+    An array is null if one element has another shape. So is a text with escapes or control characters, because
+    this parser overlooks faulty ones in a string that stands where it expects a number.
+    """
+
+    def opened(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[_SEAL] == F.xxhash64(text), F.get(pair, 0)[member])
+
+    pair = F.from_json(_sealed(text), f"array<struct<{member}: {ddl}, {_SEAL}: long>>", _STRICT)
+    return F.when(~F.rlike(text, F.lit(_ESCAPE_OR_CONTROL)), _let(pair, opened))
 
 
 def _struct_of(names: Iterable[str], ddl: str) -> str:
@@ -45,22 +69,25 @@ def json_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
+def _numbers(record: Column, keys: Iterable[str]) -> Column:
+    return F.struct(*[json_number(record[key]).alias(key) for key in keys])
+
+
 def parse_record(text: Column | str, signature: Signature) -> Column:
     """A JSON object as a struct of the feature columns, each null without a number under exactly its key."""
-    return _read_typed(text, _struct_of(signature.keys, "double")).cast(_struct_of(signature.columns, "double"))
+    record = _read(text, "", _struct_of(signature.keys, "variant"))
+    return _let(record, lambda values: _numbers(values, signature.keys)).cast(_struct_of(signature.columns, "double"))
 
 
 def parse_request(body: Column | str, signature: Signature) -> Column:
     """A request as an array of ``parse_record`` structs; null if it is unreadable.
 
-    An element that is no object keeps its place. Only requests with such an element are read a second time.
+    An element that is no object keeps its place. Only unusual requests are read a second time.
     """
     keys = signature.keys
-    usual = _read_typed(body, f"struct<{RECORDS}: array<{_struct_of(keys, 'double')}>>")[RECORDS]
-    mixed = F.transform(
-        _read(body, f".{RECORDS}", f"array<{_struct_of(keys, 'variant')}>"),
-        lambda record: F.struct(*[json_number(record[key]).alias(key) for key in keys]),
-    )
+    usual = _read_plain(body, RECORDS, f"array<{_struct_of(keys, 'double')}>")
+    records = _read(body, f".{RECORDS}", f"array<{_struct_of(keys, 'variant')}>")
+    mixed = F.transform(records, lambda record: _numbers(record, keys))
     return F.coalesce(usual, mixed).cast(f"array<{_struct_of(signature.columns, 'double')}>")
 
 

@@ -4,6 +4,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecontext.functions import payloads
 from tablecontext.operators.checks import check_ranges, conform
@@ -18,13 +19,27 @@ BODY = (
     '{"dataframe_records":[{"MedInc":1.5,"HouseAge":"4","AveRooms":[1,{"a":2}],"AveOccup":-2e3},null,'
     '{"x":"y\\"z","MedInc":true,"houseage":3}],"params":{}}'
 )
+NOISE = '{}[],:"\\ x0.\n\x01'
+TAILS = (',"x":1', '},{"y":2', "}]]]} junk", ",{}", "] junk", "],[1", ',{"_seal":0}]', "\x00", " \n")
 
 
-def python_records(body: str) -> list[list] | None:
+def damaged(text: str) -> set[str]:
+    texts = {text + tail for tail in TAILS}
+    for cut in range(len(text) + 1):
+        texts |= {text[:cut], text[:cut] + text[cut + 1 :], text + text[cut:]}
+        texts |= {text[:cut] + noise + text[cut + skip :] for noise in NOISE for skip in (0, 1)}
+    return texts
+
+
+def python_value(text: str, member: str) -> object:
     try:
-        records = json.loads(body)["dataframe_records"]
+        return json.loads(text)[member]
     except (ValueError, KeyError, TypeError):
         return None
+
+
+def python_records(body: str) -> list[list] | None:
+    records = python_value(body, "dataframe_records")
     if not isinstance(records, list):
         return None
     objects = [record if isinstance(record, dict) else {} for record in records]
@@ -32,11 +47,7 @@ def python_records(body: str) -> list[list] | None:
 
 
 def test_damaged_requests_are_read_as_python_reads_them(spark):
-    bodies = set()
-    for cut in range(len(BODY) + 1):
-        bodies |= {BODY[:cut], BODY[:cut] + BODY[cut + 1 :], BODY + BODY[cut:]}
-        bodies |= {BODY[:cut] + noise + BODY[cut + skip :] for noise in '{}[],:"\\ x0.' for skip in (0, 1)}
-    frame = from_values(spark, [(body,) for body in bodies], "body string")
+    frame = from_values(spark, [(body,) for body in damaged(BODY)], "body string")
     readings = payloads.parse_request("body", SIGNATURE), payloads.array_length("body", payloads.RECORDS)
     for body, records, length in frame.select("body", *readings).collect():
         expected = python_records(body)
@@ -44,6 +55,15 @@ def test_damaged_requests_are_read_as_python_reads_them(spark):
         assert length == (None if expected is None else len(expected)), body
 
 
+def test_damaged_responses_and_tool_arguments_are_read_as_python_reads_them(spark):
+    texts = damaged('{"predictions":[1.5,{"forecast":2},"x"]}') | damaged('{"HouseAge":"4","MedInc":1.5}')
+    frame = from_values(spark, [(text,) for text in texts], "text string")
+    readings = F.array_size(payloads.parse_response("text")), payloads.parse_record("text", SIGNATURE)["medinc"]
+    for text, n_items, income in frame.select("text", *readings).collect():
+        items = python_value(text, "predictions")
+        assert (n_items, income) == (items and len(items), python_value(text, "MedInc")), text
+
+
 def test_forecasts_read_back_exactly(spark):
     finite = [0.1 + 0.2, 0.0, -1.5, 5e-324, 1e-5, 2e23, 1.7976931348623157e308]
     frame = from_values(spark, [(value,) for value in [*finite, None, math.nan, -math.inf]], "prediction double")
