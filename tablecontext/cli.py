@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,40 +39,46 @@ _MODULES = (
 )
 
 _OPTION_HELP = {
-    "store": "folder for the tables that the job keeps; default: a new one under spark.checkpoint.dir",
+    "store": "folder in which jobs keep tables for one another; default: a new one under spark.checkpoint.dir",
     "method": f"one of {', '.join(METHODS)}; default: %(default)s",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the ``plans`` modules, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules, by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _reading_of(default: object) -> dict:
+    """An option is read like its default: as a number, a text, several texts or, if it is nested, as JSON."""
+    if not isinstance(default, tuple):
+        return {"type": int if isinstance(default, int) else str}
+    return {"nargs": "+"} if default and isinstance(default[0], str) else {"type": json.loads, "metavar": "JSON"}
+
+
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablecontext", description="In-context prediction on tables and streams.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
         command.add_argument("--tables", required=True, help="folder that holds the input tables")
         command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if isinstance(parameter.default, str | int | None):
-                kind = int if isinstance(parameter.default, int) else str
-                explanation = _OPTION_HELP.get(parameter.name, "default: %(default)s")
-                command.add_argument(f"--{parameter.name}", type=kind, default=parameter.default, help=explanation)
+            explanation = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+            reading = _reading_of(parameter.default)
+            command.add_argument(f"--{parameter.name}", default=parameter.default, help=explanation, **reading)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablecontext").setLevel(logging.INFO)

@@ -13,6 +13,10 @@ def hour_start(moment: str) -> Column:
     return midnight + F.make_dt_interval(hours=F.hour(moment))
 
 
+def minute_start(moment: str) -> Column:
+    return hour_start(moment) + F.make_dt_interval(mins=F.minute(moment))
+
+
 def week_start(moment: str) -> Column:
     """The Monday on or before the moment."""
     return F.trunc(F.to_date(moment), "week")

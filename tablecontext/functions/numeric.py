@@ -34,6 +34,16 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(F.abs(column) < math.inf, column)
 
 
+def count_and_total(values: Column) -> Column:
+    """A struct of ``n`` and ``total`` over the finite elements of an array; both 0 for a null array."""
+
+    def add(sums: Column, value: Column) -> Column:
+        with_value = F.struct((sums["n"] + 1).alias("n"), (sums["total"] + value).alias("total"))
+        return F.when(F.abs(value) < math.inf, with_value).otherwise(sums)
+
+    return F.aggregate(F.coalesce(values, F.array()), F.expr("named_struct('n', 0L, 'total', 0D)"), add)
+
+
 def is_feature_vector(column: str) -> Column:
     """True for an array of 1 to ``MAX_FEATURES`` finite numbers; never null."""
     values = identifier(column)

@@ -1,14 +1,24 @@
 """Finding quantities in plain-language questions, such as the 83,000 in "with $83k income"."""
 
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tablecontext.functions.numeric import finite_or_null
-
-_THOUSAND = r"(?:k|thousand|tausend)\b"
-_AMOUNT = rf"(?<![0-9.])(?<![0-9],)([0-9]++(?:[.,][0-9]++){{0,4}}+(?:\s?{_THOUSAND})?)"
+_THOUSAND = r"\s?(?:k|thousand|tausend)\b"
+_AMOUNT = re.compile(rf"([0-9]++(?:[.,][0-9]++)*+)({_THOUSAND})?", re.IGNORECASE)
+_GROUPED = re.compile(r"[1-9][0-9]{0,2}([.,])[0-9]{3}(?:\1[0-9]{3})*(?:(?!\1)[.,][0-9]+)?")
+_LETTER = r"[^\W\d_]"
+# How many characters before a number its cue word may start.
+_LOOK_BACK = 60
 
 
 @dataclass(frozen=True)
@@ -22,16 +32,68 @@ class Cue:
     words: tuple[str, ...]
     unit: float = 1.0
 
+    @cached_property
+    def _patterns(self) -> tuple[re.Pattern, re.Pattern]:
+        word = rf"(?<!{_LETTER})(?:{'|'.join(self.words)})(?!{_LETTER})"
+        return re.compile(rf"(?i)[\s-]?{word}"), re.compile(rf"(?i){word}[^0-9,;.?!]{{0,20}}\Z")
+
+    def names(self, amount: re.Match) -> bool:
+        """Whether a cue word follows the amount ("4 rooms") or leads up to it in its clause ("rooms: 4")."""
+        (after, before), text, start = self._patterns, amount.string, amount.start()
+        return bool(after.match(text, amount.end()) or before.search(text, max(start - _LOOK_BACK, 0), start))
+
+    def values(self, amount: re.Match) -> Iterator[float]:
+        for number in _spellings(amount[1], counts_thousands=self.unit > 1 and not amount[2]):
+            value = float(number + ("e3" if amount[2] else ""))
+            if math.isfinite(value):
+                yield value / self.unit if value >= 1000 else value
+
+
+def _spellings(digits: str, counts_thousands: bool) -> list[str]:
+    """What a number with points and commas can mean, in plain notation: "83.000" groups, "8.325" does not."""
+    decimal, grouped = digits.replace(",", "."), _GROUPED.fullmatch(digits)
+    if not grouped:
+        return [decimal] if decimal.count(".") <= 1 else []
+    whole = digits.replace(grouped[1], "").replace(",", ".")
+    if decimal.count(".") > 1 or (counts_thousands and (grouped[1] == "," or digits.endswith("00"))):
+        return [whole]
+    is_open = grouped[1] == "," or (counts_thousands and decimal.index(".") > 1)
+    return [whole, decimal] if is_open else [decimal]
+
+
+def read_question(question: str | None, cues: Mapping[str, Cue]) -> dict[str, list[float]]:
+    """Each feature's possible values: none if the question leaves it out, several if it is ambiguous.
+
+    A reading gives each number to at most one feature, and only the readings that name most features count.
+    """
+    amounts, options = list(_AMOUNT.finditer(question or "")), []
+    for cue in cues.values():
+        places = defaultdict(list)
+        for amount in filter(cue.names, amounts):
+            for value in cue.values(amount):
+                places[value].append(amount.start())
+        # The other features can claim only so many numbers; options beyond those would change no outcome.
+        values = list(places)[: 2 * len(cues)]
+        options.append([None, *[(place, value) for value in values for place in places[value][: len(cues)]]])
+    by_size = defaultdict(list)
+    for reading in product(*options):
+        taken = [choice[0] for choice in reading if choice]
+        if len(taken) == len(set(taken)):
+            by_size[len(taken)].append(reading)
+    found = {}
+    for name, choices in zip(cues, zip(*by_size[max(by_size)])):
+        values = sorted({choice[1] for choice in choices if choice})
+        # NaN stands for the readings in which the feature's number belongs to another.
+        found[name] = values + [math.nan] * bool(values and None in choices)
+    return found
+
 
-def mentioned_value(question: str, cue: Cue) -> Column:
-    """The number just before a cue word ("4 rooms") or soon after it in its clause ("rooms: 4"), else null."""
-    word = rf"(?<!\p{{L}})(?:{'|'.join(cue.words)})(?!\p{{L}})"
-    patterns = (rf"(?iu){_AMOUNT}[\s-]?{word}", rf"(?iu){word}[^0-9,;.?!]{{0,20}}+{_AMOUNT}")
-    amount = F.coalesce(*[F.get(F.regexp_extract_all(question, F.lit(pattern)), 0) for pattern in patterns])
-    return F.transform(F.array(amount), lambda text: _in_units(text, cue.unit))[0]
+def mentioned_values(question: str | Column, cues: Mapping[str, Cue]) -> Column:
+    """``read_question`` as a struct with one array per feature."""
 
+    @F.arrow_udf(StructType([StructField(name, ArrayType(DoubleType())) for name in cues]))
+    def read(questions: pa.Array) -> pa.Array:
+        kind = pa.struct({name: pa.list_(pa.float64()) for name in cues})
+        return pa.array([read_question(text, cues) for text in questions.to_pylist()], kind)
 
-def _in_units(amount: Column, unit: float) -> Column:
-    ungrouped = F.regexp_replace(amount, r",(?=[0-9]{3}(?![0-9]))", "")
-    value = F.regexp_replace(F.translate(ungrouped, ",", "."), rf"(?i)\s?{_THOUSAND}", "e3").try_cast("double")
-    return finite_or_null(value if unit == 1 else F.when(value >= 1000, value / unit).otherwise(value))
+    return read(question)

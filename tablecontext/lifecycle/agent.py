@@ -1,7 +1,5 @@
 """A published function as a chat agent's tool. No language model is called here."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,33 +62,37 @@ def answer_tool_calls(calls: DataFrame, function: SqlFunction) -> DataFrame:
     return arguments.select("call_id", "session_id", outcome.alias("outcome"), forecast.alias("forecast"))
 
 
-def answer_questions(
-    questions: DataFrame, function: SqlFunction, features: Mapping[str, Column], nearest: Scorer
-) -> DataFrame:
+def answer_questions(questions: DataFrame, function: SqlFunction, readings: Column, nearest: Scorer) -> DataFrame:
     """Call the function on the features of each ``question``, and put the result into words.
 
-    ``features`` holds the expressions that read each feature from a question, such as ``mentioned_value``
-    or a call to a language model. ``nearest`` finds the most similar stored example, which the answer
-    cites. A question that leaves a feature out is answered by asking for it.
+    ``readings`` is a struct with the possible values of each feature, from ``mentioned_values`` or a language
+    model. ``nearest`` finds the most similar stored example, which the answer cites. A question that is
+    'ambiguous' about a feature, or 'needs_features' that it leaves out, is answered by asking back.
     """
-    stated = questions.withColumns(dict(features))
-    missing = F.concat_ws(", ", *[F.when(F.isnull(each.column), each.key) for each in function.parameters])
+    values = {each: F.col("_readings")[each.column] for each in function.parameters}
+    stated = questions.withColumn("_readings", readings).withColumns(
+        {each.column: F.when(F.size(own) == 1, own[0]) for each, own in values.items()}
+    )
+    missing = F.concat_ws(", ", *[F.when(F.size(own) == 0, each.key) for each, own in values.items()])
+    unclear = F.concat_ws(", ", *[F.when(F.size(own) > 1, each.key) for each, own in values.items()])
     inputs = F.concat_ws(", ", *[F.format_string(f"{each.key} %s", each.column) for each in function.parameters])
     example = F.get("nearest", 0)
-    explanation = F.format_string(
-        "For %s the forecast is %.3f. The most similar stored example, number %d, has the value %.3f.",
-        inputs,
-        "forecast",
-        example["example_id"],
-        example["label"],
+    citation = F.format_string(
+        "The most similar stored example, number %d, has the value %.3f.", example["example_id"], example["label"]
     )
+    result = F.format_string("For %s the forecast is %.3f.", inputs, "forecast")
+    explanation = F.concat_ws(" ", result, F.when(example.isNotNull(), citation))
     outcome = (
-        F.when(missing != "", "needs_features").when(F.isnull("forecast"), "no_forecast").otherwise("answered")
+        F.when(unclear != "", "ambiguous")
+        .when(missing != "", "needs_features")
+        .when(F.isnull("forecast"), "no_forecast")
+        .otherwise("answered")
     )
     answer = (
         F.when(F.col("outcome") == "answered", explanation)
+        .when(F.col("outcome") == "ambiguous", F.format_string("Which number do you mean for: %s?", unclear))
         .when(F.col("outcome") == "needs_features", F.format_string("To make a forecast I still need: %s.", missing))
         .otherwise("The model has no examples to forecast from.")
     )
     scored = nearest.score(stated).withColumn("forecast", decode_forecast(function.call()))
-    return scored.withColumn("outcome", outcome).withColumn("answer", answer).drop("nearest", "question")
+    return scored.withColumn("outcome", outcome).withColumn("answer", answer).drop("nearest", "question", "_readings")

@@ -5,7 +5,6 @@ Loading a model runs the code in its pickle, so use only stores whose writers yo
 
 import pickle
 from collections.abc import Iterator, Sequence
-from typing import Protocol
 
 import numpy as np
 import pandas as pd
@@ -14,25 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.functions.sql_text import identifier
-from tablecontext.lifecycle.registry import VERSION, ModelNotFound
+from tablecontext.lifecycle.registry import ARTIFACT_SCHEMA, ModelNotFound, artifact_table
+from tablecontext.predictors.external import BatchModel, predict_batch
 from tablecontext.signature import require_columns
 from tablecontext.sources.local import from_values
-from tablecontext.sources.store import KeyedTable, Store
+from tablecontext.sources.store import Store
 
-MAX_MODEL_BYTES = 512 << 20
 
+class PackagedModel:
+    """A pickled model and the columns that it takes. It is broadcast once and unpickled once per task.
 
-class BatchModel(Protocol):
-    def predict(self, rows: pd.DataFrame) -> Sequence[float]:
-        """One number for each row, in order."""
-
+    Raise ``max_broadcast_bytes`` to score with a model that is larger, if the executors have the memory.
+    """
 
-class PackagedModel:
-    """A pickled model and the columns that it takes. It is broadcast once and unpickled once per task."""
+    max_broadcast_bytes = 512 << 20
 
     def __init__(self, spark: SparkSession, pickled: bytes, inputs: Sequence[str]):
-        if len(pickled) > MAX_MODEL_BYTES:
-            raise ValueError(f"the model takes {len(pickled)} bytes; let it load its weights from shared storage")
         self.spark = spark
         self.pickled = pickled
         self.inputs = list(inputs)
@@ -44,14 +40,14 @@ class PackagedModel:
     @classmethod
     def load(cls, store: Store, name: str, version: int) -> "PackagedModel":
         named = (F.col("model_name") == name) & (F.col("model_version") == version)
-        row = _artifacts(store).read().where(named).first()
+        row = artifact_table(store).read().where(named).first()
         if row is None:
             raise ModelNotFound(f"version {version} of '{name}' is not stored in {store.root}")
         return cls(store.spark, bytes(row.pickled), row.inputs)
 
     def save(self, store: Store, name: str, version: int) -> None:
-        schema = "model_name string, model_version int, inputs array<string>, pickled binary"
-        _artifacts(store).upsert(from_values(self.spark, [(name, version, self.inputs, self.pickled)], schema))
+        row = (name, version, self.inputs, self.pickled)
+        artifact_table(store).upsert(from_values(self.spark, [row], ARTIFACT_SCHEMA))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append ``prediction``. The model sees only rows with finite inputs; the others get null."""
@@ -70,22 +66,17 @@ class PackagedModel:
         )
 
     def _udf(self):
+        if len(self.pickled) > self.max_broadcast_bytes:
+            raise ValueError(f"the model takes {len(self.pickled)} bytes, more than max_broadcast_bytes")
         shared, inputs = self.spark.sparkContext.broadcast(self.pickled), self.inputs
 
         def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
             model = pickle.loads(shared.value)
             for batch in batches:
-                finite = np.isfinite(batch.to_numpy(dtype=float)).all(axis=1)
-                predictions = np.full(len(batch), np.nan)
+                rows = batch.to_numpy(dtype=float)
+                finite, predictions = np.isfinite(rows).all(axis=1), np.full(len(rows), np.nan)
                 if finite.any():
-                    answers = np.ravel(model.predict(batch[finite].set_axis(inputs, axis="columns")))
-                    if len(answers) != finite.sum():
-                        raise ValueError(f"the model gave {len(answers)} predictions for {finite.sum()} rows")
-                    predictions[finite] = answers
-                yield pd.Series(predictions).where(np.isfinite(predictions))
+                    predictions[finite] = predict_batch(model, rows[finite], inputs)
+                yield pd.Series(predictions)
 
         return F.pandas_udf(predict, "double")
-
-
-def _artifacts(store: Store) -> KeyedTable:
-    return store.keyed_table("model_artifacts", VERSION)

@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.functions.numeric import all_finite, is_finite
+from tablecontext.functions.numeric import all_finite, count_and_total, is_finite
 from tablecontext.lifecycle.registry import VERSION, Registry
 from tablecontext.operators.checks import confirm
 from tablecontext.operators.evaluation import root_mean_square
 from tablecontext.operators.forecasts import RECENCY
-from tablecontext.operators.requests import distinct_calls, explode_records
-from tablecontext.sources.store import Store
+from tablecontext.operators.requests import distinct_calls, record_vectors
+from tablecontext.sources.local import MAX_PINNED_ROWS, pin
+from tablecontext.sources.store import KeyedTable, Store
 
 READY = "READY"
 
@@ -105,31 +106,50 @@ def plan_rollbacks(endpoints: DataFrame, registry: Registry, forecasts: DataFram
 
 
 def replay_on_latest(log: DataFrame, endpoints: DataFrame, registry: Registry) -> DataFrame:
-    """For each outdated endpoint, how much the latest version would change the answers to its logged calls."""
-    outdated = (
+    """For each outdated endpoint, how much the latest version would change the answers to its logged calls.
+
+    A request is reduced to its changes where it is read, so no body is shuffled to find its copies.
+    """
+    # Pinned, its size is known, and Spark broadcasts it rather than shuffling the log to meet it.
+    outdated = pin(
         endpoints.join(registry.latest_versions(), "model_name")
         .where(F.col("served_version") < F.col("latest_version"))
-        .select("endpoint_name", "model_name", "served_version", "latest_version")
+        .select("endpoint_name", "model_name", "served_version", "latest_version"),
+        MAX_PINNED_ROWS,
     )
     both = F.explode(F.array("served_version", "latest_version")).alias("model_version")
     scorer = registry.scorer(outdated.select("model_name", both))
-    calls = distinct_calls(log.join(outdated, "endpoint_name"), *outdated.columns, "request_body")
-    scored = explode_records(calls, registry.layout.signature)
-    for side in ("served", "latest"):
-        scored = scorer.score(scored.withColumn("model_version", F.col(f"{side}_version")), side)
-    change = F.abs(F.col("latest") - F.col("served"))
-    changes = scored.groupBy("endpoint_name").agg(
-        F.count(change).alias("n"), F.avg(change).alias("mean_change"), F.max(change).alias("max_change")
+    vectors = record_vectors(registry.layout.signature, scorer.features).alias("vectors")
+    calls = log.join(outdated, "endpoint_name").select("request_id", *outdated.columns, vectors)
+    sides = ("served_version", "latest_version")
+    answered = calls.withColumns({side: scorer.list_udf(F.struct("vectors", "model_name", side)) for side in sides})
+    reduced = answered.withColumn("changes", F.zip_with(*sides, lambda old, new: F.abs(new - old))).withColumns(
+        {"sums": count_and_total(F.col("changes")), "greatest": F.array_max("changes")}
+    )
+    by_endpoint = distinct_calls(reduced, "endpoint_name", "sums", "greatest").groupBy("endpoint_name")
+    changes = by_endpoint.agg(
+        F.sum("sums.n").alias("n"),
+        F.try_divide(F.sum("sums.total"), F.sum("sums.n")).alias("mean_change"),
+        F.max("greatest").alias("max_change"),
     )
     return outdated.drop("model_name").join(changes, "endpoint_name", "left").fillna({"n": 0})
 
 
+def deployment_table(store: Store) -> KeyedTable:
+    return store.keyed_table("deployments", _KEY)
+
+
+def free_endpoints(endpoints: DataFrame, model_name: str) -> DataFrame:
+    """A model's endpoints that have no update under way, and so take its next version at once."""
+    return endpoints.where((F.col("model_name") == model_name) & F.isnull("pending_version")).select(*_KEY)
+
+
 class Deployments:
     """The stored deployments table. A new one starts with the given endpoints."""
 
     def __init__(self, store: Store, endpoints: DataFrame):
         self._store = store
-        self._table = store.keyed_table("deployments", _KEY)
+        self._table = deployment_table(store)
         self._table.create_if_absent(endpoints.select(*_COLUMNS))
 
     def read(self) -> DataFrame:

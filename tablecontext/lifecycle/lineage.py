@@ -91,14 +91,19 @@ def version_lineage(
     return traced.fillna(0, ["n_context", "n_runs", "n_endpoints", "n_scored", "n_requests"])
 
 
-def latest_version_coverage(registry: Registry, forecasts: DataFrame) -> DataFrame:
-    """Each model's latest version, the rows that it has scored, and the rows that only others have."""
+def latest_version_coverage(registry: Registry, forecasts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each model's latest version, and how many of the rows it has scored, only others have, or none has.
+
+    Forecasts for unknown rows do not count.
+    """
     latest = registry.latest_versions()
     coverage = (
         forecasts.join(latest, "model_name")
         .groupBy(registry.layout.key, "model_name")
         .agg(F.bool_or(F.col("model_version") == F.col("latest_version")).alias("is_current"))
+        .join(rows, registry.layout.key, "left_semi")
         .groupBy("model_name")
         .agg(F.count_if("is_current").alias("n_current"), F.count_if(~F.col("is_current")).alias("n_stale"))
     )
-    return latest.join(coverage, "model_name", "left").fillna(0, ["n_current", "n_stale"])
+    counts = latest.join(coverage, "model_name", "left").fillna(0, ["n_current", "n_stale"])
+    return counts.withColumn("n_unscored", rows.agg(F.count("*")).scalar() - F.col("n_current") - F.col("n_stale"))

@@ -1,24 +1,28 @@
 """Model versions and their contexts as tables.
 
 A version exists once it has a row in the versions table. Context rows without such a row are the
-remains of a save that stopped.
+remains of a save that stopped. A version's flavor is 'context' if it predicts from examples, 'custom' if it is
+a user's own pickled model, and 'linear' if its row holds weights.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import population_variance
-from tablecontext.operators.sampling import assign_members
-from tablecontext.operators.scoring import MAX_BROADCAST_VALUES, ContextTooLarge, Scorer, as_examples
+from tablecontext.operators.sampling import SEED, assign_members
+from tablecontext.operators.scoring import MAX_BROADCAST_VALUES, Scorer, feature_vector
 from tablecontext.predictors.base import Context, Predictor
+from tablecontext.predictors.external import BatchModel
 from tablecontext.predictors.kernel import KernelClassifier, KernelEnsemble, KernelRegressor
+from tablecontext.predictors.registered import AsRegistered, version_predictor
 from tablecontext.signature import Layout, Signature, SignatureError
-from tablecontext.sources.local import fetch_within, from_values, halve_until, utc_now
-from tablecontext.sources.store import Store
+from tablecontext.sources.local import MAX_PINNED_ROWS, from_values, halve_until, utc_now
+from tablecontext.sources.store import KeyedTable, Store
 
 VERSION = ["model_name", "model_version"]
 N_ESTIMATORS = 2
@@ -26,7 +30,9 @@ N_ESTIMATORS = 2
 _VERSIONS_SCHEMA = """
     model_name string, model_version int, created_at timestamp_ntz, flavor string,
     signature array<struct<feature: string, dtype: string, about: string>>, n_estimators int,
-    intercept double, weights array<double>, remark string, run_id bigint, input_example string"""
+    intercept double, weights array<double>, remark string, run_id bigint, input_example string,
+    target string, method string, context_size bigint, seed int"""
+ARTIFACT_SCHEMA = "model_name string, model_version int, inputs array<string>, pickled binary"
 
 
 class ModelNotFound(LookupError):
@@ -35,7 +41,7 @@ class ModelNotFound(LookupError):
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """One row of the versions table."""
+    """One row of the versions table. Only versions saved in a store name their ``target``."""
 
     name: str
     version: int
@@ -44,10 +50,12 @@ class ModelVersion:
     intercept: float | None = None
     weights: list[float | None] | None = None
     input_example: list[dict] | None = None
+    target: str | None = None
+    method: str | None = None
 
     @classmethod
     def from_row(cls, row: Row) -> "ModelVersion":
-        example = row.asDict().get("input_example")
+        example, target, method = map(row.asDict().get, ("input_example", "target", "method"))
         return cls(
             row.model_name,
             row.model_version,
@@ -56,9 +64,17 @@ class ModelVersion:
             row.intercept,
             row.weights,
             example and json.loads(example),
+            target,
+            method,
         )
 
 
+def _of_versions(rows: DataFrame, which: ModelVersion | DataFrame) -> DataFrame:
+    if isinstance(which, ModelVersion):
+        return rows.where((F.col("model_name") == which.name) & (F.col("model_version") == which.version))
+    return rows.join(which.select(*VERSION), VERSION, "left_semi")
+
+
 @dataclass(frozen=True)
 class Registry:
     """A read-only view of the versions and contexts of models that share one table layout."""
@@ -67,6 +83,7 @@ class Registry:
     contexts: DataFrame
     layout: Layout
     scales: DataFrame | None = None
+    artifacts: DataFrame | None = None
     max_broadcast_values: int = MAX_BROADCAST_VALUES
 
     def latest_versions(self) -> DataFrame:
@@ -85,23 +102,39 @@ class Registry:
 
     def context_rows(self, which: ModelVersion | DataFrame) -> DataFrame:
         """The context of one version, or the contexts of all versions that a frame names."""
-        if isinstance(which, ModelVersion):
-            named = (F.col("model_name") == which.name) & (F.col("model_version") == which.version)
-            return self.contexts.where(named)
-        return self.contexts.join(which.select(*VERSION), VERSION, "left_semi")
-
-    def scorer(self, which: ModelVersion | DataFrame, predictor: Predictor = KernelRegressor()) -> Scorer:
-        """A scorer for one version, or one that picks among many by each row's name and version columns."""
-        by = [] if isinstance(which, ModelVersion) else VERSION
-        rows, keep = self.context_rows(which), list(by)
-        if isinstance(predictor, KernelEnsemble):
-            keep.append("members")
+        return _of_versions(self.contexts, which)
+
+    def scorer(self, which: ModelVersion | DataFrame, predictor: Predictor | None = None) -> Scorer:
+        """A scorer for one version, or one that picks among many by each row's name and version columns.
+
+        Without a predictor, each version predicts as it was registered. One version takes its own features;
+        many take the layout's, and any of them that needs others predicts null.
+        """
+        is_one = isinstance(which, ModelVersion)
+        is_saved = which.target is not None if is_one else "target" in self.versions.columns
+        by = [] if is_one else VERSION
+        features = which.signature.columns if is_one and is_saved else self.layout.features
+        rows, room = self.context_rows(which), self.max_broadcast_values
+        columns = {"features": feature_vector(self.layout.features), "label": F.col(self.layout.target)}
+        inputs = F.lit(self.layout.features)
+        if is_saved:
+            own_inputs = F.when(F.isnotnull("target"), F.col("signature.feature")).otherwise(inputs)
+            described = self.versions.select(*VERSION, own_inputs.alias("_inputs"), F.col("method").alias("_method"))
+            rows, n_model_bytes = (rows, 0) if predictor else self._with_own_models(rows, which)
+            rows, room, inputs = rows.join(described, VERSION), max(room - n_model_bytes // 8, 0), F.col("_inputs")
+            columns = {name: F.coalesce(f"own_{name}", column) for name, column in columns.items()}
+        if is_saved and predictor is None:
+            predictor = AsRegistered(tuple(features))
+            columns["version"] = F.expr("named_struct('inputs', _inputs, 'method', _method, 'pickled', _pickled)")
+        if isinstance(predictor, KernelEnsemble | AsRegistered):
+            columns["members"] = F.col("members")
+        if isinstance(predictor, KernelClassifier):
+            columns["label"] = F.col(self.layout.class_label)
         if self.scales is not None:
             rows = rows.join(self._scale_vectors(), VERSION, "left")
-            keep.append("scales")
-        label = self.layout.class_label if isinstance(predictor, KernelClassifier) else self.layout.target
-        examples = as_examples(rows, "example_id", self.layout.features, label, keep)
-        return Scorer(examples, predictor, self.layout.features, by, self.max_broadcast_values)
+            columns["scales"] = F.when(inputs == F.lit(self.layout.features), F.col("scales"))
+        examples = rows.select(*by, "example_id", *[column.alias(name) for name, column in columns.items()])
+        return Scorer(examples, predictor or KernelRegressor(), features, by, room)
 
     def context(self, entry: ModelVersion) -> Context | None:
         """A version's examples in memory, with their ensemble members; None if it has none."""
@@ -126,6 +159,15 @@ class Registry:
         flagged = rows.join(known, VERSION, "left").fillna({"is_registered": False})
         return self.scorer(self.versions).score(flagged)
 
+    def _with_own_models(self, contexts: DataFrame, which: ModelVersion | DataFrame) -> tuple[DataFrame, int]:
+        """Context rows plus one stand-in row for each pickled model, which carries it, and the size of those."""
+        if self.artifacts is None:
+            return contexts.withColumn("_pickled", F.lit(None).cast("binary")), 0
+        models = _of_versions(self.artifacts, which)
+        carriers = models.selectExpr(*VERSION, "0L AS example_id", "array(0D) AS own_features", "pickled AS _pickled")
+        n_bytes = models.agg(F.sum(F.length("pickled"))).first()[0] or 0
+        return contexts.unionByName(carriers, allowMissingColumns=True), n_bytes
+
     def _scale_vectors(self) -> DataFrame:
         in_order = [F.max(F.when(F.col("feature") == name, F.col("scale"))) for name in self.layout.features]
         return self.scales.groupBy(*VERSION).agg(F.array(*in_order).alias("scales"))
@@ -144,6 +186,24 @@ def context_statistics(contexts: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def artifact_table(store: Store) -> KeyedTable:
+    return store.keyed_table("model_artifacts", VERSION)
+
+
+def stored_registry(store: Store, layout: Layout) -> Registry | None:
+    """The registry as a store holds it now; None if it has none."""
+    tables = [store.keyed_table(name, VERSION) for name in ("model_versions", "model_contexts", "context_scales")]
+    tables.append(artifact_table(store))
+    versions, contexts, scales, artifacts = [table.read() if table.exists() else None for table in tables]
+    if versions is None:
+        return None
+    if artifacts is not None:
+        # Whatever a stopped save of the other flavor left under a number is no part of that version.
+        custom = versions.where("flavor = 'custom'").select(*VERSION)
+        contexts, artifacts = contexts.join(custom, VERSION, "left_anti"), _of_versions(artifacts, custom)
+    return Registry(versions, contexts, layout, scales, artifacts)
+
+
 class ModelStore:
     """A registry that can be added to. Opening it creates its SQL namespace and tables if they are absent.
 
@@ -165,8 +225,7 @@ class ModelStore:
         self._versions.create_if_absent(versions)
 
     def registry(self) -> Registry:
-        scales = self._scales.read() if self._scales.exists() else None
-        return Registry(self._versions.read(), self._contexts.read(), self.layout, scales)
+        return stored_registry(self.store, self.layout)
 
     def save(
         self,
@@ -176,10 +235,62 @@ class ModelStore:
         example_id: str | None = None,
         n_estimators: int = N_ESTIMATORS,
         run_id: int | None = None,
+        layout: Layout | None = None,
+        method: str | None = None,
+        seed: int = SEED,
+    ) -> ModelVersion:
+        """Register a context of any size as the model's next version.
+
+        ``layout`` gives it other features or another target than the store's. With a ``method`` it predicts the
+        mean of its estimators by that method, and without one the kernel mean of the whole context.
+        """
+        layout = layout or self.layout
+        version_predictor(method)
+        size, n_usable = context.agg(F.count("*"), F.count_if(layout.can_teach())).first()
+        if n_usable < size:
+            raise ValueError("a context row has a value that is not finite")
+        if n_estimators < 1:
+            raise ValueError("a version needs at least one estimator")
+
+        def write(version: int) -> None:
+            rows = (context.coalesce(1) if size <= MAX_PINNED_ROWS else context).withColumns(
+                {
+                    "model_name": F.lit(name),
+                    "model_version": F.lit(version),
+                    "example_id": F.col(example_id or layout.key),
+                    "own_features": feature_vector(layout.features),
+                    "own_label": F.col(layout.target),
+                }
+            )
+            rows = assign_members(rows.drop("members"), "example_id", F.lit(n_estimators), seed=seed)
+            self._contexts.upsert(rows.to(self._no_contexts().schema))
+
+        settings = {"n_estimators": n_estimators, "method": method, "context_size": size, "seed": seed}
+        return self._register(name, layout, input_example, run_id, write, flavor="context", **settings)
+
+    def save_own(
+        self, name: str, model: BatchModel, input_example: DataFrame, run_id: int | None = None
+    ) -> ModelVersion:
+        """Register any picklable object that predicts for a pandas frame of the features as the next version."""
+
+        def write(version: int) -> None:
+            row = (name, version, self.layout.features, cloudpickle.dumps(model))
+            artifact_table(self.store).upsert(from_values(self.store.spark, [row], ARTIFACT_SCHEMA))
+
+        return self._register(name, self.layout, input_example, run_id, write, flavor="custom")
+
+    def _register(
+        self,
+        name: str,
+        layout: Layout,
+        input_example: DataFrame,
+        run_id: int | None,
+        write: Callable[[int], None],
+        **details: object,
     ) -> ModelVersion:
-        """Register a context as the model's next version; a run that already did so gets its version back.
+        """A run that already registered a version gets that back.
 
-        The context is written first, replacing whatever a stopped save left under that number, and the
+        The content is written first, replacing whatever a stopped save left under that number, and the
         version's row last. The signature is inferred from the first three rows of the input example.
         """
         own_version = F.when(F.col("run_id") == F.lit(run_id), F.col("model_version"))
@@ -187,26 +298,17 @@ class ModelStore:
         latest, already_saved = earlier.agg(F.max("model_version"), F.max(own_version)).first()
         if already_saved is not None:
             return self.registry().entry(name, already_saved)
-        version = (latest or 0) + 1
-        example = input_example.select(self.layout.key, *self.layout.features)
-        row = {
+        example = input_example.select(layout.key, *layout.features)
+        row = details | {
             "model_name": name,
-            "model_version": version,
+            "model_version": (latest or 0) + 1,
             "created_at": utc_now(),
-            "flavor": "context",
-            "signature": self.layout.signature.infer(example).to_entries(),
-            "n_estimators": n_estimators,
+            "signature": layout.signature.infer(example).to_entries(),
+            "target": layout.target,
             "run_id": run_id,
             "input_example": json.dumps([record.asDict() for record in example.take(3)], default=float),
         }
-        identified = context.withColumns(
-            {
-                "model_name": F.lit(name),
-                "model_version": F.lit(version),
-                "example_id": F.col(example_id or self.layout.key),
-            }
-        )
-        self._contexts.upsert(self._as_context_rows(identified, n_estimators))
+        write(row["model_version"])
         written = self._versions.upsert(from_values(self.store.spark, [row], _VERSIONS_SCHEMA))
         return ModelVersion.from_row(written.first())
 
@@ -221,16 +323,5 @@ class ModelStore:
         columns |= dict.fromkeys([*self.layout.features, self.layout.target], "double")
         if self.layout.class_label:
             columns[self.layout.class_label] = "string"
-        columns["members"] = "array<int>"
+        columns |= {"members": "array<int>", "own_features": "array<double>", "own_label": "double"}
         return from_values(self.store.spark, [], ", ".join(f"`{name}` {ddl}" for name, ddl in columns.items()))
-
-    def _as_context_rows(self, context: DataFrame, n_estimators: int) -> DataFrame:
-        """The rows with their ensemble members, after checking that a scorer will be able to hold and use them."""
-        most = MAX_BROADCAST_VALUES // len(self.layout.features)
-        usable = fetch_within(context.select(self.layout.can_teach()), most)
-        if usable is None:
-            raise ContextTooLarge(f"a version's context has at most {most} examples")
-        if not all(usable[0].to_pylist()):
-            raise ValueError("a context row has a value that is not finite")
-        rows = assign_members(context.drop("members").coalesce(1), "example_id", F.lit(n_estimators), VERSION)
-        return rows.to(self._no_contexts().schema)

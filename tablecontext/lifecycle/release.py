@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.lifecycle.agent import attach_tool
-from tablecontext.lifecycle.deployment import Deployments
+from tablecontext.lifecycle.deployment import Deployments, free_endpoints
 from tablecontext.lifecycle.registry import ModelStore, ModelVersion, Registry
 from tablecontext.lifecycle.runs import run_id_for
-from tablecontext.lifecycle.sql_functions import SqlFunction, publish
-from tablecontext.lifecycle.training import train_and_register
+from tablecontext.lifecycle.sql_functions import SqlFunction, has_sql_formula, publish
+from tablecontext.lifecycle.training import Settings, train_and_register
 from tablecontext.lifecycle.validation import case_reports, confirm_same_answers, report_cases
 from tablecontext.operators.checks import confirm
+from tablecontext.operators.sampling import head
+from tablecontext.predictors.external import BatchModel
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +23,8 @@ logger = logging.getLogger(__name__)
 class Release:
     """One release of a model, known in its store by a label.
 
+    The new version is a context drawn from the labelled rows, or ``own_model`` if that is given.
+
     A stage that fails stops the later ones. Running the same label again skips the finished stages and
     never registers a second version; a new label starts the next release.
     """
@@ -33,12 +37,17 @@ class Release:
         labelled: DataFrame,
         endpoints: DataFrame,
         cases: DataFrame,
+        settings: Settings = Settings(),
+        own_model: BatchModel | None = None,
     ):
         self._models, self._store, self._name = models, models.store, name
         self._id = f"{name}/{label}"
-        self._labelled = labelled
+        self._labelled, self._settings, self._own_model = labelled, settings, own_model
         self._deployments = Deployments(self._store, endpoints)
-        self._free_endpoints = endpoints.where((F.col("model_name") == name) & F.isnull("pending_version"))
+        # Noted as the release begins, because deploying changes which endpoints are free.
+        free = self._store.keyed_table(f"releases/{self._id}/free_endpoints", ["endpoint_name"])
+        free.create_if_absent(free_endpoints(self._deployments.read(), name))
+        self._free_endpoints = free.read()
         self._cases = cases.where(F.col("model_name") == name)
 
     def run(self) -> DataFrame:
@@ -56,15 +65,25 @@ class Release:
         return case_reports(self._store).read().where(released).withColumn("n_updated", n_updated)
 
     def register(self) -> None:
-        self.entry = train_and_register(self._labelled, self._models, self._name, run_id=run_id_for(self._id)).entry
+        models, run_id = self._models, run_id_for(self._id)
+        if self._own_model is None:
+            self.entry = train_and_register(self._labelled, models, self._name, self._settings, run_id=run_id).entry
+        else:
+            example = head(models.layout.usable(self._labelled), models.layout.key, 3)
+            self.entry = models.save_own(self._name, self._own_model, example, run_id)
 
     def deploy(self) -> None:
         self._deployments.deploy_latest(self._registry, self._name)
 
     def publish(self) -> None:
-        """Publish the function for this session and, for SQL clients beyond it, in the store's namespace."""
-        durable = publish(self._registry, self.entry, self._models.layout.signature, self._models.namespace)
-        confirm_same_answers(durable, self._session_function, self.entry.input_example)
+        """Publish the function for this session and, if SQL can state it, for other clients in the namespace.
+
+        Otherwise an earlier version's durable function stays, and its comment names that version.
+        """
+        function = self._session_function
+        if has_sql_formula(self.entry):
+            durable = publish(self._registry, self.entry, self._models.layout.signature, self._models.namespace)
+            confirm_same_answers(durable, function, self.entry.input_example)
 
     def attach(self) -> None:
         attach_tool(self._session_function, self._store, run_id=run_id_for(f"{self._id}/agent"))

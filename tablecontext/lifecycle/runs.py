@@ -55,6 +55,18 @@ def log_runs(store: Store, *runs: Run) -> None:
     entry_table(store).upsert(entries.coalesce(1))
 
 
+def merge_entries(store: Store, entries: DataFrame) -> DataFrame:
+    """Add entries to those in the store, rebuild the runs that they belong to, and return all stored runs.
+
+    The entries of a run may come in any number of portions, in any order, and more than once.
+    """
+    stored, runs = entry_table(store), store.keyed_table("runs", ["run_id"])
+    if stored.exists():
+        entries = entries.unionByName(stored.read().join(entries, "run_id", "left_semi"))
+    runs.upsert(collect_runs(stored.upsert(entries.dropDuplicates(["entry_id"]))))
+    return runs.read()
+
+
 def collect_runs(entries: DataFrame) -> DataFrame:
     """One row per run. Where a value was logged more than once the newest entry wins, even if it is null."""
     recency = F.struct("logged_at", "entry_id")

@@ -168,15 +168,23 @@ def _create_for(
     return create_function(spark, function_name(entry.name), signature.features, forecast, comment, namespace)
 
 
+def has_sql_formula(entry: ModelVersion) -> bool:
+    """Whether a version can be a durable function. Other methods and users' own models need Python."""
+    return entry.flavor != "custom" and entry.method is None
+
+
 def publish(
     registry: Registry, entry: ModelVersion, signature: Signature | None = None, namespace: str | None = None
 ) -> SqlFunction:
     """Publish a version as ``forecast_<model>``; ``signature`` overrides how the parameters are spelled."""
     signature = signature or entry.signature
+    if namespace and not has_sql_formula(entry):
+        raise ValueError(f"version {entry.version} of '{entry.name}' can be published only for a session")
     if entry.flavor == "linear":
         forecast = _linear_formula(entry, signature)
     elif namespace:
-        forecast = _kernel_formula(registry.context(entry), _arguments(signature, registry.layout.features))
+        features = entry.signature.columns if entry.target else registry.layout.features
+        forecast = _kernel_formula(registry.context(entry), _arguments(signature, features))
     else:
         forecast = _scorer_call(registry.scorer(entry), signature)
     return _create_for(registry.versions.sparkSession, entry, signature, forecast, namespace)
@@ -196,6 +204,8 @@ def publish_latest_versions(
                 forecast = _linear_formula(entry, entry.signature)
             elif entry.name in classifiers:
                 forecast = _scorer_call(registry.scorer(entry, KernelClassifier()), entry.signature)
+            elif set(entry.signature.columns) != set(scorer.features):
+                forecast = _scorer_call(registry.scorer(entry), entry.signature)
             else:
                 forecast = _scorer_call(scorer, entry.signature, string_literal(entry.name), str(entry.version))
             published.append((entry, _create_for(portion.sparkSession, entry, entry.signature, forecast)))

@@ -7,14 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablecontext.lifecycle.registry import ModelStore, ModelVersion
+from tablecontext.functions.numeric import is_finite
+from tablecontext.lifecycle.registry import N_ESTIMATORS, ModelStore, ModelVersion
 from tablecontext.lifecycle.runs import Run, log_runs, run_id_for
 from tablecontext.operators import sampling
 from tablecontext.operators.checks import confirm
 from tablecontext.operators.evaluation import regression_metrics
 from tablecontext.operators.execution import together
 from tablecontext.operators.scoring import Scorer, as_examples
-from tablecontext.predictors.kernel import KernelRegressor
+from tablecontext.predictors.registered import version_predictor
 from tablecontext.signature import Layout
 from tablecontext.sources.local import from_values, pin
 from tablecontext.sources.store import materialize
@@ -37,28 +38,47 @@ class Trained:
     r2: float | None
 
 
-def _kernel_scorer(context: DataFrame, layout: Layout, example_id: str) -> Scorer:
+@dataclass(frozen=True)
+class Settings:
+    """How a version is drawn and how it predicts; ``ModelStore.save`` explains the ``method``."""
+
+    context_size: int = sampling.CONTEXT_SIZE
+    n_estimators: int = N_ESTIMATORS
+    seed: int = sampling.SEED
+    method: str | None = None
+
+    def for_saving(self) -> dict[str, object]:
+        return {"n_estimators": self.n_estimators, "seed": self.seed, "method": self.method}
+
+
+def _unsaved_scorer(context: DataFrame, layout: Layout, example_id: str, settings: Settings = Settings()) -> Scorer:
     examples = as_examples(context, example_id, layout.features, layout.target)
-    return Scorer(examples, KernelRegressor(), layout.features)
+    if settings.method:
+        examples = sampling.assign_members(examples, "example_id", F.lit(settings.n_estimators), seed=settings.seed)
+    return Scorer(examples, version_predictor(settings.method), layout.features)
 
 
-def _model_params(layout: Layout, context_size: int) -> dict[str, object]:
-    return {
+def _registration_run(entry: ModelVersion, settings: Settings, quality: Row, run_id: int) -> Run:
+    params = settings.for_saving() | {
         "model_source": "tablecontext",
         "model_type": "in_context_regression",
-        "architecture": "one softmax attention step over the context",
-        "context_samples": context_size,
-        "n_features": len(layout.features),
+        "architecture": settings.method or "one softmax attention step over the context",
+        "context_samples": settings.context_size,
+        "n_features": len(entry.signature.columns),
+        "features": ",".join(entry.signature.columns),
+        "target": entry.target,
     }
+    metrics, subject = {"rmse": quality.rmse, "r2": quality.r2}, (entry.name, entry.version, run_id)
+    return Run(f"register {entry.name}", metrics, params, {}, *subject)
 
 
 def train_and_register(
     labelled: DataFrame,
     models: ModelStore,
     name: str,
-    context_size: int = sampling.CONTEXT_SIZE,
+    settings: Settings = Settings(),
+    layout: Layout | None = None,
     n_evaluated: int = N_EVALUATED,
-    seed: int = sampling.SEED,
     run_id: int | None = None,
 ) -> Trained:
     """Split the table, draw a context, try it on the first test rows, and register it.
@@ -66,21 +86,20 @@ def train_and_register(
     The stored version is loaded again and must repeat the first predictions. Calling again with the
     same ``run_id`` registers nothing new.
     """
-    layout, run_id = models.layout, run_id or run_id_for()
+    layout, run_id, seed = layout or models.layout, run_id or run_id_for(), settings.seed
     usable = layout.usable(labelled)
     split = sampling.split(usable, layout.key, seed=seed)
     context, first_test_rows = together(
         labelled.sparkSession,
-        lambda: sampling.sample_context(usable.where(~split.is_test()), layout.key, context_size, seed),
+        lambda: sampling.sample_context(usable.where(~split.is_test()), layout.key, settings.context_size, seed),
         lambda: sampling.head(usable.where(split.is_test()), layout.key, n_evaluated, seed),
     )
-    scorer = _kernel_scorer(context, layout, layout.key)
+    scorer = _unsaved_scorer(context, layout, layout.key, settings)
     evaluated = pin(scorer.score(first_test_rows.coalesce(1)), n_evaluated).coalesce(1)
     quality = regression_metrics(evaluated, layout.target).first()
 
-    entry = models.save(name, context, first_test_rows, run_id=run_id)
-    metrics, params = {"rmse": quality.rmse, "r2": quality.r2}, _model_params(layout, context_size)
-    run = Run(f"register {name}", metrics, params, model_name=name, model_version=entry.version, run_id=run_id)
+    entry = models.save(name, context, first_test_rows, run_id=run_id, layout=layout, **settings.for_saving())
+    run = _registration_run(entry, settings, quality, run_id)
     together(
         labelled.sparkSession,
         lambda: log_runs(models.store, run),
@@ -89,6 +108,28 @@ def train_and_register(
     return Trained(entry, split, context, evaluated, quality.rmse, quality.r2)
 
 
+def register_task(
+    rows: DataFrame, models: ModelStore, name: str, layout: Layout, settings: Settings
+) -> tuple[ModelVersion, DataFrame]:
+    """Register a version for any target and features, and log its quality on the whole test set.
+
+    A small table gives all its training rows as the context. Returns the version and, as scored by its stored
+    form, every row with finite features and what it was ``used_as``.
+    """
+    rows, is_labelled, run_id = layout.select(rows).where(layout.can_score()), is_finite(layout.target), run_id_for()
+    split = sampling.split(rows.where(is_labelled), layout.key, seed=settings.seed)
+    training = rows.where(is_labelled & ~split.is_test())
+    size = max(min(settings.context_size, split.n_train), 1)
+    context = sampling.sample_context(training, layout.key, size, settings.seed)
+    entry = models.save(name, context, context, run_id=run_id, layout=layout, **settings.for_saving())
+
+    used_as = F.when(is_labelled, split.role(context, layout.key)).otherwise("unlabelled")
+    scored = models.registry().scorer(entry).score(rows.withColumn("used_as", used_as))
+    quality = regression_metrics(scored.where("used_as = 'test'"), layout.target).first()
+    log_runs(models.store, _registration_run(entry, settings, quality, run_id))
+    return entry, scored
+
+
 def _verify_reload(models: ModelStore, entry: ModelVersion, evaluated: DataFrame) -> None:
     again = models.registry().scorer(entry).score(evaluated.where(F.col("pos") < _N_VERIFIED), "reloaded")
     pairs = again.select("prediction", "reloaded").collect()
@@ -96,13 +137,18 @@ def _verify_reload(models: ModelStore, entry: ModelVersion, evaluated: DataFrame
     confirm(unchanged, f"version {entry.version} of '{entry.name}' predicts differently once stored")
 
 
-def save_freshest(labelled: DataFrame, recency: Sequence[str], models: ModelStore, name: str) -> ModelVersion | None:
+def save_freshest(
+    labelled: DataFrame, recency: Sequence[str], models: ModelStore, name: str, only_if_new: bool = False
+) -> ModelVersion | None:
     """Register the most recent rows as a context, the three newest as its input example.
 
-    The last ``recency`` column must be unique; it becomes the example id. Without rows nothing is saved.
+    The last ``recency`` column must be unique; it becomes the example id. Without rows nothing is saved. With
+    ``only_if_new``, rows that were registered this way before give that version back.
     """
     context = sampling.most_recent(labelled, recency)
-    return None if context.isEmpty() else models.save(name, context, context, example_id=recency[-1])
+    example_ids = [example_id for (example_id,) in context.select(recency[-1]).collect()]
+    run_id = run_id_for(f"{name} from {example_ids}") if only_if_new else None
+    return models.save(name, context, context, example_id=recency[-1], run_id=run_id) if example_ids else None
 
 
 def swap_if_better(labelled: DataFrame, recency: Sequence[str], models: ModelStore, name: str) -> DataFrame:
@@ -113,7 +159,7 @@ def swap_if_better(labelled: DataFrame, recency: Sequence[str], models: ModelSto
     layout, example_id, registry = models.layout, recency[-1], models.registry()
     current, labelled = registry.entry(name), materialize(labelled)
     candidate = sampling.most_recent(labelled, recency)
-    scorers = {"current": registry.scorer(current), "candidate": _kernel_scorer(candidate, layout, example_id)}
+    scorers = {"current": registry.scorer(current), "candidate": _unsaved_scorer(candidate, layout, example_id)}
     quality = _judge(scorers, labelled.join(candidate.select(example_id), example_id, "left_anti"), layout.target)
     if not quality:
         return from_values(labelled.sparkSession, [], _CONTEST_SCHEMA)

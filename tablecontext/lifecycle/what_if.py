@@ -2,16 +2,17 @@
 
 import operator
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablecontext.functions.payloads import decode_forecast
+from tablecontext.functions.sql_text import identifier
 from tablecontext.lifecycle.sql_functions import SqlFunction
 from tablecontext.signature import Layout
-from tablecontext.sources.local import fetch_within
 
-MAX_CASES = 200
+CASES_PER_PASS = 200
 
 
 def forecast_with_evidence(
@@ -19,16 +20,17 @@ def forecast_with_evidence(
 ) -> DataFrame:
     """Add the ``forecast``, and ``n_similar`` and ``mean_label`` of the rows within a relative tolerance.
 
-    All cases are answered by one aggregate over the table. For many, use ``nearest_neighbours`` instead.
+    Each ``CASES_PER_PASS`` cases take one aggregate over the table. For many, ``nearest_neighbours`` is cheaper.
     """
-    points = fetch_within(cases.where(layout.can_score()), MAX_CASES)
-    if points is None or points.num_rows == 0:
-        raise ValueError(f"give 1 to {MAX_CASES} cases with finite features")
-    summaries = []
-    for point in points.to_pylist():
+
+    def summary(point: Row) -> Column:
         is_near = [F.abs(F.col(name) - point[name]) <= tolerance * abs(point[name]) for name in layout.features]
         label = F.when(reduce(operator.and_, is_near), F.col(layout.target))
-        summary = F.lit(point[key]).alias(key), F.count(label).alias("n_similar"), F.avg(label).alias("mean_label")
-        summaries.append(F.struct(*summary))
-    evidence = layout.usable(labelled).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+        own_key = F.lit(point[key]).cast(cases.schema[key].dataType)
+        return F.struct(own_key.alias(key), F.count(label).alias("n_similar"), F.avg(label).alias("mean_label"))
+
+    evidence = cases.selectExpr(identifier(key), "0L AS n_similar", "0D AS mean_label").limit(0)
+    for points in batched(cases.where(layout.can_score()).toLocalIterator(), CASES_PER_PASS):
+        summaries = layout.usable(labelled).agg(F.array(*map(summary, points)).alias("summaries"))
+        evidence = evidence.union(summaries.select(F.inline("summaries")))
     return cases.join(evidence, key, "left").withColumn("forecast", decode_forecast(function.call()))

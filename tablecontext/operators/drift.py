@@ -5,13 +5,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontext.functions.calendar import week_start
-from tablecontext.functions.numeric import finite_or_null
+from tablecontext.functions.numeric import count_and_total
+from tablecontext.functions.payloads import parse_request
 from tablecontext.operators.buckets import bucket_edges, bucketize
-from tablecontext.operators.requests import distinct_calls, explode_records
+from tablecontext.operators.requests import distinct_calls
 from tablecontext.signature import Signature
 from tablecontext.sources.local import fetch_within, halve_until
 
@@ -56,17 +57,20 @@ def _count_outside(values: DataFrame, ranges: DataFrame, ends: pa.Table) -> Data
 def weekly_drift(log: DataFrame, baselines: DataFrame, signature: Signature) -> DataFrame:
     """Each endpoint's weekly mean of every feature, and its ``shift`` in standard deviations of the context.
 
-    ``baselines`` gives ``mean_value`` and ``scale`` for each ``endpoint_name`` and ``feature``.
+    ``baselines`` gives ``mean_value`` and ``scale`` for each ``endpoint_name`` and ``feature``. A request is
+    reduced to counts and sums where it is read, so no body is shuffled to find its copies.
     """
-    calls = distinct_calls(
-        log.withColumn("week_start", week_start("requested_at")), "endpoint_name", "week_start", "request_body"
-    )
-    summaries = [
-        F.struct(F.count(finite_or_null(name)).alias("n"), F.avg(finite_or_null(name)).alias("live_mean")).alias(name)
-        for name in signature.columns
-    ]
     week = ["endpoint_name", "week_start"]
-    live = explode_records(calls, signature).groupBy(*week).agg(*summaries)
+    parsed = log.withColumns(
+        {"week_start": week_start("requested_at"), "_records": parse_request("request_body", signature)}
+    )
+    sums = parsed.withColumns({name: count_and_total(F.col("_records")[name]) for name in signature.columns})
+
+    def summary(name: str) -> Column:
+        n, total = F.sum(F.col(name)["n"]), F.sum(F.col(name)["total"])
+        return F.struct(n.alias("n"), F.try_divide(total, n).alias("live_mean")).alias(name)
+
+    live = distinct_calls(sums, *week, *signature.columns).groupBy(*week).agg(*map(summary, signature.columns))
     shift = F.try_divide(F.col("live.live_mean") - F.col("mean_value"), F.col("scale"))
     return (
         live.unpivot(week, signature.columns, "feature", "live")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecontext.operators import sampling
 from tablecontext.operators.execution import spread
+from tablecontext.operators.joins import ROWS_PER_SLICE, hot_keys, join_null_safe
 from tablecontext.operators.scoring import Scorer, as_examples, feature_vector, score_own_groups
 from tablecontext.predictors.base import Predictor
 from tablecontext.predictors.kernel import KernelEnsemble
@@ -30,6 +31,34 @@ def predict_with_holdout(
     return model.transform(rows.withColumn("used_as", used_as)), split
 
 
+def split_and_score_groups(
+    rows: DataFrame,
+    predictor: Predictor,
+    key: str,
+    vector: Column,
+    label: str,
+    by: Sequence[str],
+    keep: Sequence[str],
+    eligible: Column | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """``split_groups`` and ``score_own_groups`` in one.
+
+    An ordinary group is shuffled once, then numbered and scored in its task. Only the hot groups are numbered
+    in bands and scored in slices.
+    """
+
+    def scored(groups: DataFrame, is_hot: bool) -> DataFrame:
+        split = sampling.split_groups(groups, key, by, eligible, in_bands=is_hot)
+        return score_own_groups(split, predictor, key, vector, label, by, keep, rows_per_slice if is_hot else None)
+
+    hot = hot_keys(rows, by, rows_per_slice)
+    if hot is None:
+        return scored(rows, False)
+    ordinary, large = (join_null_safe(rows, hot, by, how) for how in ("left_anti", "left_semi"))
+    return scored(ordinary, False).unionByName(scored(large, True))
+
+
 def predict_per_group(rows: DataFrame, layout: Layout, group: str, predictor: Predictor) -> DataFrame:
     """Split every group, draw its context, and predict each row from the context of its own group.
 
@@ -37,9 +66,9 @@ def predict_per_group(rows: DataFrame, layout: Layout, group: str, predictor: Pr
     predictor's columns. Rows without a group have no context.
     """
     narrow = rows.select(layout.key, group, *layout.features, layout.target)
-    split = sampling.split_groups(narrow, layout.key, [group], layout.can_teach() & F.isnotnull(group))
     vector, keep = feature_vector(layout.features), [layout.key, group, "used_as", "n_context"]
-    return score_own_groups(split, predictor, layout.key, vector, layout.target, [group], keep)
+    eligible = layout.can_teach() & F.isnotnull(group)
+    return split_and_score_groups(narrow, predictor, layout.key, vector, layout.target, [group], keep, eligible)
 
 
 def predict_with_each_setting(usable: DataFrame, layout: Layout, grid: Sequence[tuple[int, int]]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tablecontext.functions.sql_text import identifier
 from tablecontext.operators.execution import shuffle_partitions
+from tablecontext.sources.local import from_values
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 20_000
@@ -34,27 +35,31 @@ def slice_of(rows: DataFrame, n_slices: Column) -> Column:
     return F.when(n_slices > 1, F.pmod(F.xxhash64(*plain), n_slices)).otherwise(0).cast("int")
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame | None:
+    """The keys with more rows than a slice holds, with their ``_size``, counted once; None if there are none.
+
+    Only as many keys as there are shuffle partitions can exceed an even partition's share, so the list is cut
+    to that length and can be broadcast.
+    """
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_size")).where(F.col("_size") > rows_per_slice)
+    largest = sizes.orderBy(F.desc("_size"), *on).limit(shuffle_partitions(rows.sparkSession)).collect()
+    return F.broadcast(from_values(rows.sparkSession, largest, sizes.schema)) if largest else None
+
+
 def slice_hot_keys(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``SLICE`` to both sides, so that shuffling by key and slice spreads the largest keys.
 
-    The rows of a large key are dealt out over its slices, and its partners are repeated in each. Only
-    as many keys as there are shuffle partitions can exceed an even partition's share, so the broadcast
-    list of large keys is cut to that length.
+    The rows of a large key are dealt out over its slices, and its partners are repeated in each.
     """
-    hot = (
-        rows.groupBy(*on)
-        .agg(F.count("*").alias("_size"))
-        .where(F.col("_size") > rows_per_slice)
-        .orderBy(F.desc("_size"), *on)
-        .limit(shuffle_partitions(rows.sparkSession))
-        .select(*on, slice_count(rows, F.col("_size"), rows_per_slice).alias("_n_slices"))
-    )
-    n_slices = F.coalesce("_n_slices", F.lit(1))
+    hot = hot_keys(rows, on, rows_per_slice)
+    if hot is None:
+        return rows.withColumn(SLICE, F.lit(0)), partners.withColumn(SLICE, F.lit(0))
+    n_slices = slice_count(rows, F.coalesce("_size", F.lit(1)), rows_per_slice)
 
     def sliced(side: DataFrame, slices: Column) -> DataFrame:
-        return join_null_safe(side, F.broadcast(hot), on, "left").withColumn(SLICE, slices).drop("_n_slices")
+        return join_null_safe(side, hot, on, "left").withColumn(SLICE, slices).drop("_size")
 
     every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
     return sliced(rows, slice_of(rows, n_slices)), sliced(partners, every_slice)

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.operators.execution import shuffle_partitions
+from tablecontext.operators.buckets import bucket_edges, bucketize
+from tablecontext.operators.execution import shuffle_for_heavy_work, shuffle_partitions
 from tablecontext.operators.joins import slice_of
+from tablecontext.sources.local import from_values
 
 
 def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -43,6 +45,21 @@ def band_count(rows: DataFrame) -> int:
     return 4 * shuffle_partitions(rows.sparkSession)
 
 
+def number_whole_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], counted: Column | None = None
+) -> DataFrame:
+    """``number_rows`` for groups that each fit a task. It takes one shuffle, which leaves each in one partition."""
+    rows = shuffle_for_heavy_work(rows.withColumn("_counted", F.lit(True) if counted is None else counted), by)
+    in_order = Window.partitionBy(*by).orderBy(F.desc("_counted"), *order)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {
+        "position": F.when(F.col("_counted"), F.row_number().over(in_order).cast("long") - 1),
+        "n_counted": F.count_if("_counted").over(group),
+        "group_size": F.count("*").over(group),
+    }
+    return rows.withColumns(numbers).drop("_counted")
+
+
 def number_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], band: str, counted: Column | None = None
 ) -> DataFrame:
@@ -69,3 +86,22 @@ def number_rows(
     position = F.when(F.col("_counted"), F.col("_start") + within - 1)
     numbered = rows.withColumns(band_key).join(starts, list(band_key)).withColumn("position", position)
     return numbered.drop("_counted", "_start", band, *band_key)
+
+
+def exact_quantiles(rows: DataFrame, column: str, n_parts: int) -> list[float]:
+    """The distinct values that cut a finite column into ``n_parts`` equal parts, whatever the order of the rows.
+
+    A sketch only chooses the bands within which the values' exact ranks are then counted.
+    """
+    n_bands = band_count(rows)
+    cuts = rows.approxQuantile(column, [band / n_bands for band in range(1, n_bands)], 0.25 / n_bands)
+    values = rows.groupBy(F.col(column).cast("double").alias("value")).agg(F.count("*").alias("n"))
+    values = bucketize(values.withColumn("band", F.col("value")), {"band": bucket_edges(cuts)})
+    starts, total = [], 0
+    for band, size in sorted(values.groupBy("band").sum("n").collect()):
+        starts.append((band, total))
+        total += size
+    values = values.join(from_values(rows.sparkSession, starts, "band int, start long"), "band")
+    ranked = values.withColumn("rank", F.col("start") + F.sum("n").over(Window.partitionBy("band").orderBy("value")))
+    at_cuts = ranked.where(f"rank * {n_parts} div {total + 1} > (rank - n) * {n_parts} div {total + 1}")
+    return sorted(value for (value,) in at_cuts.select("value").collect())

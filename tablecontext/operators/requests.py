@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions import payloads
@@ -63,15 +63,19 @@ def pair_records_with_forecasts(calls: DataFrame, signature: Signature) -> DataF
     return parsed.select(*others, pairs).select(*others, "pos", "pair.record.*", forecast)
 
 
+def record_vectors(signature: Signature, features: Sequence[str]) -> Column:
+    """The records of ``request_body`` as feature vectors; null if it is unreadable."""
+    records = payloads.parse_request("request_body", signature)
+    return F.transform(records, lambda record: F.array(*[record[name] for name in features]))
+
+
 def answer_requests(calls: DataFrame, scorer: Scorer, signature: Signature) -> DataFrame:
     """Add ``n_records`` and ``predictions``, one per record in order; both null for an unreadable request.
 
     A request stays one row throughout, so nothing has to be regrouped or sorted.
     """
-    records = payloads.parse_request("request_body", signature)
-    vectors = F.transform(records, lambda record: F.array(*[record[name] for name in scorer.features]))
-    answered = calls.withColumn("_vectors", vectors).withColumns(
-        {"n_records": F.array_size("_vectors"), "predictions": scorer.list_udf(F.col("_vectors"))}
+    answered = calls.withColumn("_vectors", record_vectors(signature, scorer.features)).withColumns(
+        {"n_records": F.array_size("_vectors"), "predictions": scorer.list_udf(F.struct("_vectors"))}
     )
     is_whole = F.array_size("predictions").eqNullSafe(F.col("n_records"))
     checked = F.when(is_whole, F.col("predictions")).otherwise(F.raise_error("a response lacks predictions"))

@@ -11,10 +11,11 @@ from decimal import Decimal
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.operators.ranking import band_count, number_rows, top_per_group
+from tablecontext.operators.joins import join_null_safe
+from tablecontext.operators.ranking import band_count, number_rows, number_whole_groups, top_per_group
 from tablecontext.sources.local import from_values
 
 # Defaults of an evaluation: seed, held-out share, examples per context and examples per ensemble member.
@@ -141,15 +142,19 @@ def split_groups(
     share: float = TEST_SHARE,
     context_size: int = CONTEXT_SIZE,
     seed: int = SEED,
+    in_bands: bool = True,
 ) -> DataFrame:
     """In every group, hold out an exact share of the eligible rows and draw a context from the others.
 
     Adds ``used_as`` ('test', 'context' or 'train'; null if not eligible), the group's ``n_context``
-    and its ``group_size``.
+    and its ``group_size``. ``in_bands`` spreads each group over many tasks, which pays only for large ones.
     """
     order = draw(key, seed)
-    banded = rows.withColumn("_band", F.shiftright(order, 64 - (band_count(rows) - 1).bit_length()))
-    numbered = number_rows(banded, by, [order, key], "_band", eligible)
+    if in_bands:
+        banded = rows.withColumn("_band", F.shiftright(order, 64 - (band_count(rows) - 1).bit_length()))
+        numbered = number_rows(banded, by, [order, key], "_band", eligible)
+    else:
+        numbered = number_whole_groups(rows, by, [order, key], eligible)
     position, n_eligible = F.col("position"), F.col("n_counted")
     n_test = F.ceil(n_eligible * F.lit(_exact_share(share))).cast("long")
     n_context = F.least(n_eligible - n_test, F.lit(context_size))
@@ -171,8 +176,8 @@ def assign_members(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``members``: the estimators that see a context row, each drawing its own random subset."""
-    offered = contexts.withColumn("_member", F.explode(F.sequence(F.lit(0), n_estimators - 1)))
-    own_order = Window.partitionBy(*by, "_member").orderBy(F.xxhash64(F.lit(seed), "_member", key), key)
-    seen_by = F.when(F.row_number().over(own_order) <= rows_per_estimator, F.col("_member"))
-    members = F.sort_array(F.collect_list("_member")).alias("members")
-    return offered.withColumn("_member", seen_by).groupBy(*contexts.columns).agg(members)
+    offered = contexts.select(*by, key, F.explode(F.sequence(F.lit(0), n_estimators - 1)).alias("_member"))
+    seen = top_per_group(offered, [*by, "_member"], [F.xxhash64(F.lit(seed), "_member", key), key], rows_per_estimator)
+    members = seen.groupBy(*by, key).agg(F.sort_array(F.collect_list("_member")).alias("members"))
+    with_members = join_null_safe(contexts, members, [*by, key], "left")
+    return with_members.withColumn("members", F.coalesce("members", F.array()))

@@ -1,17 +1,21 @@
 """Scoring rows against contexts.
 
 Contexts are given as a frame of examples, as made by ``as_examples``. If all of them together are
-small they are broadcast, and scoring is a narrow map that also works on streams. Otherwise rows and
-examples are shuffled together by their key, with large groups cut into slices. Both ways run the same
+small they are broadcast, and scoring is a narrow map. Otherwise rows and examples are shuffled together
+by their key, with large groups cut into slices. Where no shuffle is possible, in a stream or a SQL
+function, tasks read the contexts that they need from the shared folder. All three ways run the same
 predictor and give the same results.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +27,7 @@ from tablecontext.predictors.base import Context, Predictor
 from tablecontext.predictors.batches import HeldContexts, StreamedContexts, groups
 from tablecontext.signature import require_columns
 from tablecontext.sources.local import fetch_within, from_values
+from tablecontext.sources.store import scratch_folder
 
 # The most feature values that are broadcast: 16 MB, or half a million examples of four features.
 MAX_BROADCAST_VALUES = 2_000_000
@@ -85,6 +90,12 @@ class Scorer:
             for key, positions in groups(keys, ordered.num_rows)
         }
 
+    def count_members(self) -> int:
+        """How many different ensemble members the examples name."""
+        if self._fetched is None:
+            return self.examples.select(F.explode("members")).distinct().count()
+        return pc.count_distinct(pc.list_flatten(self._fetched["members"])).as_py()
+
     def score(self, rows: DataFrame, alias: str | None = None) -> DataFrame:
         """Append the predictor's columns, the first of them under ``alias`` if that is given.
 
@@ -93,7 +104,7 @@ class Scorer:
         require_columns(rows.schema, self.features)
         vector, outputs = feature_vector(self.features), self.outputs.names
         names = [alias or outputs[0], *outputs[1:]]
-        if self.is_broadcast:
+        if self.is_broadcast or rows.isStreaming:
             answer = self.udf(F.struct(vector, *self.by))
             return rows.withColumns({name: answer[output] for name, output in zip(names, outputs)})
         keep, by, examples = [name for name in rows.columns if name not in names], self.by, self.examples
@@ -106,13 +117,17 @@ class Scorer:
 
         A row crosses to Python once and is repeated only afterwards, inside the same task.
         """
-        held, keys, first = self._held, list(self.contexts), self.outputs[0]
+        if self.is_broadcast:
+            sizes = {key: len(context) for key, context in self.contexts.items()}
+        else:
+            sizes = {row[:-1]: row[-1] for row in self.examples.groupBy(*self.by).count().collect()}
+        held, keys, first = self._held, list(sizes), self.outputs[0]
 
         def score_each(vectors: pa.Array) -> pa.Array:
             return held.answer_with_each(vectors, keys)
 
         described = self.examples.select(F.lit(0).alias("_context"), *self.by).schema.add("n_context", "long")
-        details = [(index, *key, len(self.contexts[key])) for index, key in enumerate(keys)]
+        details = [(index, *key, sizes[key]) for index, key in enumerate(keys)]
         results = F.arrow_udf(score_each, ArrayType(first.dataType))(feature_vector(self.features))
         repeated = rows.select("*", F.posexplode(results).alias("_context", first.name))
         return repeated.join(from_values(rows.sparkSession, details, described), "_context").drop("_context")
@@ -129,12 +144,16 @@ class Scorer:
 
     @cached_property
     def list_udf(self) -> Callable[[Column], Column]:
-        """From an array of feature vectors to an array of the predictor's first column, for one context."""
+        """From struct(array of feature vectors, key...) to an array of the predictor's first column."""
         held = self._held
 
-        def score_lists(lists: pa.Array) -> pa.Array:
-            offsets, results = lists.offsets.to_numpy(), held.answer(lists.flatten())[0]
-            return pa.ListArray.from_arrays(offsets - offsets[0], results, mask=lists.is_null())
+        def score_lists(batch: pa.Array) -> pa.Array:
+            lists, *keys = batch.flatten()
+            lengths = lists.value_lengths().fill_null(0).to_numpy()
+            owners = np.arange(len(lists)).repeat(lengths)
+            results = held.answer(lists.flatten(), *[key.take(owners) for key in keys])[0]
+            offsets = np.append(0, lengths).cumsum(dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, results, mask=lists.is_null())
 
         return F.arrow_udf(score_lists, ArrayType(self.outputs[0].dataType))
 
@@ -147,10 +166,29 @@ class Scorer:
 
     @cached_property
     def _held(self) -> HeldContexts:
+        load = self._broadcast() if self.is_broadcast else self._share()
+        return HeldContexts(load, self.predictor, to_arrow_schema(self.outputs), self._max_examples)
+
+    def _broadcast(self) -> Callable[[tuple], Context | None]:
         # A broadcast is pickled by class name, so it carries plain arrays rather than this package's types.
         plain = {key: vars(context) for key, context in self.contexts.items()}
         shared = self.examples.sparkSession.sparkContext.broadcast(plain)
-        return HeldContexts(shared, self.predictor, to_arrow_schema(self.outputs))
+        return lambda key: Context(**shared.value[key]) if key in shared.value else None
+
+    def _share(self) -> Callable[[tuple], Context | None]:
+        """Write the examples to the shared folder, in key order so that a reader can skip the other contexts."""
+        path, by = scratch_folder(self.examples.sparkSession), self.by
+        self.examples.orderBy(*by, "example_id").write.parquet(path)
+
+        def load(key: tuple) -> Context | None:
+            wanted = pc.scalar(True)
+            for name, value in zip(by, key):
+                wanted &= pc.field(name).is_null() if value is None else pc.field(name) == value
+            rows = pq.read_table(re.sub("^s3a:", "s3:", path), filters=wanted).sort_by("example_id")
+            columns = {name: rows[name].combine_chunks() for name in rows.column_names}
+            return Context.from_arrow(columns) if rows.num_rows else None
+
+        return load
 
 
 def score_groups(
@@ -173,7 +211,8 @@ def score_groups(
         by,
         rows_per_slice,
     )
-    return _score_slices(rows.unionByName(examples, allowMissingColumns=True), predictor, by, keep)
+    stacked = rows.unionByName(examples, allowMissingColumns=True)
+    return _score_slices(shuffle_for_heavy_work(stacked, [*by, SLICE]), predictor, by, keep)
 
 
 def score_own_groups(
@@ -184,13 +223,15 @@ def score_own_groups(
     label: str,
     by: Sequence[str],
     keep: Sequence[str],
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows_per_slice: int | None = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Score the output of ``split_groups``: every row against the context rows of its own group.
 
-    The input is read once, and its ``group_size`` column saves counting the groups again.
+    The input is read once, and its ``group_size`` column saves counting the groups again. Without
+    ``rows_per_slice``, each group must lie whole in one partition, and is scored there without a shuffle.
     """
-    rows = rows.withColumn("_n_slices", slice_count(rows, F.col("group_size"), rows_per_slice))
+    n_slices = slice_count(rows, F.col("group_size"), rows_per_slice) if rows_per_slice else F.lit(1)
+    rows = rows.withColumn("_n_slices", n_slices)
     # Copy -1 is the row to score. A context row has one more copy, as an example, for each slice.
     last_copy = F.when(F.col("used_as") == "context", F.col("_n_slices") - 1).otherwise(-1)
     is_example = F.col("_copy") >= 0
@@ -202,11 +243,13 @@ def score_own_groups(
         F.when(is_example, example).alias(_EXAMPLE),
         F.when(is_example, F.col("_copy")).otherwise(own_slice).alias(SLICE),
     )
+    if rows_per_slice:
+        stacked = shuffle_for_heavy_work(stacked, [*by, SLICE])
     return _score_slices(stacked, predictor, by, keep)
 
 
 def _score_slices(stacked: DataFrame, predictor: Predictor, by: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Stream through sorted slices, so that a task holds one context and one batch at a time."""
+    """Stream through each partition's slices, so that a task holds one context and one batch at a time."""
     slice_key, keep = [*by, SLICE], list(keep)
     returns = StructType.fromDDL(predictor.returns)
     outputs = to_arrow_schema(returns)
@@ -220,7 +263,7 @@ def _score_slices(stacked: DataFrame, predictor: Predictor, by: Sequence[str], k
 
     kept = [StructField(name, stacked.schema[name].dataType) for name in keep]
     examples_first = F.col(f"{_EXAMPLE}.example_id").asc_nulls_last()
-    ordered = shuffle_for_heavy_work(stacked, slice_key).sortWithinPartitions(*slice_key, examples_first)
+    ordered = stacked.sortWithinPartitions(*slice_key, examples_first)
     return ordered.mapInArrow(score_partition, StructType(kept + returns.fields))
 
 

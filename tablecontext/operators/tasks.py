@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import MAX_FEATURES, finite_or_null, is_feature_vector, is_finite
 from tablecontext.operators.evaluation import approximate_quantiles
+from tablecontext.operators.holdout import split_and_score_groups
 from tablecontext.operators.ranking import top_per_group
-from tablecontext.operators.sampling import CONTEXT_SIZE, split_groups
-from tablecontext.operators.scoring import score_groups, score_own_groups
+from tablecontext.operators.sampling import CONTEXT_SIZE
+from tablecontext.operators.scoring import score_groups
 from tablecontext.predictors.base import Predictor
 from tablecontext.predictors.kernel import KernelRegressor, WithContextSize
 
@@ -86,9 +87,8 @@ def predict_unlabelled(
 
 def benchmark(rows: DataFrame, label: str, is_labelled: Column, predictor: Predictor) -> DataFrame:
     """Split every task, draw its context, and predict all its usable rows from that context."""
-    split = split_groups(usable_rows(rows, is_labelled), "row_id", GROUP)
-    keep = ["row_id", "task_id", "used_as", "n_context", label]
-    return score_own_groups(split, predictor, "row_id", F.col("features"), label, GROUP, keep)
+    usable, keep = usable_rows(rows, is_labelled), ["row_id", "task_id", "used_as", "n_context", label]
+    return split_and_score_groups(usable, predictor, "row_id", F.col("features"), label, GROUP, keep)
 
 
 def oversized_tasks(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecontext.functions.calendar import epoch_microseconds, hour_start, hours_between, month_start
+from tablecontext.functions.calendar import (
+    epoch_microseconds,
+    hour_start,
+    hours_between,
+    microseconds_between,
+    minute_start,
+    month_start,
+)
 from tablecontext.operators.evaluation import approximate_quantiles
 from tablecontext.operators.requests import distinct_calls, with_record_count
+from tablecontext.sources.local import MAX_PINNED_ROWS, pin
 
 SUCCESS = 200
 
@@ -84,30 +92,70 @@ def warm_periods(
 
 
 def monthly_costs(log: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """For each endpoint and month in which it was up: its cost if it scales to zero, and if it stays warm.
+    """For every endpoint, idle or not, and every month of the log: its cost if it scales to zero or stays warm.
 
-    ``n_starts`` is the other side of that choice: how often a caller would have waited for a cold start.
+    Only the whole days from the log's first call to its last are priced. ``n_starts`` is the other side of the
+    choice: how often a caller would have waited for a cold start.
     """
-    months = F.sequence(month_start("started_at"), month_start("ended_at"), F.expr("INTERVAL 1 MONTH"))
+    day = F.to_date("requested_at")
+    first, end = (F.lit(bound).cast("timestamp_ntz") for bound in log.agg(F.min(day), F.max(day) + 1).first())
     since = F.greatest("started_at", F.col("month_start").cast("timestamp_ntz"))
-    until = F.least("ended_at", F.add_months("month_start", 1).cast("timestamp_ntz"))
-    monthly = (
-        warm_periods(log)
-        .withColumn("month_start", F.explode(months))
-        .where(since < until)
-        .groupBy("endpoint_name", "month_start")
-        .agg(
-            F.count_if(F.col("started_at") == since).alias("n_starts"),
-            F.sum(hours_between(since, until)).alias("warm_hours"),
-        )
-    )
+    until = F.least("ended_at", F.add_months("month_start", 1).cast("timestamp_ntz"), end)
+
+    def by_month(periods: DataFrame) -> DataFrame:
+        months = F.sequence(month_start("started_at"), month_start("ended_at"), F.expr("INTERVAL 1 MONTH"))
+        cut = periods.withColumn("month_start", F.explode(months)).where(since < until)
+        return cut.withColumn("hours", hours_between(since, until))
+
+    month = ["endpoint_name", "month_start"]
+    warm = by_month(warm_periods(log)).groupBy(*month)
+    warm = warm.agg(F.count_if(F.col("started_at") == since).alias("n_starts"), F.sum("hours").alias("warm_hours"))
+    covered = by_month(endpoints.withColumns({"started_at": first, "ended_at": end}))
     sizes = F.create_map(*[F.lit(value) for pair in RELATIVE_SIZES.items() for value in pair])
     price = F.try_element_at(sizes, "workload_size") * SMALL_REPLICA_PRICE
-    return monthly.join(endpoints.select("endpoint_name", "workload_size"), "endpoint_name").withColumns(
-        {
-            "scale_to_zero_cost": F.col("warm_hours") * price,
-            "always_warm_cost": F.dayofmonth(F.last_day("month_start")) * 24 * price,
-        }
+    both = covered.join(warm, month, "left").fillna(0, ["n_starts", "warm_hours"])
+    return both.select(
+        *month,
+        "n_starts",
+        "warm_hours",
+        "workload_size",
+        (F.col("warm_hours") * price).alias("scale_to_zero_cost"),
+        (F.col("hours") * price).alias("always_warm_cost"),
+    )
+
+
+def peak_load(log: DataFrame) -> DataFrame:
+    """For each endpoint and day: its requests in flight, the most at once, when that first was, and the busy time.
+
+    Requests are cut where a minute ends, so each minute of each endpoint is swept on its own and no task sees
+    a busy endpoint's whole day.
+    """
+    timed = distinct_calls(log.where("latency_ms > 0"), "endpoint_name", "requested_at", "latency_ms")
+    ended_at = F.col("requested_at") + F.col("latency_ms") * F.lit(timedelta(milliseconds=1))
+    n_minutes = F.ceil(microseconds_between(minute_start("requested_at"), ended_at) / 60_000_000)
+    one_minute = F.lit(timedelta(minutes=1))
+    pieces = timed.withColumn("nth", F.explode(F.sequence(F.lit(0), n_minutes - 1)))
+    pieces = pieces.withColumn("minute", minute_start("requested_at") + F.col("nth") * one_minute)
+    opens_day = (F.col("nth") == 0) | ((F.hour("minute") == 0) & (F.minute("minute") == 0))
+
+    def event(moment: Column, change: int, is_counted: Column) -> Column:
+        return F.struct(moment.alias("moment"), F.lit(change).alias("change"), is_counted.alias("is_counted"))
+
+    begin = event(F.greatest("requested_at", "minute"), 1, opens_day)
+    end = event(F.least(ended_at, F.col("minute") + one_minute), -1, F.lit(False))
+    moments = (
+        pieces.select("endpoint_name", "minute", F.inline(F.array(begin, end)))
+        .groupBy("endpoint_name", "minute", "moment")
+        .agg(F.sum("change").alias("change"), F.count_if("is_counted").alias("n_requests"))
+    )
+    in_time = Window.partitionBy("endpoint_name", "minute").orderBy("moment")
+    swept = moments.withColumns({"in_flight": F.sum("change").over(in_time), "next": F.lead("moment").over(in_time)})
+    busy = F.when(F.col("in_flight") > 0, microseconds_between("moment", "next"))
+    return swept.groupBy("endpoint_name", F.to_date("minute").alias("load_day")).agg(
+        F.sum("n_requests").alias("n_requests"),
+        F.max("in_flight").alias("peak_in_flight"),
+        F.min_by("moment", F.struct(-F.col("in_flight"), "moment")).alias("peak_at"),
+        (F.sum(busy) / 1e6).alias("busy_seconds"),
     )
 
 
@@ -134,7 +182,7 @@ def latency_profile(log: DataFrame, settings: DataFrame) -> DataFrame:
     # Calls without records are dropped by their count: a filter on n_records would parse each body twice.
     return (
         distinct_calls(timed, "endpoint_name", "model_version", "latency_ms", "n_records")
-        .join(settings, ["endpoint_name", "model_version"])
+        .join(pin(settings, MAX_PINNED_ROWS), ["endpoint_name", "model_version"])
         .groupBy("n_context", "n_estimators", batch_size.alias("batch_size"))
         .agg(F.count_if(n_records > 0).alias("n"), *quantiles)
         .where(F.col("n") > 0)

@@ -1,16 +1,14 @@
 """Tuned gradient-boosted trees, the trained baseline that prediction from a context is measured against.
 
-Trees only ever split between bins of a feature, and under squared loss the rows that share all their
-bins act as one row with their count as its weight. So the table is summed up by bins once, and the many
-passes of boosting and tuning run over those sums instead of over the table.
+MLlib would take its split points from a sample that varies with the order of the rows. Here they are exact
+quantiles of all training rows. Rows that no split can separate act, under squared loss, as one row with their
+count as its weight, so they are summed up once before the many passes of boosting.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from statistics import NormalDist
 
-import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -18,20 +16,20 @@ from pyspark.sql import functions as F
 
 from tablecontext.operators.buckets import bucket_edges, bucketize
 from tablecontext.operators.execution import together
-from tablecontext.operators.sampling import SEED, draw, draw_fraction
+from tablecontext.operators.ranking import exact_quantiles
+from tablecontext.operators.sampling import SEED, draw_fraction
 from tablecontext.signature import Layout
 from tablecontext.sources.store import materialize
 
+# Each setting adds trees until the validation error stops falling, up to ``maxIter``.
 TREE_SETTINGS = (
-    {"maxDepth": 3, "maxIter": 8, "stepSize": 0.35},
-    {"maxDepth": 4, "maxIter": 6, "stepSize": 0.3},
-    {"maxDepth": 6, "maxIter": 4, "stepSize": 0.25},
+    {"maxDepth": 3, "maxIter": 80, "stepSize": 0.15},
+    {"maxDepth": 4, "maxIter": 60, "stepSize": 0.1},
+    {"maxDepth": 5, "maxIter": 50, "stepSize": 0.1},
 )
 VALIDATION_SHARE = 0.2
+N_BINS = 128
 
-# Bins end at these quantiles, which crowd towards the tails, where equal shares would make them too wide.
-_BIN_QUANTILES = [NormalDist().cdf(score) for score in np.linspace(-2.75, 2.75, 23)]
-_ROWS_FOR_EDGES = 10_000
 _VECTOR = "_bins"
 
 
@@ -50,32 +48,31 @@ class BoostedTrees:
 
 
 def tune_boosted_trees(
-    training: DataFrame, layout: Layout, candidates: Sequence[Mapping[str, float]] = TREE_SETTINGS, seed: int = SEED
+    training: DataFrame,
+    layout: Layout,
+    candidates: Sequence[Mapping[str, float]] = TREE_SETTINGS,
+    n_bins: int = N_BINS,
+    seed: int = SEED,
 ) -> BoostedTrees:
-    """Choose among settings on about a fifth of the training rows, then fit the best on all of them."""
-    edges = _bin_edges(training, layout, seed)
+    """Choose the setting and the number of trees on about a fifth of the training rows, then fit on all of them."""
+    spark = training.sparkSession
+    cuts = together(spark, *[partial(exact_quantiles, training, name, n_bins) for name in layout.features])
+    edges = dict(zip(layout.features, map(bucket_edges, cuts)))
     binned, bins = _with_bins(training, edges)
     validates = (draw_fraction(layout.key, seed + 1) < VALIDATION_SHARE).alias("validates")
     sums = binned.groupBy(*bins, validates).agg(F.count("*").alias("weight"), F.avg(layout.target).alias("label"))
     cells = _assembled(materialize(sums.sortWithinPartitions(*bins, "validates")), bins)
+    # With room for this many bins, MLlib looks at a million cells for the bin numbers and keeps each as a split.
+    shared = {"featuresCol": _VECTOR, "weightCol": "weight", "maxBins": max(n_bins + 2, 1000), "seed": seed}
 
-    def fit(rows: DataFrame, settings: Mapping[str, float]) -> GBTRegressionModel:
-        shared = {"featuresCol": _VECTOR, "weightCol": "weight", "minWeightFractionPerNode": 0.001, "seed": seed}
-        return GBTRegressor(**shared, **settings).fit(rows)
+    def tuned(settings: Mapping[str, float]) -> tuple[float, dict[str, float]]:
+        model = GBTRegressor(**shared, **settings, validationIndicatorCol="validates", validationTol=0.0).fit(cells)
+        scored = model.transform(cells.where("validates"))
+        error = scored.agg(F.sum(F.col("weight") * (F.col("label") - F.col("prediction")) ** 2)).first()[0]
+        return error or 0.0, {**settings, "maxIter": model.getNumTrees}
 
-    def validation_error(settings: Mapping[str, float]) -> float:
-        scored = fit(cells.where("NOT validates"), settings).transform(cells.where("validates"))
-        return scored.agg(F.sum(F.col("weight") * (F.col("label") - F.col("prediction")) ** 2)).first()[0] or 0.0
-
-    errors = together(training.sparkSession, *[partial(validation_error, settings) for settings in candidates])
-    best = candidates[errors.index(min(errors))]
-    return BoostedTrees(fit(cells, best), best, edges)
-
-
-def _bin_edges(training: DataFrame, layout: Layout, seed: int) -> dict[str, list[float]]:
-    """Edges at the quantiles of a seeded draw; those of a quantile sketch would vary with the row order."""
-    drawn = training.orderBy(draw(layout.key, seed)).select(*layout.features).limit(_ROWS_FOR_EDGES).toArrow()
-    return {name: bucket_edges(np.quantile(drawn[name], _BIN_QUANTILES, method="higher")) for name in layout.features}
+    _, best = min(together(spark, *[partial(tuned, settings) for settings in candidates]), key=lambda tried: tried[0])
+    return BoostedTrees(GBTRegressor(**shared, **best).fit(cells), best, edges)
 
 
 def _with_bins(rows: DataFrame, edges: Mapping[str, list[float]]) -> tuple[DataFrame, list[str]]:

@@ -1,6 +1,7 @@
 """Complete jobs on the tables of a house-value service.
 
-A job takes a session and the folder that holds the input tables, and returns a DataFrame. One that keeps
-results also takes the path of a ``store``; without it, it works in a new folder under
+A job takes a session and the folder that holds the input tables, and returns a DataFrame. Most also take the
+path of a ``store``. They keep their results there, and prefer its versions, deployments and merged labels to the
+input tables, so each job picks up what earlier ones left. Without a store, results go to a new folder under
 ``spark.checkpoint.dir``. Beside most modules a ``*_sql`` module states the same results as DuckDB SQL.
 """

@@ -1,17 +1,28 @@
 """Jobs that put models into the hands of analysts and chat agents, as SQL functions."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.functions.payloads import decode_forecast
-from tablecontext.functions.questions import mentioned_value
+from tablecontext.functions.questions import mentioned_values
 from tablecontext.lifecycle import agent
 from tablecontext.lifecycle.sql_functions import SqlFunction, publish, publish_latest_versions
 from tablecontext.lifecycle.validation import confirm_description, confirm_literal_calls
+from tablecontext.lifecycle.what_if import forecast_with_evidence
 from tablecontext.operators.execution import spread
-from tablecontext.plans.housing import DWELLING_TYPE, FEATURES, HOUSE_VALUE, QUESTION_CUES, SIGNATURE, read_registry
+from tablecontext.plans.housing import (
+    BLOCKS,
+    DWELLING_TYPE,
+    FEATURES,
+    HOUSE_VALUE,
+    QUESTION_CUES,
+    SIGNATURE,
+    read_blocks,
+    read_registry,
+)
 from tablecontext.predictors.neighbours import NearestExamples
 from tablecontext.sources.local import from_values
 from tablecontext.sources.store import Store
@@ -41,37 +52,39 @@ GROUP BY district_id
 logger = logging.getLogger(__name__)
 
 
-def _publish_house_value(spark: SparkSession, tables: str, namespace: str | None = None) -> SqlFunction:
-    registry = read_registry(spark, tables)
+def _publish_house_value(
+    spark: SparkSession, tables: str, store: str | None, namespace: str | None = None
+) -> SqlFunction:
+    registry = read_registry(spark, tables, store)
     return publish(registry, registry.entry(HOUSE_VALUE), SIGNATURE, namespace)
 
 
-def publish_forecast_function(spark: SparkSession, tables: str) -> DataFrame:
+def publish_forecast_function(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Create ``forecast_house_value`` for this session, try it on literals, and run it over the table.
 
     Returns every block group with the function's JSON and the number in it.
     """
-    function = _publish_house_value(spark, tables)
+    function = _publish_house_value(spark, tables, store)
     confirm_literal_calls(function, SAMPLE_ROWS)
     logger.info("published %s: %s", function.name, confirm_description(function))
-    blocks = read_table(spark, tables, "block_groups").select("block_id", *FEATURES)
+    blocks = read_blocks(spark, tables, store).select("block_id", *FEATURES)
     return blocks.withColumn("forecast_json", function.call()).withColumn("forecast", decode_forecast("forecast_json"))
 
 
 def publish_durable_function(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Create the function in pure SQL in the store's namespace, and answer its check cases without Python."""
-    function = _publish_house_value(spark, tables, Store(spark, store).create_namespace())
+    function = _publish_house_value(spark, tables, store, Store(spark, store).create_namespace())
     cases = spread(read_table(spark, tables, "check_cases").where(F.col("model_name") == HOUSE_VALUE), "case_id")
     return cases.select("case_id", decode_forecast(function.call()).alias("forecast"))
 
 
-def sql_function(spark: SparkSession, tables: str) -> DataFrame:
+def sql_function(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Create ``forecast_<model>`` for the latest version of every model.
 
     Returns one row per function and parameter, read back from the catalog as a caller would find it.
     """
     parameters = []
-    for entry, function in publish_latest_versions(read_registry(spark, tables), classifiers=[DWELLING_TYPE]):
+    for entry, function in publish_latest_versions(read_registry(spark, tables, store), classifiers=[DWELLING_TYPE]):
         described = function.describe()
         parameters += [
             (function.name, pos, entry.version, each.key.lower(), each.dtype, each.about, described.return_type)
@@ -82,10 +95,20 @@ def sql_function(spark: SparkSession, tables: str) -> DataFrame:
     return from_values(spark, parameters, schema)
 
 
-def sql_score_table(spark: SparkSession, tables: str) -> DataFrame:
+def sql_score_table(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Run an analyst's plain SQL on the published function: forecasts and undervalued homes by district."""
-    _publish_house_value(spark, tables)
-    return spark.sql(_DISTRICT_REPORT, block_groups=read_table(spark, tables, "block_groups"))
+    _publish_house_value(spark, tables, store)
+    return spark.sql(_DISTRICT_REPORT, block_groups=read_blocks(spark, tables, store))
+
+
+def inline_values(
+    spark: SparkSession, tables: str, cases: Sequence[Sequence[float]] = (), store: str | None = None
+) -> DataFrame:
+    """Forecast what-if cases, each a list of the four features, next to the mean label of similar block groups."""
+    schema = ", ".join(["case_no int", *[f"{name} double" for name in FEATURES]])
+    rows = from_values(spark, [(number, *case) for number, case in enumerate(cases, 1)], schema)
+    function = _publish_house_value(spark, tables, store)
+    return forecast_with_evidence(rows, "case_no", function, read_blocks(spark, tables, store), BLOCKS)
 
 
 def attach_agent_tool(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -93,19 +116,18 @@ def attach_agent_tool(spark: SparkSession, tables: str, store: str | None = None
 
     Returns one row per call. Its ``outcome`` is 'ok', 'unknown_tool' or 'bad_arguments'.
     """
-    function = _publish_house_value(spark, tables)
+    function = _publish_house_value(spark, tables, store)
     agent.attach_tool(function, Store(spark, store))
     return agent.answer_tool_calls(read_table(spark, tables, "tool_calls"), function)
 
 
-def answer_questions_with_agent(spark: SparkSession, tables: str) -> DataFrame:
+def answer_questions_with_agent(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Reply to users' questions: find the features by cue words, call the tool and cite a similar example.
 
-    Returns one row per call. If a question leaves a feature out, its ``answer`` asks for it.
+    Returns one row per call. If a question leaves a feature out or is unclear about it, its ``answer`` asks back.
     """
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     entry = registry.entry(HOUSE_VALUE)
     questions = read_table(spark, tables, "tool_calls").select("call_id", "session_id", "question").distinct()
     function, nearest = publish(registry, entry, SIGNATURE), registry.scorer(entry, NearestExamples(1))
-    features = {name: mentioned_value("question", cue) for name, cue in QUESTION_CUES.items()}
-    return agent.answer_questions(questions, function, features, nearest)
+    return agent.answer_questions(questions, function, mentioned_values("question", QUESTION_CUES), nearest)

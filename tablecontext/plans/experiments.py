@@ -10,10 +10,11 @@ from tablecontext.functions.numeric import is_finite
 from tablecontext.lifecycle.runs import Run, log_runs
 from tablecontext.ml import ContextClassifier, ContextRegressor
 from tablecontext.operators import holdout, sampling, tuning
+from tablecontext.operators.backtest import backtest_swaps
 from tablecontext.operators.evaluation import accuracy, regression_metrics
 from tablecontext.operators.execution import spread
 from tablecontext.operators.trees import tune_boosted_trees
-from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED, read_registry
+from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED, read_blocks, read_registry
 from tablecontext.predictors.base import Context
 from tablecontext.predictors.methods import choose_predictor
 from tablecontext.sources.local import pin
@@ -47,7 +48,7 @@ def holdout_regression(spark: SparkSession, tables: str, store: str | None = Non
 
     Returns each block group with finite features, labelled or not, and what it was ``used_as``.
     """
-    blocks = read_table(spark, tables, "block_groups").where(BLOCKS.can_score())
+    blocks = read_blocks(spark, tables, store).where(BLOCKS.can_score())
     scored, split = holdout.predict_with_holdout(blocks, is_finite(BLOCKS.target), _house_value_regressor())
     quality = regression_metrics(scored.where("used_as = 'test'"), BLOCKS.target).first()
     _report(spark, store, Run("holdout regression", {"rmse": quality.rmse, "r2": quality.r2}, _set_sizes(split)))
@@ -66,19 +67,19 @@ def holdout_classification(spark: SparkSession, tables: str, store: str | None =
         predictionCol="predicted_class",
         method="robust_kernel",
     )
-    blocks = read_table(spark, tables, "block_groups").where(BLOCKS.can_score())
+    blocks = read_blocks(spark, tables, store).where(BLOCKS.can_score())
     scored, split = holdout.predict_with_holdout(blocks, F.isnotnull(BLOCKS.class_label), classifier)
     quality = accuracy(scored.where("used_as = 'test'"), BLOCKS.class_label).first()
     _report(spark, store, Run("holdout classification", {"accuracy": quality.accuracy}, _set_sizes(split)))
     return scored.select("block_id", "used_as", "dwelling", "predicted_class", "probability")
 
 
-def predict_by_task(spark: SparkSession, tables: str, method: str = "process") -> DataFrame:
+def predict_by_task(spark: SparkSession, tables: str, method: str = "process", store: str | None = None) -> DataFrame:
     """Treat each district as a task of its own, since price levels differ: own test set, own context.
 
     Returns every block group. One without a district has no context and no prediction.
     """
-    blocks, used_as = read_table(spark, tables, "block_groups"), F.col("used_as")
+    blocks, used_as = read_blocks(spark, tables, store), F.col("used_as")
     scored = holdout.predict_per_group(blocks, BLOCKS, "district_id", choose_predictor(method))
     return scored.withColumn("used_as", F.when(used_as.isin("test", "context"), used_as).otherwise("other"))
 
@@ -90,7 +91,7 @@ def context_and_ensemble_grid(
 
     Returns one row per setting. Each is logged as a run, and its predictions go to ``grid_predictions``.
     """
-    folder, usable = Store(spark, store), BLOCKS.usable(read_table(spark, tables, "block_groups"))
+    folder, usable = Store(spark, store), BLOCKS.usable(read_blocks(spark, tables, store))
     predictions = holdout.predict_with_each_setting(usable, BLOCKS, grid)
     stored = folder.keyed_table("grid_predictions", holdout.SETTING).upsert(predictions)
     figures = pin(regression_metrics(stored, BLOCKS.target, [*holdout.SETTING, "n_context"]), len(grid))
@@ -109,7 +110,7 @@ def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None =
 
     Returns each usable block group with both predictions, and logs a run for either approach.
     """
-    usable = BLOCKS.usable(read_table(spark, tables, "block_groups"))
+    usable = BLOCKS.usable(read_blocks(spark, tables, store))
     in_context, split = holdout.predict_with_holdout(usable, F.lit(True), _house_value_regressor("context_prediction"))
     trees = tune_boosted_trees(usable.where(~split.is_test()), BLOCKS)
     scored = trees.score(in_context, "tree_prediction")
@@ -122,32 +123,42 @@ def boosted_trees_baseline(spark: SparkSession, tables: str, store: str | None =
     return scored.select("block_id", "used_as", "medhouseval", *approaches)
 
 
-def _holdout_and_context(spark: SparkSession, tables: str, model: str) -> tuple[DataFrame, Context | None]:
+def backtest_context_swaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Find how often to swap the context: replay the feed of labels under daily, weekly and monthly swaps.
+
+    Each update is predicted from the 100 freshest labels received before the last swap. Returns each day's error.
+    """
+    return backtest_swaps(read_table(spark, tables, "block_updates"), BLOCKS)
+
+
+def _holdout_and_context(
+    spark: SparkSession, tables: str, store: str | None, model: str
+) -> tuple[DataFrame, Context | None]:
     """Stored examples predate the labelled table, so all of its usable rows are held out from them."""
-    registry = read_registry(spark, tables)
-    usable = spread(BLOCKS.usable(read_table(spark, tables, "block_groups")), BLOCKS.key)
+    registry = read_registry(spark, tables, store)
+    usable = spread(BLOCKS.usable(read_blocks(spark, tables, store)), BLOCKS.key)
     return usable, registry.context(registry.entry(model))
 
 
-def grow_context_until_flat(spark: SparkSession, tables: str) -> DataFrame:
+def grow_context_until_flat(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Size a context: add 50 of the bagged model's examples per step until a step gains less than 1%.
 
     Returns one row per step taken; the one with the lowest error is ``chosen``.
     """
-    usable, pool = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
+    usable, pool = _holdout_and_context(spark, tables, store, HOUSE_VALUE_BAGGED)
     return tuning.grow_until_flat(usable, BLOCKS, pool)
 
 
-def trim_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+def trim_ensemble(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Pick, one by one, up to four of the bagged model's members whose mean has the lowest error."""
-    usable, context = _holdout_and_context(spark, tables, HOUSE_VALUE_BAGGED)
+    usable, context = _holdout_and_context(spark, tables, store, HOUSE_VALUE_BAGGED)
     return tuning.trim_ensemble(usable, BLOCKS, context)
 
 
-def shrink_context(spark: SparkSession, tables: str) -> DataFrame:
+def shrink_context(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Make the latest house-value context cheaper: drop the least missed examples until 50 remain.
 
     Returns every example, with the step that dropped it and the error without it.
     """
-    usable, context = _holdout_and_context(spark, tables, HOUSE_VALUE)
+    usable, context = _holdout_and_context(spark, tables, store, HOUSE_VALUE)
     return tuning.shrink_context(usable, BLOCKS, context)

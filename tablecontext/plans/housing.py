@@ -1,13 +1,17 @@
 """What the jobs know about the house-value service: its labelled table and its models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.functions.questions import Cue
-from tablecontext.lifecycle.registry import ModelStore, Registry
-from tablecontext.signature import Feature, Layout, Signature
-from tablecontext.sources.store import Store
-from tablecontext.sources.tables import read_table
+from tablecontext.lifecycle.deployment import deployment_table
+from tablecontext.lifecycle.registry import ModelStore, Registry, stored_registry
+from tablecontext.operators.observations import RECENCY
+from tablecontext.signature import Feature, Layout, Signature, require_columns
+from tablecontext.sources.store import KeyedTable, Store
+from tablecontext.sources.tables import read_checked, read_table
 
 SIGNATURE = Signature(
     (
@@ -19,6 +23,7 @@ SIGNATURE = Signature(
 )
 BLOCKS = Layout(key="block_id", signature=SIGNATURE, target="medhouseval", class_label="dwelling")
 FEATURES = BLOCKS.features
+LABELLED_COLUMNS = (*FEATURES, BLOCKS.target)
 
 HOUSE_VALUE = "house_value"
 HOUSE_VALUE_BAGGED = "house_value_bagged"
@@ -28,13 +33,44 @@ DWELLING_TYPE = "dwelling_type"
 # How users name the features, in English and German.
 QUESTION_CUES = {
     "medinc": Cue(("incomes?", "earn(?:s|ings?)?", "einkommen", "medinc"), unit=10_000),
-    "houseage": Cue(("years?", "yrs?", "yo", "aged?", "jahren?", "alter", "houseage")),
+    "houseage": Cue(("years?+(?! ago)", "yrs?+(?! ago)", "yo", "aged?", "jahren?", "alter", "houseage")),
     "averooms": Cue(("rooms?", "räumen?", "zimmern?", "averooms")),
     "aveoccup": Cue(("people", "persons?", "occupants?", "residents?", "bewohnern?", "personen", "aveoccup")),
 }
 
 
-def read_registry(spark: SparkSession, tables: str) -> Registry:
+def block_layout(features: Sequence[str], target: str) -> Layout:
+    """Any columns of the labelled table as features and target. The usual four keep their descriptions."""
+    described = {feature.column: feature for feature in SIGNATURE}
+    return Layout(BLOCKS.key, Signature(tuple(described.get(name, Feature(name)) for name in features)), target)
+
+
+def merged_blocks(store: Store) -> KeyedTable:
+    return store.keyed_table("block_groups", [BLOCKS.key])
+
+
+def read_blocks(spark: SparkSession, tables: str, store: str | None = None, required: Sequence[str] = ()) -> DataFrame:
+    """The labelled table, with the updates that the store has merged; an error without a ``required`` number."""
+    if store and (merged := merged_blocks(Store(spark, store))).exists():
+        blocks = merged.read().drop(*RECENCY, "action")
+        require_columns(blocks.schema, required)
+        return blocks
+    if required:
+        return read_checked(spark, tables, "block_groups", required)
+    return read_table(spark, tables, "block_groups")
+
+
+def read_endpoints(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """The store's deployments or, before it has any, the endpoints among the input tables."""
+    if store and (deployments := deployment_table(Store(spark, store))).exists():
+        return deployments.read()
+    return read_table(spark, tables, "endpoints")
+
+
+def read_registry(spark: SparkSession, tables: str, store: str | None = None) -> Registry:
+    """The store's registry or, before it has one, that among the input tables."""
+    if store and (stored := stored_registry(Store(spark, store), BLOCKS)):
+        return stored
     return Registry(read_table(spark, tables, "model_versions"), read_table(spark, tables, "model_contexts"), BLOCKS)
 
 

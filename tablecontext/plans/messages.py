@@ -39,11 +39,12 @@ def batch_rows_into_requests(spark: SparkSession, tables: str) -> DataFrame:
     return requests.batch_into_requests(read_table(spark, tables, "check_cases"), "case_id", ["model_name"], SIGNATURE)
 
 
-def score_requests(spark: SparkSession, tables: str) -> DataFrame:
+def score_requests(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Answer every logged request with the latest house-value version.
 
     Returns one row per request, with a prediction for each record in order; null for an unreadable one.
     """
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE))
-    return requests.answer_requests(_bodies(spark, tables, "request_body"), scorer, SIGNATURE)
+    log = spread(read_table(spark, tables, "serving_log"), "request_id")
+    return requests.distinct_calls(requests.answer_requests(log, scorer, SIGNATURE), "n_records", "predictions")

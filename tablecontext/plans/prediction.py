@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import is_finite
 from tablecontext.lifecycle.custom_models import PackagedModel
-from tablecontext.lifecycle.pretraining import stored_network
 from tablecontext.operators.checks import conform, rejected_rows
 from tablecontext.operators.execution import spread, together
 from tablecontext.operators.forecasts import CurrentForecasts
@@ -19,69 +18,71 @@ from tablecontext.plans.housing import (
     HOUSE_VALUE_BAGGED,
     HOUSE_VALUE_LINEAR,
     SIGNATURE,
+    read_blocks,
     read_house_value_forecasts,
     read_registry,
 )
 from tablecontext.predictors.kernel import KernelClassifier, KernelEnsemble
 from tablecontext.predictors.linear import LinearModel
 from tablecontext.predictors.neighbours import NearestExamples
+from tablecontext.predictors.network import FrozenNetwork
 from tablecontext.sources.store import Store
 from tablecontext.sources.tables import read_checked, read_table
 
 
-def predict_regression(spark: SparkSession, tables: str) -> DataFrame:
+def predict_regression(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Estimate every block group's house value with the latest version; null without finite features."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     entry = registry.entry(HOUSE_VALUE)
-    scored = registry.scorer(entry).score(read_table(spark, tables, "block_groups"))
+    scored = registry.scorer(entry).score(read_blocks(spark, tables, store))
     return scored.select("block_id", F.lit(entry.version).alias("model_version"), "prediction")
 
 
-def predict_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+def predict_ensemble(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Estimate house values with the bagged model, whose members each see part of its context.
 
     Returns every block group with the members' mean, and their ``lowest`` and ``highest`` estimate.
     """
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE_BAGGED), KernelEnsemble())
-    n_members = sum(len(context.member_rows()) for context in scorer.contexts.values())
-    scored = scorer.score(spread(read_table(spark, tables, "block_groups"), "block_id"))
+    n_members = scorer.count_members()
+    scored = scorer.score(spread(read_blocks(spark, tables, store), "block_id"))
     return scored.select("block_id", F.lit(n_members).alias("n_members"), "prediction", "lowest", "highest")
 
 
-def predict_classification(spark: SparkSession, tables: str) -> DataFrame:
+def predict_classification(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Name every block group's most likely kind of home, with that kind's share of the weight."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scorer = registry.scorer(registry.entry(DWELLING_TYPE), KernelClassifier())
-    return scorer.score(read_table(spark, tables, "block_groups")).select("block_id", "predicted_class", "probability")
+    return scorer.score(read_blocks(spark, tables, store)).select("block_id", "predicted_class", "probability")
 
 
 def score_with_pretrained_network(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Score every block group with a small frozen network, conditioned on the latest house-value context.
 
-    The network has never seen a house: a store without one pretrains it on the unrelated ``task_rows``.
+    The weights come from the table ``network_weights`` and are used as they are.
     """
-    network = stored_network(Store(spark, store), read_table(spark, tables, "task_rows"))
-    registry = read_registry(spark, tables)
+    network = FrozenNetwork.load(read_table(spark, tables, "network_weights"))
+    registry = read_registry(spark, tables, store)
     entry = registry.entry(HOUSE_VALUE)
-    scored = registry.scorer(entry, network).score(read_table(spark, tables, "block_groups"))
+    scored = registry.scorer(entry, network).score(read_blocks(spark, tables, store))
     return scored.select("block_id", F.lit(entry.version).alias("model_version"), "prediction")
 
 
-def nearest_context_examples(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
+def nearest_context_examples(spark: SparkSession, tables: str, k: int = 3, store: str | None = None) -> DataFrame:
     """Show what a prediction rests on: each block group's k closest examples in the latest context."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE), NearestExamples(k))
-    nearest = explode_nearest(scorer.score(read_table(spark, tables, "block_groups")), "block_id")
+    nearest = explode_nearest(scorer.score(read_blocks(spark, tables, store)), "block_id")
     return nearest.withColumnRenamed("label", "example_value")
 
 
-def retrieve_nearest_context(spark: SparkSession, tables: str, k: int = 50) -> DataFrame:
+def retrieve_nearest_context(spark: SparkSession, tables: str, k: int = 50, store: str | None = None) -> DataFrame:
     """Find each unlabelled block group's k closest labelled ones, exactly, to serve as its own context.
 
     Distances are squared and in standard deviations of the labelled rows; ties go to the smaller id.
     """
-    blocks = BLOCKS.select(read_table(spark, tables, "block_groups"))
+    blocks = BLOCKS.select(read_blocks(spark, tables, store))
     unlabelled = blocks.where(BLOCKS.can_score() & ~is_finite(BLOCKS.target))
     nearest = nearest_neighbours(unlabelled, BLOCKS.usable(blocks), BLOCKS, k)
     return nearest.withColumnsRenamed({"example_id": "neighbour_id", "label": "neighbour_value"})
@@ -92,13 +93,13 @@ def batch_model_udf(spark: SparkSession, tables: str, store: str | None = None)
 
     The model here is the latest linear one in the registry. Returns every block group's prediction.
     """
-    entry, folder = read_registry(spark, tables).entry(HOUSE_VALUE_LINEAR), Store(spark, store)
+    entry, folder = read_registry(spark, tables, store).entry(HOUSE_VALUE_LINEAR), Store(spark, store)
     own_model = LinearModel(entry.intercept, entry.weights)
     PackagedModel.of(spark, own_model, entry.signature.columns).save(folder, entry.name, entry.version)
 
     model, function = PackagedModel.load(folder, entry.name, entry.version), f"predict_{entry.name}"
     model.register(function)
-    return read_checked(spark, tables, "block_groups", model.inputs).select(
+    return read_blocks(spark, tables, store, model.inputs).select(
         "block_id",
         F.lit(entry.version).alias("model_version"),
         F.call_function(function, *model.inputs).alias("prediction"),
@@ -110,7 +111,7 @@ def score_uploaded_rows(spark: SparkSession, tables: str, store: str | None = No
 
     A row with a cell that is no finite number goes to ``upload_quarantine``, unchanged, with the reason.
     """
-    folder, registry = Store(spark, store), read_registry(spark, tables)
+    folder, registry = Store(spark, store), read_registry(spark, tables, store)
     uploads = read_checked(spark, tables, "upload_rows", FEATURES, numeric=False)
 
     def store_forecasts() -> DataFrame:
@@ -129,16 +130,20 @@ def rescore_stale(spark: SparkSession, tables: str, store: str | None = None) ->
 
     Returns every block group with its current prediction and 'create', 'update' or 'skip'.
     """
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     entry, history = registry.entry(HOUSE_VALUE), read_house_value_forecasts(spark, tables)
+    # The history can name numbers that were never registered, and that the store gives to its own versions.
+    listed = read_table(spark, tables, "model_versions").where(F.col("model_name") == HOUSE_VALUE)
+    is_listed = F.col("model_version") <= listed.agg(F.max("model_version")).scalar()
+    history = history.withColumn("model_version", F.when(is_listed, F.col("model_version")))
     current = CurrentForecasts(Store(spark, store), "forecasts_by_version", "block_id", history, entry.version)
-    refreshed = current.rescore_stale(read_table(spark, tables, "block_groups"), registry.scorer(entry), entry.version)
+    refreshed = current.rescore_stale(read_blocks(spark, tables, store), registry.scorer(entry), entry.version)
     return refreshed.select("block_id", "action", "model_version", "prediction")
 
 
 def rescore_changed_rows(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """After new observations, score and return just the block groups whose forecast predates them."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     entry, history = registry.entry(HOUSE_VALUE), read_house_value_forecasts(spark, tables)
     feed = read_table(spark, tables, "block_updates").select("block_id", "received_at", *RECENCY, *FEATURES)
     current = CurrentForecasts(Store(spark, store), "forecasts_by_change", "block_id", history)

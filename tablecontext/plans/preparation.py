@@ -10,68 +10,79 @@ from tablecontext.lifecycle.training import N_EVALUATED
 from tablecontext.operators import sampling
 from tablecontext.operators.checks import conform
 from tablecontext.operators.observations import merge_observations
-from tablecontext.plans.housing import BLOCKS, FEATURES, SIGNATURE
-from tablecontext.signature import Layout, Signature
+from tablecontext.plans.housing import (
+    BLOCKS,
+    FEATURES,
+    LABELLED_COLUMNS,
+    SIGNATURE,
+    block_layout,
+    merged_blocks,
+    read_blocks,
+)
 from tablecontext.sources.store import Store
-from tablecontext.sources.tables import read_checked, read_labeled, read_table
+from tablecontext.sources.tables import read_checked, read_table
 
 logger = logging.getLogger(__name__)
 
 
-def _usable_blocks(spark: SparkSession, tables: str) -> DataFrame:
-    return BLOCKS.usable(read_table(spark, tables, "block_groups"))
+def _usable_blocks(spark: SparkSession, tables: str, store: str | None) -> DataFrame:
+    return BLOCKS.usable(read_blocks(spark, tables, store))
 
 
-def labeled_scan(spark: SparkSession, tables: str) -> DataFrame:
+def labeled_scan(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Read the labelled table's features and target unchanged, and flag what each row is good for.
 
     ``can_score`` means finite features, and ``can_teach`` a finite target as well. A missing or
     non-numeric column is an error.
     """
-    blocks = read_labeled(spark, tables, "block_groups", BLOCKS)
+    blocks = BLOCKS.select(read_blocks(spark, tables, store, LABELLED_COLUMNS))
     return blocks.withColumns({"can_score": BLOCKS.can_score(), "can_teach": BLOCKS.can_teach()})
 
 
 def select_features(
-    spark: SparkSession, tables: str, features: Sequence[str] = ("averooms", "medinc"), target: str = BLOCKS.target
+    spark: SparkSession,
+    tables: str,
+    features: Sequence[str] = ("averooms", "medinc"),
+    target: str = BLOCKS.target,
+    store: str | None = None,
 ) -> DataFrame:
     """Read any ordered choice of feature columns and one target, and no other column."""
-    return read_labeled(spark, tables, "block_groups", Layout(BLOCKS.key, Signature.of(*features), target))
+    return block_layout(features, target).select(read_blocks(spark, tables, store, [*features, target]))
 
 
-def pack_features(spark: SparkSession, tables: str) -> DataFrame:
+def pack_features(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Gather each block group's features into one struct whose fields are spelled as callers spell them."""
-    return read_table(spark, tables, "block_groups").select("block_id", SIGNATURE.pack().alias("payload"))
+    return read_blocks(spark, tables, store).select("block_id", SIGNATURE.pack().alias("payload"))
 
 
-def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+def train_test_split(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Mark each usable block group 'train' or 'test', the same on every run.
 
     The test set is exactly a fifth of the rows, rounded up.
     """
-    usable = _usable_blocks(spark, tables)
+    usable = _usable_blocks(spark, tables, store)
     split = sampling.split(usable, "block_id")
     logger.info("%d training rows and %d test rows", split.n_train, split.n_test)
     return usable.select("block_id", split.side().alias("split"))
 
 
-def split_counts(spark: SparkSession, tables: str) -> DataFrame:
+def split_counts(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Give the size and mean label of the test set, the context and the other rows, to spot an unlucky draw."""
-    usable = _usable_blocks(spark, tables)
+    usable = _usable_blocks(spark, tables, store)
     split = sampling.split(usable, "block_id")
     context = sampling.sample_context(usable.where(~split.is_test()), "block_id")
     sets = usable.groupBy(split.role(context, "block_id").alias("split"))
     return sets.agg(F.count("*").alias("n"), F.avg("medhouseval").alias("mean_label"))
 
 
-def sample_context(spark: SparkSession, tables: str) -> DataFrame:
+def sample_context(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Pick 100 usable block groups as examples, the same on every run; a table with fewer is an error."""
-    return sampling.sample_context(_usable_blocks(spark, tables), "block_id")
+    return sampling.sample_context(_usable_blocks(spark, tables, store), "block_id")
 
 
-def eval_head(spark: SparkSession, tables: str) -> DataFrame:
+def eval_head(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """List the first 100 rows of the test set, on which a new version is tried before it is registered."""
-    usable = _usable_blocks(spark, tables)
+    usable = _usable_blocks(spark, tables, store)
     return sampling.head(usable, "block_id", min(N_EVALUATED, sampling.held_out_count(usable.count())))
 
 
@@ -91,8 +102,8 @@ def merge_block_updates(spark: SparkSession, tables: str, store: str | None = No
     them, marked 'keep', 'update' or 'insert'.
     """
     merged = merge_observations(
-        Store(spark, store).keyed_table("block_groups", ["block_id"]),
-        read_table(spark, tables, "block_groups"),
+        merged_blocks(Store(spark, store)),
+        read_blocks(spark, tables),
         read_table(spark, tables, "block_updates"),
     )
     return merged.select("block_id", "action", "update_id", "district_id", *FEATURES, "medhouseval")

@@ -8,19 +8,26 @@ from tablecontext.operators import checks, evaluation, forecasts
 from tablecontext.operators.drift import count_outside
 from tablecontext.operators.joins import join_skewed
 from tablecontext.operators.ranking import top_per_group
-from tablecontext.plans.housing import BLOCKS, DWELLING_TYPE, FEATURES, read_house_value_forecasts, read_registry
+from tablecontext.plans.housing import (
+    BLOCKS,
+    DWELLING_TYPE,
+    FEATURES,
+    read_blocks,
+    read_house_value_forecasts,
+    read_registry,
+)
 from tablecontext.predictors.kernel import KernelClassifier
 from tablecontext.sources.tables import read_table
 
 
-def _labelled_predictions(spark: SparkSession, tables: str) -> DataFrame:
-    history, blocks = read_table(spark, tables, "stored_forecasts"), read_table(spark, tables, "block_groups")
+def _labelled_predictions(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    history, blocks = read_table(spark, tables, "stored_forecasts"), read_blocks(spark, tables, store)
     return forecasts.with_labels(history, blocks, BLOCKS, VERSION)
 
 
-def align_predictions(spark: SparkSession, tables: str) -> DataFrame:
+def align_predictions(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Put each block group's newest house-value forecast, if any, beside its label, with the residual."""
-    blocks, history = read_table(spark, tables, "block_groups"), read_house_value_forecasts(spark, tables)
+    blocks, history = read_blocks(spark, tables, store), read_house_value_forecasts(spark, tables)
     aligned = forecasts.align(blocks, history, BLOCKS)
     return aligned.select("block_id", "medhouseval", "forecast_id", "model_version", "prediction", "residual")
 
@@ -41,10 +48,10 @@ def approx_error_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.error_quantiles(_labelled_predictions(spark, tables), BLOCKS.target, VERSION)
 
 
-def worst_misses(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def worst_misses(spark: SparkSession, tables: str, k: int = 10, store: str | None = None) -> DataFrame:
     """Find the k largest house-value errors in each district, which show where a context lacks examples."""
     current = forecasts.newest_predictions(read_house_value_forecasts(spark, tables), ["block_id"])
-    predicted = read_table(spark, tables, "block_groups").join(current, "block_id")
+    predicted = read_blocks(spark, tables, store).join(current, "block_id")
     errors = evaluation.absolute_errors(predicted, BLOCKS.target)
     worst = top_per_group(errors, ["district_id"], [F.desc("abs_error"), "block_id"], k)
     return worst.select("block_id", "district_id", "place", "medhouseval", "prediction", "abs_error")
@@ -58,22 +65,22 @@ def range_check(spark: SparkSession, tables: str) -> DataFrame:
     return checks.check_ranges(predicted, "case_id").select("case_id", "prediction", "status", "report")
 
 
-def cardinality_check(spark: SparkSession, tables: str) -> DataFrame:
+def cardinality_check(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Audit the batch runs: per model version, count block groups that are missing, unknown or scored twice."""
-    blocks, history = read_table(spark, tables, "block_groups"), read_table(spark, tables, "stored_forecasts")
+    blocks, history = read_blocks(spark, tables, store), read_table(spark, tables, "stored_forecasts")
     return checks.check_cardinality(blocks, history, "block_id", VERSION)
 
 
-def class_confusion(spark: SparkSession, tables: str) -> DataFrame:
+def class_confusion(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Tabulate actual against predicted kinds of home; the shares on the diagonal are recall and precision."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scorer = registry.scorer(registry.entry(DWELLING_TYPE), KernelClassifier())
-    return evaluation.confusion(scorer.score(read_table(spark, tables, "block_groups")), BLOCKS.class_label)
+    return evaluation.confusion(scorer.score(read_blocks(spark, tables, store)), BLOCKS.class_label)
 
 
-def context_coverage(spark: SparkSession, tables: str) -> DataFrame:
+def context_coverage(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Count, per version and feature, the block groups beyond its examples, where it cannot extrapolate."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     statistics = context_statistics(registry.context_rows(registry.versions), BLOCKS)
     ranges = statistics.select(*VERSION, "feature", "context_min", "context_max")
-    return count_outside(read_table(spark, tables, "block_groups"), ranges, FEATURES)
+    return count_outside(read_blocks(spark, tables, store), ranges, FEATURES)

@@ -1,26 +1,68 @@
 """Jobs that release a model: register, deploy, validate and, if need be, roll back."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.lifecycle.deployment import Deployments, replay_on_latest
+from tablecontext.lifecycle.deployment import Deployments, free_endpoints, replay_on_latest
 from tablecontext.lifecycle.release import Release
-from tablecontext.lifecycle.training import train_and_register
-from tablecontext.lifecycle.validation import validate_deployments
+from tablecontext.lifecycle.sql_functions import publish
+from tablecontext.lifecycle.training import Settings, register_task, train_and_register
+from tablecontext.lifecycle.validation import confirm_description, validate_deployments
 from tablecontext.operators.execution import spread
-from tablecontext.plans.housing import BLOCKS, HOUSE_VALUE, open_model_store, read_registry
+from tablecontext.operators.least_squares import fit_least_squares
+from tablecontext.plans.housing import (
+    BLOCKS,
+    FEATURES,
+    HOUSE_VALUE,
+    LABELLED_COLUMNS,
+    block_layout,
+    open_model_store,
+    read_blocks,
+    read_endpoints,
+    read_registry,
+)
+from tablecontext.plans.prediction import rescore_stale
+from tablecontext.plans.preparation import merge_block_updates
+from tablecontext.plans.versions import register_merged_labels
 from tablecontext.sources.store import Store
-from tablecontext.sources.tables import read_labeled, read_table
-
-
-def train_and_register_model(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Make the next house-value version from 100 randomly drawn block groups.
+from tablecontext.sources.tables import read_table
+
+TASKS = (
+    {
+        "name": "income_level",
+        "target": "medinc",
+        "features": ["medhouseval", "averooms", "houseage"],
+        "context_size": 500,
+        "n_estimators": 8,
+        "seed": 7,
+    },
+    {"name": "house_value_compact", "target": "medhouseval", "features": ["houseage", "medinc"], "context_size": 50},
+)
+
+
+def train_and_register_model(
+    spark: SparkSession,
+    tables: str,
+    store: str | None = None,
+    name: str = HOUSE_VALUE,
+    features: Sequence[str] = tuple(FEATURES),
+    target: str = BLOCKS.target,
+    context_size: int = Settings.context_size,
+    n_estimators: int = Settings.n_estimators,
+    seed: int = Settings.seed,
+    method: str | None = None,
+) -> DataFrame:
+    """Make a model's next version from randomly drawn block groups; by default, 100 for the house value.
 
     The context is tried on the first 100 test rows and the run is logged. Returns the context rows and
     the evaluated rows, each with the set sizes, the new version's number, ``rmse`` and ``r2``.
     """
-    labelled = read_labeled(spark, tables, "block_groups", BLOCKS)
-    trained = train_and_register(labelled, open_model_store(spark, tables, store), HOUSE_VALUE)
+    layout, settings = block_layout(features, target), Settings(context_size, n_estimators, seed, method)
+    labelled = read_blocks(spark, tables, store, [*features, target])
+    trained = train_and_register(labelled, open_model_store(spark, tables, store), name, settings, layout)
     rows = trained.context.withColumn("used_as", F.lit("context")).unionByName(
         trained.evaluated.withColumn("used_as", F.lit("evaluated")), allowMissingColumns=True
     )
@@ -38,57 +80,125 @@ def train_and_register_model(spark: SparkSession, tables: str, store: str | None
     )
 
 
-def deploy_latest_versions(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def deploy_latest_versions(
+    spark: SparkSession, tables: str, store: str | None = None, name: str | None = None
+) -> DataFrame:
     """Make the endpoints follow the registry, so that callers get each model's latest version.
 
     Returns one row per endpoint with its ``action`` ('create', 'update', 'wait', 'skip', or 'no_version'
-    for an unregistered model) and its state afterwards.
+    for an unregistered model) and its state afterwards. A ``name`` restricts the job to that model.
     """
-    deployments = Deployments(Store(spark, store), read_table(spark, tables, "endpoints"))
-    return deployments.deploy_latest(read_registry(spark, tables)).select(
+    deployments = Deployments(Store(spark, store), read_endpoints(spark, tables))
+    return deployments.deploy_latest(read_registry(spark, tables, store), name).select(
         "model_name", "endpoint_name", "latest_version", "action", "served_version", "workload_size", "scale_to_zero"
     )
 
 
-def validate_release(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+def validate_release(spark: SparkSession, tables: str, store: str | None = None, name: str | None = None) -> DataFrame:
     """Put every endpoint through its model's check cases before callers rely on it.
 
     An endpoint has ``passed`` if its model is registered, it is ready, and each case with finite features
-    got an answer. Answers outside a case's range are counted in ``n_warn`` but fail nothing.
+    got an answer. Answers outside a case's range are counted in ``n_warn`` but fail nothing. A ``name``
+    restricts the job to that model.
     """
-    endpoints = read_table(spark, tables, "endpoints")
+    endpoints = read_endpoints(spark, tables, store)
+    if name is not None:
+        endpoints = endpoints.where(F.col("model_name") == name)
     cases = spread(read_table(spark, tables, "check_cases"), "case_id")
-    checked = validate_deployments(endpoints, cases, read_registry(spark, tables), Store(spark, store))
+    checked = validate_deployments(endpoints, cases, read_registry(spark, tables, store), Store(spark, store))
     return checked.select(
         "endpoint_name", "model_name", "latest_version", "is_ready", "n_cases", "n_answered", "n_ok", "n_warn", "passed"
     )
 
 
-def release_end_to_end(spark: SparkSession, tables: str, store: str | None = None, label: str = "first") -> DataFrame:
-    """Run a whole house-value release: register, deploy, publish, attach and validate.
-
-    The same store and ``label`` resume a stopped release; a new label starts the next one. Returns each
-    check case with the new version's answer as a record and through SQL.
-    """
+def _release(spark: SparkSession, tables: str, store: str | None, label: str, **how: object) -> DataFrame:
     release = Release(
         open_model_store(spark, tables, store),
         HOUSE_VALUE,
         label,
-        labelled=read_labeled(spark, tables, "block_groups", BLOCKS),
-        endpoints=read_table(spark, tables, "endpoints"),
+        labelled=read_blocks(spark, tables, store, LABELLED_COLUMNS),
+        endpoints=read_endpoints(spark, tables, store),
         cases=read_table(spark, tables, "check_cases"),
+        **how,
     )
     new_version = F.col("model_version").alias("new_version")
     return release.run().select("case_id", new_version, "n_updated", "prediction", "sql_prediction", "status")
 
 
-def replay_traffic_on_latest(spark: SparkSession, tables: str) -> DataFrame:
+def release_end_to_end(
+    spark: SparkSession,
+    tables: str,
+    store: str | None = None,
+    label: str = "first",
+    context_size: int = Settings.context_size,
+    n_estimators: int = Settings.n_estimators,
+    seed: int = Settings.seed,
+    method: str | None = None,
+) -> DataFrame:
+    """Run a whole house-value release: register, deploy, publish, attach and validate.
+
+    The same store and ``label`` resume a stopped release; a new label starts the next one. Returns each
+    check case with the new version's answer as a record and through SQL.
+    """
+    return _release(spark, tables, store, label, settings=Settings(context_size, n_estimators, seed, method))
+
+
+def release_own_model(spark: SparkSession, tables: str, store: str | None = None, label: str = "own") -> DataFrame:
+    """Release a model that has no context, here a least-squares fit on all labels, as the next house-value version.
+
+    It takes the same stages as any release. Returns each check case with both its answers, and ``n_fitted`` rows.
+    """
+    labelled = BLOCKS.usable(read_blocks(spark, tables, store, LABELLED_COLUMNS))
+    report = _release(spark, tables, store, label, own_model=fit_least_squares(labelled, BLOCKS))
+    n_fitted = F.lit(labelled.count()).cast("long").alias("n_fitted")
+    return report.select("case_id", "new_version", n_fitted, "n_updated", "prediction", "sql_prediction", "status")
+
+
+def release_tasks_from_settings(
+    spark: SparkSession, tables: str, store: str | None = None, tasks: Sequence[Mapping] = TASKS
+) -> DataFrame:
+    """Register, deploy and publish one model for each task, from its settings alone.
+
+    A task has a ``name``, a ``target`` and ``features``, and may set ``context_size``, ``n_estimators``, ``seed`` and
+    ``method``. Returns each task's prediction for every block group with finite features, and what it was ``used_as``.
+    """
+    models = open_model_store(spark, tables, store)
+    deployments = Deployments(models.store, read_endpoints(spark, tables))
+
+    def release(name: str, target: str, features: Sequence[str], method: str = "process", **others: int) -> DataFrame:
+        layout, blocks = block_layout(features, target), read_blocks(spark, tables, store, [*features, target])
+        entry, scored = register_task(blocks, models, name, layout, Settings(method=method, **others))
+        registry = models.registry()
+        deployments.deploy_latest(registry, name)
+        confirm_description(publish(registry, entry))
+        model = F.lit(name).alias("model_name"), "block_id", F.lit(entry.version).alias("model_version")
+        return scored.select(*model, "used_as", F.col(target).cast("double").alias("label"), "prediction")
+
+    return reduce(DataFrame.union, [release(**task) for task in tasks])
+
+
+def refresh_through_store(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Take in new labels: merge, register, deploy, validate and rescore, as five jobs that share only the store.
+
+    Returns every merged block group with its stored forecast. Running it again changes no forecast.
+    """
+    store = Store(spark, store).root
+    n_updated = free_endpoints(read_endpoints(spark, tables, store), HOUSE_VALUE).count()
+    merge_block_updates(spark, tables, store)
+    register_merged_labels(spark, tables, store)
+    deploy_latest_versions(spark, tables, store, HOUSE_VALUE)
+    validate_release(spark, tables, store, HOUSE_VALUE)
+    summary = F.col("model_version").alias("new_version"), F.lit(n_updated).cast("long").alias("n_updated")
+    return rescore_stale(spark, tables, store).select("block_id", *summary, "action", "prediction")
+
+
+def replay_traffic_on_latest(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Preview an update: how far would an outdated endpoint's past answers move under the latest version?
 
     Returns one row per outdated endpoint, with the mean and greatest change over its logged records.
     """
     log = spread(read_table(spark, tables, "serving_log"), "request_id")
-    return replay_on_latest(log, read_table(spark, tables, "endpoints"), read_registry(spark, tables))
+    return replay_on_latest(log, read_endpoints(spark, tables, store), read_registry(spark, tables, store))
 
 
 def rollback_degraded_endpoints(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -97,8 +207,8 @@ def rollback_degraded_endpoints(spark: SparkSession, tables: str, store: str | N
     Each served version and its predecessor are judged on the labelled block groups that both have stored
     forecasts for. Returns one row per serving endpoint, with both errors and 'rollback' or 'keep'.
     """
-    deployments = Deployments(Store(spark, store), read_table(spark, tables, "endpoints"))
-    history, blocks = read_table(spark, tables, "stored_forecasts"), read_table(spark, tables, "block_groups")
-    decided = deployments.roll_back_degraded(read_registry(spark, tables), history, blocks)
+    deployments = Deployments(Store(spark, store), read_endpoints(spark, tables))
+    history, blocks = read_table(spark, tables, "stored_forecasts"), read_blocks(spark, tables, store)
+    decided = deployments.roll_back_degraded(read_registry(spark, tables, store), history, blocks)
     evidence = ["n", "served_rmse", "previous_rmse"]
     return decided.select("endpoint_name", "served_version", "previous_version", *evidence, "action", "final_version")

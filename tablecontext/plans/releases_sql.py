@@ -3,13 +3,18 @@
 from tablecontext.plans.common_sql import (
     ENDPOINTS,
     FEATURES,
+    FEATURE_LIST,
+    IS_USABLE,
     LATEST_VERSIONS,
     RECORDS,
     VERSIONS,
     finite,
+    latest,
     newest_forecasts,
+    newest_updates,
     scored,
 )
+from tablecontext.plans.preparation_sql import MERGED_BLOCKS
 from tablecontext.plans.quality_sql import IS_PLAUSIBLE
 
 DEPLOYMENT_PLAN = f"""
@@ -70,3 +75,16 @@ FROM (
     SELECT endpoint_name, served_version, previous_version, count(served_miss) AS n,
            sqrt(avg(pow(served_miss, 2))) AS served_rmse, sqrt(avg(pow(previous_miss, 2))) AS previous_rmse
     FROM serving LEFT JOIN misses USING (endpoint_name) GROUP BY ALL)"""
+
+_NEXT_VERSION = f"'house_value' AS model_name, {latest('house_value')} + 1 AS model_version"
+_MERGED_CONTEXT = f"""(
+    SELECT *, {_NEXT_VERSION}, update_id AS example_id, NULL AS dwelling, NULL AS members
+    FROM {newest_updates()} WHERE {IS_USABLE} ORDER BY observed_at DESC, update_id DESC LIMIT 100)"""
+
+REFRESHED_BLOCKS = f"""
+SELECT block_id, model_version AS new_version,
+       (SELECT count(*) FROM endpoints WHERE model_name = 'house_value' AND pending_version IS NULL) AS n_updated,
+       if(block_id IN (SELECT block_id FROM stored_forecasts WHERE model_name = 'house_value'), 'update', 'create')
+           AS action,
+       prediction
+FROM {scored(f"(SELECT block_id, {FEATURE_LIST}, {_NEXT_VERSION} FROM ({MERGED_BLOCKS}))", _MERGED_CONTEXT)}"""

@@ -7,9 +7,9 @@ table that it keeps. To run without stopping, call the ``streaming`` function wi
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecontext.lifecycle.registry import VERSION
-from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, read_registry
+from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, read_endpoints, read_registry
 from tablecontext.sources.store import Store
-from tablecontext.sources.tables import read_table, stream_table
+from tablecontext.sources.tables import stream_table
 from tablecontext.streaming import contexts, monitoring, scoring
 
 
@@ -19,7 +19,7 @@ def score_stream(spark: SparkSession, tables: str, store: str | None = None) ->
     The version is the latest when the stream first starts, and stays so across restarts.
     """
     folder, feed = Store(spark, store), stream_table(spark, tables, "block_updates")
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scoring.score_pinned(feed, ["update_id", "block_id"], registry, HOUSE_VALUE, folder).awaitTermination()
     return scoring.pinned_predictions(folder)
 
@@ -29,7 +29,7 @@ def stream_version_switch(spark: SparkSession, tables: str, store: str | None =
     folder, feed = Store(spark, store), stream_table(spark, tables, "block_updates")
     predictions = folder.batch_table("predictions_by_arrival")
     scoring.score_with_version_of_arrival(
-        feed, lambda: read_registry(spark, tables), HOUSE_VALUE, predictions, folder
+        feed, lambda: read_registry(spark, tables, store), HOUSE_VALUE, predictions, folder
     ).awaitTermination()
     return predictions.read()
 
@@ -38,7 +38,7 @@ def stream_current_forecasts(spark: SparkSession, tables: str, store: str | None
     """Maintain a table of each block group's forecast; a late, older observation never overwrites a newer."""
     folder, feed = Store(spark, store), stream_table(spark, tables, "block_updates")
     forecasts = folder.keyed_table("live_forecasts", ["block_id"])
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     scoring.keep_forecasts_current(feed, registry, HOUSE_VALUE, forecasts, folder).awaitTermination()
     return forecasts.read().select("block_id", "update_id", "observed_at", "prediction")
 
@@ -50,7 +50,7 @@ def serve_request_stream(spark: SparkSession, tables: str, store: str | None = N
     """
     folder, calls = Store(spark, store), stream_table(spark, tables, "serving_log")
     answers, quarantine = folder.batch_table("served_answers"), folder.batch_table("request_quarantine")
-    endpoints, registry = read_table(spark, tables, "endpoints"), read_registry(spark, tables)
+    endpoints, registry = read_endpoints(spark, tables, store), read_registry(spark, tables, store)
     scoring.serve_requests(calls, endpoints, registry, answers, quarantine, folder).awaitTermination()
     return answers.read().withColumnRenamed("model_version", "served_version")
 

@@ -3,15 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.lifecycle.deployment import served_versions
+from tablecontext.lifecycle.deployment import Deployments, served_versions
 from tablecontext.lifecycle.registry import VERSION, context_statistics
+from tablecontext.lifecycle.runs import merge_entries
 from tablecontext.operators import requests, traffic
 from tablecontext.operators.drift import weekly_drift
 from tablecontext.operators.execution import spread, together
-from tablecontext.plans.housing import BLOCKS, FEATURES, SIGNATURE, read_registry
+from tablecontext.plans.housing import BLOCKS, FEATURES, SIGNATURE, open_model_store, read_endpoints, read_registry
 from tablecontext.sources.store import Store
 from tablecontext.sources.tables import read_table
 
+_DAILY_ACTIVITY = """
+WITH registered AS (
+    SELECT model_name, to_date(created_at) AS activity_day, count(*) AS n, max(model_version) AS model_version
+    FROM {namespace}.model_versions GROUP BY ALL),
+started AS (
+    SELECT min_by(model_name, struct(logged_at, entry_id)) AS model_name, to_date(min(logged_at)) AS activity_day
+    FROM {namespace}.run_entries GROUP BY run_id),
+calls AS (
+    SELECT model_name, activity_day, caller_id, model_version, n
+    FROM (
+        SELECT endpoint_name, to_date(requested_at) AS activity_day, caller_id, model_version, count(*) AS n
+        FROM {namespace}.calls GROUP BY ALL)
+    LEFT JOIN {namespace}.deployments USING (endpoint_name)),
+facts AS (
+    SELECT model_name, activity_day, 'versions' AS kind, model_version, n FROM registered
+    UNION ALL SELECT model_name, activity_day, 'runs', NULL, count(*) FROM started GROUP BY 1, 2
+    UNION ALL SELECT model_name, activity_day, 'calls', model_version, sum(n) FROM calls GROUP BY 1, 2, 4
+    UNION ALL SELECT model_name, activity_day, 'callers', NULL, count(DISTINCT caller_id) FROM calls GROUP BY 1, 2)
+SELECT model_name, activity_day,
+       sum(if(kind = 'versions', n, 0)) AS n_registered,
+       sum(if(kind = 'runs', n, 0)) AS n_runs,
+       sum(if(kind = 'calls', n, 0)) AS n_calls,
+       sum(if(kind = 'callers', n, 0)) AS n_callers,
+       max(latest_version) AS latest_version,
+       sum(if(kind = 'calls' AND model_version < latest_version, n, 0)) AS n_outdated
+FROM (
+    SELECT *, max(if(kind = 'versions', model_version, NULL)) OVER (PARTITION BY model_name ORDER BY activity_day)
+                  AS latest_version
+    FROM facts)
+GROUP BY model_name, activity_day
+"""
+
 
 def _log_to_parse(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_table(spark, tables, "serving_log"), "request_id")
@@ -41,33 +74,38 @@ def call_audit_trail(spark: SparkSession, tables: str, store: str | None = None)
     return stored.select("request_id", "pos", *caller, *FEATURES, "forecast")
 
 
-def caller_usage(spark: SparkSession, tables: str) -> DataFrame:
+def caller_usage(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Sum up calls, failures and records by caller, model and month; ``n_single`` shows who does not batch."""
-    return traffic.caller_usage(_log_to_parse(spark, tables), read_table(spark, tables, "endpoints"))
+    return traffic.caller_usage(_log_to_parse(spark, tables), read_endpoints(spark, tables, store))
 
 
-def endpoint_warm_periods(spark: SparkSession, tables: str) -> DataFrame:
+def endpoint_warm_periods(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Reconstruct the periods in which scale-to-zero endpoints were running, with their cold starts and cost.
 
     A period ends 30 minutes after its last call, and is priced as one small replica.
     """
-    idling = read_table(spark, tables, "endpoints").where("scale_to_zero")
+    idling = read_endpoints(spark, tables, store).where("scale_to_zero")
     return traffic.warm_periods(read_table(spark, tables, "serving_log").join(idling, "endpoint_name", "left_semi"))
 
 
-def compare_serving_costs(spark: SparkSession, tables: str) -> DataFrame:
+def compare_serving_costs(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Price each endpoint's months with and without scaling to zero, next to the cold starts that it brings."""
-    return traffic.monthly_costs(read_table(spark, tables, "serving_log"), read_table(spark, tables, "endpoints"))
+    return traffic.monthly_costs(read_table(spark, tables, "serving_log"), read_endpoints(spark, tables, store))
+
 
+def endpoint_peak_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Size the endpoints: per day, the most requests in flight at once, when that was, and the time spent busy."""
+    return traffic.peak_load(read_table(spark, tables, "serving_log"))
 
-def latency_profile(spark: SparkSession, tables: str) -> DataFrame:
+
+def latency_profile(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Sketch the latency percentiles of successful calls for each context size, ensemble size and batch size."""
-    registry = read_registry(spark, tables)
+    registry = read_registry(spark, tables, store)
     sizes = registry.contexts.groupBy(*VERSION).agg(F.count("*").alias("n_context"))
     settings = (
         registry.versions.join(sizes, VERSION, "left")
         .fillna({"n_context": 0})
-        .join(read_table(spark, tables, "endpoints"), "model_name")
+        .join(read_endpoints(spark, tables, store), "model_name")
         .select("endpoint_name", "model_version", "n_context", "n_estimators")
     )
     return traffic.latency_profile(_log_to_parse(spark, tables), settings)
@@ -78,8 +116,26 @@ def approx_distinct_callers(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.distinct_traffic(read_table(spark, tables, "serving_log"))
 
 
-def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+def feature_drift(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Compare each endpoint's weekly mean inputs with its context; a large ``shift`` calls for new examples."""
-    served = served_versions(read_table(spark, tables, "endpoints"))
-    baselines = context_statistics(read_registry(spark, tables).context_rows(served), BLOCKS).join(served, VERSION)
+    served = served_versions(read_endpoints(spark, tables, store))
+    contexts = read_registry(spark, tables, store).context_rows(served)
+    baselines = context_statistics(contexts, BLOCKS).join(served, VERSION)
     return weekly_drift(_log_to_parse(spark, tables), baselines, SIGNATURE)
+
+
+def sql_store_report(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Load versions, deployments, runs and calls into the store's SQL namespace, and report on them in plain SQL.
+
+    Returns each model's days with their new versions, runs, calls and callers, and the calls that an outdated
+    version served. Calls to unknown endpoints count under a null model.
+    """
+    folder = open_model_store(spark, tables, store).store
+    calls = read_table(spark, tables, "serving_log").drop("request_body", "response_body").distinct()
+    together(
+        spark,
+        lambda: Deployments(folder, read_endpoints(spark, tables)),
+        lambda: merge_entries(folder, read_table(spark, tables, "run_entries")),
+        lambda: folder.keyed_table("calls", ["request_id"]).upsert(calls),
+    )
+    return spark.sql(_DAILY_ACTIVITY.format(namespace=folder.namespace))

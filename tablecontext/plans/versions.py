@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from tablecontext.lifecycle import lineage, training
 from tablecontext.lifecycle.registry import VERSION
-from tablecontext.lifecycle.runs import collect_runs
+from tablecontext.lifecycle.runs import merge_entries
 from tablecontext.operators.execution import spread
 from tablecontext.operators.observations import RECENCY, freshest_examples
-from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, open_model_store, read_registry
+from tablecontext.operators.sampling import TooFewRows
+from tablecontext.plans.housing import (
+    BLOCKS,
+    FEATURES,
+    HOUSE_VALUE,
+    LABELLED_COLUMNS,
+    merged_blocks,
+    open_model_store,
+    read_blocks,
+    read_endpoints,
+    read_registry,
+)
+from tablecontext.plans.preparation import merge_block_updates
 from tablecontext.sources.store import Store
-from tablecontext.sources.tables import read_checked, read_table
+from tablecontext.sources.tables import read_table
 
 
 def model_save(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -34,14 +46,30 @@ def model_save(spark: SparkSession, tables: str, store: str | None = None) -> Da
     )
 
 
-def model_load(spark: SparkSession, tables: str) -> DataFrame:
+def register_merged_labels(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Make the next house-value version from the 100 most recently observed rows of the merged table.
+
+    A store without that table merges the updates first. If the rows are registered already nothing is added, and
+    having none is an error. Returns the version's context.
+    """
+    models = open_model_store(spark, tables, store)
+    if not merged_blocks(models.store).exists():
+        merge_block_updates(spark, tables, models.store.root)
+    updated = merged_blocks(models.store).read().where(F.isnotnull("update_id") & BLOCKS.can_teach())
+    entry = training.save_freshest(updated, RECENCY, models, HOUSE_VALUE, only_if_new=True)
+    if entry is None:
+        raise TooFewRows("no block group's newest update can serve as an example")
+    return models.registry().context_rows(entry).select("model_version", "block_id", *LABELLED_COLUMNS)
+
+
+def model_load(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Reproduce past forecasts by scoring each block group with the versions that once scored it.
 
     Returns one row per block group, model and version. An unregistered version predicts null.
     """
     named = read_table(spark, tables, "stored_forecasts").select("block_id", *VERSION).distinct()
-    rows = named.join(read_checked(spark, tables, "block_groups", FEATURES), "block_id")
-    scored = read_registry(spark, tables).score_named_versions(rows)
+    rows = named.join(read_blocks(spark, tables, store, FEATURES), "block_id")
+    scored = read_registry(spark, tables, store).score_named_versions(rows)
     return scored.select("block_id", *VERSION, "is_registered", "prediction")
 
 
@@ -66,41 +94,40 @@ def swap_context_if_better(spark: SparkSession, tables: str, store: str | None =
 def run_log(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Fold the log of single metrics and parameters into a stored table with one row per run.
 
-    A run that is collected again replaces its row, so the input must hold all entries of the runs in it.
+    The store keeps the entries too, so a late one adds to its run without losing the earlier ones.
     """
-    runs = Store(spark, store).keyed_table("runs", ["run_id"])
-    runs.upsert(collect_runs(read_table(spark, tables, "run_entries")))
-    return runs.read()
+    return merge_entries(Store(spark, store), read_table(spark, tables, "run_entries"))
 
 
-def latest_version(spark: SparkSession, tables: str) -> DataFrame:
-    """Name each model's latest version, and count the block groups it has scored or has yet to rescore."""
-    return lineage.latest_version_coverage(read_registry(spark, tables), read_table(spark, tables, "stored_forecasts"))
+def latest_version(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Name each model's latest version, and count the block groups that it, only others, or none has scored."""
+    history, blocks = read_table(spark, tables, "stored_forecasts"), read_blocks(spark, tables, store)
+    return lineage.latest_version_coverage(read_registry(spark, tables, store), history, blocks)
 
 
-def compare_versions(spark: SparkSession, tables: str) -> DataFrame:
+def compare_versions(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Rank the house-value versions by their error on all labelled block groups.
 
     Returns one row per version that has a context, marking the best and those worse than their predecessor.
     """
-    holdout = spread(BLOCKS.usable(read_table(spark, tables, "block_groups")), "block_id")
-    return lineage.compare_versions(holdout, read_registry(spark, tables), HOUSE_VALUE)
+    holdout = spread(BLOCKS.usable(read_blocks(spark, tables, store)), "block_id")
+    return lineage.compare_versions(holdout, read_registry(spark, tables, store), HOUSE_VALUE)
 
 
-def signature_changes(spark: SparkSession, tables: str) -> DataFrame:
+def signature_changes(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """List the inputs that each version added, removed, retyped or moved, since those can break callers."""
-    return lineage.signature_changes(read_table(spark, tables, "model_versions"))
+    return lineage.signature_changes(read_registry(spark, tables, store).versions)
 
 
-def version_lineage(spark: SparkSession, tables: str) -> DataFrame:
+def version_lineage(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Show where each registered version came from and where it is used, for instance before retiring it.
 
     Returns one row per version, counting its examples, runs, endpoints, scored block groups and calls.
     """
     traced = lineage.version_lineage(
-        read_registry(spark, tables),
+        read_registry(spark, tables, store),
         run_entries=read_table(spark, tables, "run_entries"),
-        endpoints=read_table(spark, tables, "endpoints"),
+        endpoints=read_endpoints(spark, tables, store),
         forecasts=read_table(spark, tables, "stored_forecasts"),
         calls=read_table(spark, tables, "serving_log"),
     )

@@ -75,8 +75,9 @@ GROUP BY run_id"""
 LATEST_VERSION_COVERAGE = f"""
 SELECT model_name, latest_version,
        count(DISTINCT block_id) FILTER (model_version::INT = latest_version) AS n_current,
-       count(DISTINCT block_id) - n_current AS n_stale
-FROM {LATEST_VERSIONS} LEFT JOIN stored_forecasts USING (model_name)
+       count(DISTINCT block_id) - n_current AS n_stale,
+       (SELECT count(*) FROM block_groups) - count(DISTINCT block_id) AS n_unscored
+FROM {LATEST_VERSIONS} LEFT JOIN (FROM stored_forecasts SEMI JOIN block_groups USING (block_id)) USING (model_name)
 GROUP BY model_name, latest_version"""
 
 _HOLDOUT_PER_VERSION = f"""(

@@ -21,10 +21,11 @@ class Context:
     labels: np.ndarray
     members: list[list[int]] | None = None
     scales: np.ndarray | None = None
+    version: dict | None = None
 
     @classmethod
     def from_arrow(cls, columns: Mapping[str, pa.Array]) -> "Context":
-        """From ``example_id``, ``features`` and ``label``, and optionally ``members`` and ``scales``."""
+        """From ``example_id``, ``features`` and ``label``, and optionally ``members``, ``scales`` and ``version``."""
         ids = columns["example_id"].to_numpy(zero_copy_only=False)
         scales = columns["scales"][0].as_py() if "scales" in columns else None
         return cls(
@@ -33,6 +34,7 @@ class Context:
             columns["label"].to_numpy(zero_copy_only=False),
             columns["members"].to_pylist() if "members" in columns else None,
             None if scales is None else np.array(scales),
+            columns["version"][0].as_py() if "version" in columns else None,
         )
 
     def __len__(self) -> int:
@@ -40,7 +42,10 @@ class Context:
 
     def first(self, n: int) -> "Context":
         """The n examples with the least ids, as a context with scales of its own."""
-        return Context(self.ids[:n], self.features[:n], self.labels[:n])
+        return self.take(slice(n))
+
+    def take(self, positions: slice | list[int]) -> "Context":
+        return Context(self.ids[positions], self.features[positions], self.labels[positions])
 
     def member_rows(self) -> dict[int, list[int]]:
         """For each ensemble member, in rising order, the positions of the examples that it sees."""

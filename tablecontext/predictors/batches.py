@@ -1,11 +1,10 @@
 """Applying bound predictors to Arrow batches whose rows belong to different contexts."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
 from tablecontext.predictors.base import Answer, Context, Predictor, lists_of
 
@@ -76,20 +75,30 @@ def answer_batch(
 
 
 class HeldContexts:
-    """A task's scorer when it has all contexts at hand. Each is bound when a row first asks for it."""
+    """A task's scorer that can ``load`` any context by its key, and binds it when a row first asks for it.
 
-    def __init__(self, contexts: Broadcast[dict[tuple, dict]], predictor: Predictor, outputs: pa.Schema):
-        self._contexts, self._predictor, self._outputs = contexts, predictor, outputs
-        self._bound: dict[tuple, Bound] = {}
+    Once it holds more than ``max_examples``, it lets go of them before it loads the next context.
+    """
+
+    def __init__(
+        self, load: Callable[[tuple], Context | None], predictor: Predictor, outputs: pa.Schema, max_examples: int
+    ):
+        self._load, self._predictor, self._outputs, self._max_examples = load, predictor, outputs, max_examples
+        self._bound: dict[tuple, Bound | None] = {}
+        self._n_examples = 0
 
-    def _bind(self, key: tuple) -> Bound:
+    def _bind(self, key: tuple) -> Bound | None:
         if key not in self._bound:
-            self._bound[key] = bind(self._predictor, Context(**self._contexts.value[key]))
+            context = self._load(key)
+            if context and self._n_examples > self._max_examples:
+                self._bound, self._n_examples = {}, 0
+            self._bound[key] = context and bind(self._predictor, context)
+            self._n_examples += len(context or ())
         return self._bound[key]
 
     def answer(self, vectors: pa.ListArray, *keys: pa.Array) -> list[pa.Array]:
         """The output columns, each row answered from the context with its key."""
-        work = ((self._bind(key), rows) for key, rows in groups(keys, len(vectors)) if key in self._contexts.value)
+        work = ((bound, rows) for key, rows in groups(keys, len(vectors)) if (bound := self._bind(key)))
         return answer_batch(vectors, work, self._outputs)
 
     def answer_with_each(self, vectors: pa.ListArray, keys: Sequence[tuple]) -> pa.ListArray:

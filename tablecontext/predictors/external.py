@@ -1,14 +1,28 @@
-"""Plugging in an in-context model from another package, such as a large pretrained transformer."""
+"""Plugging in models from other packages: fitted ones, and in-context ones such as a pretrained transformer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+import pandas as pd
 
 from tablecontext.predictors.base import Answer, Context, Predictor
 
 
+class BatchModel(Protocol):
+    def predict(self, rows: pd.DataFrame) -> Sequence[float]:
+        """One number for each row, in order."""
+
+
+def predict_batch(model: BatchModel, rows: np.ndarray, inputs: Sequence[str]) -> np.ndarray:
+    """The model's predictions for finite rows, with NaN for those that are not finite."""
+    answers = np.ravel(model.predict(pd.DataFrame(rows, columns=list(inputs)))).astype(float)
+    if len(answers) != len(rows):
+        raise ValueError(f"the model gave {len(answers)} predictions for {len(rows)} rows")
+    return np.where(np.isfinite(answers), answers, np.nan)
+
+
 class FitPredict(Protocol):
     def fit(self, features: np.ndarray, labels: np.ndarray) -> object: ...
 

@@ -1,77 +1,88 @@
-"""A miniature two-layer attention network whose read-out is pretrained on other tables, then frozen.
+"""Prediction by a frozen network whose weights are supplied as a table. Nothing is trained.
 
-The first layer is a linear head, which fits a trend to the context. The second has softmax heads of
-several widths, each attending to the examples' labels and to what the trend leaves unexplained. The
-read-out mixes all heads, gated by how noisy and how small the context is. Everything works on
-standardised values, which is what lets one set of weights serve any schema.
+A row is embedded from its standardised features, its standardised label and a 1; a row to predict has 0 for the
+last two. Each layer adds linear attention over the examples (von Oswald et al. 2023, "Transformers learn
+in-context by gradient descent") and then a gated feed-forward step. Only examples are attended to, so binding a
+context reduces each layer's attention to one matrix, and a row's cost does not depend on the context's size.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablecontext.predictors.base import Answer, Context, Predictor, blocks, lists_of
-from tablecontext.predictors.kernel import relative_weights
-from tablecontext.predictors.process import RobustScaler, relevance, ridge_slopes
+from tablecontext.predictors.base import Answer, Context, Predictor
+from tablecontext.predictors.kernel import standardisation
 
-_HEAD_WIDTHS = (0.15, 0.3, 0.6)
+# The layers have no norms, so features are limited to this many standard deviations, as outliers would blow up.
+_FEATURE_LIMIT = 4.0
 
 
-class _Layers:
-    """The network below its read-out, conditioned on one context."""
+class Layer(NamedTuple):
+    query: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+    gate: np.ndarray
+    up: np.ndarray
+    down: np.ndarray
 
-    def __init__(self, context: Context):
-        self.centre = context.labels.mean()
-        self.spread = context.labels.std() if np.ptp(context.labels) else 0.0
-        targets = (context.labels - self.centre) / (self.spread or 1.0)
-        self._scaled = RobustScaler(context)
-        examples = self._scaled(context.features)
-        self._origin, self._slopes = examples.mean(axis=0), ridge_slopes(examples, targets)
-        residuals = targets - self._trend(examples)
-        self._factors = relevance(self._slopes)
-        self._keys = np.ascontiguousarray((examples * self._factors).T)
-        self._values = np.array([np.ones(len(context)), targets, residuals])
-        self._gates = np.array([1.0, residuals.std(), len(self._slopes) / (len(self._slopes) + len(context))])
+    def attention_over(self, examples: np.ndarray) -> np.ndarray:
+        return self.query @ (examples @ self.key).T @ (examples @ self.value) / len(examples)
 
-    def _trend(self, points: np.ndarray) -> np.ndarray:
-        return np.einsum("rf,f->r", points - self._origin, self._slopes)
+    def apply(self, states: np.ndarray, attention: np.ndarray) -> np.ndarray:
+        states = states + _times(states, attention)
+        gate = _times(states, self.gate)
+        return states + _times(gate * (1 + np.tanh(gate / 2)) / 2 * _times(states, self.up), self.down)
 
-    def _heads(self, points: np.ndarray) -> np.ndarray:
-        affinity = np.einsum("rf,fe->re", points * self._factors, self._keys) - np.square(self._keys).sum(axis=0) / 2
-        sums = [np.einsum("re,ve->rv", relative_weights(affinity / width**2), self._values) for width in _HEAD_WIDTHS]
-        return np.column_stack([self._trend(points), *[total[:, 1:] / total[:, :1] for total in sums]])
 
-    def activations(self, rows: np.ndarray) -> np.ndarray:
-        heads = np.concatenate([self._heads(points) for points in blocks(self._scaled(rows), self._values.shape[1])])
-        return np.hstack([gate * heads for gate in self._gates])
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return np.einsum("ri,io->ro", rows, matrix)
 
 
-@dataclass(frozen=True)
-class NetworkActivations(Predictor):
-    """What the read-out sees, with the ``centre`` and ``spread`` by which the context's labels were standardised."""
+@dataclass(frozen=True, eq=False)
+class FrozenNetwork(Predictor):
+    """The network's read-out, kept within the range of the context's labels."""
+
+    embed: np.ndarray = field(repr=False)
+    layers: tuple[Layer, ...] = field(repr=False)
+    readout: np.ndarray = field(repr=False)
+    returns = "prediction double"
 
-    returns = "activations array<double>, centre double, spread double"
+    @classmethod
+    def load(cls, weights: DataFrame, max_weights: int = 8_000_000) -> "FrozenNetwork":
+        """From rows of ``layer``, ``matrix``, ``row_no`` and ``weights``, all of which every task will hold."""
+        n_weights = weights.agg(F.sum(F.size("weights"))).first()[0] or 0
+        if not 0 < n_weights <= max_weights:
+            raise ValueError(f"the network has {n_weights} weights; max_weights allows 1 to {max_weights}")
+        rows = weights.toArrow().sort_by("row_no").to_pandas()
+        matrices = {name: np.stack(own["weights"]) for name, own in rows.groupby(["layer", "matrix"])}
+        layers = [Layer(*[matrices[n + 1, name] for name in Layer._fields]) for n in range(rows["layer"].max())]
+        return cls(matrices[0, "embed"], tuple(layers), matrices[0, "readout"].ravel())
 
     def bind(self, context: Context) -> Answer:
-        layers = _Layers(context)
+        if context.features.shape[1] != len(self.embed) - 2:
+            raise ValueError(f"the network takes {len(self.embed) - 2} features, not {context.features.shape[1]}")
+        centre, scale = standardisation(context)
+        mean, spread = context.labels.mean(), context.labels.std()
+
+        def embedded(rows: np.ndarray) -> np.ndarray:
+            with np.errstate(over="ignore"):
+                points = np.divide(rows - centre, scale, out=np.zeros(rows.shape), where=scale > 0)
+            return _times(points.clip(-_FEATURE_LIMIT, _FEATURE_LIMIT), self.embed[:-2])
+
+        labels = (context.labels - mean) / (spread or 1.0)
+        examples, attentions = embedded(context.features) + np.outer(labels, self.embed[-2]) + self.embed[-1], []
+        for layer in self.layers:
+            attentions.append(layer.attention_over(examples))
+            examples = layer.apply(examples, attentions[-1])
 
         def answer(rows: np.ndarray):
-            matrix = layers.activations(rows)
-            vectors = lists_of(pa.array(matrix.ravel()), np.full(len(rows), matrix.shape[1]))
-            return vectors, np.full(len(rows), layers.centre), np.full(len(rows), layers.spread)
+            states = embedded(rows)
+            for layer, attention in zip(self.layers, attentions):
+                states = layer.apply(states, attention)
+            predictions = mean + spread * np.einsum("ri,i->r", states, self.readout)
+            return (predictions.clip(context.labels.min(), context.labels.max()),)
 
         return answer
-
-
-@dataclass(frozen=True)
-class FrozenNetwork(Predictor):
-    """The network's prediction with the given read-out weights."""
-
-    weights: tuple[float, ...]
-    returns = "prediction double"
-
-    def bind(self, context: Context) -> Answer:
-        layers = _Layers(context)
-        weights = np.array(self.weights) * layers.spread
-        return lambda rows: (layers.centre + np.einsum("ra,a->r", layers.activations(rows), weights),)

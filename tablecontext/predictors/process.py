@@ -12,8 +12,6 @@ import numpy as np
 from tablecontext.predictors.base import Answer, Context, Predictor, blocks
 from tablecontext.predictors.kernel import robust_standardisation
 
-MAX_EXAMPLES = 4_000
-
 _NOISE_LEVELS = np.logspace(-2.5, 1, 8)
 _SOFT_LIMIT = 6.0
 _EVEN_RELEVANCE = 0.25
@@ -67,13 +65,18 @@ def _example_weights(covariance: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ProcessRegressor(Predictor):
-    """The posterior mean given the context."""
+    """The posterior mean given the context.
+
+    A task's memory grows with the square of the context and its time with the cube, so more than
+    ``max_examples`` are an error unless the caller allows them. The default needs about 400 MB.
+    """
 
+    max_examples: int = 4_000
     returns = "prediction double"
 
     def bind(self, context: Context) -> Answer:
-        if len(context) > MAX_EXAMPLES:
-            raise ValueError(f"a Gaussian process takes at most {MAX_EXAMPLES} examples; use the kernel mean")
+        if len(context) > self.max_examples:
+            raise ValueError(f"{len(context)} examples are too many for a Gaussian process; raise max_examples")
         mean, span = context.labels.mean(), np.ptp(context.labels)
         if span == 0:
             return lambda rows: (np.full(len(rows), context.labels[0]),)

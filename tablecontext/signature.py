@@ -99,6 +99,10 @@ class Layout:
     target: str
     class_label: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.target in self.features:
+            raise SignatureError(f"the target '{self.target}' is among the features")
+
     @property
     def features(self) -> list[str]:
         return self.signature.columns

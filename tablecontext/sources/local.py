@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# How many narrow rows, such as endpoints or their settings, are worth holding as a local relation.
+MAX_PINNED_ROWS = 100_000
+
 
 def from_values(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str | StructType) -> DataFrame:
     """A relation of literal rows, given as tuples or as mappings whose absent keys are null.

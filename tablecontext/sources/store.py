@@ -7,9 +7,8 @@ Each table expects one writer at a time.
 
 import hashlib
 import json
-import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from functools import reduce
 from typing import NamedTuple
@@ -18,20 +17,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablecontext.functions.sql_text import string_literal
+from tablecontext.functions.sql_text import identifier, string_literal
 from tablecontext.operators.execution import is_single_machine
 from tablecontext.operators.joins import join_null_safe
+from tablecontext.sources.views import overlay_query
+
+_KEY_FILE = "key.json"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path under ``spark.checkpoint.dir``, the folder that all machines of a cluster share."""
+    """A new path under ``spark.checkpoint.dir``, the folder that all machines of a cluster share.
+
+    A single machine may leave that unset, and then works in the session's warehouse folder.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_single_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablecontext-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tablecontext-{uuid.uuid4().hex}"
+    if not shared and not is_single_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{(shared or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/tablecontext-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def _locate(spark: SparkSession, path: str):
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     files, location = _locate(spark, path)
-    with closing(files.create(location, False)) as stream:
+    with closing(files.create(location)) as stream:
         stream.write(text.encode())
 
 
@@ -59,6 +61,10 @@ def _read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _stack(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 class _Part(NamedTuple):
     """A finished folder with the outcome of the writes numbered ``first`` to ``last``."""
 
@@ -82,8 +88,8 @@ class _PartFolder:
     def exists(self) -> bool:
         return bool(self._parts())
 
-    def _parts(self, first: int | None = None) -> list[_Part]:
-        files, pattern = _locate(self.spark, f"{self.path}/{'*' if first is None else first}-*-*/_SUCCESS")
+    def _parts(self, first: int | str = "*", last: int | str = "*") -> list[_Part]:
+        files, pattern = _locate(self.spark, f"{self.path}/{first}-{last}-*/_SUCCESS")
         parts = []
         for marker in files.globStatus(pattern) or []:
             name = marker.getPath().getParent().getName()
@@ -100,8 +106,10 @@ class _PartFolder:
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(_read_text(self.spark, f"{parts[-1].path}.schema.json")))
-        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+        return self.spark.read.schema(self._schema(parts[-1])).parquet(*[part.path for part in parts])
+
+    def _schema(self, part: _Part) -> StructType:
+        return StructType.fromJson(json.loads(_read_text(self.spark, f"{part.path}.schema.json")))
 
 
 class BatchTable(_PartFolder):
@@ -118,11 +126,6 @@ class BatchTable(_PartFolder):
     def read(self) -> DataFrame:
         return self._scan(self._parts())
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all earlier batches, or None if there are none."""
-        earlier = [part for part in self._parts() if part.last < batch_id]
-        return self._scan(earlier) if earlier else None
-
 
 class KeyedTable(_PartFolder):
     """A table in which the rows written last for a key replace all earlier rows of that key.
@@ -134,21 +137,36 @@ class KeyedTable(_PartFolder):
 
     MAX_PARTS = 8
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        on_change: Callable[["KeyedTable"], None] = lambda _table: None,
+    ):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
+        self._on_change = on_change
+        self._known_live: list[_Part] = []
+
+    def exists(self) -> bool:
+        return bool(self._live_parts())
 
     def create_if_absent(self, rows: DataFrame) -> None:
         if not self.exists():
-            self._write(rows, 0, 0)
+            self.upsert(rows)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or replace the keys of these rows, and return the rows as read back."""
         live = self._live_parts()
+        if not live:
+            _write_text(self.spark, f"{self.path}/{_KEY_FILE}", json.dumps(self.key))
         number = live[-1].last + 1 if live else 0
         written = self._write(rows, number, number)
         if len(live) >= self.MAX_PARTS:
             self._merge_newest([*live, written])
+        self._on_change(self)
         return self._scan([written])
 
     def read(self) -> DataFrame:
@@ -160,11 +178,25 @@ class KeyedTable(_PartFolder):
         live = self._live_parts()
         return [part.path for part in self._parts() if part not in live]
 
+    def as_query(self) -> str:
+        """SQL for the table as it is now. A partitioned part without rows has no file that SQL could name."""
+        live, readable = self._live_parts(), []
+        for part in live:
+            files, location = _locate(self.spark, part.path)
+            if len(files.listStatus(location)) > 1:
+                readable.append((files.makeQualified(location).toString(), self._schema(part).names))
+        return overlay_query(self._schema(live[-1]), self.key, readable)
+
     def _live_parts(self) -> list[_Part]:
+        """All parts are inspected only once. After that, only the writes that follow the known ones are."""
+        parts = list(self._known_live or self._parts())
+        while self._known_live and (newer := self._parts(last=max(part.last for part in parts) + 1)):
+            parts += newer
         live = []
-        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
             if not live or part.first > live[-1].last:
                 live.append(part)
+        self._known_live = live
         return live
 
     def _overlay(self, parts: Sequence[_Part]) -> DataFrame:
@@ -172,12 +204,12 @@ class KeyedTable(_PartFolder):
         oldest = self._scan(parts[:1])
         if len(parts) == 1:
             return oldest
-        newer = reduce(DataFrame.unionByName, [self._scan([p]).withColumn("_part", F.lit(p.last)) for p in parts[1:]])
+        newer = reduce(_stack, [self._scan([part]).withColumn("_part", F.lit(part.last)) for part in parts[1:]])
         if len(parts) > 2:
             recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_part")))
             newer = newer.withColumn("_recency", recency).where("_recency = 1")
         untouched = join_null_safe(oldest, newer.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(newer.drop("_part", "_recency"))
+        return _stack(untouched, newer.drop("_part", "_recency"))
 
     def _merge_newest(self, parts: Sequence[_Part]) -> None:
         handles = [_locate(self.spark, part.path) for part in parts]
@@ -192,29 +224,47 @@ class Store:
     """The folder in which jobs keep their tables, stream checkpoints and progress marks.
 
     Without a path it is a new folder under ``spark.checkpoint.dir``. Name a path to continue from
-    an earlier run.
+    an earlier run. Once the store has a SQL namespace, each keyed table is a view of its name there, which
+    every write brings up to date.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or scratch_folder(spark)).rstrip("/")
+        self.namespace = "tablecontext_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def keyed_table(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, partition_by)
+        return KeyedTable(self.spark, self.path(name), key, partition_by, self._update_view)
 
-    def batch_table(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, self.path(name))
+    def batch_table(self, name: str, partition_by: Sequence[str] = ()) -> BatchTable:
+        return BatchTable(self.spark, self.path(name), partition_by)
 
     def create_namespace(self) -> str:
-        """Create the SQL schema that belongs to this store if it is absent, and return its name."""
-        name = "tablecontext_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        """Create the store's SQL schema, with views of its tables, if it is absent, and return its name."""
+        if not self.spark.catalog.databaseExists(self.namespace):
+            self.expose_tables()
+        return self.namespace
+
+    def expose_tables(self) -> str:
+        """Like ``create_namespace``, but also catch up on writes made through another catalog."""
         files, location = _locate(self.spark, self.path("catalog"))
         absolute = files.makeQualified(location).toString()
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {string_literal(absolute)}")
-        return name
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {string_literal(absolute)}")
+        for key_file in files.globStatus(_locate(self.spark, self.path(f"*/{_KEY_FILE}"))[1]) or []:
+            name = key_file.getPath().getParent().getName()
+            if self.keyed_table(name, ()).exists():
+                key = json.loads(_read_text(self.spark, key_file.getPath().toString()))
+                self._update_view(self.keyed_table(name, key))
+        return self.namespace
+
+    def _update_view(self, table: KeyedTable) -> None:
+        """Tables in subfolders hold a job's own state, and have no view."""
+        name = table.path.removeprefix(f"{self.root}/")
+        if "/" not in name and self.spark.catalog.databaseExists(self.namespace):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{identifier(name)} AS {table.as_query()}")
 
     def mark(self, step: str) -> None:
         """Record that a step has finished."""

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.signature import Layout, require_columns
+from tablecontext.signature import require_columns
 
 SCHEMAS = {
     "block_groups": """
@@ -47,6 +47,7 @@ SCHEMAS = {
     "tool_calls": """
         call_id bigint, session_id bigint, caller_id bigint, called_at timestamp_ntz, question string,
         tool_name string, tool_args string""",
+    "network_weights": "weight_id bigint, layer int, matrix string, row_no int, weights array<double>",
 }
 
 _VERSION_COLUMNS = ("model_version", "served_version", "pending_version")
@@ -69,14 +70,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_checked(
     spark: SparkSession, folder: str, name: str, required: Iterable[str], numeric: bool = True
 ) -> DataFrame:
-    """``read_table`` after a look at the files, as a declared schema reads a missing column as nulls."""
-    require_columns(spark.read.parquet(_path(folder, name)).schema, required, numeric)
-    return read_table(spark, folder, name)
-
-
-def read_labeled(spark: SparkSession, folder: str, name: str, layout: Layout) -> DataFrame:
-    """The key, features and target of a labelled table; an error if one is missing or not numeric."""
-    return layout.select(read_checked(spark, folder, name, [*layout.features, layout.target]))
+    """``read_table`` with only the columns that the files have, as a declared schema reads the others as nulls."""
+    stored = spark.read.parquet(_path(folder, name)).schema
+    require_columns(stored, required, numeric)
+    table = read_table(spark, folder, name)
+    return table.select([column for column in table.columns if column in stored.names])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:

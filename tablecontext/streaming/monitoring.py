@@ -1,15 +1,17 @@
 """Tables of figures that follow a stream and are corrected when late rows come."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecontext.functions.numeric import is_finite
 from tablecontext.lifecycle.registry import VERSION
-from tablecontext.operators.label_errors import HORIZON, error_figures, error_sums
+from tablecontext.operators.label_errors import HORIZON, add_up, error_figures, error_sums
 from tablecontext.operators.traffic import hourly_health
 from tablecontext.signature import Layout
-from tablecontext.sources.store import KeyedTable, Store
+from tablecontext.sources.store import KeyedTable, Store, materialize
 from tablecontext.streaming.copies import drop_copies, thin_copies
 from tablecontext.streaming.runner import start
 
@@ -29,15 +31,19 @@ def track_label_quality(
     """Keep each version's daily errors against later labels in a table keyed by version and day.
 
     A stream-stream join would emit every pair, and all pairs of one row from one task. Instead the
-    distinct events are stored, and each batch adds the ``error_sums`` of the pairs that it completes.
+    distinct events are stored by day, and each batch adds the ``error_sums`` of the pairs that it completes to
+    running sums. It reads only the days within the horizon of its own events, however old the stream is.
     """
-    key = layout.key
-    events, contributions = store.batch_table("label_quality_events"), store.batch_table("label_quality_sums")
+    key, events = layout.key, store.batch_table("label_quality_events", partition_by=["day"])
+    files = store.keyed_table("label_quality_state/files", ["batch_id"])
+    totals = store.keyed_table("label_quality_state/sums", figures.key)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        new = events.append(batch, batch_id)
-        added = contributions.append(_completed_sums(new, events.read_before(batch_id), key), batch_id)
-        figures.upsert(error_figures(contributions.read().join(added, figures.key, "left_semi"), VERSION))
+        new = events.append(batch.withColumn("day", F.to_date("moment")).hint("rebalance", "day"), batch_id)
+        added = _completed_sums(new, _earlier_within_horizon(new, files, batch_id), key)
+        written = new.select(F.lit(batch_id).cast("long").alias("batch_id"), "day", "_metadata.file_path")
+        files.upsert(written.distinct())
+        figures.upsert(error_figures(_add_once(totals, added, batch_id), VERSION))
 
     made = forecasts.selectExpr("forecast_id AS id", "scored_at AS moment", "prediction AS value", key, *VERSION)
     seen = feed.selectExpr("update_id AS id", "observed_at AS moment", f"{layout.target} AS value", key)
@@ -54,7 +60,6 @@ def _completed_sums(new: DataFrame, earlier: DataFrame | None, key: str) -> Data
     """The sums over the pairs with a new forecast, and over those with an earlier forecast and a new label."""
     if earlier is None:
         return _sums_between(new, new, key)
-    earlier = _within_horizon_of(new, earlier)
     return _sums_between(new, earlier.unionByName(new), key).unionByName(_sums_between(earlier, new, key))
 
 
@@ -68,8 +73,24 @@ def _sums_between(forecasts_of: DataFrame, labels_of: DataFrame, key: str) -> Da
     return error_sums(forecasts, labels, key, VERSION)
 
 
-def _within_horizon_of(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The earlier events near enough in time to pair with new ones. Parquet statistics skip the other files."""
-    bounds = (F.min("moment") - F.lit(HORIZON), F.max("moment") + F.lit(HORIZON))
-    since, until = new.agg(*[bound.cast("string") for bound in bounds]).first()
-    return earlier.where(F.col("moment").between(*[F.lit(text).cast("timestamp_ntz") for text in (since, until)]))
+def _earlier_within_horizon(new: DataFrame, files: KeyedTable, batch_id: int) -> DataFrame | None:
+    """The events of earlier batches on the days near enough to pair with new ones; None if there are none."""
+    if not files.exists():
+        return None
+    nearby = F.explode(F.sequence(F.col("day") - HORIZON.days, F.col("day") + HORIZON.days)).alias("day")
+    days = new.select("day").distinct().select(nearby)
+    wanted = files.read().where(F.col("batch_id") < batch_id).join(days, "day", "left_semi")
+    paths = [unquote(row.file_path) for row in wanted.collect()]
+    return new.sparkSession.read.schema(new.schema).parquet(*paths) if paths else None
+
+
+def _add_once(totals: KeyedTable, added: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch's sums to the running ones, unless a stopped attempt already has, and return the changed rows."""
+    if totals.exists():
+        stored = totals.read()
+        changed = stored.where(F.col("batch_id") == batch_id)
+        if not changed.isEmpty():
+            return changed
+        added = materialize(added)
+        added = added.unionByName(stored.join(added, totals.key, "left_semi").drop("batch_id"))
+    return totals.upsert(add_up(added, VERSION).withColumn("batch_id", F.lit(batch_id).cast("long")))

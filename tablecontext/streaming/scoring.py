@@ -14,12 +14,12 @@ from tablecontext.lifecycle.registry import VERSION, ModelVersion, Registry
 from tablecontext.operators.buckets import bucket_edges, bucketize
 from tablecontext.operators.execution import cached
 from tablecontext.operators.observations import RECENCY, newest_observations
-from tablecontext.sources.local import fetch_within, from_values
+from tablecontext.sources.local import fetch_within, from_values, halve_until
 from tablecontext.sources.store import BatchTable, KeyedTable, Store
 from tablecontext.streaming.copies import drop_copies
 from tablecontext.streaming.runner import start
 
-MAX_VERSIONS = 100_000
+VERSIONS_PER_SEARCH = 100_000
 
 
 def pinned_version(registry: Registry, name: str, store: Store, query: str) -> ModelVersion:
@@ -47,20 +47,25 @@ def pinned_predictions(store: Store) -> DataFrame:
     return store.spark.read.parquet(store.path("pinned_predictions"))
 
 
-def with_version_at(rows: DataFrame, moment: str, versions: DataFrame) -> DataFrame:
+def with_version_at(
+    rows: DataFrame, moment: str, versions: DataFrame, versions_per_search: int = VERSIONS_PER_SEARCH
+) -> DataFrame:
     """Add ``model_version``: the greatest of one model's versions that existed at the row's moment, or null.
 
-    The creation times cut time into eras, and each row finds its era by binary search.
+    The creation times cut time into eras, and each row finds its era by binary search. A longer history than
+    ``versions_per_search`` is searched in portions.
     """
-    history = fetch_within(versions.select(epoch_microseconds("created_at"), "model_version"), MAX_VERSIONS)
-    if history is None:
-        raise ValueError(f"a stream can switch between at most {MAX_VERSIONS} versions of a model")
-    created = dict(sorted(zip(*[column.to_pylist() for column in history.columns])))
-    edges = bucket_edges(created)
-    in_force = accumulate((created.get(edge, 0) for edge in edges), max)
-    eras = from_values(rows.sparkSession, enumerate(in_force), "_era int, model_version int").where("model_version > 0")
-    dated = bucketize(rows.withColumn("_era", epoch_microseconds(moment)), {"_era": edges})
-    return dated.join(F.broadcast(eras), "_era", "left").drop("_era")
+    history = versions.select(epoch_microseconds("created_at"), "model_version")
+    rows = rows.withColumn("model_version", F.lit(None).cast("int"))
+    for _, portion in halve_until(history, ["model_version"], lambda some: fetch_within(some, versions_per_search)):
+        created = dict(sorted(zip(*[column.to_pylist() for column in portion.columns])))
+        edges = bucket_edges(created)
+        in_force = accumulate((created.get(edge, 0) for edge in edges), max)
+        eras = from_values(rows.sparkSession, enumerate(in_force), "_era int, _version int").where("_version > 0")
+        dated = bucketize(rows.withColumn("_era", epoch_microseconds(moment)), {"_era": edges})
+        found = dated.join(F.broadcast(eras), "_era", "left")
+        rows = found.withColumn("model_version", F.greatest("model_version", "_version")).drop("_era", "_version")
+    return rows
 
 
 def score_with_version_of_arrival(
