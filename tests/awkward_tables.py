@@ -59,6 +59,9 @@ ODD_BODIES = (
     '{"MEMBER":[1]} and more',
     '{"MEMBER":[1]}}',
     '{"MEMBER":[1]}]',
+    '{"MEMBER":[1]},"x":1',
+    '{"MEMBER":[1]}},{"y":2',
+    '{"MEMBER":[1]}}]]]} junk',
     '{"MEMBER":[1]}{"MEMBER":[1]}',
     "{'MEMBER':[1]}",
     '{"MEMBER":[{"MedInc":1}]',
@@ -92,6 +95,7 @@ class AwkwardTables:
             self.check_cases,
             self.run_entries,
             self.tool_calls,
+            self.network_weights,
         ):
             rows = list(table())
             self.random.shuffle(rows)
@@ -99,6 +103,13 @@ class AwkwardTables:
                 add_rows(folder, table.__name__, part)
         return str(folder)
 
+    def network_weights(self):
+        shapes = {"embed": (6, 4), "readout": (4, 1), "query": (4, 2), "key": (4, 2), "value": (4, 4)}
+        for name, (height, width) in (shapes | {"gate": (4, 3), "up": (4, 3), "down": (3, 4)}).items():
+            for row_no in range(height):
+                place = {"layer": int(name not in ("embed", "readout")), "matrix": name, "row_no": row_no}
+                yield place | {"weights": [self.random.gauss(0, 0.3) for _ in range(width)]}
+
     def sometimes(self, chance: float, odd_values, usual):
         return self.pick(odd_values) if self.random.random() < chance else usual
 

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.errors import PythonException
 
-from tablecontext.functions.questions import mentioned_value
+from tablecontext.functions.questions import read_question
 from tablecontext.lifecycle.agent import attach_tool
 from tablecontext.lifecycle.custom_models import PackagedModel
 from tablecontext.lifecycle.runs import collect_runs, entry_table
@@ -15,7 +15,7 @@ from tablecontext.lifecycle.what_if import forecast_with_evidence
 from tablecontext.plans import callers
 from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, QUESTION_CUES, SIGNATURE, read_registry
 from tablecontext.sources.local import from_values
-from tests.support import assert_rows, physical_plan
+from tests.support import add_rows, assert_rows, physical_plan, read_rows
 
 
 def forecast(spark, call: str):
@@ -69,6 +69,15 @@ def test_a_what_if_case_comes_with_the_labels_of_similar_rows(spark, awkward):
     assert_rows(shown, [("a", 2, 0.5, True), ("b", 0, None, True), ("c", None, None, False)])
 
 
+def test_any_number_of_what_if_cases_is_answered_in_passes(spark, tiny, monkeypatch):
+    cases = [(income, 30.0, 5.0, 3.0) for income in (2.5, 3.0, 3.5, 4.0, 4.5)]
+    at_once = callers.inline_values(spark, tiny, cases).collect()
+    monkeypatch.setattr("tablecontext.lifecycle.what_if.CASES_PER_PASS", 2)
+    assert_rows(callers.inline_values(spark, tiny, cases), at_once)
+    assert len(at_once) == 5 and all(row.n_similar and row.forecast for row in at_once)
+    assert callers.inline_values(spark, tiny).isEmpty()
+
+
 def test_a_model_name_cannot_smuggle_in_sql():
     with pytest.raises(ValueError):
         function_name("x() RETURN 1; --")
@@ -105,7 +114,7 @@ def test_the_logged_agent_configuration_describes_the_function(spark, awkward, s
     assert config["tools"][0]["parameters"]["required"] == SIGNATURE.keys
 
 
-def test_features_are_found_in_questions(spark):
+def test_features_are_found_in_questions():
     # These questions are made up for the test.
     expected = {
         "Value for $52k income, 12yo homes?": (5.2, 12, None, None),
@@ -113,11 +122,28 @@ def test_features_are_found_in_questions(spark):
         "4,5 ZIMMER, 3 Personen, Alter 30, Einkommen 4,2": (4.2, 30, 4.5, 3),
         "how many rooms? 3 mushrooms on page 4": (None, None, None, None),
         "filler " * 5_000 + "1" * 5_000 + " and 7 rooms": (None, None, 7, None),
+        "MedInc 8.3 HouseAge 41 AveRooms 6.9 AveOccup 2.5": (8.3, 41, 6.9, 2.5),
+        "8.325 income 41 years 6.984 rooms 2.5 people": (8.325, 41, 6.984, 2.5),
+        "Einkommen 83.000, 41 Jahre": (8.3, 41, None, None),
+        "I moved 2 years ago. We earn 1,250,000.50 and live in homes aged 41": (125.00005, 41, None, None),
         None: (None, None, None, None),
     }
-    questions = from_values(spark, [(text,) for text in expected], "question string")
-    found = questions.select("question", *[mentioned_value("question", QUESTION_CUES[name]) for name in FEATURES])
-    assert {row[0]: row[1:] for row in found.collect()} == expected
+    for question, values in expected.items():
+        assert list(read_question(question, QUESTION_CUES).values()) == [[value] if value else [] for value in values]
+
+
+def test_a_question_with_conflicting_readings_is_asked_back(spark, awkward, tmp_path):
+    # These questions are made up for the test.
+    unclear = {
+        "Income 8, lived here 2 years, homes aged 41, 6 rooms, 3 people": "HouseAge",
+        "Income 8, age 41, rooms 6 people": "AveRooms, AveOccup",
+        "Einkommen 12.345, Alter 41, 6 Zimmer, 3 Personen": "MedInc",
+    }
+    for name in ("model_versions", "model_contexts"):
+        add_rows(tmp_path, name, read_rows(awkward, name))
+    add_rows(tmp_path, "tool_calls", [{"call_id": n, "question": text} for n, text in enumerate(unclear)])
+    answers = callers.answer_questions_with_agent(spark, str(tmp_path)).select("outcome", "forecast", "answer")
+    assert_rows(answers, [("ambiguous", None, f"Which number do you mean for: {keys}?") for keys in unclear.values()])
 
 
 def test_questions_get_the_forecast_that_their_tool_calls_get(spark, small):

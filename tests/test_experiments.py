@@ -8,8 +8,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 
-from tablecontext.lifecycle import pretraining
 from tablecontext.lifecycle.runs import collect_runs, entry_table
 from tablecontext.plans import experiments, many_tasks, prediction
 from tablecontext.plans.housing import FEATURES
@@ -83,15 +84,21 @@ def test_boosted_trees_against_a_context(spark, small, store):
         assert np.isfinite(rows[approach]).all()
         assert 0.73 < r_squared(test.medhouseval, test[approach]) == pytest.approx(logged[approach])
 
+    with_features = spark.createDataFrame(rows.merge(read_blocks(small)[["block_id", *FEATURES]]))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features).coalesce(1)
+    plain = GBTRegressor(labelCol="medhouseval", maxIter=40, seed=1).fit(vectors.where("used_as != 'test'"))
+    judged = plain.transform(vectors.where("used_as = 'test'")).select("medhouseval", "prediction").toPandas()
+    assert logged["tree_prediction"] >= r_squared(judged.medhouseval, judged.prediction) - 0.005
 
-def test_a_network_pretrained_on_other_tasks_predicts_house_values(spark, small, store, monkeypatch):
-    first = prediction.score_with_pretrained_network(spark, small, store.root)
-    rows = first.toPandas().merge(read_blocks(small), how="outer", validate="1:1")
+
+def test_a_network_with_supplied_weights_predicts_house_values(spark, small, tmp_path):
+    for name in ("block_groups", "model_versions", "model_contexts", "network_weights"):
+        add_rows(tmp_path, name, read_rows(small, name))
+    scored = prediction.score_with_pretrained_network(spark, str(tmp_path))
+    rows = scored.toPandas().merge(read_blocks(small), how="outer", validate="1:1")
     assert (np.isfinite(rows.prediction) == rows.can_score).all()
     labelled = rows[rows.can_score & np.isfinite(rows.medhouseval)]
     assert r_squared(labelled.medhouseval, labelled.prediction) > 0.7
-    monkeypatch.delattr(pretraining, "pretrain_network")
-    assert set(tuples(prediction.score_with_pretrained_network(spark, small, store.root))) == set(tuples(first))
 
 
 def benchmarked_groups(result, tables: str) -> list[pd.DataFrame]:

@@ -7,6 +7,8 @@ import pytest
 from tablecontext.plans import (
     callers,
     callers_sql,
+    experiments,
+    experiments_sql,
     housing,
     many_tasks,
     many_tasks_sql,
@@ -83,6 +85,9 @@ STATEMENTS = {
     traffic.endpoint_warm_periods: traffic_sql.WARM_PERIODS,
     traffic.compare_serving_costs: traffic_sql.MONTHLY_COSTS,
     traffic.feature_drift: traffic_sql.WEEKLY_DRIFT,
+    traffic.endpoint_peak_load: traffic_sql.PEAK_LOADS,
+    traffic.sql_store_report: traffic_sql.DAILY_ACTIVITY,
+    experiments.backtest_context_swaps: experiments_sql.SWAP_BACKTEST,
     streams.score_stream: streams_sql.SCORED_UPDATES,
     streams.stream_version_switch: streams_sql.PREDICTIONS_BY_ARRIVAL,
     streams.stream_current_forecasts: streams_sql.LIVE_FORECASTS,
@@ -119,7 +124,19 @@ def test_job_returns_what_its_statement_says(spark, request, job, folder):
         (streams.stream_version_switch, 10),
         (streams.stream_current_forecasts, 10),
         (streams.serve_request_stream, 10),
-        (callers.sql_function, 120),
+        (streams.score_stream, 10),
+        (prediction.predict_ensemble, 10),
+        (prediction.score_uploaded_rows, 10),
+        (prediction.rescore_stale, 10),
+        (prediction.rescore_changed_rows, 10),
+        (messages.score_requests, 10),
+        (versions.compare_versions, 10),
+        (quality.class_confusion, 10),
+        (releases.validate_release, 50),
+        (callers.publish_forecast_function, 10),
+        (callers.sql_score_table, 10),
+        (callers.attach_agent_tool, 10),
+        (callers.sql_function, 50),
     ],
 )
 def test_a_registry_too_large_to_broadcast_changes_no_result(spark, awkward, monkeypatch, job, max_examples):
@@ -127,4 +144,4 @@ def test_a_registry_too_large_to_broadcast_changes_no_result(spark, awkward, mon
         return replace(housing.read_registry(*arguments), max_broadcast_values=4 * max_examples)
 
     monkeypatch.setattr(f"{job.__module__}.read_registry", read_with_little_room)
-    assert_matches_sql(job(spark, awkward), awkward, STATEMENTS[job])
+    assert_matches_sql(job(spark, awkward), awkward, STATEMENTS[job], FREE_TEXT.get(job, ()))

@@ -21,12 +21,14 @@ from tablecontext.predictors.kernel import (
     standardisation,
 )
 from tablecontext.predictors.neighbours import UNBOUNDED, CellsInReach, NearestExamples, split_into_cells
-from tablecontext.predictors.network import FrozenNetwork
+from tablecontext.predictors.network import FrozenNetwork, Layer
 from tablecontext.predictors.process import ProcessRegressor
 from tablecontext.predictors.window_errors import WindowErrors
 from tests.support import exact_prediction, r_squared
 
-REGRESSORS = [KernelRegressor(), WithRobustScales(KernelRegressor()), ProcessRegressor(), FrozenNetwork((0.1,) * 21)]
+WEIGHTS = np.random.default_rng(0).normal(0, 0.3, (8, 6, 6))
+NETWORK = FrozenNetwork(WEIGHTS[0], (Layer(*WEIGHTS[1:7]),), WEIGHTS[7, 0])
+REGRESSORS = [KernelRegressor(), WithRobustScales(KernelRegressor()), ProcessRegressor()]
 POINT = st.lists(st.integers(-40, 40).map(lambda n: n / 4), min_size=3, max_size=3)
 
 
@@ -79,7 +81,7 @@ def test_degenerate_contexts_give_their_mean(predictor):
     assert answer(predictor, context([[1], [2], [4]], [0.1] * 3), [7]) == [[pytest.approx(0.1)]]
 
 
-@pytest.mark.parametrize("predictor", [*REGRESSORS, KernelEnsemble(), KernelClassifier()], ids=repr)
+@pytest.mark.parametrize("predictor", [*REGRESSORS, NETWORK, KernelEnsemble(), KernelClassifier()], ids=repr)
 def test_a_row_gets_the_same_bits_in_any_batch(predictor):
     rng = np.random.default_rng(0)
     labels = rng.choice(list("abc"), 100).tolist() if isinstance(predictor, KernelClassifier) else rng.normal(size=100)
@@ -115,10 +117,22 @@ def test_robust_predictors_are_not_misled_by_one_wild_example(wild):
     features, rows = rng.normal(size=(100, 2)), rng.normal(size=(500, 2))
     labels = 3 * features[:, 0]
     features[0, 0] = wild
-    scores = [r_squared(3 * rows[:, 0], answer(each, context(features, labels), *rows)[0]) for each in REGRESSORS[:3]]
+    scores = [r_squared(3 * rows[:, 0], answer(each, context(features, labels), *rows)[0]) for each in REGRESSORS]
     assert scores[0] < 0.2 and min(scores[1:]) > 0.85
 
 
+def test_the_network_equals_attention_written_out_example_by_example():
+    table = np.random.default_rng(1).normal(size=(30, 5))
+    table = (table - table.mean(axis=0)) / table.std(axis=0)
+    row, (layer,) = [0.5, -1.0, 0.25, 2.0], NETWORK.layers
+    examples, state = np.column_stack([table, np.ones(30)]) @ NETWORK.embed, np.array([*row, 0, 0]) @ NETWORK.embed
+    state = state + np.mean([state @ layer.query @ (each @ layer.key) * each @ layer.value for each in examples], 0)
+    gate = state @ layer.gate
+    state = state + (gate / (1 + np.exp(-gate)) * (state @ layer.up)) @ layer.down
+    assert answer(NETWORK, context(table[:, :4], table[:, 4]), row) == [[pytest.approx(state @ NETWORK.readout)]]
+    assert answer(NETWORK, context([row], [2.5]), [0, 1e300, 0, 0]) == [[2.5]]
+
+
 def test_leaving_one_out_equals_predicting_without_it():
     features, labels = [[0], [0], [1], [2], [400]], [1.0, 1.0, 3.0, 5.0, 9.0]
     rows = [[0], [1.5], [400], [1e5]]

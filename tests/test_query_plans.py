@@ -64,3 +64,13 @@ def test_scoring_reads_only_the_key_and_the_features(spark, tiny):
 
 def test_the_choice_of_model_reaches_the_scan(spark, tiny):
     assert "EqualTo(model_name,house_value)" in physical_plan(quality.align_predictions(spark, tiny))
+
+
+@pytest.mark.parametrize("job", [messages.score_requests, traffic.feature_drift, releases.replay_traffic_on_latest])
+def test_request_bodies_are_not_shuffled(spark, tiny, monkeypatch, job):
+    # A log with a file for every core is not spread.
+    monkeypatch.setattr(f"{job.__module__}.spread", lambda scan, _key: scan)
+    with configured(spark, "spark.sql.shuffle.partitions", 200):
+        plan = spark._jvm.PythonSQLUtils.explainString(job(spark, tiny)._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput.*", plan)
+    assert shuffled and not any("request_body" in columns for columns in shuffled)

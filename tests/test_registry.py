@@ -13,7 +13,7 @@ from tablecontext.plans.housing import BLOCKS, HOUSE_VALUE, open_model_store, re
 from tablecontext.signature import Layout, Signature, SignatureError
 from tablecontext.sources.store import KeyedTable
 from tablecontext.sources.tables import read_table
-from tests.support import assert_rows, tuples
+from tests.support import add_rows, assert_rows, read_rows, tuples
 
 LINE = Layout("id", Signature.of("x", "whole"), "y")
 
@@ -29,7 +29,8 @@ def test_versions_count_up_and_each_predicts_from_its_own_context(spark, store):
     assert [entry.version for entry in saved] == [1, 2]
     assert [(each.column, each.dtype) for each in saved[0].signature] == [("x", "double"), ("whole", "bigint")]
     assert [record["id"] for record in saved[0].input_example] == [50, 51, 52]
-    assert spark.catalog.databaseExists(models.namespace)
+    sizes = spark.sql(f"SELECT model_version, count(*) FROM {models.namespace}.model_contexts GROUP BY 1")
+    assert_rows(sizes, [(1, 30), (2, 30)])
 
     registry = ModelStore(store, LINE).registry()
     first, latest = (registry.scorer(registry.entry("m", version)).score(line(spark, 5, 6)) for version in (1, None))
@@ -60,10 +61,17 @@ def test_a_stopped_save_is_invisible_and_the_next_replaces_its_rows(spark, store
     assert_rows(models.registry().context_rows(entry).select("example_id"), [(n,) for n in range(100, 105)])
 
 
-@pytest.mark.parametrize(("size", "slope", "problem"), [(5, math.nan, "not finite"), (1_000_001, 1.0, "at most")])
-def test_a_context_that_could_not_be_scored_with_is_not_saved(spark, store, size, slope, problem):
-    with pytest.raises(ValueError, match=problem):
-        ModelStore(store, LINE).save("m", line(spark, 0, size, slope), line(spark, 0, 3))
+def test_a_context_that_could_not_be_scored_with_is_not_saved(spark, store):
+    with pytest.raises(ValueError, match="not finite"):
+        ModelStore(store, LINE).save("m", line(spark, 0, 5, math.nan), line(spark, 0, 3))
+
+
+def test_a_context_too_large_to_broadcast_is_saved_and_scores(spark, store):
+    models = ModelStore(store, LINE)
+    entry = models.save("m", line(spark, 0, 1_000_001), line(spark, 0, 3))
+    scorer = models.registry().scorer(entry)
+    assert not scorer.is_broadcast
+    assert scorer.score(line(spark, 5, 6)).first().prediction == pytest.approx(2.5, abs=0.01)
 
 
 def test_saving_leaves_registered_versions_unchanged(spark, awkward, store):
@@ -118,3 +126,14 @@ def test_rows_must_have_the_columns_of_the_version_they_name(spark, awkward):
     named = rows.withColumns({"model_name": F.lit("house_value_linear"), "model_version": F.lit(12)})
     with pytest.raises(SignatureError, match="latitude"):
         read_registry(spark, awkward).score_named_versions(named)
+
+
+def test_loading_checks_the_signature_against_the_columns_of_the_files(spark, awkward, tmp_path):
+    for name in ("model_versions", "model_contexts"):
+        add_rows(tmp_path, name, read_rows(awkward, name))
+    blocks = read_rows(awkward, "block_groups").drop_columns("latitude")
+    add_rows(tmp_path, "block_groups", blocks)
+    version = {"model_name": "house_value_linear", "model_version": "12"}
+    add_rows(tmp_path, "stored_forecasts", [version | {"block_id": blocks["block_id"][0].as_py()}])
+    with pytest.raises(SignatureError, match="latitude"):
+        versions.model_load(spark, str(tmp_path))

@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablecontext.operators.holdout import split_and_score_groups
 from tablecontext.operators.sampling import split_groups
 from tablecontext.operators.scoring import (
-    ContextTooLarge,
     Scorer,
     as_examples,
     feature_vector,
@@ -60,8 +60,8 @@ def test_one_context_too_large_to_broadcast_is_still_scored(rows, examples):
     assert dict(tuples(held.score(rows).select("id", "prediction"))) == dict(
         tuples(shuffled.score(rows).select("id", "prediction"))
     )
-    with pytest.raises(ContextTooLarge):
-        shuffled.score_with_each(rows)
+    first, second = (scorer.score_with_each(rows).drop("x") for scorer in (held, shuffled))
+    assert set(tuples(first)) == set(tuples(second))
 
 
 @pytest.mark.parametrize("batch_size", [1, 7, 10_000])
@@ -78,6 +78,15 @@ def test_groups_are_scored_from_their_own_context_rows(spark):
     assert_rows(scored, expected_predictions(EXAMPLES, [row for row in EXAMPLES if row[0] in drawn]))
 
 
+def test_only_hot_groups_are_banded_and_that_changes_no_result(spark):
+    labelled = from_values(spark, EXAMPLES, SCHEMA)
+    arguments = labelled, KernelRegressor(), "id", feature_vector(["x", "z"]), "y", ["task"], ["id", "used_as"]
+    with configured(spark, "spark.sql.shuffle.partitions", 200):
+        plain, with_hot_group = (split_and_score_groups(*arguments, rows_per_slice=size) for size in (100, 20))
+        assert physical_plan(plain).count("Exchange") == 1 and "_band" in physical_plan(with_hot_group)
+        assert set(tuples(plain)) == set(tuples(with_hot_group))
+
+
 def test_scoring_with_broadcast_contexts_adds_no_shuffle(rows, examples):
     plan = physical_plan(Scorer(examples, KernelRegressor(), ["x", "z"], ["task"]).score(rows))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

@@ -12,7 +12,7 @@ from tablecontext.operators.drift import count_outside
 from tablecontext.operators.joins import SLICE, join_skewed, slice_hot_keys
 from tablecontext.operators.label_errors import error_sums
 from tablecontext.operators.neighbours import nearest_neighbours
-from tablecontext.operators.ranking import number_rows, top_per_group
+from tablecontext.operators.ranking import exact_quantiles, number_rows, top_per_group
 from tablecontext.signature import Layout, Signature
 from tablecontext.sources.local import from_values
 from tests.support import assert_rows, physical_plan, tuples
@@ -44,6 +44,13 @@ def test_numbering_by_bands_equals_one_window_per_group(lopsided):
     assert dict(tuples(numbered.select("id", "position"))) == dict(tuples(plain))
 
 
+def test_quantiles_are_exact_where_one_value_dominates(lopsided):
+    known = lopsided.where("key IS NOT NULL")
+    values = np.sort(known.toArrow()["key"])
+    ranks = [-(-part * (len(values) + 1) // 10) for part in range(1, 10)]
+    assert exact_quantiles(known, "key", 10) == sorted({values[rank - 1] for rank in ranks})
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(lopsided):
     assert "100, Partial" in physical_plan(top_per_group(lopsided, ["key"], ["id"], 100))
 

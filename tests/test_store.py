@@ -59,7 +59,29 @@ def test_a_replayed_batch_is_stored_once(spark, store):
     for batch_id in (0, 1, 1):
         table.append(pairs(spark, ("a", batch_id)), batch_id)
     assert_rows(table.read(), [("a", 0), ("a", 1)])
-    assert_rows(table.read_before(1), [("a", 0)])
+
+
+def test_plain_sql_sees_each_table_as_it_is_now(spark, store):
+    store.keyed_table("before", ["key"], partition_by=["value"]).upsert(pairs(spark))
+    namespace, other = store.create_namespace(), spark.newSession()
+    for rows in ([("a", 1), (None, 2), ("b", 3)], [("a", 4), (None, 5)], [("a", 6)]):
+        store.keyed_table("before", ["key"], partition_by=["value"]).upsert(pairs(spark, *rows))
+        store.keyed_table("after", ["key"]).upsert(pairs(spark, *rows))
+    for _ in range(2):
+        assert_rows(other.sql(f"SHOW TABLES IN {namespace}").select("tableName"), [("before",), ("after",)])
+        for name in ("before", "after"):
+            assert_rows(other.sql(f"SELECT key, value FROM {namespace}.{name}"), [("a", 6), (None, 5), ("b", 3)])
+            other.sql(f"DROP VIEW {namespace}.{name}")
+        Store(other, store.root).expose_tables()
+
+
+def test_an_open_table_sees_what_is_written_through_another_handle(spark, store):
+    table = store.keyed_table("t", ["key"])
+    table.upsert(pairs(spark, ("a", 0)))
+    assert table.exists()
+    for number in range(KeyedTable.MAX_PARTS + 2):
+        store.keyed_table("t", ["key"]).upsert(pairs(spark, ("b", number)))
+    assert_rows(table.read(), [("a", 0), ("b", KeyedTable.MAX_PARTS + 1)])
 
 
 def test_reading_an_unwritten_table_says_so(store):

@@ -1,7 +1,7 @@
 """Streams fed in portions, stopped halfway through a batch, and resumed."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tablecontext.plans import streams, streams_sql
 from tablecontext.plans.housing import FEATURES, HOUSE_VALUE, SIGNATURE, read_registry
+from tablecontext.sources.local import from_values
 from tablecontext.sources.store import BatchTable, KeyedTable
 from tablecontext.sources.tables import stream_table
-from tablecontext.streaming.scoring import score_with_version_of_arrival
+from tablecontext.streaming import monitoring
+from tablecontext.streaming.scoring import score_with_version_of_arrival, with_version_at
 from tests.support import add_rows, assert_matches_sql, assert_rows, read_rows
 
 FEEDS = ("block_updates", "serving_log", "stored_forecasts")
@@ -60,6 +62,7 @@ def stop_after_writing(monkeypatch, table_class, method: str) -> None:
         (streams.stream_current_forecasts, streams_sql.LIVE_FORECASTS, (KeyedTable, "upsert")),
         (streams.serve_request_stream, streams_sql.SERVED_ANSWERS, (BatchTable, "append")),
         (streams.stream_label_quality, streams_sql.DAILY_LABEL_ERRORS, (KeyedTable, "upsert")),
+        (streams.stream_label_quality, streams_sql.DAILY_LABEL_ERRORS, (monitoring, "_add_once")),
         (streams.stream_endpoint_health, streams_sql.HOURLY_HEALTH, (KeyedTable, "upsert")),
         (streams.stream_context_refresh, streams_sql.DISTRICT_CONTEXTS, (KeyedTable, "upsert")),
     ],
@@ -123,3 +126,27 @@ def test_requests_that_cannot_be_answered_are_quarantined(spark, landing, store)
     quarantine = store.batch_table("request_quarantine").read()
     assert_rows(quarantine, [(1, "current", "ping", "unreadable"), (2, "first", ONE_RECORD, "not_served")])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_of_labels_reads_only_the_recent_past(spark, landing, store, monkeypatch):
+    complete, n_read = monitoring._completed_sums, []
+
+    def counting(new, earlier, key):
+        n_read.append(earlier.count() if earlier else 0)
+        return complete(new, earlier, key)
+
+    monkeypatch.setattr(monitoring, "_completed_sums", counting)
+    for n in range(5):
+        moment, version = LATER + timedelta(days=5 * n), {"model_name": "m", "model_version": "1", "prediction": 3.0}
+        add_rows(landing, "stored_forecasts", [version | {"forecast_id": n, "block_id": 1, "scored_at": moment}])
+        add_rows(landing, "block_updates", [{"update_id": n, "block_id": 1, "observed_at": moment, "medhouseval": 1.0}])
+        figures = streams.stream_label_quality(spark, str(landing), store.root)
+    assert n_read == [0, 2, 2, 2, 2]
+    assert_rows(figures.select("n", "rmse"), [(1, 2.0)] + [(2, 2.0)] * 4)
+
+
+def test_a_long_history_of_versions_is_searched_in_portions(spark):
+    days = [LATER + timedelta(days=n) for n in range(7)]
+    history = from_values(spark, zip([1, 2, 5, 3, 6, 4], days[1:]), "model_version int, created_at timestamp_ntz")
+    rows = from_values(spark, zip(days), "moment timestamp_ntz")
+    assert_rows(with_version_at(rows, "moment", history, versions_per_search=2), zip(days, [None, 1, 2, 5, 5, 6, 6]))
