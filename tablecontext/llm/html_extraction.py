@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tablecontext.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, Element, parse_page
 
 # A further dense subtree belongs to the article if its density sum is at least this share of the greatest.
-_MIN_SUM_SHARE = 0.5
+# A much smaller share is enough for one that stands next to the page's title.
+_MIN_SUM_SHARE, _MIN_SUM_SHARE_BY_TITLE = 0.6, 0.1
 # A thin box inside the article is a list of links if more than this share of its text is linked.
 _MAX_LINK_SHARE = 0.6
 _BOXES = frozenset(("div", "ol", "section", "table", "ul"))
@@ -29,6 +30,11 @@ def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, pa
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1), base)
 
 
+def _are_sisters(one: Element, other: Element) -> bool:
+    """Whether two boxes are marked as parts of the same kind."""
+    return (one.tag, one.classes) == (other.tag, other.classes) and (one.tag == "section" or bool(one.classes))
+
+
 class Page:
     """A page's elements with the ``density`` of each and the ``density_sum`` of its children, by element number."""
 
@@ -81,16 +87,32 @@ class Page:
         children = [part for part in element.content if isinstance(part, Element)]
         return [child for child in children if self.chars[child.number] > self.link_chars[child.number]]
 
+    def _is_titled(self, element: Element) -> bool:
+        return element.parent is not None and any(child.tag == "h1" for child in self._prose_children(element))
+
+    def _core(self, densest: list[Element | None]) -> Element:
+        """The container with the greatest density sum.
+
+        Many thin boxes, as in a thread of comments, can add up to more than a short article. So a denser
+        container with a fair sum takes precedence if it stands by the page's title.
+        """
+        best = densest[0]
+        least_sum = _MIN_SUM_SHARE_BY_TITLE * self.density_sum[best.number]
+        titles = [element for element in self.elements if element.tag == "h1" and self._own_chars[element.number]]
+        for beside in filter(None, (densest[title.parent.number] for title in titles)):
+            is_denser = self.density[beside.number] >= self.density[best.number]
+            if is_denser and self.density_sum[beside.number] >= least_sum:
+                return beside
+        return best
+
     def _whole_article(self, path: list[Element]) -> Element:
-        """Widen the densest container, the first of a path to the body, to take in its title and sister sections."""
+        """Widen the core, the first of a path to the body, while its parents add only prose and sister sections."""
         if enclosing := next((element for element in path if element.tag == "article"), None):
             return enclosing
         article = path[0]
         for inner, outer in zip(path, path[1:-1]):
-            others = [child for child in self._prose_children(outer) if child is not inner]
-            boxes = [child for child in others if child.tag in CONTAINERS or child.tag == inner.tag]
-            is_section = inner.tag == "section" or bool(inner.names)
-            if boxes and not (is_section and all((box.tag, box.names) == (inner.tag, inner.names) for box in boxes)):
+            boxes = [child for child in self._prose_children(outer) if child.tag in CONTAINERS | {inner.tag}]
+            if not all(box is inner or _are_sisters(box, inner) for box in boxes):
                 break
             article = outer
         return article
@@ -98,26 +120,29 @@ class Page:
     def content(self) -> Iterator[str]:
         """The article's text in page order.
 
-        The threshold is the least density on the path from the body to the container with the greatest density
-        sum. Off that path, only subtrees that reach the threshold are searched for further parts of the article.
+        The threshold is the least density on the path from the body to the core. Off that path, only subtrees
+        that reach the threshold are searched for further parts of the article.
         """
         densest = self._densest_containers()
-        path = [densest[0]]
+        path = [self._core(densest)]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.density[element.number] for element in path)
         article = self._whole_article(path)
         chosen = [article]
-        least_sum = _MIN_SUM_SHARE * self.density_sum[path[0].number]
         for inner in path[path.index(article) : -1]:
-            if inner.tag in ("article", "main"):
+            if inner.tag in ("article", "main") or self._is_titled(inner):
                 break
-            for other in self._prose_children(inner.parent):
-                part = densest[other.number]
-                if inner is article and other.tag in HEADINGS and other.number < inner.number:
+            share = _MIN_SUM_SHARE_BY_TITLE if self._is_titled(inner.parent) else _MIN_SUM_SHARE
+            least_sum = share * self.density_sum[path[0].number]
+            for other in (child for child in self._prose_children(inner.parent) if child is not inner):
+                part, is_heading = densest[other.number], other.tag in HEADINGS and other.number < inner.number
+                if inner is article and (is_heading or _are_sisters(other, inner)):
                     chosen.append(other)
-                elif other is not inner and part and self.density[other.number] >= threshold:
-                    chosen += [part] if self.density_sum[part.number] >= least_sum else []
+                elif part and self.density[other.number] >= threshold:
+                    is_lead = inner is article and other.number < inner.number and inner.parent.parent is not None
+                    if self.density_sum[part.number] >= least_sum or (is_lead and self._is_titled(part)):
+                        chosen.append(part)
         for element in sorted(chosen, key=lambda element: element.number):
             yield from self._text_of(element, threshold)
 

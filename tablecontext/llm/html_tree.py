@@ -39,7 +39,9 @@ _FURNITURE_WORDS = _READER_WORDS | frozenset(
     copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
     promo share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_TEASER_WORDS = _READER_WORDS | {"sidebar", "widget"}
 _HEADER_WORDS = frozenset(("head", "header"))
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 # Names such as "has-sidebar" or "tag-cookies" describe a layout or a topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -53,6 +55,7 @@ class Element:
     tag: str
     parent: "Element | None"
     number: int
+    classes: str = ""
     names: frozenset[str] = frozenset()
     is_unseen: bool = False
     is_furniture: bool = False
@@ -121,7 +124,8 @@ class _TreeBuilder(HTMLParser):
     def _classify(self, element: Element, attrs: dict[str, str | None]) -> None:
         tag = element.tag
         if tag not in ("article", "main") and ("class" in attrs or "id" in attrs):
-            names = _DESCRIPTIVE_NAME.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+            element.classes = attrs.get("class") or ""
+            names = _DESCRIPTIVE_NAME.sub("", f"{element.classes} {attrs.get('id') or ''}")
             element.names = frozenset(map(str.lower, _NAME_WORD.findall(names)))
         element.is_link = tag == "a" and "href" in attrs
         element.is_unseen = (
@@ -132,7 +136,7 @@ class _TreeBuilder(HTMLParser):
         )
         # Headings take their ids from their words, and highlighted code has spans of the class "comment".
         hints = frozenset() if tag in HEADINGS or self._n_open.get("pre") else element.names
-        is_header = tag == "header" or not hints.isdisjoint(_HEADER_WORDS)
+        is_header = (tag == "header" or not hints.isdisjoint(_HEADER_WORDS)) and hints.isdisjoint(_ARTICLE_WORDS)
         element.is_furniture = (
             tag in _FURNITURE_TAGS
             or attrs.get("role") in _FURNITURE_ROLES
@@ -146,16 +150,28 @@ class _TreeBuilder(HTMLParser):
         Comments and teasers are often articles too, so an article does not clear the boxes that hold those.
         """
         for element in reversed(self._open):
-            holds_articles = element.tag in ("aside", "footer") or element.names & (_READER_WORDS | {"sidebar", "widget"})
+            holds_articles = element.tag in ("aside", "footer") or element.names & _TEASER_WORDS
             if element.tag == tag or (tag == "article" and holds_articles):
                 return
             if tag != "h1" or element.tag == "form":
                 element.is_furniture = False
 
 
+def _clear_misnamed_wrappers(elements: list[Element]) -> None:
+    """Whatever its name, a box with a title and most of the page's paragraphs is the article's wrapper."""
+    n_paragraphs, has_title = [0] * len(elements), [False] * len(elements)
+    for element in reversed(elements[1:]):
+        n_paragraphs[element.parent.number] += n_paragraphs[element.number] + (element.tag == "p")
+        has_title[element.parent.number] |= has_title[element.number] or element.tag == "h1"
+    for element, is_titled, count in zip(elements, has_title, n_paragraphs):
+        if is_titled and count > max(2, n_paragraphs[0] / 2) and element.names.isdisjoint(_READER_WORDS):
+            element.is_furniture = False
+
+
 def parse_page(html: str) -> list[Element]:
     """All elements in page order, the body first. Text that a reader never sees, such as scripts, is left out."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
+    _clear_misnamed_wrappers(builder.elements)
     return builder.elements

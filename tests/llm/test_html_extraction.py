@@ -13,11 +13,13 @@ from tablecontext.llm.queries import page_articles
 from tests.llm.support import documents
 from tests.support import assert_rows, read_rows, tuples
 
-ONE, TWO, THREE = (f"The {nth} paragraph says at some length what there is to be said, and then ends." for nth in ("first", "second", "third"))
+SENTENCE = "The {} paragraph says at some length what there is to be said, and then ends."
+ONE, TWO, THREE = map(SENTENCE.format, ("first", "second", "third"))
 STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Short.</p><p>{THREE}</p>"
 TEXT = f"Title {ONE} {TWO} Short. {THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = f"<div><b>Reader</b><p>{'I have a great deal to add to this. ' * 20}</p></div>" * 5
+SCRAPS = '< > </ <! <![ <!-- --> <? &# &#x ; p div nav article li td a x = " / <p> </p> <h1>'.split()
 
 
 @pytest.mark.parametrize(
@@ -30,6 +32,13 @@ REMARKS = f"<div><b>Reader</b><p>{'I have a great deal to add to this. ' * 20}</
         f'<main><div class="post">{STORY}</div><div id="commentList">{REMARKS}</div></main>',
         f'<article>{STORY}<section class="comments"><article>{REMARKS}</article></section></article>',
         f'<div class="page has-sidebar"><div>{STORY}</div><div role="complementary">{REMARKS}</div></div>',
+        f'<div class="sidebar-layout"><div>{STORY}</div><div class="sidebar">{ONE}</div></div>',
+        f'<div><div class="post-header"><h1>Title</h1></div><p>{ONE}<p>{TWO}<p>Short.<p>{THREE}</div>',
+        f'<div><div class="c1">{STORY}</div><div class="c2">{ONE}{LINKS}</div></div>',
+        f"<div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div><div><a href=/>Buy</a></div><div><p>Short.<p>{THREE}</div>",
+        f"{LINKS}<div><div><h1>Title</h1><p>{ONE}</div><div><p>{TWO}<p>Short.<p>{THREE}</div></div>",
+        f"<div>{LINKS}</div><div>{STORY}</div><div>{f'<div><b>Reader</b><p>{ONE}</p></div>' * 20}</div>",
+        f"<div><h1>Site</h1><p>All the news, all the time</p></div><div>{STORY.replace('h1', 'h2')}</div>{LINKS}",
         f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
         f'<nav>{LINKS}<div class="ad">Buy now</div><article>{STORY}</article>',
         f"<article><header><h1>Title</h1></header><div><p>{ONE}<p>{TWO}<p>Short.<p>{THREE}</div></article>",
@@ -46,7 +55,8 @@ def test_the_article_is_found_in_many_layouts(page):
 
 
 def test_inline_markup_joins_and_blocks_separate():
-    page = '<article><p>un<b>broken</b> <a href="/">link</a>&#39;s\n &lt;b&gt; &amp;amp;<ul><li>a<li>b</ul><table><td>c<td>d'
+    page = '<article><p>un<b>broken</b> <a href="/">link</a>&#39;s\n &lt;b&gt; &amp;amp;'
+    page += "<ul><li>a<li>b</ul><table><td>c<td>d"
     assert extract_article(page) == "unbroken link's <b> &amp; a b c d"
 
 
@@ -56,7 +66,7 @@ def test_density_follows_its_formula():
     assert composite_density(100, 4, 100, 4, 0.3) == 0
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> <? &# &#x ; p div nav article li td a x = \" / <p> </p> <h1>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_a_trimmed_text(parts):
     text = extract_article("".join(parts))
     assert text == " ".join(text.split())
@@ -79,5 +89,5 @@ def test_the_job_returns_each_sample_page_s_article_element(spark, small):
         inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    pages = tuples(read_rows(small, "pages"))
-    assert_rows(page_articles(spark, small), [(key, url, article(page), len(article(page))) for key, url, page in pages])
+    articles = [(key, url, article(page)) for key, url, page in tuples(read_rows(small, "pages"))]
+    assert_rows(page_articles(spark, small), [(*row, len(row[-1])) for row in articles])
