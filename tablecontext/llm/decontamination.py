@@ -24,7 +24,8 @@ _MATCH = "doc_id long, item_id long, distance long, first_word long, last_word l
 def _word_hashes(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     """Case-folded runs of letters and digits. In scripts without spaces, each character is a word."""
     folded = pa.array([(text or "").casefold() for text in texts.to_pylist()], pa.large_string())
-    spaced = pc.replace_substring_regex(pc.replace_substring_regex(folded, _OTHER_SIGN, " "), _UNSPACED_CHARACTER, r" \1 ")
+    spaced = pc.replace_substring_regex(folded, _OTHER_SIGN, " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED_CHARACTER, r" \1 ")
     return [hash_words(text.translate(_ASCII_SIGNS_TO_SPACES)) for text in spaced.cast(pa.large_binary()).to_pylist()]
 
 
@@ -92,5 +93,5 @@ def find_contamination(
         _scan(texts, list(_indexes(portion, max_edit_share, recall, min_words, seed)))
         for _, portion in halve_until(items, items.columns, fetch)
     ]
-    closest = F.min(F.struct("distance", "first_word", "last_word")).alias("closest")
-    return reduce(DataFrame.union, scans).groupBy("doc_id", "item_id").agg(closest).select("doc_id", "item_id", "closest.*")
+    pair, closest = ["doc_id", "item_id"], F.min(F.struct("distance", "first_word", "last_word"))
+    return reduce(DataFrame.union, scans).groupBy(*pair).agg(closest.alias("closest")).select(*pair, "closest.*")

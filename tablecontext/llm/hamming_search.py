@@ -125,6 +125,10 @@ def _search(index: DataFrame, probes: DataFrame, segments: _Segments, k: int, ti
     return entries.cogroup(visitors).applyInArrow(search_tile, "code binary, id long, distance long")
 
 
+def _coded(rows: DataFrame) -> DataFrame:
+    return one_per_id(rows.select(F.col("id").cast("long"), "code").where("length(code) > 0"), "id", "code")
+
+
 def nearest_codes(
     queries: DataFrame, rows: DataFrame, k: int = 10, table_bits: int = 14, tile_rows: int = 50_000
 ) -> DataFrame:
@@ -136,8 +140,7 @@ def nearest_codes(
 
     Returns ``query_id``, ``rank`` (from 1), ``neighbour_id`` and ``distance``.
     """
-    columns = [F.col("id").cast("long"), "code"]
-    queries, rows = (one_per_id(side.select(*columns).where("length(code) > 0"), "id", "code") for side in (queries, rows))
+    queries, rows = _coded(queries), _coded(rows)
     n_bytes = queries.union(rows).agg(F.max(F.length("code"))).first()[0] or 1
     queries, rows = (side.withColumn("code", F.rpad("code", n_bytes, F.lit(b"\0"))) for side in (queries, rows))
     # Of equal codes, only those with the k least ids can be anyone's neighbours.

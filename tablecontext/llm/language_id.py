@@ -16,7 +16,7 @@ UNDETERMINED = "und"
 
 _SPACE = np.uint8(ord(" "))
 # The network reads ASCII letters in lower case, and any other ASCII byte as a space.
-_FOLDED = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
+_FOLDED = np.frombuffer(bytes(b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)).lower(), np.uint8)
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -70,9 +70,10 @@ def _sample_windows(labelled: DataFrame, max_windows: int) -> pa.Table:
     # One row per class of the network.
     available = dict(texts.groupBy("lang").agg(F.sum(F.ceil(F.length("bytes") / STRIDE))).collect())
     rates = [F.lit(max_windows / len(available) / count) for count in available.values()]
-    rate = F.map_from_arrays(F.array(*map(F.lit, available)), F.array(*rates)).cast("map<string, double>")[F.col("lang")]
-    starts = F.explode(F.sequence(F.lit(1), F.length("bytes"), F.lit(STRIDE)))
-    windows = texts.withColumn("start", starts).select("lang", F.substring("bytes", "start", WINDOW_BYTES).alias("bytes"))
+    by_language = F.map_from_arrays(F.array(*map(F.lit, available)), F.array(*rates)).cast("map<string, double>")
+    rate = by_language[F.col("lang")]
+    starts = texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes"), F.lit(STRIDE))))
+    windows = starts.select("lang", F.substring("bytes", "start", WINDOW_BYTES).alias("bytes"))
     drawn = windows.withColumn("draw", F.xxhash64("bytes") / 2.0**64 + 0.5).where(F.col("draw") <= rate)
     return drawn.distinct().orderBy(F.col("draw") / rate, "lang", "bytes").limit(max_windows).toArrow()
 

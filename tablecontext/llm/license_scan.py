@@ -78,7 +78,8 @@ def find_licenses(
     hits = _grams(unique_texts(docs).select("doc_id", words("text").alias("words")), widths).join(known, "gram_hash")
 
     pairing = ["doc_id", "template", "label", "min_score", "n_words", "width"]
-    vote = F.struct("place", F.col("own.place").alias("own_place"), (F.col("gram") == F.col("own.gram")).alias("is_true"))
+    is_true = F.col("gram") == F.col("own.gram")
+    vote = F.struct("place", F.col("own.place").alias("own_place"), is_true.alias("is_true"))
     diagonal = F.col("place") - F.col("own.place")
     diagonals = (
         hits.select("doc_id", *[f"own.{name}" for name in pairing[1:]], diagonal.alias("diagonal"), vote.alias("vote"))
@@ -97,6 +98,5 @@ def find_licenses(
     first, last = F.array_min("votes.place"), F.array_max("votes.place") + F.col("width") - 1
     shared = F.least(_covered(F.col("votes.place")), _covered(F.col("votes.own_place")))
     scored = spans.withColumn("score", shared / F.greatest("n_words", last - first + 1))
-    return scored.where("score >= min_score AND score > 0").select(
-        "doc_id", "template", "label", first.cast("long").alias("first_word"), last.cast("long").alias("last_word"), "score"
-    )
+    bounds = first.cast("long").alias("first_word"), last.cast("long").alias("last_word")
+    return scored.where("score >= min_score AND score > 0").select("doc_id", "template", "label", *bounds, "score")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecontext.llm.frames import stage
+from tablecontext.llm.tokenizing import token_pieces, tokenizer_file
 from tablecontext.operators.execution import shuffle_partitions
 from tablecontext.sources.local import from_values
 
@@ -111,6 +112,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Tokenize with the word-level vocabulary and ``pack``. A checksum stands for the ids, so they are not shuffled."""
+    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_folder), capacity, by_word=True)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

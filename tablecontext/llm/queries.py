@@ -12,25 +12,12 @@ from tablecontext.llm.language_id import fit_language_model
 from tablecontext.llm.license_scan import find_licenses, word_count
 from tablecontext.llm.license_templates import BASE_PHRASES
 from tablecontext.llm.line_dedup import remove_boilerplate
-from tablecontext.llm.packing import pack
+from tablecontext.llm.packing import packing_plan
 from tablecontext.llm.suffix_dedup import remove_repeats
-from tablecontext.llm.tokenizing import token_pieces, tokenizer_file
+from tablecontext.llm.tables import read_corpus_table
 from tablecontext.llm.toxicity import fit_toxicity
 from tablecontext.operators.execution import spread
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "labels": "doc_id bigint, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-SEQUENCE_TOKENS = 2048
-
-
-def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
-
 
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
@@ -99,12 +86,6 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Each piece's place in a training sequence, with a checksum that stands for its token ids."""
-    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json", tokenizer_folder), SEQUENCE_TOKENS, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-
-
 def packed_documents(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, cutting only those that are longer."""
     return packing_plan(read_corpus_table(spark, tables, "documents"), tokenizer_folder)

@@ -35,7 +35,8 @@ WITH RECURSIVE words AS (
         '[^\x20\x09-\x0D]+') AS w
     FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 common AS (

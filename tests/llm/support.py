@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecontext.llm.queries import SCHEMAS
+from tablecontext.llm.tables import SCHEMAS
 from tablecontext.sources.local import from_values
 from tests.support import assert_rows, read_rows, tuples
 

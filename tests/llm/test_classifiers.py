@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tablecontext.llm.byte_network import WINDOW_BYTES, ByteNetwork, train_network
 from tablecontext.llm.language_id import fit_language_model
-from tablecontext.llm.queries import document_languages, document_toxicity, read_corpus_table
+from tablecontext.llm.queries import document_languages, document_toxicity
+from tablecontext.llm.tables import read_corpus_table
 from tablecontext.llm.toxicity import fit_toxicity
 from tablecontext.sources.local import from_values
 from tests.llm.support import documents, invented_words, prose, with_clashes, with_odd_ids
@@ -65,7 +66,8 @@ def test_held_out_languages_are_right_and_never_learned_from(spark, small, tmp_p
     truth = dict(tuples(read_rows(small, "documents").select(["doc_id", "lang"])))
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in result.to_pylist() if row["held_out"]]) > 0.96
     spoiled = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "xx").otherwise(F.col("lang"))
-    read_corpus_table(spark, small, "documents").withColumn("lang", spoiled).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = read_corpus_table(spark, small, "documents")
+    docs.withColumn("lang", spoiled).write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(document_languages(spark, str(tmp_path)), tuples(result))
 
 
@@ -92,7 +94,8 @@ def test_held_out_toxicity_is_right_and_never_learned_from(spark, data_dir, tmp_
     tables = str(data_dir / "sf0.1")
     result = document_toxicity(spark, tables).toArrow()
     truth = dict(tuples(read_rows(tables, "labels").select(["doc_id", "toxic"])))
-    judged = [(truth[row["doc_id"]], row["predicted"]) for row in result.to_pylist() if row["held_out"] and row["doc_id"] in truth]
+    held_out = [row for row in result.to_pylist() if row["held_out"] and row["doc_id"] in truth]
+    judged = [(truth[row["doc_id"]], row["predicted"]) for row in held_out]
     assert np.mean([predicted for toxic, predicted in judged if toxic]) > 0.85
     assert np.mean([predicted for toxic, predicted in judged if not toxic]) < 0.01
     spoiled = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, 1).otherwise(F.col("toxic"))

@@ -58,7 +58,7 @@ def test_recall_reaches_its_target_and_nothing_false_is_reported(spark):
     docs = documents(spark, [" ".join(words) for *_, words in cases])
     result = find_contamination(docs, benchmark(spark, map(" ".join, items)))
     found = {(row.doc_id, row.item_id): row.distance for row in result.collect()}
-    distances = {(doc_id, number): least_distance(items[number], words) for doc_id, (number, _, words) in enumerate(cases)}
+    distances = {(n, item): least_distance(items[item], words) for n, (item, _, words) in enumerate(cases)}
     assert all(distances[pair] <= distance <= len(items[pair[1]]) * 15 // 100 for pair, distance in found.items())
     rates = {share: np.mean([pair in found for pair in distances if cases[pair[0]][1] == share]) for share in (0, 15)}
     assert rates[0] == 1

@@ -28,7 +28,8 @@ def brute_force(queries, rows, k):
 def test_neighbours_equal_brute_force_with_copies_and_a_crowded_cell(spark, n_bytes, table_bits, tile_rows):
     rng = random.Random(5)
     hot = rng.randbytes(n_bytes)
-    values = [rng.randbytes(n_bytes) for _ in range(1500)] + [hot] * 700 + [hot[:-2] + rng.randbytes(2) for _ in range(600)]
+    values = [rng.randbytes(n_bytes) for _ in range(1500)] + [hot] * 700
+    values += [hot[:-2] + rng.randbytes(2) for _ in range(600)]
     rows = list(enumerate(rng.sample(values, len(values))))
     rows += [rows[0], (None, hot), (-1, None), (-2, b""), (-3, b"\xff")]
     queries = rows[::15] + rows[-5:] + [(-4, bytes(255 - byte for byte in hot))]

@@ -48,7 +48,8 @@ def test_crowded_sets_near_the_threshold_lose_no_link(spark, percent, width, n_w
 def test_a_large_family_is_not_verified_pair_by_pair(spark, monkeypatch):
     rng = random.Random(3)
     words = invented_words(rng, 200)
-    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(1500)] + [" ".join(words)] * 1500
+    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(1500)]
+    texts += [" ".join(words)] * 1500
     verify, n_pairs = jaccard_join._verified, []
 
     def counting(pairs, *rest):

@@ -24,7 +24,8 @@ def base_summary(doc_id, text):
 
 
 def test_the_job_equals_brute_force_on_sample_and_odd_texts(spark, tiny, tmp_path):
-    texts = [None, "", "...", "mit", "MIT_License mit\nlicense", "general public", "MİT license", "mit\N{EM DASH}license"]
+    texts = [None, "", "...", "mit", "MIT_License mit\nlicense", "general public"]
+    texts += ["MİT license", "mit\N{EM DASH}license"]
     texts += ["submit license", "apache apache license general public license", "word " * 200_000 + "Apache License"]
     texts += texts_by_id(tiny).values()
     with_odd_ids(documents(spark, texts)).write.parquet(str(tmp_path / "documents.parquet"))

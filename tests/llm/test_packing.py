@@ -65,7 +65,7 @@ def test_a_perfect_packing_is_found_where_best_fit_decreasing_wastes_bins(spark)
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_texts_survive_the_round_trip(spark, name, by_word):
     odd = "It's  ΟΔΟΣ \N{COMBINING ACUTE ACCENT}e\N{NO-BREAK SPACE}x\x1cy\x0b\0 <|endoftext|> 漢字 12 's İ 😀"
-    texts = [None, "", " \n", odd, "a " * 63, "a " * 64, "z" * 5000, prose(random.Random(7), 20_000)]
+    texts = [None, "", " \n", odd, "a | b| |", "a " * 63, "a " * 64, "z" * 5000, prose(random.Random(7), 20_000)]
     packed = pack(token_pieces(with_odd_ids(documents(spark, texts)), tokenizer_file(name), 64, by_word=by_word), 64)
     sequences = {row.sequence_id: bytes(row.ids) for row in assemble(packed).collect()}
     read_back = [
@@ -88,7 +88,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_places_every_token_with_hardly_any_slack(spark, small):
     result = packed_documents(spark, small).toArrow()
     pieces = expected_pieces(texts_by_id(small), "word_bpe_49k.json", 2048)
-    assert_rows(result.drop_columns(["sequence_id", "offset"]), [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
+    assert_rows(result.drop_columns(["sequence_id", "offset"]), expected)
     filled = fill_of_sequences(result.to_pylist())
     assert max(filled.values()) <= 2048
     assert len(filled) <= 1.005 * sum(filled.values()) / 2048 + 1

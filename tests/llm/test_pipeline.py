@@ -2,7 +2,7 @@ import random
 
 import corpus_pipeline
 from tablecontext.llm.frames import stage
-from tablecontext.llm.queries import SCHEMAS
+from tablecontext.llm.tables import SCHEMAS
 from tablecontext.sources.local import from_values
 from tests.llm.support import prose, with_clashes, with_odd_ids
 

@@ -13,6 +13,8 @@ from tablecontext.llm.suffix_dedup import remove_repeats
 from tests.llm.support import documents, prose, texts_by_id, with_odd_ids
 from tests.support import assert_rows
 
+PARTS = [b"a", b"b", b"\0", b"\xff", b"ab" * 20, b"a" * 37]
+
 
 def brute_force(texts: dict[int, str | None], width: int):
     seen = set()
@@ -32,7 +34,7 @@ def test_the_cover_holds_every_difference():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 20, b"a" * 37]), min_size=1, max_size=30), st.data())
+@given(st.lists(st.sampled_from(PARTS), min_size=1, max_size=30), st.data())
 def test_suffixes_are_sorted_and_classed_as_their_bytes_are(parts, data):
     text = b"".join(parts)
     depth = data.draw(st.integers(1, min(len(text), 120)))
