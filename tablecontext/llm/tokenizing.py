@@ -1,14 +1,14 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablecontext.llm.arrays import offsets_of, portions, ranges, to_binary
@@ -16,8 +16,10 @@ from tablecontext.llm.frames import unique_texts
 from tablecontext.operators.execution import spread
 
 ID_TYPE = np.dtype("<u4")
-_WORDS_REMEMBERED = 600_000
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 256
+_SEPARATOR = "|"
+# The more text is looked at together, the fewer of its words are new; whole texts take far more memory per byte.
+_PORTION_BYTES_BY_WORD, _PORTION_BYTES_WHOLE = 24 << 20, 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """Gives the ids of UTF-8 texts as bytes."""
+    """Gives the ids of texts laid end to end, and the number of ids of each."""
 
     def __init__(self, definition: str):
         # A task has one core, whatever the machine has.
@@ -34,19 +36,34 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._separator = self._ids(_SEPARATOR)
 
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _WORDS_REMEMBERED:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set().union(*split).difference(self._known), _WORDS_PER_CALL):
-            self._known.update(zip(words, self.whole(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def _each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = list(map(self._ids, texts))
+        return np.concatenate(encoded), np.array(list(map(len, encoded)))
+
+    def _words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One call for all words, cut at the separators between them, unless a word yields that token too."""
+        if len(self._separator) == 1:
+            ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+            ends = np.flatnonzero(ids == self._separator)
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._each(words)
+
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._each(texts.to_pylist())
+
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        calls = batched(words.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids, counts = map(np.concatenate, zip(*map(self._words, calls)))
+        encoded = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids).take(words.indices)
+        return encoded.flatten().to_numpy(), np.diff(encoded.offsets.take(split.offsets)).astype(np.int64)
 
 
 def token_pieces(
@@ -55,7 +72,7 @@ def token_pieces(
     """Tokenize whole texts, append ``end_id``, and cut the longer ones into pieces of ``max_tokens``.
 
     The tokenizer's file need only be readable by the application. Set ``by_word`` for a tokenizer that drops
-    white space: the ids are the same, but each task encodes a word once however often it occurs.
+    white space: the ids are the same, but a word is encoded once per batch however often it occurs.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``, as little-endian
     unsigned 32-bit integers. A null or empty text is the one id ``end_id``. A repeated ``doc_id`` counts once with
@@ -63,14 +80,13 @@ def token_pieces(
     """
     # A vocabulary's size does not depend on the corpus.
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    end = np.array([end_id], ID_TYPE).tobytes()
 
-    def cut(doc_ids: np.ndarray, encoded: list[bytes]) -> pa.RecordBatch:
-        totals = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
+    def cut(doc_ids: np.ndarray, ids: np.ndarray, n_ids: np.ndarray) -> pa.RecordBatch:
+        totals = n_ids + 1
         counts = -(-totals // max_tokens)
         numbers = ranges(np.zeros_like(counts), counts)
         lengths = np.minimum(totals.repeat(counts) - numbers * max_tokens, max_tokens)
-        ids = to_binary(np.frombuffer(end.join([*encoded, b""]), ID_TYPE), offsets_of(lengths))
+        ids = to_binary(np.insert(ids, n_ids.cumsum(), end_id), offsets_of(lengths))
         columns = [doc_ids.repeat(counts), numbers.astype(np.int32), numbers * max_tokens, lengths, ids]
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
@@ -79,8 +95,8 @@ def token_pieces(
         for batch in batches:
             encoder = encoder or _Encoder(definition.value)
             encode = encoder.by_word if by_word else encoder.whole
-            for portion in portions(batch["text"]):
-                yield cut(batch["doc_id"][portion].to_numpy(), encode(batch["text"][portion].to_pylist()))
+            for portion in portions(batch["text"], _PORTION_BYTES_BY_WORD if by_word else _PORTION_BYTES_WHOLE):
+                yield cut(batch["doc_id"][portion].to_numpy(), *encode(batch["text"][portion]))
 
-    texts = spread(unique_texts(docs), "doc_id").select("doc_id", F.col("text").cast("binary"))
+    texts = spread(unique_texts(docs), "doc_id")
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
