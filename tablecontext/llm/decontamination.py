@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tablecontext.llm.random_walk import Sequences, WalkIndex
 from tablecontext.operators.execution import spread
 from tablecontext.sources.local import halve_until
 
+PASSAGE_WORDS = 128
+
 _ASCII_SIGNS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 _OTHER_SIGN = r"[^\x00-\x7F\pL\pM\pN]"
 _UNSPACED_CHARACTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
@@ -32,14 +35,16 @@ def _word_hashes(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def _indexes(
     items: pa.Table, max_edit_share: float, recall: float, min_words: int, seed: int
 ) -> Iterator[tuple[pa.Array, WalkIndex]]:
-    """One index for each band of item lengths, with the ids of its items."""
-    words = _word_hashes(items["text"])
-    lengths = np.array([len(item) for item in words], np.int64)
-    bands = np.where(lengths >= max(min_words, 1), np.frexp(lengths)[1], 0)
+    """One index for each band of lengths, with the item id of each passage in it."""
+    passages = [np.array_split(item, len(item) // PASSAGE_WORDS + 1) for item in _word_hashes(items["text"])]
+    owners = np.arange(len(passages)).repeat(np.array([len(own) for own in passages], np.int64))
+    words = list(chain.from_iterable(passages))
+    lengths = np.array([len(passage) for passage in words], np.int64)
+    bands = np.where(np.bincount(owners, lengths)[owners] >= max(min_words, 1), np.frexp(lengths)[1], 0)
     for band in np.unique(bands[bands > 0]):
         chosen = np.flatnonzero(bands == band)
         max_edits = (lengths[chosen] * max_edit_share + 1e-9).astype(np.int64)
-        ids = items["item_id"].take(chosen).combine_chunks()
+        ids = items["item_id"].take(owners[chosen]).combine_chunks()
         yield ids, WalkIndex([words[number] for number in chosen], max_edits, recall, seed)
 
 
@@ -74,7 +79,8 @@ def find_contamination(
     A quotation is a run of words that differs from the item by replacing, adding or omitting at most
     ``max_edit_share`` of the item's words; case and punctuation do not count. Every reported pair is verified.
     Verbatim quotations are always found, and those with all allowed edits at a rate of ``recall``. An item of
-    fewer than ``min_words`` words is a common phrase and no evidence.
+    fewer than ``min_words`` words is a common phrase and no evidence. One of ``PASSAGE_WORDS`` or more is cut into
+    equal passages, and quoting any of them counts; a quotation of the whole item always quotes one.
 
     The corpus is not shuffled. It is scanned once for each ``max_broadcast_bytes`` of benchmark text.
 

@@ -20,6 +20,7 @@ _TABLES_PER_WALK = 8
 _COORDINATES_PER_KEY = 3
 _MAX_WALKS = 256
 _TRIALS = 2000
+_WINDOWS_PER_PASS = 1 << 15
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -120,7 +121,7 @@ class WalkIndex:
             self.walks.append(Walk.draw(random, self._n_steps))
             entries.append(self._entries(self.walks[-1]))
             self._store(*entries[-1])
-            is_keyed[self._origins] = True
+            is_keyed[entries[-1][1]] = True
             texts, numbers, _ = self._candidates(trials, self.walks[-1:])
             is_found[texts[numbers == sources[texts]]] = True
         self._store(*map(np.concatenate, zip(*entries)))
@@ -149,19 +150,27 @@ class WalkIndex:
         return tuple(map(np.concatenate, zip(*found)))
 
     def _store(self, keys: np.ndarray, origins: np.ndarray) -> None:
-        """Sort the keys, and note their leading bits in a table that turns nearly all other keys away."""
-        order = np.argsort(keys)
-        self._keys, self._origins = keys[order], origins[order]
+        """Sort the distinct pairs of key and item, and note the keys' leading bits to turn most others away."""
+        pairs = np.unique(keys.astype(np.uint64) << 32 | (origins // self._stride).astype(np.uint64))
+        self._keys, self._numbers = (pairs >> 32).astype(np.uint32), pairs.astype(np.int32)
         self._shift = max(32 - 6 - len(keys).bit_length(), 8)
         self._is_taken = np.zeros(1 << 32 - self._shift, bool)
         self._is_taken[keys >> self._shift] = True
 
     def _candidates(self, texts: Sequences, walks: Sequence[Walk]) -> np.ndarray:
-        """The distinct triples of a text, an item that collides with it, and the word at which that would start."""
+        """The distinct triples of a text, an item that collides with one of its windows, and that window's start."""
         counts = -(-np.diff(texts.offsets) // self._stride)
         owners = np.arange(len(counts)).repeat(counts)
         starts = texts.offsets[owners] + self._stride * ranges(np.zeros_like(counts), counts)
-        symbols, passed = texts.symbols(self._n_steps), []
+        symbols, found = texts.symbols(self._n_steps), [starts[:0]]
+        for first in range(0, len(starts), _WINDOWS_PER_PASS):
+            windows, numbers = self._collisions(symbols, starts[first : first + _WINDOWS_PER_PASS], walks)
+            found.append(np.unique((first + windows) * len(self._lengths) + numbers))
+        windows, numbers = np.divmod(np.concatenate(found), len(self._lengths))
+        return np.stack([owners[windows], numbers, starts[windows]])
+
+    def _collisions(self, symbols: np.ndarray, starts: np.ndarray, walks: Sequence[Walk]) -> tuple[np.ndarray, ...]:
+        passed = []
         for walk in walks:
             for keys, _ in walk.keys(symbols, starts):
                 windows = np.flatnonzero(self._is_taken.take(keys >> self._shift))
@@ -169,9 +178,7 @@ class WalkIndex:
         windows, keys = map(np.concatenate, zip(*passed))
         first = np.searchsorted(self._keys, keys)
         n_equal = np.searchsorted(self._keys, keys, side="right") - first
-        numbers, skipped = np.divmod(self._origins[ranges(first, n_equal)], self._stride)
-        windows = windows.repeat(n_equal)
-        return np.unique(np.stack([owners[windows], numbers, starts[windows] - skipped]), axis=1)
+        return windows.repeat(n_equal), self._numbers[ranges(first, n_equal)]
 
     def find(self, texts: Sequences) -> Iterator[tuple[np.ndarray, ...]]:
         """Verified matches, in batches of text, item, distance, and first and last word. One may come repeatedly."""
@@ -181,7 +188,7 @@ class WalkIndex:
             owners, numbers, places = candidates[:, first : first + batch_size]
             # Walks may meet although they start apart, so the item can lie well to either side.
             lengths, bases = self._lengths[numbers], texts.offsets[owners]
-            firsts = np.maximum(places - lengths // 2 - 1, bases)
+            firsts = np.maximum(places - self._stride - lengths // 2, bases)
             stops = np.minimum(places + 2 * lengths, texts.offsets[owners + 1])
             distances, firsts, stops = edit_distances(self._items, numbers, texts.words, firsts, stops)
             is_match = distances <= self._max_edits[numbers]

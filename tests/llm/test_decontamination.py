@@ -78,6 +78,14 @@ def test_odd_texts_and_items(spark, max_broadcast_bytes):
     assert_rows(found, [*quoting, (5, 4, 0, 1, 9), (None, 4, 0, 1, 9)])
 
 
+def test_very_long_and_monotonous_items(spark):
+    rng = random.Random(13)
+    long = invented_words(rng, 20_000)
+    texts = [" ".join(words) for words in (edited(rng, long, 3000), long[5000:5300], long[:50], ["la"] * 50_000)]
+    found = find_contamination(documents(spark, texts), benchmark(spark, [" ".join(long), "la " * 127]))
+    assert_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 0), (3, 1)])
+
+
 def test_items_of_a_single_word_can_be_asked_for(spark):
     found = find_contamination(documents(spark, ["a b c", "c a"]), benchmark(spark, ["b", "c a"]), min_words=1)
     assert_rows(found, [(0, 0, 0, 1, 1), (1, 1, 0, 0, 1)])
