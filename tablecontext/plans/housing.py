@@ -11,7 +11,7 @@ from tablecontext.lifecycle.registry import ModelStore, Registry, stored_registr
 from tablecontext.operators.observations import RECENCY
 from tablecontext.signature import Feature, Layout, Signature, require_columns
 from tablecontext.sources.store import KeyedTable, Store
-from tablecontext.sources.tables import read_checked, read_table
+from tablecontext.sources.tables import read_checked, read_optional, read_table
 
 SIGNATURE = Signature(
     (
@@ -67,16 +67,17 @@ def read_endpoints(spark: SparkSession, tables: str, store: str | None = None) -
     return read_table(spark, tables, "endpoints")
 
 
-def read_registry(spark: SparkSession, tables: str, store: str | None = None) -> Registry:
-    """The store's registry or, before it has one, that among the input tables."""
+def read_registry(spark: SparkSession, tables: str, store: str | None = None, optional: str | None = None) -> Registry:
+    """The store's registry or, before it has one, that among the input tables. The ``optional`` one may be absent."""
     if store and (stored := stored_registry(Store(spark, store), BLOCKS)):
         return stored
-    return Registry(read_table(spark, tables, "model_versions"), read_table(spark, tables, "model_contexts"), BLOCKS)
+    readers = {name: read_optional if name == optional else read_table for name in ("model_versions", "model_contexts")}
+    return Registry(*[read(spark, tables, name) for name, read in readers.items()], BLOCKS)
 
 
 def open_model_store(spark: SparkSession, tables: str, store: str | None) -> ModelStore:
     """The store's models; a new store starts with the registry among the input tables."""
-    return ModelStore(Store(spark, store), BLOCKS, start_from=read_registry(spark, tables))
+    return ModelStore(Store(spark, store), BLOCKS, start_from=read_registry(spark, tables, optional="model_contexts"))
 
 
 def read_house_value_forecasts(spark: SparkSession, tables: str) -> DataFrame:

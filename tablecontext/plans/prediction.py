@@ -93,7 +93,8 @@ def batch_model_udf(spark: SparkSession, tables: str, store: str | None = None)
 
     The model here is the latest linear one in the registry. Returns every block group's prediction.
     """
-    entry, folder = read_registry(spark, tables, store).entry(HOUSE_VALUE_LINEAR), Store(spark, store)
+    registry = read_registry(spark, tables, store, optional="model_contexts")
+    entry, folder = registry.entry(HOUSE_VALUE_LINEAR), Store(spark, store)
     own_model = LinearModel(entry.intercept, entry.weights)
     PackagedModel.of(spark, own_model, entry.signature.columns).save(folder, entry.name, entry.version)
 

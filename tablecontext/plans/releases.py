@@ -28,7 +28,7 @@ from tablecontext.plans.prediction import rescore_stale
 from tablecontext.plans.preparation import merge_block_updates
 from tablecontext.plans.versions import register_merged_labels
 from tablecontext.sources.store import Store
-from tablecontext.sources.tables import read_table
+from tablecontext.sources.tables import read_optional, read_table
 
 TASKS = (
     {
@@ -89,7 +89,7 @@ def deploy_latest_versions(
     for an unregistered model) and its state afterwards. A ``name`` restricts the job to that model.
     """
     deployments = Deployments(Store(spark, store), read_endpoints(spark, tables))
-    return deployments.deploy_latest(read_registry(spark, tables, store), name).select(
+    return deployments.deploy_latest(read_registry(spark, tables, store, optional="model_contexts"), name).select(
         "model_name", "endpoint_name", "latest_version", "action", "served_version", "workload_size", "scale_to_zero"
     )
 
@@ -163,7 +163,7 @@ def release_tasks_from_settings(
     ``method``. Returns each task's prediction for every block group with finite features, and what it was ``used_as``.
     """
     models = open_model_store(spark, tables, store)
-    deployments = Deployments(models.store, read_endpoints(spark, tables))
+    deployments = Deployments(models.store, read_optional(spark, tables, "endpoints"))
 
     def release(name: str, target: str, features: Sequence[str], method: str = "process", **others: int) -> DataFrame:
         layout, blocks = block_layout(features, target), read_blocks(spark, tables, store, [*features, target])
@@ -209,6 +209,7 @@ def rollback_degraded_endpoints(spark: SparkSession, tables: str, store: str | N
     """
     deployments = Deployments(Store(spark, store), read_endpoints(spark, tables))
     history, blocks = read_table(spark, tables, "stored_forecasts"), read_blocks(spark, tables, store)
-    decided = deployments.roll_back_degraded(read_registry(spark, tables, store), history, blocks)
+    registry = read_registry(spark, tables, store, optional="model_contexts")
+    decided = deployments.roll_back_degraded(registry, history, blocks)
     evidence = ["n", "served_rmse", "previous_rmse"]
     return decided.select("endpoint_name", "served_version", "previous_version", *evidence, "action", "final_version")

@@ -119,7 +119,7 @@ def approx_distinct_callers(spark: SparkSession, tables: str) -> DataFrame:
 def feature_drift(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """Compare each endpoint's weekly mean inputs with its context; a large ``shift`` calls for new examples."""
     served = served_versions(read_endpoints(spark, tables, store))
-    contexts = read_registry(spark, tables, store).context_rows(served)
+    contexts = read_registry(spark, tables, store, optional="model_versions").context_rows(served)
     baselines = context_statistics(contexts, BLOCKS).join(served, VERSION)
     return weekly_drift(_log_to_parse(spark, tables), baselines, SIGNATURE)
 

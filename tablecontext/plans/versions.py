@@ -116,7 +116,7 @@ def compare_versions(spark: SparkSession, tables: str, store: str | None = None)
 
 def signature_changes(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
     """List the inputs that each version added, removed, retyped or moved, since those can break callers."""
-    return lineage.signature_changes(read_registry(spark, tables, store).versions)
+    return lineage.signature_changes(read_registry(spark, tables, store, optional="model_contexts").versions)
 
 
 def version_lineage(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:

@@ -49,6 +49,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     files, location = _locate(spark, path)
     with closing(files.create(location)) as stream:
@@ -272,5 +277,4 @@ class Store:
         files.createNewFile(marker)
 
     def is_marked(self, step: str) -> bool:
-        files, marker = _locate(self.spark, self.path(f"progress/{step}"))
-        return files.exists(marker)
+        return path_exists(self.spark, self.path(f"progress/{step}"))

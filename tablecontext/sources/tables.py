@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.signature import require_columns
+from tablecontext.sources.local import from_values
+from tablecontext.sources.store import path_exists
 
 SCHEMAS = {
     "block_groups": """
@@ -67,6 +69,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _with_numeric_versions(spark.read.schema(SCHEMAS[name]).parquet(_path(folder, name)))
 
 
+def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table``, with no rows if the folder lacks the table."""
+    if path_exists(spark, _path(folder, name)):
+        return read_table(spark, folder, name)
+    return _with_numeric_versions(from_values(spark, [], SCHEMAS[name]))
+
+
 def read_checked(
     spark: SparkSession, folder: str, name: str, required: Iterable[str], numeric: bool = True
 ) -> DataFrame:
