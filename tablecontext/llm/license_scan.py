@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tablecontext.llm.frames import unique_texts
 from tablecontext.llm.license_templates import TEMPLATES, Template
 
-# Runs of ASCII letters and digits and of any characters beyond ASCII, once A-Z is lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of anything but the ASCII characters that are neither letters nor digits. Listed one by one, Java finds
+# them in a table, which is several times faster than testing ranges.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MAX_BROADCAST_CHARS = 4_000_000
 
@@ -24,7 +25,7 @@ def words(text: str | Column) -> Column:
 
 def word_count(text: str | Column) -> Column:
     """The number of ``words``, which does not need the text in lower case."""
-    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    return F.regexp_count(text, F.lit(_WORD)).cast("long")
 
 
 def _grams(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
