@@ -36,10 +36,13 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = 10, sketch_bits: int = 1
     )
     estimates = stage(estimates.where(F.col("n_sites") >= min_sites - margin))
     is_near = F.col("n_sites") <= min_sites + margin
+    # As one value, the pairs do not keep the join's partitioning, so the join can split a much-repeated line.
     counted = (
         seen.join(estimates.where(is_near), "line_hash", "left_semi")
-        .groupBy("line_hash")
-        .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
+        .select(F.struct("line_hash", "site").alias("pair"))
+        .distinct()
+        .groupBy("pair.line_hash")
+        .agg(F.count("*").alias("n_sites"), F.lit(True).alias("is_exact"))
         .where(F.col("n_sites") >= min_sites)
     )
     return estimates.where(~is_near).withColumn("is_exact", F.lit(False)).unionByName(counted)
