@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecontext.operators.ranking import newest
 from tablecontext.sources.store import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,8 +14,9 @@ def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     Ids are usually unique, so they are looked at alone before whole rows are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    is_unique = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty()
-    return rows if is_unique else newest(rows, [key], order).select(*rows.columns)
+    if rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").isEmpty():
+        return rows
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("_row")).select("_row.*")
 
 
 def unique_texts(docs: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The corpus operators as jobs over a folder of Parquet tables, with their production settings."""
+"""The corpus operators as jobs over a folder of Parquet tables, with their production settings.
+
+Extraction, language and toxicity give one row for each input row, whether or not its id is null or repeated.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,6 +1,8 @@
 """The corpus tables: one Parquet file or folder each, named ``<table>.parquet``, and the columns that jobs use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,4 +14,7 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+    """Those of a table's declared columns that its files have, so that a job fails if it needs another."""
+    stored = spark.read.parquet(f"{tables}/{name}.parquet")
+    present = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored.columns]
+    return stored.select(*[F.col(field.name).cast(field.dataType) for field in present])

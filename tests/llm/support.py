@@ -14,7 +14,7 @@ from tests.support import assert_rows, read_rows, tuples
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """block bucket bytes component_id count digest draw line_hash line_nos lines n_removed number
-    owner row score site size start stripe words""".split()
+    owner row score site size start stripe words _n _row with.dot""".split()
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
