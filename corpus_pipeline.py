@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
 last return the columns they were given, so any stage can be written as Parquet and the run resumed from there.
-An empty table passes through every stage.
+Texts are read whole, further columns of any name are carried along, and an empty table passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half reads as one of the languages that ``lang`` names in the corpus.
 
-    Null texts and texts without a letter go. If no document has a ``lang``, only those go.
+    Null texts and texts without a letter go. If no document has a ``lang``, only those go. Repeated rows
+    all stay or all go.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -44,13 +45,19 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the least id. Texts without words all stay."""
+    """Of each class of near duplicates, keep one row of the document with the least id.
+
+    Null and blank texts all stay. Rows without an id go.
+    """
     later = near_duplicate_classes(docs).where("doc_id != component_id").select("doc_id")
     return one_per_id(docs, "doc_id", "text").join(later, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the ``benchmark`` table. Null texts stay."""
+    """Drop the documents that quote an item of the ``benchmark`` table.
+
+    Null and empty texts stay. Rows with the same id, null included, all stay or all go.
+    """
     quoting = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).select("doc_id")
     return docs.join(quoting, docs["doc_id"].eqNullSafe(quoting["doc_id"]), "left_anti")
 
