@@ -112,29 +112,15 @@ class Registry:
         """
         is_one = isinstance(which, ModelVersion)
         is_saved = which.target is not None if is_one else "target" in self.versions.columns
-        by = [] if is_one else VERSION
         features = which.signature.columns if is_one and is_saved else self.layout.features
+        predictor = predictor or (AsRegistered(tuple(features)) if is_saved else KernelRegressor())
         rows, room = self.context_rows(which), self.max_broadcast_values
-        columns = {"features": feature_vector(self.layout.features), "label": F.col(self.layout.target)}
-        inputs = F.lit(self.layout.features)
-        if is_saved:
-            own_inputs = F.when(F.isnotnull("target"), F.col("signature.feature")).otherwise(inputs)
-            described = self.versions.select(*VERSION, own_inputs.alias("_inputs"), F.col("method").alias("_method"))
-            rows, n_model_bytes = (rows, 0) if predictor else self._with_own_models(rows, which)
-            rows, room, inputs = rows.join(described, VERSION), max(room - n_model_bytes // 8, 0), F.col("_inputs")
-            columns = {name: F.coalesce(f"own_{name}", column) for name, column in columns.items()}
-        if is_saved and predictor is None:
-            predictor = AsRegistered(tuple(features))
-            columns["version"] = F.expr("named_struct('inputs', _inputs, 'method', _method, 'pickled', _pickled)")
-        if isinstance(predictor, KernelEnsemble | AsRegistered):
-            columns["members"] = F.col("members")
-        if isinstance(predictor, KernelClassifier):
-            columns["label"] = F.col(self.layout.class_label)
-        if self.scales is not None:
-            rows = rows.join(self._scale_vectors(), VERSION, "left")
-            columns["scales"] = F.when(inputs == F.lit(self.layout.features), F.col("scales"))
-        examples = rows.select(*by, "example_id", *[column.alias(name) for name, column in columns.items()])
-        return Scorer(examples, predictor or KernelRegressor(), features, by, room)
+        if isinstance(predictor, AsRegistered):
+            rows, n_model_bytes = self._with_own_models(rows, which)
+            room = max(room - n_model_bytes // 8, 0)
+        examples = self._examples(rows, predictor, is_saved)
+        by = [] if is_one else VERSION
+        return Scorer(examples if by else examples.drop(*VERSION), predictor, features, by, room)
 
     def context(self, entry: ModelVersion) -> Context | None:
         """A version's examples in memory, with their ensemble members; None if it has none."""
@@ -159,6 +145,26 @@ class Registry:
         flagged = rows.join(known, VERSION, "left").fillna({"is_registered": False})
         return self.scorer(self.versions).score(flagged)
 
+    def _examples(self, rows: DataFrame, predictor: Predictor, is_saved: bool) -> DataFrame:
+        """Context rows with just what a predictor needs. Versions saved in a store bring their own columns."""
+        columns = {"features": feature_vector(self.layout.features), "label": F.col(self.layout.target)}
+        inputs = usual_inputs = F.lit(self.layout.features)
+        if is_saved:
+            own_inputs = F.when(F.isnotnull("target"), F.col("signature.feature")).otherwise(usual_inputs)
+            described = self.versions.select(*VERSION, own_inputs.alias("_inputs"), F.col("method").alias("_method"))
+            rows, inputs = rows.join(described, VERSION), F.col("_inputs")
+            columns = {name: F.coalesce(f"own_{name}", column) for name, column in columns.items()}
+        if isinstance(predictor, AsRegistered):
+            columns["version"] = F.expr("named_struct('inputs', _inputs, 'method', _method, 'pickled', _pickled)")
+        if isinstance(predictor, KernelEnsemble | AsRegistered):
+            columns["members"] = F.col("members")
+        if isinstance(predictor, KernelClassifier):
+            columns["label"] = F.col(self.layout.class_label)
+        if self.scales is not None:
+            rows = rows.join(self._scale_vectors(), VERSION, "left")
+            columns["scales"] = F.when(inputs == usual_inputs, F.col("scales"))
+        return rows.select(*VERSION, "example_id", *[column.alias(name) for name, column in columns.items()])
+
     def _with_own_models(self, contexts: DataFrame, which: ModelVersion | DataFrame) -> tuple[DataFrame, int]:
         """Context rows plus one stand-in row for each pickled model, which carries it, and the size of those."""
         if self.artifacts is None:

@@ -88,12 +88,16 @@ def train_and_register(
     """
     layout, run_id, seed = layout or models.layout, run_id or run_id_for(), settings.seed
     usable = layout.usable(labelled)
-    split = sampling.split(usable, layout.key, seed=seed)
-    context, first_test_rows = together(
+    # The context and the test set lie at opposite ends of one random order, so neither draw waits for the cut.
+    split, context, first_rows = together(
         labelled.sparkSession,
-        lambda: sampling.sample_context(usable.where(~split.is_test()), layout.key, settings.context_size, seed),
-        lambda: sampling.head(usable.where(split.is_test()), layout.key, n_evaluated, seed),
+        lambda: sampling.split(usable, layout.key, seed=seed),
+        lambda: sampling.sample_context(usable, layout.key, settings.context_size, seed),
+        lambda: sampling.head(usable, layout.key, n_evaluated, seed),
     )
+    if split.n_train < settings.context_size:
+        raise sampling.TooFewRows(f"cannot draw {settings.context_size} distinct rows from {split.n_train}")
+    first_test_rows = first_rows.where(split.is_test())
     scorer = _unsaved_scorer(context, layout, layout.key, settings)
     evaluated = pin(scorer.score(first_test_rows.coalesce(1)), n_evaluated).coalesce(1)
     quality = regression_metrics(evaluated, layout.target).first()

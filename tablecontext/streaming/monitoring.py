@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecontext.functions.numeric import is_finite
 from tablecontext.lifecycle.registry import VERSION
+from tablecontext.operators.execution import shuffle_partitions
 from tablecontext.operators.label_errors import HORIZON, add_up, error_figures, error_sums
 from tablecontext.operators.traffic import hourly_health
 from tablecontext.signature import Layout
@@ -39,7 +40,7 @@ def track_label_quality(
     totals = store.keyed_table("label_quality_state/sums", figures.key)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        new = events.append(batch.withColumn("day", F.to_date("moment")).hint("rebalance", "day"), batch_id)
+        new = events.append(_by_day(batch), batch_id)
         added = _completed_sums(new, _earlier_within_horizon(new, files, batch_id), key)
         written = new.select(F.lit(batch_id).cast("long").alias("batch_id"), "day", "_metadata.file_path")
         files.upsert(written.distinct())
@@ -56,6 +57,12 @@ def _as_events(rows: DataFrame, kind: str) -> DataFrame:
     return thin_copies(rows.where(is_finite("value")), "id").withColumn("kind", F.lit(kind))
 
 
+def _by_day(events: DataFrame) -> DataFrame:
+    """Deal each day to an eighth of the writers, so that a batch of many days does not leave a file per pair."""
+    writer = F.pmod(F.xxhash64("id"), F.lit(max(shuffle_partitions(events.sparkSession) // 8, 1)))
+    return events.withColumn("day", F.to_date("moment")).repartition("day", writer)
+
+
 def _completed_sums(new: DataFrame, earlier: DataFrame | None, key: str) -> DataFrame:
     """The sums over the pairs with a new forecast, and over those with an earlier forecast and a new label."""
     if earlier is None:
