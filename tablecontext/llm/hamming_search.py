@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from tablecontext.llm.arrays import from_binary, offsets_of, ranges
 from tablecontext.llm.frames import one_per_id, stage
+from tablecontext.operators.execution import shuffle_partitions
 from tablecontext.operators.ranking import top_per_group
 
 _MIN_SEGMENT_BITS = 8
+# Cells with smaller tables would cost more in probes sent to them than they gain in parallelism.
+_MIN_TABLE_BITS = 9
 _PROBES_PER_BATCH = 100_000
 
 
@@ -48,6 +51,13 @@ class _Segments:
     count: int
     table_bits: int
 
+    @classmethod
+    def for_table(cls, n_bytes: int, n_rows: int, min_cells: int, max_table_bits: int) -> "_Segments":
+        """Segments with about one row per value, cut into enough cells to keep all tasks busy."""
+        count = max(round(8 * n_bytes / max(math.log2(n_rows + 1), _MIN_SEGMENT_BITS)), 1)
+        cell_bits = ((min_cells - 1) // count).bit_length()
+        return cls(n_bytes, count, min(max(8 * n_bytes // count - cell_bits, _MIN_TABLE_BITS), max_table_bits))
+
     def codes(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return from_binary(column)[0].reshape(-1, self.n_bytes)
 
@@ -130,7 +140,7 @@ def _coded(rows: DataFrame) -> DataFrame:
 
 
 def nearest_codes(
-    queries: DataFrame, rows: DataFrame, k: int = 10, table_bits: int = 14, tile_rows: int = 50_000
+    queries: DataFrame, rows: DataFrame, k: int = 10, max_table_bits: int = 14, tile_rows: int = 50_000
 ) -> DataFrame:
     """Each query's ``k`` rows of least Hamming distance, exactly; ties go to the smaller id.
 
@@ -146,12 +156,11 @@ def nearest_codes(
     # Of equal codes, only those with the k least ids can be anyone's neighbours.
     rows = stage(top_per_group(rows, ["code"], ["id"], k).select("id", "code"))
     n_rows = rows.count()
-    segment_bits = max(math.log2(n_rows + 1), _MIN_SEGMENT_BITS)
-    segments = _Segments(n_bytes, max(round(8 * n_bytes / segment_bits), 1), table_bits)
+    segments = _Segments.for_table(n_bytes, n_rows, shuffle_partitions(rows.sparkSession), max_table_bits)
     index = stage(_visits(rows, segments, 0).drop("spare"))
 
     nothing_yet = F.array().cast("array<struct<distance: long, id: long>>")
-    waiting, finished = queries.select("code").distinct().withColumn("best", nothing_yet), []
+    waiting, finished = stage(queries.select("code").distinct()).withColumn("best", nothing_yet), []
     bound = F.coalesce(F.get("best", min(k, n_rows) - 1)["distance"], F.lit(8 * n_bytes if n_rows else 0))
     for radius in count():
         probes = _visits(waiting.select("code", bound.alias("bound")), segments, radius)
