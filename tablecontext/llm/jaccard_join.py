@@ -15,6 +15,8 @@ from tablecontext.llm.frames import stage, unique_texts
 from tablecontext.llm.shingles import ordered_sets
 
 _GROUP = ["group", "size", "n_shared", "prefix"]
+# How many partners a set first tries under a crowded shingle, and by what factor each further pass raises that.
+_FIRST_PARTNERS, _PARTNER_GROWTH = 64, 16
 
 
 def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -61,11 +63,14 @@ def _likely_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return inside.union(across).toDF("a", "b").where("a != b").distinct()
 
 
-def _remaining_pairs(members: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of sets in different components whose groups pass the filters.
+def _remaining_pairs(
+    members: DataFrame, components: DataFrame, threshold: Fraction, n_partners: int
+) -> tuple[DataFrame, bool]:
+    """Pairs of sets in different components whose groups pass the filters, and whether these are all such pairs.
 
     A *cell* is the part of a group in one component. Of any two cells under a shingle that matter, one lies
-    outside the shingle's most frequent component, so only such cells probe.
+    outside the shingle's most frequent component, so only such cells probe. While some shingle has far more
+    cells than ``n_partners``, they probe only about that many, which is enough for most to join their class.
     """
     members = label(members.select("member", *_GROUP), "member", components, "component")
     members = stage(members.withColumn("cell", F.xxhash64("group", "component")))
@@ -75,22 +80,26 @@ def _remaining_pairs(members: DataFrame, components: DataFrame, threshold: Fract
         postings.groupBy("shingle", "component")
         .agg(F.count("*").alias("n"), *extremes)
         .groupBy("shingle")
-        .agg(F.count("*").alias("n"), F.max_by("component", "n").alias("core"), F.struct(*extremes).alias("best"))
-        .where("n > 1")
-        .drop("n")
+        .agg(F.sum("n").alias("n_cells"), F.max(F.struct("n", "component")).alias("largest"), *extremes)
+        .where("n_cells > largest.n")
+        .selectExpr("shingle", "n_cells", "largest.component AS core", "struct(size, reach) AS best")
     )
     postings = stage(postings.join(contested, "shingle").where(_within_reach("best")).drop("best"))
-    others = postings.select("shingle", F.struct("cell", "component", "size", "reach").alias("other"))
+    probes = postings.where("component != core")
+    is_complete = probes.where(F.col("n_cells") > 4 * n_partners).isEmpty()
+    is_drawn = (F.col("cell") / 2.0**64 + 0.5) * F.col("n_cells") <= n_partners
+    partners = postings if is_complete else postings.where(is_drawn)
+    others = partners.select("shingle", F.struct("cell", "component", "size", "reach").alias("other"))
     is_new = (F.col("other.component") == F.col("core")) | (F.col("other.component") < F.col("component"))
     cell_pairs = (
-        postings.where("component != core")
-        .join(others, "shingle")
+        probes.join(others, "shingle")
         .where(is_new & _within_reach("other"))
         .select(F.least("cell", "other.cell").alias("cell_a"), F.greatest("cell", "other.cell").alias("cell_b"))
         .distinct()
     )
     cells = members.select("cell", "member")
-    return cell_pairs.join(cells.toDF("cell_a", "a"), "cell_a").join(cells.toDF("cell_b", "b"), "cell_b")
+    pairs = cell_pairs.join(cells.toDF("cell_a", "a"), "cell_a").join(cells.toDF("cell_b", "b"), "cell_b")
+    return pairs, is_complete
 
 
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -110,8 +119,8 @@ def near_duplicate_classes(
     Words lie between ASCII white space, with A-Z lower-cased; shingles are compared by 64-bit hashes. A text
     of fewer than ``shingle_words`` words is one shingle. A null or blank text has none and links with nothing.
 
-    No link is lost, yet a large class costs no more than its size: equal sets count once, a first pass verifies
-    a few likely pairs per set, and the full join then skips pairs that are already connected.
+    No link is lost, yet a large class is not compared pair by pair. Equal sets count once, and passes with ever
+    more partners per set skip the pairs that are already connected; the last pass takes all the others.
 
     Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to. A
     repeated id counts once with its greatest text, and a row without an id is left out.
@@ -123,8 +132,12 @@ def near_duplicate_classes(
     members = stage(_members(sets, ratio))
 
     components = connected_components(_verified(_likely_pairs(members, ratio), members, ratio))
-    links = _verified(_remaining_pairs(members, components, ratio), members, ratio)
-    components = connected_components(label(label(links, "a", components, "a"), "b", components, "b"), components)
+    n_partners, is_complete = _FIRST_PARTNERS, False
+    while not is_complete:
+        pairs, is_complete = _remaining_pairs(members, components, ratio, n_partners)
+        links = _verified(pairs, members, ratio)
+        components = connected_components(label(label(links, "a", components, "a"), "b", components, "b"), components)
+        n_partners *= _PARTNER_GROWTH
 
     classes = label(members.select("digest", "member"), "member", components, "component")
     return sets.join(classes, "digest", "left").select(

@@ -35,8 +35,9 @@ def test_odd_texts_chains_and_the_threshold_itself(spark):
     assert_rows(result, brute_force(texts, 80, 5))
 
 
-@pytest.mark.parametrize("percent, width, n_words", [(80, 1, 22), (55, 1, 45), (80, 2, 4)])
-def test_crowded_sets_near_the_threshold_lose_no_link(spark, percent, width, n_words):
+@pytest.mark.parametrize("percent, width, n_words, first_partners", [(80, 1, 22, 64), (55, 1, 45, 2), (80, 2, 4, 2)])
+def test_crowded_sets_near_the_threshold_lose_no_link(spark, monkeypatch, percent, width, n_words, first_partners):
+    monkeypatch.setattr(jaccard_join, "_FIRST_PARTNERS", first_partners)
     rng = random.Random(percent)
     vocabulary = [f"w{number}" for number in range(n_words)]
     texts = [" ".join(rng.choices(vocabulary, range(1, n_words + 1), k=rng.randint(6, 18))) for _ in range(400)]
