@@ -65,8 +65,8 @@ def _likely_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _remaining_pairs(
     members: DataFrame, components: DataFrame, threshold: Fraction, n_partners: int
-) -> tuple[DataFrame, bool]:
-    """Pairs of sets in different components whose groups pass the filters, and whether these are all such pairs.
+) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs of sets in different components whose groups pass the filters, and the sets that need another pass.
 
     A *cell* is the part of a group in one component. Of any two cells under a shingle that matter, one lies
     outside the shingle's most frequent component, so only such cells probe. While some shingle has far more
@@ -99,7 +99,8 @@ def _remaining_pairs(
     )
     cells = members.select("cell", "member")
     pairs = cell_pairs.join(cells.toDF("cell_a", "a"), "cell_a").join(cells.toDF("cell_b", "b"), "cell_b")
-    return pairs, is_complete
+    crowded = postings.where(F.col("n_cells") > n_partners)
+    return pairs, None if is_complete else members.join(crowded, "cell", "left_semi")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -132,9 +133,9 @@ def near_duplicate_classes(
     members = stage(_members(sets, ratio))
 
     components = connected_components(_verified(_likely_pairs(members, ratio), members, ratio))
-    n_partners, is_complete = _FIRST_PARTNERS, False
-    while not is_complete:
-        pairs, is_complete = _remaining_pairs(members, components, ratio, n_partners)
+    n_partners, unsettled = _FIRST_PARTNERS, members
+    while unsettled is not None:
+        pairs, unsettled = _remaining_pairs(unsettled, components, ratio, n_partners)
         links = _verified(pairs, members, ratio)
         components = connected_components(label(label(links, "a", components, "a"), "b", components, "b"), components)
         n_partners *= _PARTNER_GROWTH
