@@ -90,11 +90,21 @@ class Scorer:
             for key, positions in groups(keys, ordered.num_rows)
         }
 
-    def count_members(self) -> int:
-        """How many different ensemble members the examples name."""
+    @cached_property
+    def load(self) -> Callable[[tuple], Context | None]:
+        """A function with which tasks get the context of a key, whether it is broadcast or too large for that."""
+        return self._broadcast() if self.is_broadcast else self._share()
+
+    def count_examples(self) -> int:
+        return self.examples.count() if self._fetched is None else self._fetched.num_rows
+
+    def members(self) -> list[int]:
+        """The numbers of the ensemble members that the examples name, in rising order."""
         if self._fetched is None:
-            return self.examples.select(F.explode("members")).distinct().count()
-        return pc.count_distinct(pc.list_flatten(self._fetched["members"])).as_py()
+            named = self.examples.select(F.explode("members")).distinct().toArrow()[0]
+        else:
+            named = pc.list_flatten(self._fetched["members"]).unique()
+        return sorted(named.drop_null().to_pylist())
 
     def score(self, rows: DataFrame, alias: str | None = None) -> DataFrame:
         """Append the predictor's columns, the first of them under ``alias`` if that is given.
@@ -166,8 +176,7 @@ class Scorer:
 
     @cached_property
     def _held(self) -> HeldContexts:
-        load = self._broadcast() if self.is_broadcast else self._share()
-        return HeldContexts(load, self.predictor, to_arrow_schema(self.outputs), self._max_examples)
+        return HeldContexts(self.load, self.predictor, to_arrow_schema(self.outputs), self._max_examples)
 
     def _broadcast(self) -> Callable[[tuple], Context | None]:
         # A broadcast is pickled by class name, so it carries plain arrays rather than this package's types.
@@ -265,27 +274,3 @@ def _score_slices(stacked: DataFrame, predictor: Predictor, by: Sequence[str], k
     examples_first = F.col(f"{_EXAMPLE}.example_id").asc_nulls_last()
     ordered = stacked.sortWithinPartitions(*slice_key, examples_first)
     return ordered.mapInArrow(score_partition, StructType(kept + returns.fields))
-
-
-def sum_over(
-    rows: DataFrame, features: Sequence[str], label: str, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> tuple[int, np.ndarray]:
-    """The number of rows, and the sum over all batches of ``measure(features, labels)``, a flat vector.
-
-    Each task passes on one vector. The tasks' values are added in sorted order, so two entries that
-    agree in every task also agree in the total, which keeps ties exact.
-    """
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_rows, total = 0, 0.0
-        for batch in batches:
-            matrix = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
-            n_rows, total = n_rows + len(matrix), total + measure(matrix[:, :-1], matrix[:, -1])
-        if n_rows:
-            parts = np.append(n_rows, total)
-            yield pa.record_batch([np.arange(len(parts)), parts], ["entry", "part"])
-
-    parts = rows.select(*features, label).mapInArrow(sum_partition, "entry long, part double")
-    in_order = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda total, part: total + part)
-    totals = [total for _, total in sorted(parts.groupBy("entry").agg(in_order).collect())]
-    return (int(totals[0]), np.array(totals[1:])) if totals else (0, np.empty(0))

@@ -1,49 +1,78 @@
 """Making a context cheaper to score with, judged on a labelled table of any size.
 
 Each pass over the table measures all candidates of a step at once, and a task returns only its sums of
-squared errors. The holdout must hold usable rows only.
+squared errors. The examples come as a ``Scorer`` without keys, from which tasks load them, so the
+application holds only what has been decided. The holdout must hold usable rows only.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablecontext.operators.scoring import sum_over
+from tablecontext.operators.scoring import Scorer
 from tablecontext.predictors.base import Context, blocks
 from tablecontext.predictors.kernel import Attention, ensemble_members, leave_one_out, member_means
 from tablecontext.signature import Layout
 from tablecontext.sources.local import from_values
 
+# The numbers of a step's candidates, and a function from rows and their labels to one sum for each.
+Trial = tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
-def _mean_over(holdout: DataFrame, layout: Layout, measure: Callable) -> np.ndarray | None:
-    n_rows, sums = sum_over(holdout, layout.features, layout.target, measure)
-    return sums / n_rows if n_rows else None
 
+def _mean_over(holdout: DataFrame, layout: Layout, pool: Scorer, prepare: Callable[[Context], Trial]) -> DataFrame:
+    """Each ``candidate`` of a trial with its ``mean`` over the holdout; no rows if that is empty.
 
-def _errors_by_size(holdout: DataFrame, layout: Layout, pool: Context, step: int) -> Iterator[tuple[int, float]]:
-    """Each context size with its error, two sizes to a pass, and no further than the caller reads."""
-    for sizes in batched([*range(step, len(pool), step), len(pool)], 2):
-        contexts = [Attention(pool.first(size)) for size in sizes]
-        means = _mean_over(holdout, layout, partial(_squared_errors, contexts))
-        if means is None:
-            return
-        yield from zip(sizes, np.sqrt(means).tolist())
+    The tasks' sums are added in sorted order, so two candidates that agree in every task also agree in
+    the total, which keeps ties exact.
+    """
+    load = pool.load
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        candidates, measure = prepare(load(()))
+        n_rows, total = 0, 0.0
+        for batch in batches:
+            matrix = np.column_stack([column.to_numpy() for column in batch.columns]).astype(float)
+            n_rows, total = n_rows + len(matrix), total + measure(matrix[:, :-1], matrix[:, -1])
+        if n_rows:
+            yield pa.record_batch([candidates, total, np.full(len(total), n_rows)], ["candidate", "part", "n_rows"])
+
+    labelled = holdout.select(*layout.features, layout.target)
+    parts = labelled.mapInArrow(sum_partition, "candidate long, part double, n_rows long")
+    in_order = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda total, part: total + part)
+    return parts.groupBy("candidate").agg((in_order / F.sum("n_rows")).alias("mean"))
+
+
+def _squared_errors(sizes: Sequence[int], pool: Context) -> Trial:
+    contexts = [Attention(pool.first(size)) for size in sizes]
+
+    def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return np.array([np.square(context.means(rows) - labels).sum() for context in contexts])
+
+    return np.array(sizes), measure
 
 
-def _squared_errors(contexts: list[Attention], rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([np.square(context.means(rows) - labels).sum() for context in contexts])
+def _errors_by_size(holdout: DataFrame, layout: Layout, pool: Scorer, step: int) -> Iterator[tuple[int, float]]:
+    """Each context size with its error, two sizes to a pass, and no further than the caller reads."""
+    n_examples = pool.count_examples()
+    for sizes in batched(chain(range(step, n_examples, step), [n_examples]), 2) if n_examples else ():
+        means = sorted(_mean_over(holdout, layout, pool, partial(_squared_errors, sizes)).collect())
+        if not means:
+            return
+        yield from ((size, math.sqrt(mean)) for size, mean in means)
 
 
 def grow_until_flat(
-    holdout: DataFrame, layout: Layout, pool: Context | None, step: int = 50, least_gain: float = 0.01
+    holdout: DataFrame, layout: Layout, pool: Scorer, step: int = 50, least_gain: float = 0.01
 ) -> DataFrame:
     """Try ever more of a pool's examples until ``step`` more no longer cut the error by ``least_gain``."""
     errors, previous = {}, math.inf
-    for size, rmse in _errors_by_size(holdout, layout, pool, step) if pool else ():
+    for size, rmse in _errors_by_size(holdout, layout, pool, step):
         errors[size] = rmse
         if not rmse < (1 - least_gain) * previous:
             break
@@ -53,14 +82,25 @@ def grow_until_flat(
     return from_values(holdout.sparkSession, tried, "round_no int, n_context int, rmse double, chosen boolean")
 
 
-def trim_ensemble(holdout: DataFrame, layout: Layout, context: Context | None, max_members: int = 4) -> DataFrame:
+def _error_products(context: Context) -> Trial:
+    members = ensemble_members(context)
+
+    def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        errors = member_means(members, rows) - labels
+        return np.einsum("ir,jr->ij", errors, errors).ravel()
+
+    return np.arange(len(members) ** 2), measure
+
+
+def trim_ensemble(holdout: DataFrame, layout: Layout, ensemble: Scorer, max_members: int = 4) -> DataFrame:
     """Pick members one at a time while that lowers the error of their mean (Caruana et al. 2004).
 
     The squared error of a mean of members is the mean of the products of their errors. One pass sums
     those products, and every subset is then judged without reading the table again.
     """
-    members = list(context.member_rows()) if context else []
-    products = _error_products(holdout, layout, context) if members else None
+    members = ensemble.members()
+    means = sorted(_mean_over(holdout, layout, ensemble, _error_products).collect()) if members else []
+    products = np.reshape([mean for _, mean in means], (len(members), -1)) if means else None
     chosen, added = [], []
     while products is not None and len(chosen) < min(max_members, len(members)):
         rmse, best = min(
@@ -75,49 +115,35 @@ def trim_ensemble(holdout: DataFrame, layout: Layout, context: Context | None, m
     return from_values(holdout.sparkSession, added, "round_no int, member_no int, rmse double")
 
 
-def _error_products(holdout: DataFrame, layout: Layout, context: Context) -> np.ndarray | None:
-    members = ensemble_members(context)
+def _errors_without_each(dropped_ids: Sequence[int], context: Context) -> Trial:
+    remaining = np.flatnonzero(~np.isin(context.ids, dropped_ids))
+    attention = Attention(context, among=remaining)
 
     def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        errors = member_means(members, rows) - labels
-        return np.einsum("ir,jr->ij", errors, errors).ravel()
+        total = np.zeros(len(remaining))
+        for logits, truth in zip(attention.logits(rows), blocks(labels, len(remaining)), strict=True):
+            errors = leave_one_out(logits, attention.labels) - truth[:, None]
+            total += np.einsum("re,re->e", errors, errors)
+        return total
 
-    means = _mean_over(holdout, layout, measure)
-    return None if means is None else means.reshape(len(members), -1)
+    return context.ids[remaining].astype(np.int64), measure
 
 
 def shrink_context(
-    holdout: DataFrame, layout: Layout, context: Context | None, size: int = 50, per_step: int = 10
+    holdout: DataFrame, layout: Layout, context: Scorer, size: int = 50, per_step: int = 10
 ) -> DataFrame:
     """Drop, ``per_step`` at a time, the examples without which the error is lowest, until ``size`` remain.
 
     Returns every example with the step that dropped it and its ``loss`` then; both null if it stays. The
     scales remain those of the whole context, so that losses are comparable from step to step.
     """
-    ids = context.ids.tolist() if context else []
-    remaining, dropped, step = np.arange(len(ids)), {}, 0
-    while len(remaining) > size:
-        squared_losses = _errors_without_each(holdout, layout, context, remaining)
-        if squared_losses is None:
+    dropped = []
+    for step, excess in enumerate(range(context.count_examples() - size, 0, -per_step), 1):
+        trial = partial(_errors_without_each, [example_id for example_id, _, _ in dropped])
+        losses = _mean_over(holdout, layout, context, trial).select("candidate", F.sqrt("mean").alias("loss"))
+        least_missed = losses.orderBy("loss", "candidate").limit(min(per_step, excess)).collect()
+        if not least_missed:
             break
-        step, losses = step + 1, np.sqrt(squared_losses)
-        least_missed = np.argsort(losses, kind="stable")[: min(per_step, len(remaining) - size)]
-        dropped |= {ids[remaining[index]]: (step, float(losses[index])) for index in least_missed}
-        remaining = np.delete(remaining, least_missed)
-    fates = [(example_id, *dropped.get(example_id, (None, None))) for example_id in ids]
-    return from_values(holdout.sparkSession, fates, "example_id bigint, dropped_in int, loss double")
-
-
-def _errors_without_each(
-    holdout: DataFrame, layout: Layout, context: Context, remaining: np.ndarray
-) -> np.ndarray | None:
-    attention = Attention(context, among=remaining)
-
-    def measure(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(remaining))
-        for logits, truth in zip(attention.logits(rows), blocks(labels, len(remaining)), strict=True):
-            errors = leave_one_out(logits, attention.labels) - truth[:, None]
-            total += np.einsum("re,re->e", errors, errors)
-        return total
-
-    return _mean_over(holdout, layout, measure)
+        dropped += [(example_id, step, loss) for example_id, loss in least_missed]
+    fates = from_values(holdout.sparkSession, dropped, "example_id bigint, dropped_in int, loss double")
+    return context.examples.select("example_id").join(fates, "example_id", "left")

@@ -13,9 +13,10 @@ from tablecontext.operators import holdout, sampling, tuning
 from tablecontext.operators.backtest import backtest_swaps
 from tablecontext.operators.evaluation import accuracy, regression_metrics
 from tablecontext.operators.execution import spread
+from tablecontext.operators.scoring import Scorer
 from tablecontext.operators.trees import tune_boosted_trees
 from tablecontext.plans.housing import BLOCKS, FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED, read_blocks, read_registry
-from tablecontext.predictors.base import Context
+from tablecontext.predictors.kernel import KernelEnsemble
 from tablecontext.predictors.methods import choose_predictor
 from tablecontext.sources.local import pin
 from tablecontext.sources.store import Store
@@ -131,13 +132,11 @@ def backtest_context_swaps(spark: SparkSession, tables: str) -> DataFrame:
     return backtest_swaps(read_table(spark, tables, "block_updates"), BLOCKS)
 
 
-def _holdout_and_context(
-    spark: SparkSession, tables: str, store: str | None, model: str
-) -> tuple[DataFrame, Context | None]:
+def _holdout_and_context(spark: SparkSession, tables: str, store: str | None, model: str) -> tuple[DataFrame, Scorer]:
     """Stored examples predate the labelled table, so all of its usable rows are held out from them."""
     registry = read_registry(spark, tables, store)
     usable = spread(BLOCKS.usable(read_blocks(spark, tables, store)), BLOCKS.key)
-    return usable, registry.context(registry.entry(model))
+    return usable, registry.scorer(registry.entry(model), KernelEnsemble())
 
 
 def grow_context_until_flat(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:

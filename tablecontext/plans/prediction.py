@@ -45,7 +45,7 @@ def predict_ensemble(spark: SparkSession, tables: str, store: str | None = None)
     """
     registry = read_registry(spark, tables, store)
     scorer = registry.scorer(registry.entry(HOUSE_VALUE_BAGGED), KernelEnsemble())
-    n_members = scorer.count_members()
+    n_members = len(scorer.members())
     scored = scorer.score(spread(read_blocks(spark, tables, store), "block_id"))
     return scored.select("block_id", F.lit(n_members).alias("n_members"), "prediction", "lowest", "highest")
 

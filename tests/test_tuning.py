@@ -1,11 +1,13 @@
 """The stepwise searches against versions that recompute every candidate from scratch."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tablecontext.plans import experiments
 from tablecontext.plans.common_sql import CONTEXTS, USABLE_BLOCKS, latest
-from tablecontext.plans.housing import FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED
+from tablecontext.plans.housing import FEATURES, HOUSE_VALUE, HOUSE_VALUE_BAGGED, read_registry
 from tests.support import assert_rows, run_sql
 
 
@@ -35,6 +37,15 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True, params=["broadcast", "shared folder"])
+def way_to_the_tasks(request, monkeypatch) -> None:
+    def read_with_little_room(*arguments):
+        return replace(read_registry(*arguments), max_broadcast_values=40)
+
+    if request.param == "shared folder":
+        monkeypatch.setattr(experiments, "read_registry", read_with_little_room)
+
+
 def test_growing_stops_when_the_error_flattens(spark, tables):
     brute, steps = BruteForce(tables, HOUSE_VALUE_BAGGED), []
     while len(steps) < 2 or steps[-1][2] < 0.99 * steps[-2][2] and steps[-1][1] < len(brute.pool):
