@@ -7,6 +7,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +50,15 @@ def _indexes(
 
 
 def _scan(texts: DataFrame, indexes: list[tuple[pa.Array, WalkIndex]]) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(indexes)
+    # A broadcast alone would pickle the indexes by class name, which executors without this package cannot load.
+    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(indexes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = cloudpickle.loads(shared.value)
         for batch in batches:
             for rows in (batch[portion] for portion in portions(batch["text"], 1 << 19)):
                 words = Sequences.of(_word_hashes(rows["text"]))
-                for ids, index in shared.value:
+                for ids, index in loaded:
                     for owners, numbers, *figures in index.find(words):
                         columns = [rows["doc_id"].take(owners), ids.take(numbers), *figures]
                         yield pa.record_batch(columns, ["doc_id", "item_id", "distance", "first_word", "last_word"])

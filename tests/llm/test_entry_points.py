@@ -1,9 +1,28 @@
+import os
 import re
 import runpy
+import subprocess
+import sys
 from pathlib import Path
 
 from tablecontext import llm
 
+# The package joins the path only after Spark has started, so that no Python worker can import it.
+RUN_EVERY_JOB = """
+import sys
+from pyspark.sql import SparkSession
+
+root, tables, shared = sys.argv[1:]
+settings = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": shared}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+sys.path.append(root)
+from tablecontext.cli import jobs
+from tablecontext.llm import queries
+
+for name, job in jobs([queries]).items():
+    assert job(spark, tables).collect(), name
+"""
+
 
 def test_the_readme_example_runs(spark):
     names = {"spark": spark}
@@ -15,3 +34,10 @@ def test_a_corpus_job_runs_from_the_command_line(spark, tiny, tmp_path, monkeypa
     monkeypatch.setattr("sys.argv", ["llm", "page_articles", "--tables", tiny, "--output", f"{tmp_path}/articles"])
     runpy.run_module(llm.__name__)
     assert spark.read.parquet(f"{tmp_path}/articles").count() == spark.read.parquet(f"{tiny}/pages.parquet").count()
+
+
+def test_executors_do_not_need_the_package(tiny, tmp_path):
+    command = [sys.executable, "-c", RUN_EVERY_JOB, Path(llm.__file__).parents[2], tiny, tmp_path / "shared"]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    assert run.returncode == 0, run.stderr[-2000:]
