@@ -93,22 +93,23 @@ class Page:
     def _core(self, densest: list[Element | None]) -> Element:
         """The container with the greatest density sum.
 
-        Many thin boxes, as in a thread of comments, can add up to more than a short article. So a denser
-        container with a fair sum takes precedence if it stands by the page's title.
+        Many boxes, as in a thread of comments, can add up to more than a short article. So a container with a
+        fair sum takes precedence if it stands by the page's title, and is denser or lies in that title's ``article``.
         """
         best = densest[0]
         least_sum = _MIN_SUM_SHARE_BY_TITLE * self.density_sum[best.number]
-        titles = [element for element in self.elements if element.tag == "h1" and self._own_chars[element.number]]
-        for beside in filter(None, (densest[title.parent.number] for title in titles)):
-            is_denser = self.density[beside.number] >= self.density[best.number]
-            if is_denser and self.density_sum[beside.number] >= least_sum:
-                return beside
+        for title in (element for element in self.elements if element.tag == "h1" and self._own_chars[element.number]):
+            is_apart = title.article is not None and best.article is None
+            if beside := densest[(title.article if is_apart else title.parent).number]:
+                is_denser = self.density[beside.number] >= self.density[best.number]
+                if (is_apart or is_denser) and self.density_sum[beside.number] >= least_sum:
+                    return beside
         return best
 
     def _whole_article(self, path: list[Element]) -> Element:
         """Widen the core, the first of a path to the body, while its parents add only prose and sister sections."""
-        if enclosing := next((element for element in path if element.tag == "article"), None):
-            return enclosing
+        if path[0].article:
+            return path[0].article
         article = path[0]
         for inner, outer in zip(path, path[1:-1]):
             boxes = [child for child in self._prose_children(outer) if child.tag in CONTAINERS | {inner.tag}]

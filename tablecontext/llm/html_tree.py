@@ -1,7 +1,8 @@
 """A page's element tree, built from the standard library's HTML tokens, with page furniture marked."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -15,7 +16,8 @@ BLOCKS = PARAGRAPHS | CONTAINERS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 # An opening tag ends the nearest open element of the first set, unless one of the second lies between.
 _IMPLIED_ENDS = {
@@ -29,32 +31,45 @@ _IMPLIED_ENDS = {
 }
 
 # How authors mark what surrounds an article: by element, by role, and by words in a class or id.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_READER_WORDS = frozenset("comment commentlist comments discussion recommended related replies reply responses".split())
+_READER_WORDS = frozenset(
+    "comment commentlist comments discussion disqus recommended related replies reply respond responses".split()
+)
 _FURNITURE_WORDS = _READER_WORDS | frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie cookies
-    copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie
+    cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _TEASER_WORDS = _READER_WORDS | {"sidebar", "widget"}
 _HEADER_WORDS = frozenset(("head", "header"))
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 # Names such as "has-sidebar" or "tag-cookies" describe a layout or a topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+# The names of an article mostly describe its topic. Only these say that it is a reader's.
+_COMMENT_NAME = re.compile(r"(?:div-)?(?:comment|reply)(?:[-_]+(?:\d+|body|item))?")
+# Headings that open a thread. A bare "Comments" or "Discussion" may well be a section of the article.
+_THREAD_HEADING = re.compile(
+    r"\d+ (?:comments?|reply|replies)|(?:comments|replies) \(\d+\)|reader comments|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class Element:
-    """``content`` holds text and child elements in page order; ``number`` is the element's place in that order."""
+    """``content`` holds text and child elements in page order; ``number`` is the element's place in that order.
+
+    ``article`` is the nearest element of that tag at or above this one.
+    """
 
     tag: str
     parent: "Element | None"
     number: int
+    article: "Element | None" = None
     classes: str = ""
     names: frozenset[str] = frozenset()
     is_unseen: bool = False
@@ -63,12 +78,24 @@ class Element:
     content: list["str | Element"] = field(default_factory=list)
 
 
+def _name_words(tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+    """The words by which an author names an element. A label is free text, so it counts only as a whole."""
+    names = " ".join(filter(None, map(attrs.get, ("class", "id", "itemprop"))))
+    if tag == "article":
+        names = " ".join(filter(_COMMENT_NAME.fullmatch, names.split()))
+    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names else []
+    if label := attrs.get("aria-label"):
+        words.append(label.strip())
+    return frozenset(map(str.lower, words))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements = [Element("body", None, 0)]
         self._open = [self.elements[0]]
-        self._n_open = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._cleared: set[tuple[str, int]] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -80,14 +107,15 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID and tag not in BLOCKS:
             return
         element = Element(tag, self._open[-1], len(self.elements))
+        element.article = element if tag == "article" else element.parent.article
         self._classify(element, dict(attrs))
         if tag in ("article", "main", "h1") and not element.is_furniture:
             self._clear_wrappers(tag)
         element.parent.content.append(element)
         self.elements.append(element)
         if tag not in _VOID:
+            self._depths[tag].append(len(self._open))
             self._open.append(element)
-            self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -110,23 +138,21 @@ class _TreeBuilder(HTMLParser):
         if not re.match(r"<[A-Za-z/!?]", self.rawdata):
             super().close()
 
-    def _close(self, tags, barriers) -> None:
-        if not any(map(self._n_open.get, tags)):
-            return
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                while len(self._open) > depth:
-                    self._n_open[self._open.pop().tag] -= 1
-                return
-            if self._open[depth].tag in barriers:
-                return
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max([depths[-1] for depths in map(self._depths.get, tags) if depths], default=0)
+
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        depth = self._innermost(tags)
+        if depth and (depth == len(self._open) - 1 or depth >= self._innermost(barriers)):
+            while len(self._open) > depth:
+                self._depths[self._open.pop().tag].pop()
 
     def _classify(self, element: Element, attrs: dict[str, str | None]) -> None:
         tag = element.tag
-        if tag not in ("article", "main") and ("class" in attrs or "id" in attrs):
-            element.classes = attrs.get("class") or ""
-            names = _DESCRIPTIVE_NAME.sub("", f"{element.classes} {attrs.get('id') or ''}")
-            element.names = frozenset(map(str.lower, _NAME_WORD.findall(names)))
+        if attrs and tag != "main":
+            element.classes = "" if tag == "article" else attrs.get("class") or ""
+            element.names = _name_words(tag, attrs)
         element.is_link = tag == "a" and "href" in attrs
         element.is_unseen = (
             element.parent.is_unseen
@@ -135,13 +161,13 @@ class _TreeBuilder(HTMLParser):
             or ("style" in attrs and bool(_HIDING_STYLE.search(attrs["style"] or "")))
         )
         # Headings take their ids from their words, and highlighted code has spans of the class "comment".
-        hints = frozenset() if tag in HEADINGS or self._n_open.get("pre") else element.names
+        hints = frozenset() if tag in HEADINGS or self._depths["pre"] else element.names
         is_header = (tag == "header" or not hints.isdisjoint(_HEADER_WORDS)) and hints.isdisjoint(_ARTICLE_WORDS)
         element.is_furniture = (
             tag in _FURNITURE_TAGS
             or attrs.get("role") in _FURNITURE_ROLES
             or not hints.isdisjoint(_FURNITURE_WORDS)
-            or (is_header and not self._n_open["article"] and not self._n_open["main"])
+            or (is_header and not self._innermost(("article", "main")))
         )
 
     def _clear_wrappers(self, tag: str) -> None:
@@ -151,9 +177,10 @@ class _TreeBuilder(HTMLParser):
         """
         for element in reversed(self._open):
             holds_articles = element.tag in ("aside", "footer") or element.names & _TEASER_WORDS
-            if element.tag == tag or (tag == "article" and holds_articles):
+            if element.tag == tag or (tag == "article" and holds_articles) or (tag, element.number) in self._cleared:
                 return
-            if tag != "h1" or element.tag == "form":
+            self._cleared.add((tag, element.number))
+            if tag != "h1" or element.tag in ("fieldset", "form"):
                 element.is_furniture = False
 
 
@@ -168,10 +195,20 @@ def _clear_misnamed_wrappers(elements: list[Element]) -> None:
             element.is_furniture = False
 
 
+def _mark_threads(elements: list[Element]) -> None:
+    """A box without a telling name is furniture too if its first element is a heading such as "5 comments"."""
+    for heading in (element for element in elements if element.tag in HEADINGS and element.tag != "h1"):
+        box, wording = heading.parent, "".join(part for part in heading.content if isinstance(part, str))
+        if box.tag in ("div", "section") and heading.number == box.number + 1:
+            is_first = box.content[0] is heading or box.content[0].isspace()
+            box.is_furniture |= is_first and bool(_THREAD_HEADING.fullmatch(wording.strip()))
+
+
 def parse_page(html: str) -> list[Element]:
     """All elements in page order, the body first. Text that a reader never sees, such as scripts, is left out."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     _clear_misnamed_wrappers(builder.elements)
+    _mark_threads(builder.elements)
     return builder.elements

@@ -3,6 +3,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -19,6 +20,7 @@ STORY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Short.</p><p>{THREE}</p>"
 TEXT = f"Title {ONE} {TWO} Short. {THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = f"<div><b>Reader</b><p>{'I have a great deal to add to this. ' * 20}</p></div>" * 5
+REMARK_ARTICLES = f'<article class="even comment-body"><p>{ONE * 9}</p></article>' * 3
 SCRAPS = '< > </ <! <![ <!-- --> <? &# &#x ; p div nav article li td a x = " / <p> </p> <h1>'.split()
 
 
@@ -39,6 +41,13 @@ SCRAPS = '< > </ <! <![ <!-- --> <? &# &#x ; p div nav article li td a x = " / <
         f"{LINKS}<div><div><h1>Title</h1><p>{ONE}</div><div><p>{TWO}<p>Short.<p>{THREE}</div></div>",
         f"<div>{LINKS}</div><div>{STORY}</div><div>{f'<div><b>Reader</b><p>{ONE}</p></div>' * 20}</div>",
         f"<div><h1>Site</h1><p>All the news, all the time</p></div><div>{STORY.replace('h1', 'h2')}</div>{LINKS}",
+        f"<div>{LINKS}</div><div><div>{STORY}</div><div> <h2>5 Comments</h2>{REMARKS}</div></div>",
+        f"<div>{LINKS}</div><article>{STORY}</article><div><h2>Leserbriefe</h2>{REMARKS}</div>",
+        f"<article>{STORY}</article><div>{REMARK_ARTICLES}</div>",
+        f'<article class="tone-comment comments-open">{STORY}<section>{REMARK_ARTICLES}</section></article>',
+        f'<div>{STORY}<div id="disqus_thread">{REMARKS}</div><div itemprop="comment">{ONE}</div></div>',
+        f'<div aria-label="On cookies">{STORY}<p aria-label="Advertisement">Buy<fieldset>Vote</fieldset></div>',
+        f"<form><fieldset>{STORY}<noframes>No frames</noframes></fieldset></form>",
         f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
         f'<nav>{LINKS}<div class="ad">Buy now</div><article>{STORY}</article>',
         f"<article><header><h1>Title</h1></header><div><p>{ONE}<p>{TWO}<p>Short.<p>{THREE}</div></article>",
@@ -60,6 +69,26 @@ def test_inline_markup_joins_and_blocks_separate():
     assert extract_article(page) == "unbroken link's <b> &amp; a b c d"
 
 
+def test_a_section_about_comments_is_part_of_the_article():
+    page = f"<article>{STORY}<section><h2>Comments</h2><p>{ONE}</section></article>"
+    assert extract_article(page) == f"{TEXT} Comments {ONE}"
+
+
+@pytest.mark.parametrize(
+    "opening, nested, repeated",
+    [
+        ("", "<div>", "<h1></h1>"),
+        ("", "<div>", "<main></main>"),
+        ("<li><ul>", "<i>", "<li></li>"),
+        ("<b><p>", "<i>", "</b>"),
+    ],
+)
+def test_deep_nesting_does_not_take_quadratic_time(opening, nested, repeated):
+    started = time.process_time()
+    assert extract_article(f"{opening}{nested * 30_000}{repeated * 30_000}deep") == "deep"
+    assert time.process_time() - started < 15
+
+
 def test_density_follows_its_formula():
     base = math.log(100 / 80 * 20 + 0.3 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.3) == pytest.approx(25 * math.log(10) / math.log(base))
