@@ -59,3 +59,8 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8) -> t
     offsets = np.frombuffer(bounds, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def release_memory() -> None:
+    """Hand back the buffers that Arrow has freed. It would keep them, and a worker lives on to serve other jobs."""
+    pa.default_memory_pool().release_unused()

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,15 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tablecontext.llm.arrays import offsets_of, portions, ranges, to_binary
+from tablecontext.llm.arrays import offsets_of, portions, ranges, release_memory, to_binary
 from tablecontext.llm.frames import unique_texts
 from tablecontext.operators.execution import spread
 
 ID_TYPE = np.dtype("<u4")
 _WORDS_PER_CALL = 256
 _SEPARATOR = "|"
-# The more text is looked at together, the fewer of its words are new; whole texts take far more memory per byte.
-_PORTION_BYTES_BY_WORD, _PORTION_BYTES_WHOLE = 24 << 20, 1 << 20
+# The more text is looked at together, the fewer of its words are new.
+_BYTES_PER_DICTIONARY = 24 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,7 +27,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """Gives the ids of texts laid end to end, and the number of ids of each."""
+    """Gives, for one small portion of texts after another, their ids laid end to end and the number of ids of each."""
 
     def __init__(self, definition: str):
         # A task has one core, whatever the machine has.
@@ -36,6 +35,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Where a model caches words, the cache outlives it, so a worker would grow with every task that it serves.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._separator = self._ids(_SEPARATOR)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -54,16 +56,32 @@ class _Encoder:
                 return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         return self._each(words)
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._each(texts.to_pylist())
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        calls = batched(words.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids, counts = map(np.concatenate, zip(*map(self._words, calls)))
-        encoded = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids).take(words.indices)
-        return encoded.flatten().to_numpy(), np.diff(encoded.offsets.take(split.offsets)).astype(np.int64)
+    def _listed(self, words: pa.Array) -> pa.ListArray:
+        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        ids, counts = map(np.concatenate, zip(*[self._words(some.to_numpy(zero_copy_only=False)) for some in calls]))
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids)
+
+    def whole(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return (self._each(texts[portion].to_pylist()) for portion in portions(texts))
+
+    def _with_one_dictionary(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        parts, bounds = [], []
+        for portion in portions(texts):
+            split = pc.ascii_split_whitespace(texts[portion])
+            parts.append(split.flatten().dictionary_encode())
+            bounds.append(np.array(split.offsets))
+        release_memory()
+        parts = pa.chunked_array(parts).unify_dictionaries().chunks
+        release_memory()
+        ids_of_word = self._listed(parts[0].dictionary)
+        for words, offsets in zip(parts, bounds):
+            encoded = ids_of_word.take(words.indices)
+            yield encoded.flatten().to_numpy(), np.diff(encoded.offsets.to_numpy()[offsets]).astype(np.int64)
+
+    def by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for portion in portions(texts, _BYTES_PER_DICTIONARY):
+            yield from self._with_one_dictionary(texts[portion])
+            release_memory()
 
 
 def token_pieces(
@@ -94,9 +112,10 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or _Encoder(definition.value)
-            encode = encoder.by_word if by_word else encoder.whole
-            for portion in portions(batch["text"], _PORTION_BYTES_BY_WORD if by_word else _PORTION_BYTES_WHOLE):
-                yield cut(batch["doc_id"][portion].to_numpy(), *encode(batch["text"][portion]))
+            encode, doc_ids = encoder.by_word if by_word else encoder.whole, batch["doc_id"].to_numpy()
+            for ids, n_ids in encode(batch["text"]):
+                owners, doc_ids = np.split(doc_ids, [len(n_ids)])
+                yield cut(owners, ids, n_ids)
 
     texts = spread(unique_texts(docs), "doc_id")
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
