@@ -1,15 +1,16 @@
 """Plain Parquet tables that jobs can update safely.
 
 Every write goes to a new folder and counts only once Spark has left its ``_SUCCESS`` marker there. A
-stopped job therefore leaves the earlier state readable, and nothing is ever overwritten or deleted.
+stopped job therefore leaves the earlier state readable, and no part of a table is overwritten or deleted.
 Each table expects one writer at a time.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from tablecontext.operators.joins import join_null_safe
 from tablecontext.sources.views import overlay_query
 
 _KEY_FILE = "key.json"
+# The folder of each table that was materialized in this thread's innermost ``temporary_tables`` block.
+_temporary: ContextVar[dict[DataFrame, str]] = ContextVar("temporary")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -40,7 +43,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the executors that made it."""
     path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _temporary.get({})[table] = path
+    return table
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of the block, delete the folders that ``materialize`` made in it, and no others.
+
+    Yields ``keep_only(table)``, which deletes the block's other tables at once and lets this one outlive the
+    block; an enclosing block then owns it. A block that raises leaves its tables for inspection.
+    """
+    folders, kept = {}, None
+
+    def keep_only(table: DataFrame | None) -> DataFrame | None:
+        nonlocal kept
+        if table is not None and table not in folders:
+            raise ValueError("only a table that was materialized in this block can be kept")
+        kept = table
+        for other in folders.keys() - {table}:
+            files, location = _locate(other.sparkSession, folders.pop(other))
+            files.delete(location, True)
+        return table
+
+    token = _temporary.set(folders)
+    try:
+        yield keep_only
+    finally:
+        _temporary.reset(token)
+    keep_only(kept)
+    _temporary.get({}).update(folders)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -12,7 +12,7 @@ from tablecontext.operators.execution import shuffle_partitions
 from tablecontext.operators.label_errors import HORIZON, add_up, error_figures, error_sums
 from tablecontext.operators.traffic import hourly_health
 from tablecontext.signature import Layout
-from tablecontext.sources.store import KeyedTable, Store, materialize
+from tablecontext.sources.store import KeyedTable, Store, materialize, temporary_tables
 from tablecontext.streaming.copies import drop_copies, thin_copies
 from tablecontext.streaming.runner import start
 
@@ -41,10 +41,11 @@ def track_label_quality(
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         new = events.append(_by_day(batch), batch_id)
-        added = _completed_sums(new, _earlier_within_horizon(new, files, batch_id), key)
-        written = new.select(F.lit(batch_id).cast("long").alias("batch_id"), "day", "_metadata.file_path")
-        files.upsert(written.distinct())
-        figures.upsert(error_figures(_add_once(totals, added, batch_id), VERSION))
+        with temporary_tables():
+            added = _completed_sums(new, _earlier_within_horizon(new, files, batch_id), key)
+            written = new.select(F.lit(batch_id).cast("long").alias("batch_id"), "day", "_metadata.file_path")
+            files.upsert(written.distinct())
+            figures.upsert(error_figures(_add_once(totals, added, batch_id), VERSION))
 
     made = forecasts.selectExpr("forecast_id AS id", "scored_at AS moment", "prediction AS value", key, *VERSION)
     seen = feed.selectExpr("update_id AS id", "observed_at AS moment", f"{layout.target} AS value", key)

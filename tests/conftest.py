@@ -1,10 +1,11 @@
 import os
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tablecontext.sources.store import Store
+from tablecontext.sources.store import Store, scratch_folder
 from tablecontext.sources.tables import SCHEMAS
 from tests.awkward_tables import AwkwardTables
 from tests.support import add_rows, read_rows
@@ -49,6 +50,14 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def new_scratch(spark):
+    """A function that lists what the test has so far left in the shared folder."""
+    shared = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(shared.glob("tablecontext-*"))
+    return lambda: set(shared.glob("tablecontext-*")) - before
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))

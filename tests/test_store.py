@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -6,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablecontext.sources.local import from_values
-from tablecontext.sources.store import KeyedTable, Store, scratch_folder
+from tablecontext.sources.store import KeyedTable, Store, materialize, scratch_folder, temporary_tables
 from tests.support import assert_rows
 
 
@@ -96,3 +97,31 @@ def test_a_cluster_works_only_in_its_shared_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_a_block_deletes_its_own_tables_and_no_others(spark, store, new_scratch):
+    earlier = materialize(spark.range(1))
+    with ThreadPoolExecutor() as threads, temporary_tables():
+        store.keyed_table("t", ["id"]).upsert(materialize(spark.range(2)))
+        elsewhere = threads.submit(materialize, spark.range(3)).result()
+        assert len(new_scratch()) == 3
+    assert len(new_scratch()) == 2
+    assert [table.count() for table in (earlier, store.keyed_table("t", ["id"]).read(), elsewhere)] == [1, 2, 3]
+
+
+def test_a_kept_table_replaces_the_one_before_and_passes_to_the_enclosing_block(spark, new_scratch):
+    rows = spark.range(1)
+    with temporary_tables():
+        with temporary_tables() as keep_only:
+            for _ in range(3):
+                rows = keep_only(materialize(rows.union(rows)))
+                assert len(new_scratch()) == 1
+        assert rows.count() == 8
+    assert not new_scratch()
+
+
+def test_keeping_a_derived_frame_fails_before_anything_is_deleted(spark):
+    with pytest.raises(ValueError, match="materialized in this block"), temporary_tables() as keep_only:
+        table = materialize(spark.range(2))
+        keep_only(table.where("id = 0"))
+    assert table.count() == 2

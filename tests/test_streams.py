@@ -128,7 +128,7 @@ def test_requests_that_cannot_be_answered_are_quarantined(spark, landing, store)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_batch_of_labels_reads_only_the_recent_past(spark, landing, store, monkeypatch):
+def test_a_batch_of_labels_reads_only_the_recent_past(spark, landing, store, monkeypatch, new_scratch):
     complete, n_read = monitoring._completed_sums, []
 
     def counting(new, earlier, key):
@@ -142,6 +142,7 @@ def test_a_batch_of_labels_reads_only_the_recent_past(spark, landing, store, mon
         add_rows(landing, "block_updates", [{"update_id": n, "block_id": 1, "observed_at": moment, "medhouseval": 1.0}])
         figures = streams.stream_label_quality(spark, str(landing), store.root)
     assert n_read == [0, 2, 2, 2, 2]
+    assert not new_scratch()
     assert_rows(figures.select("n", "rmse"), [(1, 2.0)] + [(2, 2.0)] * 4)
 
 
