@@ -74,6 +74,7 @@ class Element:
     names: frozenset[str] = frozenset()
     is_unseen: bool = False
     is_furniture: bool = False
+    is_header: bool = False
     is_link: bool = False
     content: list["str | Element"] = field(default_factory=list)
 
@@ -162,12 +163,13 @@ class _TreeBuilder(HTMLParser):
         )
         # Headings take their ids from their words, and highlighted code has spans of the class "comment".
         hints = frozenset() if tag in HEADINGS or self._depths["pre"] else element.names
-        is_header = (tag == "header" or not hints.isdisjoint(_HEADER_WORDS)) and hints.isdisjoint(_ARTICLE_WORDS)
+        element.is_header = (tag == "header" or bool(hints & _HEADER_WORDS)) and hints.isdisjoint(_ARTICLE_WORDS)
         element.is_furniture = (
             tag in _FURNITURE_TAGS
             or attrs.get("role") in _FURNITURE_ROLES
+            or attrs.get("aria-hidden") == "true"
             or not hints.isdisjoint(_FURNITURE_WORDS)
-            or (is_header and not self._innermost(("article", "main")))
+            or (element.is_header and ("site" in hints or not self._innermost(("article", "main"))))
         )
 
     def _clear_wrappers(self, tag: str) -> None:
@@ -204,11 +206,27 @@ def _mark_threads(elements: list[Element]) -> None:
             box.is_furniture |= is_first and bool(_THREAD_HEADING.fullmatch(wording.strip()))
 
 
+def _mark_site_headers(elements: list[Element]) -> None:
+    """Even inside ``main``, a header is the site's if a title follows it before any paragraph does."""
+    is_apart, headers = [False] * len(elements), []
+    for element in elements[1:]:
+        if is_apart[element.parent.number] or element.is_furniture or element.is_unseen:
+            is_apart[element.number] = True
+        elif element.tag in ("h1", "p"):
+            for header in headers:
+                header.is_furniture = element.tag == "h1"
+            return
+        elif element.is_header and not element.article:
+            is_apart[element.number] = True
+            headers.append(element)
+
+
 def parse_page(html: str) -> list[Element]:
     """All elements in page order, the body first. Text that a reader never sees, such as scripts, is left out."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
+    _mark_site_headers(builder.elements)
     _clear_misnamed_wrappers(builder.elements)
     _mark_threads(builder.elements)
     return builder.elements

@@ -49,6 +49,11 @@ SCRAPS = '< > </ <! <![ <!-- --> <? &# &#x ; p div nav article li td a x = " / <
         f'<div aria-label="On cookies">{STORY}<p aria-label="Advertisement">Buy<fieldset>Vote</fieldset></div>',
         f"<form><fieldset>{STORY}<noframes>No frames</noframes></fieldset></form>",
         f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+        f"<main><header><h1>Site</h1><p>All the news</p></header><div>{STORY}</div></main>",
+        f'<main><div class="site-header">All the news</div>{STORY.replace("h1", "h2")}</main>',
+        f"<main><header><h1>Title</h1></header><p>{ONE}<p>{TWO}<h1>Short.</h1><p>{THREE}</main>",
+        f'<div>{STORY}<span aria-hidden="true">arrow_upward</span></div>',
+        f'<div aria-hidden="true"><article>{STORY}</article></div><div role="dialog">{ONE}</div>',
         f'<nav>{LINKS}<div class="ad">Buy now</div><article>{STORY}</article>',
         f"<article><header><h1>Title</h1></header><div><p>{ONE}<p>{TWO}<p>Short.<p>{THREE}</div></article>",
         f"<div>{LINKS}</div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}<p>Short.<p>{THREE}</div><div>Thanks!</div></div>",
