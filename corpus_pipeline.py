@@ -16,6 +16,7 @@ from tablecontext.llm.line_dedup import remove_boilerplate
 from tablecontext.llm.packing import packing_plan
 from tablecontext.llm.tables import read_corpus_table
 from tablecontext.operators.execution import spread
+from tablecontext.sources.store import temporary_tables
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -77,8 +78,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, keeping each one's result in the shared checkpoint folder."""
+    """Apply all stages to ``documents``, keeping each one's result in the shared folder until the next is written."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with temporary_tables() as keep_only:
+        for _, apply in STAGES:
+            docs = keep_only(stage(apply(spark, docs, sf_dir)))
     return docs
