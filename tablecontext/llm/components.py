@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.llm.frames import stage
+from tablecontext.sources.store import temporary_tables
 
 
 def label(rows: DataFrame, node: str, components: DataFrame, output: str) -> DataFrame:
@@ -18,11 +19,12 @@ def _downward(links: DataFrame) -> DataFrame:
 
 def _flatten(forest: DataFrame) -> DataFrame:
     """Point every node at its root, halving the depth of the trees in each step."""
-    while True:
-        jumped = stage(label(forest, "component", forest, "above"))
-        forest = jumped.select("node", F.col("above").alias("component"))
-        if jumped.where("above != component").isEmpty():
-            return forest
+    with temporary_tables() as keep_only:
+        while True:
+            jumped = keep_only(stage(label(forest, "component", forest, "above")))
+            forest = jumped.select("node", F.col("above").alias("component"))
+            if jumped.where("above != component").isEmpty():
+                return forest
 
 
 def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:

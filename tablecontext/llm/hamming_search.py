@@ -23,6 +23,7 @@ from tablecontext.llm.arrays import from_binary, offsets_of, ranges
 from tablecontext.llm.frames import one_per_id, stage
 from tablecontext.operators.execution import shuffle_partitions
 from tablecontext.operators.ranking import top_per_group
+from tablecontext.sources.store import temporary_tables
 
 _MIN_SEGMENT_BITS = 8
 # Cells with smaller tables would cost more in probes sent to them than they gain in parallelism.
@@ -135,24 +136,10 @@ def _search(index: DataFrame, probes: DataFrame, segments: _Segments, k: int, ti
     return entries.cogroup(visitors).applyInArrow(search_tile, "code binary, id long, distance long")
 
 
-def _coded(rows: DataFrame) -> DataFrame:
-    return one_per_id(rows.select(F.col("id").cast("long"), "code").where("length(code) > 0"), "id", "code")
-
-
-def nearest_codes(
-    queries: DataFrame, rows: DataFrame, k: int = 10, max_table_bits: int = 14, tile_rows: int = 50_000
+def _grow_radii(
+    queries: DataFrame, rows: DataFrame, k: int, n_bytes: int, max_table_bits: int, tile_rows: int
 ) -> DataFrame:
-    """Each query's ``k`` rows of least Hamming distance, exactly; ties go to the smaller id.
-
-    Both inputs have ``id`` and a binary ``code``. A query that is also a row finds itself. Shorter codes are
-    filled up with zero bits. A row or query without an id or code is left out, and a repeated id counts once with
-    its greatest code. A task holds about ``tile_rows`` codes and as many probes at a time.
-
-    Returns ``query_id``, ``rank`` (from 1), ``neighbour_id`` and ``distance``.
-    """
-    queries, rows = _coded(queries), _coded(rows)
-    n_bytes = queries.union(rows).agg(F.max(F.length("code"))).first()[0] or 1
-    queries, rows = (side.withColumn("code", F.rpad("code", n_bytes, F.lit(b"\0"))) for side in (queries, rows))
+    """The ``best`` rows for each distinct query ``code``, searched at ever greater radii until the kth is covered."""
     # Of equal codes, only those with the k least ids can be anyone's neighbours.
     rows = stage(top_per_group(rows, ["code"], ["id"], k).select("id", "code"))
     n_rows = rows.count()
@@ -173,9 +160,30 @@ def nearest_codes(
         finished.append(state.where(is_covered))
         waiting = state.where(~is_covered)
         if waiting.isEmpty():
-            break
+            return reduce(DataFrame.union, finished)
+
 
-    answers = queries.join(reduce(DataFrame.union, finished), "code")
+def _coded(rows: DataFrame) -> DataFrame:
+    return one_per_id(rows.select(F.col("id").cast("long"), "code").where("length(code) > 0"), "id", "code")
+
+
+def nearest_codes(
+    queries: DataFrame, rows: DataFrame, k: int = 10, max_table_bits: int = 14, tile_rows: int = 50_000
+) -> DataFrame:
+    """Each query's ``k`` rows of least Hamming distance, exactly; ties go to the smaller id.
+
+    Both inputs have ``id`` and a binary ``code``. A query that is also a row finds itself. Shorter codes are
+    filled up with zero bits. A row or query without an id or code is left out, and a repeated id counts once with
+    its greatest code. A task holds about ``tile_rows`` codes and as many probes at a time.
+
+    Returns ``query_id``, ``rank`` (from 1), ``neighbour_id`` and ``distance``.
+    """
+    queries, rows = _coded(queries), _coded(rows)
+    n_bytes = queries.union(rows).agg(F.max(F.length("code"))).first()[0] or 1
+    queries, rows = (side.withColumn("code", F.rpad("code", n_bytes, F.lit(b"\0"))) for side in (queries, rows))
+    with temporary_tables() as keep_only:
+        best = keep_only(stage(_grow_radii(queries, rows, k, n_bytes, max_table_bits, tile_rows)))
+    answers = queries.join(best, "code")
     return answers.select(F.col("id").alias("query_id"), F.posexplode("best")).select(
         "query_id", (F.col("pos") + 1).alias("rank"), F.col("col.id").alias("neighbour_id"), "col.distance"
     )

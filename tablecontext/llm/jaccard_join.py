@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablecontext.llm.components import connected_components, label
 from tablecontext.llm.frames import stage, unique_texts
 from tablecontext.llm.shingles import ordered_sets
+from tablecontext.sources.store import temporary_tables
 
 _GROUP = ["group", "size", "n_shared", "prefix"]
 # How many partners a set first tries under a crowded shingle, and by what factor each further pass raises that.
@@ -112,6 +113,18 @@ def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> Data
     return pairs.where(overlap * both >= (F.col("size_a") + F.col("size_b")) * threshold.numerator).select("a", "b")
 
 
+def _components(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Connect the likely pairs, then those that are still apart, with more partners per set in each pass."""
+    components = connected_components(_verified(_likely_pairs(members, threshold), members, threshold))
+    n_partners, unsettled = _FIRST_PARTNERS, members
+    while unsettled is not None:
+        pairs, unsettled = _remaining_pairs(unsettled, components, threshold, n_partners)
+        links = _verified(pairs, members, threshold)
+        components = connected_components(label(label(links, "a", components, "a"), "b", components, "b"), components)
+        n_partners *= _PARTNER_GROWTH
+    return components
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -129,18 +142,11 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words be positive")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    sets = stage(ordered_sets(unique_texts(docs), shingle_words, ratio, block_bytes))
-    members = stage(_members(sets, ratio))
-
-    components = connected_components(_verified(_likely_pairs(members, ratio), members, ratio))
-    n_partners, unsettled = _FIRST_PARTNERS, members
-    while unsettled is not None:
-        pairs, unsettled = _remaining_pairs(unsettled, components, ratio, n_partners)
-        links = _verified(pairs, members, ratio)
-        components = connected_components(label(label(links, "a", components, "a"), "b", components, "b"), components)
-        n_partners *= _PARTNER_GROWTH
-
-    classes = label(members.select("digest", "member"), "member", components, "component")
-    return sets.join(classes, "digest", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
+    with temporary_tables() as keep_only:
+        sets = stage(ordered_sets(unique_texts(docs), shingle_words, ratio, block_bytes))
+        members = stage(_members(sets, ratio))
+        classes = label(members.select("digest", "member"), "member", _components(members, ratio), "component")
+        classed = sets.join(classes, "digest", "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        )
+        return keep_only(stage(classed))

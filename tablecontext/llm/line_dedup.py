@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.llm.frames import one_per_id, stage
+from tablecontext.sources.store import temporary_tables
 
 # The relative standard error of HyperLogLog is this over the root of its number of registers.
 _ERROR_FACTOR = 1.04
@@ -61,7 +62,8 @@ def remove_boilerplate(
     name. A repeated id counts once with its greatest text and source; a row without an id is left out.
     """
     docs = one_per_id(docs, "doc_id", "text", "source")
-    boilerplate = stage(boilerplate_lines(docs, min_sites, sketch_bits))
+    with temporary_tables() as keep_only:
+        boilerplate = keep_only(stage(boilerplate_lines(docs, min_sites, sketch_bits)))
     doomed = (
         _occurrences(docs)
         .join(boilerplate, "line_hash", "left_semi")

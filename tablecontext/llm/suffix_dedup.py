@@ -18,6 +18,7 @@ from tablecontext.llm.arrays import from_binary, portions, ranges, run_starts
 from tablecontext.llm.difference_cover import sort_suffixes
 from tablecontext.llm.frames import stage, unique_texts
 from tablecontext.operators.execution import spread
+from tablecontext.sources.store import temporary_tables
 
 _SUFFIXES_PER_PASS = 1 << 15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -162,9 +163,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, block_bytes: int = 1 <
         raise ValueError("min_bytes must be positive")
     texts = spread(unique_texts(docs), "doc_id").select("doc_id", F.col("text").cast("binary").alias("bytes"))
     cover = F.struct("start", (F.col("start") + F.col("count") + (min_bytes - 1)).alias("end"))
-    covers = _repeated_runs(texts, min_bytes, block_bytes).groupBy("doc_id").agg(F.collect_list(cover).alias("covers"))
-    # Staged, the sorted list cannot be inlined into the lambdas below, where it would be sorted once per element.
-    covers = stage(covers.withColumn("covers", F.sort_array("covers")))
+    with temporary_tables() as keep_only:
+        by_document = _repeated_runs(texts, min_bytes, block_bytes).groupBy("doc_id")
+        # Staged, the sorted list cannot be inlined into the lambdas below, where it would be sorted once per element.
+        covers = keep_only(stage(by_document.agg(F.sort_array(F.collect_list(cover)).alias("covers"))))
     cut = texts.join(covers.select("doc_id", _merged(F.col("covers")).alias("spans")), "doc_id", "left")
     return cut.withColumn("spans", F.coalesce("spans", F.array())).select(
         "doc_id",

@@ -10,6 +10,7 @@ from tablecontext import llm
 # The package joins the path only after Spark has started, so that no Python worker can import it.
 RUN_EVERY_JOB = """
 import sys
+from glob import glob
 from pyspark.sql import SparkSession
 
 root, tables, shared = sys.argv[1:]
@@ -20,7 +21,9 @@ from tablecontext.cli import jobs
 from tablecontext.llm import queries
 
 for name, job in jobs([queries]).items():
+    n_tables = len(glob(f"{shared}/tablecontext-*"))
     assert job(spark, tables).collect(), name
+    assert len(glob(f"{shared}/tablecontext-*")) <= n_tables + 1, name
 """
 
 
@@ -36,7 +39,7 @@ def test_a_corpus_job_runs_from_the_command_line(spark, tiny, tmp_path, monkeypa
     assert spark.read.parquet(f"{tmp_path}/articles").count() == spark.read.parquet(f"{tiny}/pages.parquet").count()
 
 
-def test_executors_do_not_need_the_package(tiny, tmp_path):
+def test_jobs_need_no_package_on_executors_and_leave_at_most_one_table(tiny, tmp_path):
     command = [sys.executable, "-c", RUN_EVERY_JOB, Path(llm.__file__).parents[2], tiny, tmp_path / "shared"]
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)

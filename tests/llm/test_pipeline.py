@@ -34,6 +34,7 @@ def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
-def test_most_sample_documents_reach_a_sequence(spark, tiny):
+def test_most_sample_documents_reach_a_sequence_and_only_the_result_stays(spark, tiny, new_scratch):
     n_documents = spark.read.parquet(f"{tiny}/documents.parquet").count()
     assert 0.75 < corpus_pipeline.run(spark, tiny).where("piece = 0").count() / n_documents < 0.97
+    assert len(new_scratch()) == 1
