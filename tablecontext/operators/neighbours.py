@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import population_variance
+from tablecontext.operators.execution import shuffle_partitions
 from tablecontext.operators.ranking import top_per_group
 from tablecontext.operators.sampling import draw_fraction
 from tablecontext.operators.scoring import Scorer, as_examples, feature_vector, score_groups
@@ -24,6 +25,7 @@ from tablecontext.sources.store import materialize
 
 ROWS_PER_CELL = 1_200
 CELLS_PER_TREE = 2_000
+ROWS_PER_TASK = 1_000_000
 
 
 def explode_nearest(scored: DataFrame, key: str) -> DataFrame:
@@ -39,10 +41,12 @@ def nearest_neighbours(
     k: int,
     rows_per_cell: int = ROWS_PER_CELL,
     cells_per_tree: int = CELLS_PER_TREE,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Each query's k nearest candidates, as ``explode_nearest`` lists them.
 
     Distances are squared and in standard deviations of all candidates. Both sides need finite features.
+    ``rows_per_task`` is about how many rows and found pairs one searching task should have to sort.
     """
     key, features = layout.key, layout.features
     n_candidates, centres, scales = candidates.agg(
@@ -61,11 +65,13 @@ def nearest_neighbours(
         levels.append(_grow_level(placed, layout, scales, remoteness, k, cell_size))
         placed = _descend(placed.withColumn("radius", F.lit(-1.0)), levels[-1:])
     examples = materialize(as_examples(placed, key, features, layout.target, ["cell"]))
+    predictor, n_pairs = NearestExamples(k, scales, within_radius=True), min(k, n_candidates) * queries.count()
 
     def search(rows: DataFrame, reach: Column, keep: Sequence[str]) -> DataFrame:
-        probes = _descend(rows.withColumn("cell", F.lit(0).cast("long")), levels)
+        probes = materialize(_descend(rows.withColumn("cell", F.lit(0).cast("long")), levels))
         vector = F.array_append(feature_vector(features), reach)
-        return score_groups(probes, examples, NearestExamples(k, scales, within_radius=True), vector, ["cell"], keep)
+        n_tasks = _task_count(rows.sparkSession, n_candidates + probes.count() + n_pairs, rows_per_task)
+        return score_groups(probes, examples, predictor, vector, ["cell"], keep, n_tasks=n_tasks)
 
     at_home = search(queries.select(key, *features, F.lit(-1.0).alias("radius")), F.lit(UNBOUNDED), [key, *features])
     radius = F.least(F.get("nearest", k - 1)["distance"], F.lit(UNBOUNDED))
@@ -75,6 +81,16 @@ def nearest_neighbours(
     return ranked.select(key, "place", "example_id", "distance", "label")
 
 
+def _task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """How many tasks share a search. Adaptive execution goes by input bytes, unaware that a query yields k pairs.
+
+    A shuffle into more partitions than Spark's bypass threshold is buffered in memory by the tasks that write
+    it, so the count passes that threshold only if the session's shuffle partitions do.
+    """
+    most = max(int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")), shuffle_partitions(spark))
+    return min(max(math.ceil(n_rows / rows_per_task), spark.sparkContext.defaultParallelism), most)
+
+
 def _cell_sizes(n_rows: int, rows_per_cell: int, cells_per_tree: int) -> list[float]:
     """The cell size that each level aims at, falling by equal factors of at most ``cells_per_tree``."""
     if n_rows <= rows_per_cell:

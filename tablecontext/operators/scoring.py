@@ -208,10 +208,12 @@ def score_groups(
     by: Sequence[str],
     keep: Sequence[str],
     rows_per_slice: int = ROWS_PER_SLICE,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Score each row against the examples with its ``by`` values, however many contexts there are.
 
     Returns the ``keep`` columns and the predictor's. Vectors may differ in length between groups.
+    ``n_tasks`` fixes how many tasks share the groups, which otherwise follows from the session's settings.
     """
     details = [name for name in examples.columns if name not in (*by, "features")]
     rows, examples = slice_hot_keys(
@@ -221,7 +223,8 @@ def score_groups(
         rows_per_slice,
     )
     stacked = rows.unionByName(examples, allowMissingColumns=True)
-    return _score_slices(shuffle_for_heavy_work(stacked, [*by, SLICE]), predictor, by, keep)
+    stacked = stacked.repartition(n_tasks, *by, SLICE) if n_tasks else shuffle_for_heavy_work(stacked, [*by, SLICE])
+    return _score_slices(stacked, predictor, by, keep)
 
 
 def score_own_groups(

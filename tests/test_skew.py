@@ -1,6 +1,7 @@
 """Operators that must stay exact, and spread out, when one key holds a large share of the rows."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -15,7 +16,7 @@ from tablecontext.operators.neighbours import nearest_neighbours
 from tablecontext.operators.ranking import exact_quantiles, number_rows, top_per_group
 from tablecontext.signature import Layout, Signature
 from tablecontext.sources.local import from_values
-from tests.support import assert_rows, physical_plan, tuples
+from tests.support import assert_rows, configured, physical_plan, tuples
 
 POINTS = Layout("id", Signature.of("x", "y", "z"), "label")
 
@@ -79,6 +80,33 @@ def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, n_candida
     assert_rows(found, expected)
 
 
+def on_a_line(spark, start: int, end: int):
+    return spark.range(start, end, 2).selectExpr("id", "double(id) AS x", "0D AS y", "0D AS z", "0D AS label")
+
+
+def searching_tasks(found) -> list[int]:
+    """The partition counts of the shuffles by cell that adaptive execution may not merge."""
+    return list(map(int, re.findall(r"hashpartitioning\(cell.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(found))))
+
+
+def test_searching_tasks_are_counted_by_the_pairs_that_they_will_find(spark):
+    with configured(spark, "spark.sql.shuffle.partitions", 2):
+        found = nearest_neighbours(on_a_line(spark, 1, 6_000), on_a_line(spark, 0, 2_000), POINTS, 1_000)
+        [n_tasks] = searching_tasks(found)
+    assert 3_000 * 1_000 / n_tasks <= 1_000_000
+    assert "1000, Partial" in physical_plan(found)
+
+
+@pytest.mark.parametrize(("rows_per_task", "least_tasks"), [(100, 24), (1, 200)])
+def test_neighbours_are_exact_however_many_tasks_search(spark, rows_per_task, least_tasks):
+    queries, candidates = on_a_line(spark, 3, 803), on_a_line(spark, 0, 806)
+    found = nearest_neighbours(queries, candidates, POINTS, 4, 40, rows_per_task=rows_per_task)
+    [n_tasks] = searching_tasks(found)
+    assert least_tasks <= n_tasks <= 200
+    expected = [(key, place, key + step) for key in range(3, 803, 2) for place, step in enumerate((-1, 1, -3, 3), 1)]
+    assert_rows(found.select("id", "place", "example_id"), expected)
+
+
 def test_indexed_labels_give_the_sums_of_all_pairs(spark):
     rng = random.Random(4)
 
