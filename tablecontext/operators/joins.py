endpoint_peak_load: shuffle the call log once, by endpoint and minute

Symptom: endpoint_peak_load wrote and read 124 MB of shuffle for a 46 MB log of 1,015,000 calls.
Evidence: Removing copies shuffled 22 MB, grouping the start and end events by moment 50 MB, and the window by minute 50 MB more; the grouping merged under 2% of the rows it shuffled.
Fix: Partition the requests by endpoint and minute once, then remove copies, make the events and sweep them in place. A small sketch finds crowded minutes, which are still reduced by all tasks first.
Effect: at 1 GB of input CPU 449 -> 399 s, shuffle 1.24 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 117 MB; at 6 GB of input CPU 1699 -> 1155 s, shuffle 7.34 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.37 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 1174 -> 201 MB; with hot keys, at 1 GB of input CPU 458 -> 412 s, shuffle 1.24 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 117 MB.

@@ -13,6 +13,10 @@ from tablecontext.sources.local import from_values
 SLICE = "_slice"
 ROWS_PER_SLICE = 20_000
 
+# At most 1,000 keys hold over a thousandth of the rows. A sketch of 3,000 counters errs by less than that share.
+_MAX_HOT_KEYS = 1_000
+_SKETCH_COUNTERS = 3_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -46,6 +50,19 @@ def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_
     return F.broadcast(from_values(rows.sparkSession, largest, sizes.schema)) if largest else None
 
 
+def split_hot_keys(rows: DataFrame, on: Sequence[str | Column]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with over a slice and about a thousandth of all rows, or None.
+
+    Where most keys are rare, ``hot_keys`` shuffles a count for nearly every row; this pass shuffles one small sketch
+    per task. Its estimates only choose a key's side: every row is on exactly one, with all others of its key.
+    """
+    key = F.xxhash64(*on)
+    sketch = F.call_function("approx_top_k", key, F.lit(_MAX_HOT_KEYS), F.lit(_SKETCH_COUNTERS))
+    n_rows, frequent = rows.agg(F.count("*"), sketch).first()
+    hot = [value for value, size in frequent if size > max(ROWS_PER_SLICE, n_rows / _MAX_HOT_KEYS)]
+    return (rows.where(~key.isin(hot)), rows.where(key.isin(hot))) if hot else (rows, None)
+
+
 def slice_hot_keys(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,8 @@ from tablecontext.functions.calendar import (
     month_start,
 )
 from tablecontext.operators.evaluation import approximate_quantiles
+from tablecontext.operators.execution import shuffle_partitions
+from tablecontext.operators.joins import split_hot_keys
 from tablecontext.operators.requests import distinct_calls, with_record_count
 from tablecontext.sources.local import MAX_PINNED_ROWS, pin
 
@@ -124,34 +126,56 @@ def monthly_costs(log: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
-def peak_load(log: DataFrame) -> DataFrame:
-    """For each endpoint and day: its requests in flight, the most at once, when that first was, and the busy time.
+def _load_changes(log: DataFrame) -> DataFrame:
+    """Each ``moment`` and ``change`` of the requests in flight, partitioned by endpoint and ``minute``.
 
-    Requests are cut where a minute ends, so each minute of each endpoint is swept on its own and no task sees
-    a busy endpoint's whole day.
+    Copies fall into the same minutes, so the one shuffle by minute also serves to remove them. Only the requests
+    of a crowded minute take more: all tasks reduce them to one row per moment before they meet in one.
     """
-    timed = distinct_calls(log.where("latency_ms > 0"), "endpoint_name", "requested_at", "latency_ms")
     ended_at = F.col("requested_at") + F.col("latency_ms") * F.lit(timedelta(milliseconds=1))
     n_minutes = F.ceil(microseconds_between(minute_start("requested_at"), ended_at) / 60_000_000)
     one_minute = F.lit(timedelta(minutes=1))
-    pieces = timed.withColumn("nth", F.explode(F.sequence(F.lit(0), n_minutes - 1)))
-    pieces = pieces.withColumn("minute", minute_start("requested_at") + F.col("nth") * one_minute)
-    opens_day = (F.col("nth") == 0) | ((F.hour("minute") == 0) & (F.minute("minute") == 0))
+    nth = F.explode(F.sequence(F.lit(0), n_minutes - 1))
+    minute = minute_start("requested_at") + F.col("nth") * one_minute
+    opens_day = (F.col("minute") <= F.col("requested_at")) | ((F.hour("minute") == 0) & (F.minute("minute") == 0))
 
     def event(moment: Column, change: int, is_counted: Column) -> Column:
-        return F.struct(moment.alias("moment"), F.lit(change).alias("change"), is_counted.alias("is_counted"))
-
-    begin = event(F.greatest("requested_at", "minute"), 1, opens_day)
-    end = event(F.least(ended_at, F.col("minute") + one_minute), -1, F.lit(False))
-    moments = (
-        pieces.select("endpoint_name", "minute", F.inline(F.array(begin, end)))
+        n_requests = is_counted.cast("int").alias("n_requests")
+        return F.struct(moment.alias("moment"), F.lit(change).alias("change"), n_requests)
+
+    def events(pieces: DataFrame) -> DataFrame:
+        pieces = pieces.withColumn("minute", minute)
+        pieces = distinct_calls(pieces, "endpoint_name", "requested_at", "latency_ms", "minute")
+        begin = event(F.greatest("requested_at", "minute"), 1, opens_day)
+        end = event(F.least(ended_at, F.col("minute") + one_minute), -1, F.lit(False))
+        return pieces.select("endpoint_name", "minute", F.inline(F.array(begin, end)))
+
+    ordinary, crowded = split_hot_keys(log.where("latency_ms > 0"), ["endpoint_name", minute_start("requested_at")])
+    # Each piece becomes two events after the shuffle, which adaptive execution cannot see when it sizes the tasks.
+    n_tasks = 2 * shuffle_partitions(log.sparkSession)
+    changes = events(ordinary.withColumn("nth", nth).repartition(n_tasks, "endpoint_name", minute))
+    if crowded is None:
+        return changes
+    reduced = (
+        events(crowded.withColumn("nth", nth))
         .groupBy("endpoint_name", "minute", "moment")
-        .agg(F.sum("change").alias("change"), F.count_if("is_counted").alias("n_requests"))
+        .agg(F.sum("change").alias("change"), F.sum("n_requests").alias("n_requests"))
     )
-    in_time = Window.partitionBy("endpoint_name", "minute").orderBy("moment")
+    return changes.unionByName(reduced.repartition(n_tasks, "endpoint_name", "minute"))
+
+
+def peak_load(log: DataFrame) -> DataFrame:
+    """For each endpoint and day: its requests in flight, the most at once, when that first was, and the busy time.
+
+    Requests are cut where a minute ends, so each minute of each endpoint is swept on its own and no task sees
+    a busy endpoint's whole day.
+    """
+    moments = _load_changes(log).withColumn("load_day", F.to_date("minute"))
+    # The running sum takes in all changes of a moment at once. With the day in it, its sort also serves the totals.
+    in_time = Window.partitionBy("endpoint_name", "load_day", "minute").orderBy("moment")
     swept = moments.withColumns({"in_flight": F.sum("change").over(in_time), "next": F.lead("moment").over(in_time)})
     busy = F.when(F.col("in_flight") > 0, microseconds_between("moment", "next"))
-    return swept.groupBy("endpoint_name", F.to_date("minute").alias("load_day")).agg(
+    return swept.groupBy("endpoint_name", "load_day").agg(
         F.sum("n_requests").alias("n_requests"),
         F.max("in_flight").alias("peak_in_flight"),
         F.min_by("moment", F.struct(-F.col("in_flight"), "moment")).alias("peak_at"),

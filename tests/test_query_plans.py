@@ -66,6 +66,16 @@ def test_the_choice_of_model_reaches_the_scan(spark, tiny):
     assert "EqualTo(model_name,house_value)" in physical_plan(quality.align_predictions(spark, tiny))
 
 
+@pytest.mark.parametrize("n_partitions", [8, 200])
+def test_peak_load_shuffles_and_sorts_the_requests_once(spark, tiny, n_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    plan = physical_plan(traffic.endpoint_peak_load(session, tiny))
+    # The daily totals take the other shuffle and sort.
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (2, 2)
+    assert f", {2 * n_partitions}), REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("job", [messages.score_requests, traffic.feature_drift, releases.replay_traffic_on_latest])
 def test_request_bodies_are_not_shuffled(spark, tiny, monkeypatch, job):
     # A log with a file for every core is not spread.

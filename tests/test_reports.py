@@ -40,6 +40,30 @@ def test_peak_load_across_minutes_and_midnight(spark, tmp_path):
     assert_rows(traffic.endpoint_peak_load(spark, str(tmp_path)), expected)
 
 
+def test_peak_load_with_nulls_reused_ids_and_equal_times(spark, tmp_path):
+    noon, second = datetime(2025, 3, 1, 12), timedelta(seconds=1)
+    calls = [
+        (1, "a", noon, 1_000),
+        (1, "a", noon, 150_000),
+        (1, "a", noon, 151_000),
+        (2, "a", noon, 1_000),
+        (3, "a", noon + second, 500),
+        (4, "a", None, 1_000),
+        (None, None, noon, 2_000),
+        (1, None, noon + second, 2_000),
+        (5, "", noon + 59 * second, 1_000),
+        (6, "b", noon, -5),
+    ]
+    columns = ("request_id", "endpoint_name", "requested_at", "latency_ms")
+    add_rows(tmp_path, "serving_log", [dict(zip(columns, call)) for call in calls * 2])
+    expected = [
+        ("a", noon.date(), 5, 4, noon, 151.0),
+        (None, noon.date(), 2, 2, noon + second, 3.0),
+        ("", noon.date(), 1, 1, noon + 59 * second, 1.0),
+    ]
+    assert_rows(traffic.endpoint_peak_load(spark, str(tmp_path)), expected)
+
+
 def test_only_known_block_groups_count_as_scored(spark, tmp_path):
     add_rows(tmp_path, "block_groups", [{"block_id": number} for number in range(6)])
     add_rows(tmp_path, "model_versions", [{"model_name": "m", "model_version": number} for number in ("9", "10")])

@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,10 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablecontext.operators.drift import count_outside
-from tablecontext.operators.joins import SLICE, join_skewed, slice_hot_keys
+from tablecontext.operators.joins import SLICE, join_skewed, slice_hot_keys, split_hot_keys
 from tablecontext.operators.label_errors import error_sums
 from tablecontext.operators.neighbours import nearest_neighbours
 from tablecontext.operators.ranking import exact_quantiles, number_rows, top_per_group
+from tablecontext.operators.traffic import peak_load
 from tablecontext.signature import Layout, Signature
 from tablecontext.sources.local import from_values
 from tests.support import assert_rows, configured, physical_plan, tuples
@@ -34,6 +35,36 @@ def test_large_keys_are_dealt_out_and_small_ones_left_whole(spark, lopsided):
     assert dict(tuples(partners.groupBy("key").count())) == {0: 11, 1: 1, 2: 1}
 
 
+def test_hot_keys_are_split_off_whole(lopsided):
+    ordinary, hot = split_hot_keys(lopsided, ["key"])
+    assert dict(tuples(hot.groupBy("key").count())) == {0: 50_010, None: 50_000}
+    assert set(tuples(ordinary)) == set(tuples(lopsided.where("key > 0")))
+
+
+@pytest.mark.parametrize("n_rows", [0, 50_000])
+def test_nothing_is_split_off_without_a_hot_key(spark, n_rows):
+    ordinary, hot = split_hot_keys(spark.range(n_rows), ["id"])
+    assert (ordinary.count(), hot) == (n_rows, None)
+
+
+@pytest.mark.parametrize("is_adaptive", [True, False])
+def test_a_crowded_minute_is_reduced_first_and_still_overlaps_other_requests(spark, is_adaptive):
+    midnight, second = datetime(2025, 3, 9), timedelta(seconds=1)
+    burst = [(number, "busy", midnight - second, 1_000 * (1 + number % 2)) for number in range(30_000)]
+    others = [(-1, "busy", midnight - 90 * second, 100_000), (-2, "busy", midnight + second / 2, 100)]
+    schema = "request_id long, endpoint_name string, requested_at timestamp_ntz, latency_ms int"
+    expected = [
+        ("busy", date(2025, 3, 8), 30_001, 30_001, midnight - second, 90.0),
+        ("busy", date(2025, 3, 9), 15_002, 15_002, midnight + second / 2, 10.0),
+    ]
+    with configured(spark, "spark.sql.adaptive.enabled", is_adaptive):
+        load = peak_load(from_values(spark, (burst + others) * 2, schema))
+        plan = physical_plan(load)
+        assert_rows(load, expected)
+    # Three shuffles are the burst's alone; the other requests are not shuffled again to meet it.
+    assert "partial_sum(change" in plan and plan.count("Exchange ") == 5
+
+
 def test_a_skewed_join_equals_a_plain_one(spark, lopsided):
     partners = spark.range(0, 5_000, 2).select(F.col("id").alias("key"), (F.col("id") * 7).alias("value"))
     assert set(tuples(join_skewed(lopsided, partners, ["key"]))) == set(tuples(lopsided.join(partners, "key", "left")))
