@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecontext.functions.numeric import all_finite
+from tablecontext.operators.execution import shuffle_partitions
+from tablecontext.operators.joins import split_hot_keys
 from tablecontext.operators.ranking import newest
 from tablecontext.operators.scoring import Scorer
 from tablecontext.signature import Layout
@@ -21,9 +23,18 @@ def newest_predictions(history: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_labels(history: DataFrame, labelled: DataFrame, layout: Layout, by: Sequence[str]) -> DataFrame:
-    """Each group's newest prediction for every row, with that row's target; null for an unknown row."""
+    """Each group's newest prediction for every row, with that row's target; null for an unknown row.
+
+    One shuffle by the row's key serves both to find the newest forecasts and to join. A row that was scored very
+    often is first reduced to its newest forecasts by all tasks, so that no task gets its whole history.
+    """
+    groups = [layout.key, *by]
+    ordinary, hot = split_hot_keys(history.select(*groups, "prediction", *RECENCY), [layout.key])
+    candidates = ordinary if hot is None else ordinary.unionByName(newest(hot, groups, RECENCY))
+    # The joining tasks sort whole forecasts beside the labels; twice as many keep each one's share small.
+    candidates = candidates.repartition(2 * shuffle_partitions(history.sparkSession), layout.key)
     labels = labelled.select(layout.key, layout.target)
-    return newest_predictions(history, [layout.key, *by]).join(labels, layout.key, "left")
+    return newest_predictions(candidates, groups).join(labels, layout.key, "left")
 
 
 def align(labelled: DataFrame, history: DataFrame, layout: Layout) -> DataFrame:

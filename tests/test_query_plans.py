@@ -76,6 +76,14 @@ def test_peak_load_shuffles_and_sorts_the_requests_once(spark, tiny, n_partition
     assert f", {2 * n_partitions}), REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("job", [quality.rmse, quality.r2, quality.approx_error_quantiles])
+def test_forecasts_are_shuffled_once_to_meet_their_labels(spark, tiny, job):
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = physical_plan(job(spark, tiny))
+    assert re.findall(r"Exchange \w+\((\w+)", plan) == ["model_name", "block_id", "block_id"]
+    assert plan.count("Sort [block_id") == 2 and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("job", [messages.score_requests, traffic.feature_drift, releases.replay_traffic_on_latest])
 def test_request_bodies_are_not_shuffled(spark, tiny, monkeypatch, job):
     # A log with a file for every core is not spread.

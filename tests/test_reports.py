@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from tablecontext.plans import traffic, versions
+from tablecontext.plans import quality, traffic, versions
 from tablecontext.plans.traffic_sql import DAILY_ACTIVITY
 from tests.support import add_rows, assert_matches_sql, assert_rows
 
@@ -64,6 +64,30 @@ def test_peak_load_with_nulls_reused_ids_and_equal_times(spark, tmp_path):
     assert_rows(traffic.endpoint_peak_load(spark, str(tmp_path)), expected)
 
 
+def test_rmse_with_nulls_ties_and_repeated_blocks(spark, tmp_path):
+    labels = [(1, 1.0), (2, 2.0), (2, 2.0), (3, None), (3, None), (4, 4.0), (None, 5.0)]
+    add_rows(tmp_path, "block_groups", [{"block_id": block, "medhouseval": label} for block, label in labels])
+    early, late = datetime(2025, 3, 1), datetime(2025, 3, 2)
+    forecasts = [
+        (3, 1, "m", "1", early, 50.0),
+        (1, 1, "m", "1", late, 60.0),
+        (2, 1, "m", "1", late, 6.0),
+        (4, 2, "m", "1", late, 3.0),
+        (5, 3, "m", "1", late, 3.0),
+        (6, 4, "m", "1", early, 4.0),
+        (7, 4, "m", "1", late, None),
+        (8, None, "m", "1", early, 5.0),
+        (9, None, "m", "1", late, 5.0),
+        (10, 99, "m", "2", late, 1.0),
+        (11, 1, "m", "2", late, float("nan")),
+        (11, 1, None, None, None, 3.0),
+    ]
+    columns = ("forecast_id", "block_id", "model_name", "model_version", "scored_at", "prediction")
+    add_rows(tmp_path, "stored_forecasts", [dict(zip(columns, forecast)) for forecast in forecasts * 2])
+    expected = [("m", 1, 3, 4, 3.0), ("m", 2, 0, 2, None), (None, None, 1, 0, 2.0)]
+    assert_rows(quality.rmse(spark, str(tmp_path)), expected)
+
+
 def test_only_known_block_groups_count_as_scored(spark, tmp_path):
     add_rows(tmp_path, "block_groups", [{"block_id": number} for number in range(6)])
     add_rows(tmp_path, "model_versions", [{"model_name": "m", "model_version": number} for number in ("9", "10")])

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablecontext.operators.drift import count_outside
+from tablecontext.operators.forecasts import with_labels
 from tablecontext.operators.joins import SLICE, join_skewed, slice_hot_keys, split_hot_keys
 from tablecontext.operators.label_errors import error_sums
 from tablecontext.operators.neighbours import nearest_neighbours
@@ -65,6 +66,18 @@ def test_a_crowded_minute_is_reduced_first_and_still_overlaps_other_requests(spa
     assert "partial_sum(change" in plan and plan.count("Exchange ") == 5
 
 
+def test_much_scored_rows_are_reduced_before_they_meet_their_labels(spark, lopsided):
+    scored_at = "TIMESTAMP_NTZ '2025-03-01' AS scored_at"
+    history = lopsided.selectExpr("key", "id % 2 AS version", "id AS forecast_id", scored_at, "id / 2 AS prediction")
+    labelled = spark.range(100).selectExpr("id AS key", "id / 4 AS label")
+    paired = with_labels(history, labelled, Layout("key", POINTS.signature, "label"), ["version"])
+    plan = physical_plan(paired)
+    latest = {(key, number % 2): number / 2 for number, key in tuples(lopsided.orderBy("id"))}
+    labels = dict(tuples(labelled))
+    assert_rows(paired, [(key, version, value, labels.get(key)) for (key, version), value in latest.items()])
+    assert re.search(r"REPARTITION_BY_NUM.*Union.*partial_max_by", plan, re.DOTALL)
+
+
 def test_a_skewed_join_equals_a_plain_one(spark, lopsided):
     partners = spark.range(0, 5_000, 2).select(F.col("id").alias("key"), (F.col("id") * 7).alias("value"))
     assert set(tuples(join_skewed(lopsided, partners, ["key"]))) == set(tuples(lopsided.join(partners, "key", "left")))
